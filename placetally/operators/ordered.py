@@ -1,0 +1,140 @@
+"""Ranks, look-backs and stretches for groups that are too large for one task.
+
+A plain window sends a whole group to one task. Here half of all metrics rows share a place type, and one
+city can hold a third of the history. So each operator cuts a group into slices that are worked on in
+parallel, and lets only a few rows per slice meet. A row's slice follows from its own values, which keeps
+the plans lazy and makes a retried task produce the same rows.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from placetally.operators.joins import join_matching_nulls
+
+# Scores fall into logarithmic bands: about 2,800 from 0 to 1, and under 400,000 over the 64-bit range.
+_BANDS_PER_E_FOLD = 4096
+
+
+def keep_first(rows: DataFrame, groups: Sequence[str], *order: Column | str) -> DataFrame:
+    """Keep each group's first row and the rows tied with it.
+
+    Spark applies this limit on both sides of the shuffle, so a group costs one task only its tied rows.
+    """
+    rank = F.rank().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def with_standing(rows: DataFrame, groups: Sequence[str], score: Column) -> DataFrame:
+    """Add ``above`` and ``tied``: how many rows of the group have a greater and an equal score.
+
+    Equal scores are counted before the shuffle, so a common one, such as a share of zero, is no hot spot.
+    Distinct scores are ordered band by band, and only the bands' sizes are summed across a group.
+    Null scores come last.
+    """
+    scored = rows.withColumn("_score", score)
+    band = F.floor(F.signum("_score") * F.log1p(F.abs("_score")) * _BANDS_PER_E_FOLD)
+    levels = scored.groupBy(*groups, "_score").agg(F.count("*").alias("tied")).withColumn("_band", band)
+    in_band = levels.withColumn("_in_band", _tied_before([*groups, "_band"], "_score"))
+    bands = (
+        levels.groupBy(*groups, "_band")
+        .agg(F.sum("tied").alias("tied"))
+        .select(*groups, "_band", _tied_before(groups, "_band").alias("_offset"))
+    )
+    standing = join_matching_nulls(in_band, bands, [*groups, "_band"], "left").select(
+        *groups, "_score", (F.col("_offset") + F.col("_in_band")).alias("above"), "tied"
+    )
+    return join_matching_nulls(scored, standing, [*groups, "_score"], "left").drop("_score")
+
+
+def _tied_before(partition: Sequence[str], descending: str) -> Column:
+    window = Window.partitionBy(*partition).orderBy(F.desc(descending))
+    return F.sum("tied").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tied")
+
+
+def with_rank(rows: DataFrame, name: str, groups: Sequence[str], score: Column) -> DataFrame:
+    """Add SQL's ``RANK`` by descending score within each group."""
+    return with_standing(rows, groups, score).withColumn(name, F.col("above") + 1).drop("above", "tied")
+
+
+def with_look_back(
+    points: DataFrame,
+    name: str,
+    look_back: Callable[[WindowSpec], Column],
+    *,
+    series: Sequence[str],
+    order: Sequence[str],
+    time_slice: Column,
+    depth: int = 1,
+) -> DataFrame:
+    """Add a window expression that reads at most ``depth`` earlier points of the same series.
+
+    ``time_slice`` must not fall as ``order`` rises. The expression is first computed inside each slice.
+    That is wrong only for a slice's first ``depth`` points, and all that these look back on are first or
+    last points of slices. A second window over just those points repairs them.
+    """
+    inside = Window.partitionBy(*series, "_slice").orderBy(*order)
+    marked = points.withColumn("_slice", time_slice).withColumns(
+        {
+            "_head": F.row_number().over(inside) <= depth,
+            "_tail": F.lead("_slice", depth).over(inside).isNull(),
+            name: look_back(inside),
+        }
+    )
+    inner_slice = F.when(~(F.col("_head") | F.col("_tail")), F.col("_slice"))
+    across = Window.partitionBy(*series, inner_slice).orderBy(*order)
+    repaired = F.when(F.col("_head"), look_back(across)).otherwise(F.col(name))
+    return marked.withColumn(name, repaired).drop("_slice", "_head", "_tail")
+
+
+def stretches(
+    points: DataFrame, value: str, *, series: Sequence[str], order: Sequence[str], time_slice: Column
+) -> DataFrame:
+    """One row per maximal stretch of a series' consecutive points with an equal, non-null value.
+
+    Besides the series and the value, a row has its ``length`` and three structs of the order columns:
+    ``first``, ``last``, and ``next`` for the point after it, null at the end of the series.
+
+    ``time_slice`` must not fall as ``order`` rises. Stretches are found inside each slice, and only the
+    first and last of each slice are then compared across the series.
+    """
+    point = F.struct(*order)
+    pieces = points.select(
+        *series,
+        value,
+        time_slice.alias("_slice"),
+        point.alias("first"),
+        point.alias("last"),
+        F.when(F.lit(False), point).alias("next"),
+        F.lit(1).cast("long").alias("length"),
+    )
+    inside = _merge_equal_neighbours(pieces, [*series, "_slice"], value)
+    inner_slice = F.when(~F.col("_leading") & F.col("next").isNotNull(), F.col("_slice"))
+    across = _merge_equal_neighbours(inside.withColumn("_slice", inner_slice), [*series, "_slice"], value)
+    return across.select(*series, value, "first", "last", "next", "length")
+
+
+def _merge_equal_neighbours(pieces: DataFrame, partition: Sequence[str], value: str) -> DataFrame:
+    """Merge each piece whose successor is still unknown with the following one, if their values agree."""
+    window = Window.partitionBy(*partition).orderBy("first")
+    open_value = F.when(F.col("next").isNull(), F.col(value))
+    marked = pieces.withColumns(
+        {
+            "_leading": F.row_number().over(window) == 1,
+            "_opens": ~F.lag(open_value).over(window).eqNullSafe(F.col(value)),
+            "_closes": ~F.coalesce(F.lead(value).over(window) == open_value, F.lit(False)),
+            "_reach": F.sum("length").over(window.rowsBetween(Window.unboundedPreceding, 0)),
+            "next": F.coalesce("next", F.lead("first").over(window)),
+        }
+    )
+
+    def at_close(column: str) -> Column:
+        return F.when(F.col("_closes"), F.col(column)).otherwise(F.lead(column).over(window))
+
+    length = F.col("length") + at_close("_reach") - F.col("_reach")
+    return (
+        marked.where("_opens OR _closes")
+        .withColumns({"last": at_close("last"), "next": at_close("next"), "length": length})
+        .where("_opens")
+    )
