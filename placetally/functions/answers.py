@@ -3,10 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where an answer holds its count, and how a count may be written as a string.
+# Where an answer holds its count.
 _DIRECT_COUNT = "$.count"
 _INSIGHT_COUNT = "$.insights[0].count"
-_INTEGER_TEXT = r"\A\s*+[+-]?\d++(?:_\d++)*+\s*+\z"
+
+# The JSON text of a count: an integer, bare or in a string with white space and underscores, or a number in
+# floating-point notation that may be whole.
+_SPACE = r"(?: |\\[tnfr]|\\u000[bB])*+"
+_INTEGER = rf'\A"?{_SPACE}([+-]?\d++(?:_\d++)*+){_SPACE}"?\z'
+_FLOAT = r"\A-?\d+\.(?:0+|\d+E\d+)\z"
 
 # A URL's query string, and the access key inside one.
 _QUERY_STRING = r"\?\S+"
@@ -45,16 +50,10 @@ def extract_count(answer: Column) -> Column:
 
 def coerce_count(value: Column) -> Column:
     """A whole JSON number or an integer string as a 64-bit integer; null for anything else."""
-    json_text = F.to_json(value)
-    string = F.try_variant_get(value, "$", "string")
-    integer = F.try_variant_get(value, "$", "long")
-    is_whole = (integer == F.try_variant_get(value, "$", "double")) & (
-        integer == F.try_variant_get(value, "$", "decimal(38,18)")
-    )
-    from_string = F.when(string.rlike(_INTEGER_TEXT), F.replace(string, F.lit("_")).try_cast("long"))
-    return F.when(json_text.startswith('"'), from_string).when(
-        ~json_text.isin("true", "false") & is_whole, integer
-    )
+    text = F.to_json(value)
+    integer = F.replace(F.regexp_extract(text, _INTEGER, 1), F.lit("_"))
+    number = F.when(text.rlike(_FLOAT), text).try_cast("decimal(38,18)")
+    return F.coalesce(integer.try_cast("long"), F.when(number % 1 == 0, number.try_cast("long")))
 
 
 def strip_query_strings(text: Column) -> Column:

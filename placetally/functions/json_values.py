@@ -1,4 +1,8 @@
-"""JSON of unknown shape, held in VARIANT columns."""
+"""JSON of unknown shape, held in VARIANT columns.
+
+Spark's parsers stop after the first value and ignore the rest. A text is therefore parsed as the first
+element of an array, and accepted only if the element after it is the end mark.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from placetally.session import allow_repeated_json_keys
 
 _END_MARK = "placetally:end-of-text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def computed_once(value: Column) -> Column:
@@ -14,11 +19,7 @@ def computed_once(value: Column) -> Column:
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` parsed as a VARIANT column, null unless the text is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
-    first element of an array, and accepted only if the element after it is the end mark.
-    """
+    """Add ``text`` parsed as a VARIANT column, null unless the text is exactly one JSON value."""
     allow_repeated_json_keys(rows.sparkSession)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
@@ -26,6 +27,32 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return rows.withColumn("_pair", computed_once(pair)).withColumn(name, computed_once(value)).drop("_pair")
 
 
+def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add an object's members as an array of ``key`` and VARIANT ``value``, null for any other text.
+
+    Of two equal keys the last wins. Each member is parsed on its own, so a document may be larger than the
+    128 MB that one VARIANT can hold.
+    """
+    allow_repeated_json_keys(rows.sparkSession)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    complete = F.map_contains_key(F.get("_pair", 1), _END_MARK)
+    keys = F.map_keys("_object")
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    places = F.sort_array(F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place"))))
+    last_places = F.filter("_places", lambda entry, i: ~entry.key.eqNullSafe(F.get("_places", i + 1).key))
+    survivors = F.transform(
+        last_places,
+        lambda entry: F.struct(entry.key.alias("key"), F.get(F.map_values("_object"), entry.place).alias("value")),
+    )
+    return (
+        rows.withColumn("_pair", computed_once(F.from_json(framed, "array<map<string,variant>>", _STRICT)))
+        .withColumn("_object", F.when(complete, F.get("_pair", 0)))
+        .withColumn("_places", F.when(has_repeats, places))
+        .withColumn(name, computed_once(F.coalesce(survivors, F.map_entries("_object"))))
+        .drop("_pair", "_object", "_places")
+    )
+
+
 def json_members(value: Column) -> Column:
     """The members of an object as a map, or null for any other value."""
     return F.try_variant_get(value, "$", "map<string,variant>")
@@ -33,12 +60,10 @@ def json_members(value: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    return F.call_function(
-        "decode",
-        F.substring_index(F.schema_of_variant(value), "<", 1),
-        *map(F.lit, ("OBJECT", "object", "ARRAY", "array", "STRING", "string")),
-        *map(F.lit, ("BOOLEAN", "boolean", "VOID", "null", "number")),
-    )
+    kinds = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
 
 
 def json_shape(value: Column) -> Column:

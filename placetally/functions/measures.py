@@ -11,21 +11,19 @@ def excellence_percentage(excellent: Column, total: Column) -> Column:
     return F.when(total > 0, F.round(F.try_divide(excellent, total) * 100, 2)).otherwise(0.0)
 
 
-def percentage_sum(percentage: Column) -> Column:
-    """Aggregate: the exact sum of two-decimal percentages, which no row order can change."""
-    return F.sum(percentage.cast("decimal(24,2)"))
+def hundredths_sum(percentage: Column) -> Column:
+    """Aggregate: the sum of two-decimal percentages in whole hundredths, which no row order can change."""
+    return F.sum(F.rint(percentage * 100))
 
 
 def percentage_mean(percentage: Column) -> Column:
     """Aggregate: the unweighted mean of two-decimal percentages."""
-    return F.try_divide(percentage_sum(percentage).cast("double"), F.count(percentage))
+    return F.try_divide(hundredths_sum(percentage), 100 * F.count(percentage))
 
 
 def percentage_mean_to_tenths(percentage: Column) -> Column:
     """Aggregate: the exact mean of two-decimal percentages at one decimal, halves going away from zero."""
-    total, rows = percentage_sum(percentage), F.count(percentage)
-    half = F.when(total < 0, -rows).otherwise(rows)
-    return F.when(rows > 0, F.call_function("div", total * 20 + half, rows * 2) / 10)
+    return F.round(F.try_divide(hundredths_sum(percentage), 10 * F.count(percentage))) / 10
 
 
 def place_type_display(place_type: Column) -> Column:

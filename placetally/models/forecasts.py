@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.categories import TOP_RATED
+from placetally.operators import Materialize
 from placetally.operators.joins import join_matching_nulls
 from placetally.operators.trends import daily_counts, dashboard_types
 from placetally.operators.venue_counts import listing_dates
@@ -40,19 +41,22 @@ def count_forecast(
     )
 
 
-def top_rated_prediction(venues: DataFrame, memory: int = 4) -> DataFrame:
+def top_rated_prediction(venues: DataFrame, materialize: Materialize, memory: int = 4) -> DataFrame:
     """The probability that a venue is top-rated in the newest listing, learned from the listings before it.
 
     It is the rate at which venues became or stayed top-rated after the same previous rating and the same
     mean over the ``memory`` ratings before that. Rare combinations lean on the rate of the previous rating
     alone, and rare ratings on the guess that nothing changes.
     """
-    steps = _rating_steps(venues, memory)
-    rates = (
-        steps.where("age > 0")
-        .groupBy("previous_rating", "earlier_mean")
+    # Only the newest steps keep their venue. The others collapse into rates, so one pass serves both.
+    past = ["previous_rating", "earlier_mean"]
+    tallies = materialize(
+        _rating_steps(venues, memory)
+        .groupBy(*past, F.when(F.col("age") == 0, F.col("venue_id")).alias("venue_id"))
         .agg(F.count_if("top_rated").alias("hits"), F.count("*").alias("venues"))
     )
+    newest = tallies.where("venue_id IS NOT NULL").select("venue_id", *past, (F.col("hits") > 0).alias("top_rated"))
+    rates = tallies.where("venue_id IS NULL").drop("venue_id")
     coarse_rates = rates.groupBy("previous_rating").agg(
         F.sum("hits").alias("coarse_hits"), F.sum("venues").alias("coarse_venues")
     )
@@ -63,7 +67,7 @@ def top_rated_prediction(venues: DataFrame, memory: int = 4) -> DataFrame:
     no_change = (F.col("previous_rating") >= TOP_RATED).cast("double")
     probability = smoothed("hits", "venues", smoothed("coarse_hits", "coarse_venues", no_change))
     return (
-        join_matching_nulls(steps.where("age = 0"), rates, ["previous_rating", "earlier_mean"], "left")
+        join_matching_nulls(newest, rates, past, "left")
         .join(coarse_rates, "previous_rating", "left")
         .select("venue_id", "previous_rating", "top_rated", probability.alias("probability"))
     )

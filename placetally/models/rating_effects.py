@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.operators.region_groups import Materialize
+from placetally.operators import Materialize
 
 PENALTY = 10.0
 
 # Up to this many types, their equations fit a matrix of 8 MB and are solved at once.
 MAX_DIRECT_TYPES = 1000
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-20
 
 
 def rating_cells(venues: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def mix_adjusted_ratings(
     cells = materialize(rating_cells(venues))
     mean, types = cells.agg(F.sum("total") / F.sum("n"), F.count_distinct("type")).first()
     cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
-    solve = _solve_directly if types <= max_direct_types else lambda c: _solve_by_turns(c, materialize)
-    region_effects = _fit(cells, "region", solve(cells))
+    type_effects = _solve_directly(cells) if types <= max_direct_types else _solve_iteratively(cells, materialize)
+    region_effects = _fit(cells, "region", type_effects)
 
     def report(kind: str, effects: DataFrame) -> DataFrame:
         return effects.select(
@@ -105,22 +105,31 @@ def _solve_directly(cells: DataFrame) -> DataFrame:
     return cells.sparkSession.createDataFrame(effects, "type string, effect double")
 
 
-def _solve_by_turns(cells: DataFrame, materialize: Materialize) -> DataFrame:
-    """The type effects for any number of types, by fitting regions and types in turn until they settle.
+def _solve_iteratively(cells: DataFrame, materialize: Materialize) -> DataFrame:
+    """The type effects for any number of types: the same equations, solved by conjugate gradients.
 
-    Moving a constant from all types to all regions changes no prediction, and plain turns would be slow to
-    find the best such move. It is the one that gives both factors the same sum, so each pass makes it.
+    The vectors are columns of a table with one row per type, and only their dot products leave the cluster.
     """
-    effects = cells.select("type").distinct().withColumn("effect", F.lit(0.0))
-    change = float("inf")
-    while change > _TOLERANCE:
-        regions = materialize(_fit(cells, "region", effects))
-        previous = effects.select("type", F.col("effect").alias("previous"))
-        types = materialize(_fit(cells, "type", regions).join(previous, "type"))
-        step = F.max(F.abs(F.col("effect") - F.col("previous")))
-        region_sum, region_count = regions.agg(F.sum("effect"), F.count("*")).first()
-        type_sum, type_count, change = types.agg(F.sum("effect"), F.count("*"), step).first()
-        shift = (region_sum - type_sum) / (region_count + type_count)
-        effects = types.withColumn("effect", F.col("effect") + shift)
-        change = max(change, abs(shift))
-    return effects
+
+    def beyond_regions(rows: DataFrame, amount: Column) -> DataFrame:
+        """Per type, the ``rest`` of the cells' amounts once every region has fitted its effect to them."""
+        fitted = rows.groupBy("region").agg((F.sum(amount) / (F.sum("n") + PENALTY)).alias("fitted"))
+        rest = F.sum(amount - F.col("n") * F.col("fitted")).alias("rest")
+        return rows.join(fitted, "region").groupBy("type").agg(rest, (F.sum("n") + PENALTY).alias("weight"))
+
+    def dot(vectors: DataFrame, left: Column, right: Column) -> float:
+        return vectors.agg(F.sum(left * right)).first()[0]
+
+    effect, residual, direction = map(F.col, ("effect", "residual", "direction"))
+    scaled, image = residual / F.col("weight"), F.col("rest") + PENALTY * direction
+    start = beyond_regions(cells, F.col("excess")).withColumnRenamed("rest", "residual")
+    vectors = materialize(start).withColumns({"effect": F.lit(0.0), "direction": scaled})
+    error = first_error = dot(vectors, residual, scaled)
+    while error > _TOLERANCE * first_error:
+        moved = beyond_regions(cells.join(vectors, "type"), F.col("n") * direction)
+        vectors = materialize(vectors.select("type", effect, residual, direction).join(moved, "type"))
+        step = error / dot(vectors, direction, image)
+        vectors = vectors.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+        previous_error, error = error, dot(vectors, residual, scaled)
+        vectors = vectors.withColumn("direction", scaled + error / previous_error * direction)
+    return vectors

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.operators.ordered import with_rank
+from placetally.operators.ranking import with_rank
 from placetally.operators.trends import dashboard_types
 
 # Limits of the beta prior's weight a + b and of its mean a / (a + b).

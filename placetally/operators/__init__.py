@@ -1 +1,8 @@
 """Transformations from DataFrames to DataFrames. They know nothing about where data is stored."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# Stores an intermediate result durably and returns it without its lineage, as ``Scratch.keep`` does.
+Materialize = Callable[[DataFrame], DataFrame]

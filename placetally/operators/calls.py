@@ -9,10 +9,11 @@ from placetally.functions.measures import is_jump
 from placetally.functions.times import MICROS_PER_MINUTE, floor_div, utc_date
 from placetally.operators.collection import CALL
 from placetally.operators.joins import join_matching_nulls
-from placetally.operators.ordered import stretches, with_look_back
+from placetally.operators.series import Series, is_busy, stretches, with_look_back
 
 ANSWER_COLUMNS = [*CALL, "requested_at", "count"]
 INCIDENT_GAP_MINUTES = 30
+QUOTA_STATUS = "429"
 
 # Calls come in bursts around the scheduled hour, so their series are cut into short slices.
 _SLICE_MINUTES = 5
@@ -22,6 +23,10 @@ def _time_slice(minutes: int = _SLICE_MINUTES) -> Column:
     return floor_div(F.unix_micros("requested_at"), minutes * MICROS_PER_MINUTE)
 
 
+def _call_series(rows: DataFrame, *keys: str) -> Series:
+    return Series(keys, ["requested_at", "run_id"], _time_slice(), is_busy(rows, "city"))
+
+
 def with_counts(responses: DataFrame) -> DataFrame:
     """Add the ``shape`` of each response and the ``count`` it holds."""
     answer = F.col("_answer")
@@ -69,9 +74,7 @@ def failure_streaks(responses: DataFrame, min_attempts: int = 3) -> DataFrame:
     attempts = responses.groupBy("city", "run_id").agg(
         F.min("requested_at").alias("requested_at"), F.bool_or(F.isnotnull("error")).alias("failed")
     )
-    streaks = stretches(
-        attempts, "failed", series=["city"], order=["requested_at", "run_id"], time_slice=_time_slice()
-    )
+    streaks = stretches(attempts, _call_series(responses, "city"), "failed")
     return streaks.where(F.col("failed") & (F.col("length") >= min_attempts)).select(
         "city",
         F.col("first.run_id").alias("first_run_id"),
@@ -82,6 +85,46 @@ def failure_streaks(responses: DataFrame, min_attempts: int = 3) -> DataFrame:
     )
 
 
+def cities_to_retry(responses: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per ``call_date``, the catalog's cities whose last attempt failed for a ``cause`` that may pass.
+
+    A status from 400 to 499 means that the request itself is wrong, unless it is the quota's.
+    """
+    failure = F.struct(F.col("requested_at").alias("failed_at"), failure_cause(F.col("error")).alias("cause"))
+    last_attempts = (
+        responses.groupBy("city", "run_id")
+        .agg(F.min("requested_at").alias("started_at"), F.min(F.when(F.isnotnull("error"), failure)).alias("failure"))
+        .groupBy("city", utc_date(F.col("started_at")).alias("call_date"))
+        .agg(F.max_by("failure", F.struct("started_at", "run_id")).alias("failure"))
+        .select("city", "call_date", "failure.*")
+    )
+    may_pass = ~F.col("cause").startswith("4") | (F.col("cause") == QUOTA_STATUS)
+    return regions.join(last_attempts.where(may_pass), "city")
+
+
+def redundant_calls(responses: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per day and collector, the calls about its cities, and those whose question had an answer that day.
+
+    A question is a region and a category, so repeated runs, polling and twice-listed cities all show up.
+    """
+    question = ["call_date", "place_id", "category"]
+    calls = (
+        responses.select(*CALL, "requested_at", F.isnull("error").alias("answered"))
+        .distinct()
+        .join(regions, "city")
+        .withColumn("call_date", utc_date(F.col("requested_at")))
+    )
+    first_answer = F.min(F.when(F.col("answered"), F.col("requested_at")))
+    return (
+        calls.join(calls.groupBy(*question).agg(first_answer.alias("answered_at")), question)
+        .groupBy("call_date", "collector")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("requested_at") > F.col("answered_at")).alias("redundant_calls"),
+        )
+    )
+
+
 def count_reconciliation(listed: DataFrame, responses: DataFrame) -> DataFrame:
     """Compare each count from the listings with the service's last answer of the same day."""
     answered = (
@@ -104,14 +147,8 @@ def count_reconciliation(listed: DataFrame, responses: DataFrame) -> DataFrame:
 
 def count_alerts(answers: DataFrame) -> DataFrame:
     """The usable answers whose count jumps against the ``previous_count`` of their city and category."""
-    compared = with_look_back(
-        answers.select(*ANSWER_COLUMNS).distinct(),
-        "previous_count",
-        F.lag("count").over,
-        series=["city", "category"],
-        order=["requested_at", "run_id"],
-        time_slice=_time_slice(),
-    )
+    points, series = answers.select(*ANSWER_COLUMNS).distinct(), _call_series(answers, "city", "category")
+    compared = with_look_back(points, series, "previous_count", F.lag("count").over)
     return compared.where(is_jump(F.col("count"), F.col("previous_count")))
 
 

@@ -10,12 +10,14 @@ from placetally.categories import Categories, category_array
 from placetally.functions.answers import extract_count, request_body, strip_query_strings
 from placetally.functions.file_names import DATED
 from placetally.functions.json_values import json_member, json_quote, with_json
-from placetally.functions.times import utc_date, utc_time_on
+from placetally.functions.times import MICROS_PER_MINUTE, utc_date, utc_time_on
 from placetally.operators.snapshot_content import ERROR_KEY
 from placetally.operators.venue_counts import listing_dates, region_counts
+from placetally.session import task_count
 
 CALL = ["run_id", "city", "category"]
 SCHEDULED_HOUR = 6
+_CATALOG_SLICES = 4096
 
 # Takes planned calls and returns each of them once, with ``response`` and ``error`` added.
 AnswerSource = Callable[[DataFrame], DataFrame]
@@ -67,6 +69,38 @@ def _as_runs(starts: DataFrame, layout: str, city: str | None) -> DataFrame:
     )
 
 
+def schedule_adherence(runs: DataFrame, grace_minutes: int = 30) -> DataFrame:
+    """How well each collector kept the daily schedule, from its first scheduled run to anyone's last.
+
+    A day is late if its first run started more than ``grace_minutes`` after the scheduled hour. On a repeated
+    day a second run overwrote the snapshot. ``days_silent`` counts the days since the collector's last run.
+    """
+    scheduled = runs.where(F.col("layout") == DATED).withColumn("day", utc_date(F.col("started_at")))
+    delay = F.unix_micros("started_at") - F.unix_micros(utc_time_on(F.col("day"), SCHEDULED_HOUR))
+    days_due = (F.datediff("today", "first_day") + 1).cast("long")
+    return (
+        scheduled.groupBy("collector", "day")
+        .agg(F.min("started_at").alias("started_at"), F.count("*").alias("runs"))
+        .groupBy("collector")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days_run"),
+            F.count_if(delay > grace_minutes * MICROS_PER_MINUTE).alias("days_late"),
+            F.count_if(F.col("runs") > 1).alias("days_repeated"),
+        )
+        .withColumn("today", scheduled.agg(F.max("day")).scalar())
+        .select(
+            "collector",
+            days_due.alias("days_due"),
+            (days_due - F.col("days_run")).alias("days_missed"),
+            "days_late",
+            "days_repeated",
+            F.datediff("today", "last_day").cast("long").alias("days_silent"),
+        )
+    )
+
+
 def asks_for_one_city() -> Column:
     """Whether a run names a city. The others cover all cities of their collector."""
     return F.coalesce("city", F.lit("")) != ""
@@ -75,18 +109,29 @@ def asks_for_one_city() -> Column:
 def plan_requests(runs: DataFrame, regions: DataFrame, categories: Categories) -> DataFrame:
     """One call per run, covered city and category, with the request ``body`` that the service expects."""
     run = ["run_id", "started_at"]
-    whole_collector = runs.where(~asks_for_one_city()).select(*run, "collector").join(regions, "collector")
+    whole_collector = _with_own_cities(runs.where(~asks_for_one_city()).select(*run, "collector"), regions)
     one_city = runs.where(asks_for_one_city()).select(*run, "city").join(regions, "city")
-    return (
-        whole_collector.unionByName(one_city)
-        .select(*run, "city", "place_id", F.inline(category_array(categories)))
-        .withColumn("body", request_body(F.col("place_id"), F.col("place_type"), F.col("rating_filter")))
-    )
+    return with_requests(whole_collector.unionByName(one_city).select(*run, "city", "place_id"), categories)
+
+
+def _with_own_cities(runs: DataFrame, regions: DataFrame) -> DataFrame:
+    """Repeat each run for its collector's cities, slice by slice, so that a large collector fills many tasks."""
+    piece = ["collector", "slice"]
+    cities = regions.withColumn("slice", F.pmod(F.hash("city"), F.lit(_CATALOG_SLICES)))
+    pieces = runs.join(cities.select(*piece).distinct(), "collector")
+    return pieces.repartition(task_count(runs.sparkSession), *piece).join(cities, piece).drop("slice")
+
+
+def with_requests(cities: DataFrame, categories: Categories) -> DataFrame:
+    """Repeat each row with a ``place_id`` for every category, and add the request ``body``."""
+    body = request_body(F.col("place_id"), F.col("place_type"), F.col("rating_filter"))
+    return cities.select("*", F.inline(category_array(categories))).withColumn("body", body)
 
 
 def recorded_answers(responses: DataFrame) -> AnswerSource:
     """Answer calls from a log of responses, in which a call may be repeated or missing."""
-    answers = responses.select(*CALL, "response", "error").dropDuplicates(CALL)
+    # The log compresses so well that Spark would take millions of calls for a table fit to broadcast.
+    answers = responses.select(*CALL, "response", "error").dropDuplicates(CALL).hint("merge")
     return lambda requests: requests.join(answers, CALL, "left")
 
 

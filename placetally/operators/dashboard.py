@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.measures import percentage_mean, percentage_mean_to_tenths
 from placetally.functions.times import utc_date
-from placetally.operators.ordered import with_standing
+from placetally.operators.ranking import with_standing
 
 
 def of_type(place_type: str, column: str) -> Column:

@@ -1,51 +1,32 @@
-"""Checks on the history: broken rows, stale cities, gaps, repeated loads and implausible counts."""
+"""Audits of the history: stale and misspelt cities, gaps, repeated loads and implausible counts."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from placetally import schemas
-from placetally.categories import TOP_RATED, Categories
 from placetally.functions.measures import content_fingerprint, is_jump, sum_or_zero
 from placetally.functions.times import NANOS_PER_HOUR, floor_div, nanos_date
-from placetally.operators.metrics import attributable_rows, summed_count
-from placetally.operators.ordered import stretches, with_look_back
-from placetally.operators.trends import last_load_date, load_date
+from placetally.operators.metrics import attributable_rows, last_load_date, load_date, summed_count
+from placetally.operators.series import Series, is_busy, stretches, with_look_back
 
-_SERIES = ("city", "place_type", "rating_filter")
-
-# Rules that are checked row by row, and the one that compares two sums of a load.
-ROW_RULES = (
-    "null_timestamp",
-    "null_city",
-    "null_count",
-    "negative_count",
-    "unknown_city",
-    "unknown_category",
-    "repeated_key",
-)
-SUM_RULE = "excellent_above_total"
+_QUESTION = ("city", "place_type", "rating_filter")
 
 
 def _load_hour() -> Column:
     return floor_div(F.col("ingestion_timestamp"), NANOS_PER_HOUR)
 
 
-def _series_points(history: DataFrame) -> DataFrame:
+def _count_series(history: DataFrame) -> tuple[DataFrame, Series]:
+    """Each question's summed count per load, and the series that these points form."""
     counted = attributable_rows(history).where("count IS NOT NULL")
-    return counted.groupBy(*_SERIES, "ingestion_timestamp").agg(F.sum("count").alias("count"))
+    points = counted.groupBy(*_QUESTION, "ingestion_timestamp").agg(F.sum("count").alias("count"))
+    return points, Series(_QUESTION, ["ingestion_timestamp"], _load_hour(), is_busy(history, "city"))
 
 
 def count_validity_periods(history: DataFrame) -> DataFrame:
     """The history as a slowly changing table: one row per period in which a count stayed the same."""
-    periods = stretches(
-        _series_points(history),
-        "count",
-        series=_SERIES,
-        order=["ingestion_timestamp"],
-        time_slice=_load_hour(),
-    )
-    return periods.select(
-        *_SERIES,
+    points, series = _count_series(history)
+    return stretches(points, series, "count").select(
+        *_QUESTION,
         F.col("first.ingestion_timestamp").alias("valid_from"),
         F.col("next.ingestion_timestamp").alias("valid_to"),
         "count",
@@ -62,18 +43,13 @@ def count_anomalies(history: DataFrame, loads: int = 7) -> DataFrame:
         earlier = [F.lag("count", steps).over(window) for steps in range(1, loads + 1)]
         return F.when(earlier[-1].isNotNull(), F.sort_array(F.array(*earlier))[loads // 2])
 
-    points = with_look_back(
-        _series_points(history),
-        "baseline",
-        median,
-        series=_SERIES,
-        order=["ingestion_timestamp"],
-        time_slice=_load_hour(),
-        depth=loads,
-    )
+    points, series = _count_series(history)
     count, baseline = F.col("count"), F.col("baseline")
-    direction = F.when(count > baseline, "spike").otherwise("drop")
-    return points.where(is_jump(count, baseline)).withColumn("direction", direction)
+    return (
+        with_look_back(points, series, "baseline", median, depth=loads)
+        .where(is_jump(count, baseline))
+        .withColumn("direction", F.when(count > baseline, "spike").otherwise("drop"))
+    )
 
 
 def double_loads(history: DataFrame, within_nanos: int = NANOS_PER_HOUR) -> DataFrame:
@@ -85,19 +61,13 @@ def double_loads(history: DataFrame, within_nanos: int = NANOS_PER_HOUR) -> Data
         history.where("ingestion_timestamp IS NOT NULL")
         .groupBy("ingestion_timestamp")
         .agg(
-            content_fingerprint(*_SERIES, "count").alias("content"),
+            content_fingerprint(*_QUESTION, "count").alias("content"),
             F.count("*").alias("row_count"),
             F.count_distinct("city").alias("cities"),
         )
     )
-    compared = with_look_back(
-        loads,
-        "earlier_timestamp",
-        F.lag("ingestion_timestamp").over,
-        series=["content", "row_count"],
-        order=["ingestion_timestamp"],
-        time_slice=_load_hour(),
-    )
+    alike = Series(["content", "row_count"], ["ingestion_timestamp"], _load_hour(), busy=F.lit(True))
+    compared = with_look_back(loads, alike, "earlier_timestamp", F.lag("ingestion_timestamp").over)
     repeats = compared.where(F.try_subtract("ingestion_timestamp", "earlier_timestamp") <= within_nanos)
     return repeats.select("ingestion_timestamp", "earlier_timestamp", "row_count", "cities")
 
@@ -166,77 +136,23 @@ def dropped_metrics(history: DataFrame) -> DataFrame:
     ).where("reason IS NOT NULL")
 
 
-def _comparable_sums(history: DataFrame) -> DataFrame:
-    return (
-        attributable_rows(history)
-        .where("place_type IS NOT NULL")
-        .groupBy("ingestion_timestamp", "city", "place_type")
-        .agg(summed_count(None).alias("total"), summed_count(TOP_RATED).alias("excellent"))
-        .where("total IS NOT NULL AND excellent IS NOT NULL")
-    )
-
-
-def rule_violations(history: DataFrame, regions: DataFrame, categories: Categories) -> DataFrame:
-    """The offending rows, each with the ``rule`` it breaks and the number of ``violations`` it stands for.
+def city_spelling_variants(history: DataFrame, regions: DataFrame) -> DataFrame:
+    """The city keys that differ from another one only in case, outer spaces or Unicode form.
 
-    The rows behind a repeated key or an excess of top-rated venues appear as one, with their summed count.
+    The dashboard shows each of them as a city of its own. ``main_city`` is the spelling to keep: one from the
+    catalog if there is any, and of those the one with the most history rows.
     """
-    known_category = F.lit(False)
-    for category in categories:
-        same_type = F.col("place_type").eqNullSafe(category.place_type)
-        known_category |= same_type & F.col("rating_filter").eqNullSafe(category.rating_filter)
-    breaks = {
-        "null_timestamp": F.isnull("ingestion_timestamp"),
-        "null_city": F.isnull("city"),
-        "null_count": F.isnull("count"),
-        "negative_count": F.col("count") < 0,
-        "unknown_city": F.isnotnull("city") & F.isnull("catalogued"),
-        "unknown_category": ~known_category,
-    }
-    single_rows = (
-        history.join(regions.select("city", F.lit(True).alias("catalogued")), "city", "left")
-        .where(F.greatest(*breaks.values()))
-        .withColumn("rule", F.explode(F.array(*(F.when(broken, rule) for rule, broken in breaks.items()))))
-        .where("rule IS NOT NULL")
-        .withColumn("violations", F.lit(1))
-    )
-    repeated_keys = (
-        history.groupBy("ingestion_timestamp", *_SERIES)
-        .agg(F.try_sum("count").alias("count"), (F.count("*") - 1).alias("violations"))
-        .where("violations > 0")
-        .withColumn("rule", F.lit("repeated_key"))
-    )
-    excesses = (
-        _comparable_sums(history)
-        .where("excellent > total")
-        .withColumnRenamed("excellent", "count")
-        .withColumns({"rating_filter": F.lit(TOP_RATED), "rule": F.lit(SUM_RULE), "violations": F.lit(1)})
-    )
-    columns = ["rule", *schemas.HISTORY.names, "violations"]
-    return single_rows.select(columns).union(repeated_keys.select(columns)).union(excesses.select(columns))
-
-
-def validation_summary(history: DataFrame, violations: DataFrame) -> DataFrame:
-    """One row per rule, broken or not, with its violations and the number of things checked."""
-    rules = (*ROW_RULES, SUM_RULE)
-    totals = (sum_or_zero(F.when(F.col("rule") == rule, F.col("violations"))).alias(rule) for rule in rules)
-    sums, rows = (table.agg(F.count("*")).scalar() for table in (_comparable_sums(history), history))
-    return (
-        violations.agg(*totals)
-        .unpivot([], list(rules), "rule", "violations")
-        .withColumn("checked", F.when(F.col("rule") == SUM_RULE, sums).otherwise(rows))
-    )
-
-
-def quarantine_reason() -> Column:
-    """Why a history row is unusable, or null if it is sound."""
-    return (
-        F.when(F.isnull("ingestion_timestamp"), "null_timestamp")
-        .when(F.isnull("city"), "null_city")
-        .when(F.isnull("place_type"), "null_place_type")
-        .when(F.isnull("count"), "null_count")
-        .when(F.col("count") < 0, "negative_count")
+    keys = (
+        history.select("city", F.lit(False).alias("in_catalog"))
+        .union(regions.select("city", F.lit(True)))
+        .where("city IS NOT NULL")
+        .groupBy("city")
+        .agg(F.bool_or("in_catalog").alias("in_catalog"), F.count_if(~F.col("in_catalog")).alias("history_rows"))
+        .withColumn("name", F.collate(F.trim("city"), "UNICODE_CI"))
     )
+    preference = F.struct(~F.col("in_catalog"), -F.col("history_rows"), "city")
+    names = keys.groupBy("name").agg(F.min_by("city", preference).alias("main_city"), F.count("*").alias("spellings"))
+    return keys.join(names.where("spellings > 1"), "name").drop("name")
 
 
 def history_by_city(history: DataFrame) -> DataFrame:

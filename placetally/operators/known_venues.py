@@ -1,6 +1,6 @@
 """One current row for every venue that any listing has shown."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,21 +13,22 @@ def merge_listings(known: DataFrame, listings: DataFrame) -> DataFrame:
     sightings = listings.where("place_id IS NOT NULL").withColumns(
         {"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")}
     )
+    venue = ["venue_id", "place_id"]
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    newest = F.col("newest")
     return (
         known.unionByName(sightings.select(*known.columns))
-        .withColumn("type", F.explode_outer("types"))
-        .groupBy("venue_id", "place_id", "last_seen")
+        # Copies and unchanged weeks collapse here, so the window sees each state of a venue only once.
+        .groupBy(*venue, "rating", "types")
+        .agg(*span)
+        .withColumn("newest", F.col("last_seen") == F.max("last_seen").over(Window.partitionBy(*venue)))
+        .withColumn("type", F.explode_outer(F.when(newest, F.col("types"))))
+        .groupBy(*venue)
         .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("rating").alias("rating"),
+            *span,
+            F.max(F.when(newest, F.col("rating"))).alias("rating"),
             F.sort_array(F.collect_set("type")).alias("types"),
         )
-        .groupBy("venue_id", "place_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max_by(F.struct("last_seen", "rating", "types"), "last_seen").alias("newest"),
-        )
-        .select("venue_id", "place_id", "first_seen", "newest.*")
     )
 
 

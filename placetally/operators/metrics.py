@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from placetally import schemas
 from placetally.categories import TOP_RATED
 from placetally.functions.measures import excellence_percentage, place_type_display
-from placetally.functions.times import readable_timestamp
+from placetally.functions.times import nanos_date, readable_timestamp
 from placetally.operators.joins import join_matching_nulls
-from placetally.operators.ordered import keep_first, with_rank
+from placetally.operators.ranking import keep_first, with_rank
 
 _LOAD_FIGURES = ("ingestion_timestamp", "total_count", "excellent_count")
 
@@ -25,14 +25,38 @@ def union_history(existing: DataFrame, new: DataFrame) -> DataFrame:
     return existing.unionByName(new, allowMissingColumns=True).select(*schemas.HISTORY.names)
 
 
+def load_date() -> Column:
+    """The UTC date of a row's load."""
+    return nanos_date(F.col("ingestion_timestamp"))
+
+
+def last_load_date(history: DataFrame) -> Column:
+    """The UTC date of the newest load of any city, as a scalar subquery."""
+    return attributable_rows(history).agg(nanos_date(F.max("ingestion_timestamp"))).scalar()
+
+
+def newest_loads(loads: DataFrame, *periods: str) -> DataFrame:
+    """Keep each city's newest load, overall or per period. A type that this load lacks is gone."""
+    return keep_first(loads, ["city", *periods], F.desc("ingestion_timestamp"))
+
+
+def drop_superseded(history: DataFrame, *periods: str) -> DataFrame:
+    """Thin a history before it is shuffled: each input partition keeps only its own newest load of a city.
+
+    The partition stays part of the key, so not even a load of very many copies gathers in one task. Whatever
+    the partitioning, each city's newest load survives whole; the caller still has to pick it out.
+    """
+    rows = attributable_rows(history).withColumn("_partition", F.spark_partition_id())
+    return newest_loads(rows, "_partition", *periods).drop("_partition")
+
+
 def latest_per_city(history: DataFrame) -> DataFrame:
     """All raw rows of each city's newest load, unchanged.
 
     A join, because Spark can split it when a load consists of very many copies; a window it cannot.
     """
-    rows = attributable_rows(history)
-    newest = rows.groupBy("city").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
-    return rows.join(newest, ["city", "ingestion_timestamp"], "left_semi").select(*history.columns)
+    newest = attributable_rows(history).groupBy("city").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
+    return drop_superseded(history).join(newest, newest.columns, "left_semi").select(*history.columns)
 
 
 def summed_count(rating_filter: float | None, place_type: str | None = None) -> Column:
@@ -46,8 +70,8 @@ def summed_count(rating_filter: float | None, place_type: str | None = None) ->
 def conditional_counts(history: DataFrame, threshold: float = TOP_RATED) -> DataFrame:
     """``total_count`` and ``excellent_count`` per city, place type and load. Repeated rows add up.
 
-    Summing comes before any choice of loads: the load is part of the key, so a city that is polled all day
-    spreads over the cluster, and copies collapse before the shuffle.
+    The load is part of the key, so a city that is polled all day spreads over the cluster, and copies collapse
+    before the shuffle.
     """
     return (
         attributable_rows(history)
@@ -59,9 +83,9 @@ def conditional_counts(history: DataFrame, threshold: float = TOP_RATED) -> Data
     )
 
 
-def newest_loads(loads: DataFrame, *periods: str) -> DataFrame:
-    """Keep each city's newest load, overall or per period. A type that this load lacks is gone."""
-    return keep_first(loads, ["city", *periods], F.desc("ingestion_timestamp"))
+def newest_counts(history: DataFrame, threshold: float = TOP_RATED) -> DataFrame:
+    """``total_count`` and ``excellent_count`` per place type of each city's newest load."""
+    return newest_loads(conditional_counts(drop_superseded(history), threshold))
 
 
 def positive_totals(counts: DataFrame) -> DataFrame:
@@ -96,7 +120,7 @@ def _with_display_columns(counts: DataFrame) -> DataFrame:
 
 def unranked_metrics(history: DataFrame, threshold: float = TOP_RATED) -> DataFrame:
     """The metrics table without its rank, for readers that need not pay for ranking."""
-    return _with_display_columns(positive_totals(newest_loads(conditional_counts(history, threshold))))
+    return _with_display_columns(positive_totals(newest_counts(history, threshold)))
 
 
 def dashboard_metrics(history: DataFrame, threshold: float = TOP_RATED) -> DataFrame:
@@ -111,10 +135,10 @@ def merge_loads(current: DataFrame, records: DataFrame, threshold: float = TOP_R
     Rows without venues stay, because they are what keeps a late load from reviving an emptied city;
     ``positive_totals`` of the result is the metrics table.
     """
-    arrived = conditional_counts(records, threshold)
+    arrived = conditional_counts(drop_superseded(records), threshold)
     loads = (
         current.select(*arrived.columns)
-        .unionByName(newest_loads(arrived))
+        .unionByName(arrived)
         .transform(newest_loads)
         .groupBy("city", "place_type", "ingestion_timestamp")
         .agg(F.sum("total_count").alias("total_count"), F.sum("excellent_count").alias("excellent_count"))

@@ -1,14 +1,16 @@
 """Regions that share venues, directly or through a chain of other regions."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.measures import content_fingerprint, sum_or_zero
+from placetally.operators import Materialize
 
-Materialize = Callable[[DataFrame], DataFrame]
+# How many nodes a task joins up in memory before it passes them on and starts afresh.
+_NODES_IN_MEMORY = 500_000
 
 
 def overlapping_region_groups(venues: DataFrame, materialize: Materialize, wide: int = 16) -> DataFrame:
@@ -111,7 +113,7 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node of lowest priority that the links within any one partition connect it to."""
+    """For each node, the node of lowest priority that the links seen by any one task connect it to."""
 
     def within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent: dict[tuple[int, str], tuple[int, str]] = {}
@@ -122,12 +124,18 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
                 node = parent[node]
             return node
 
+        def leaders() -> pd.DataFrame:
+            return pd.DataFrame([(node[1], *root(node)) for node in parent], columns=["node", "priority", "leader"])
+
         for batch in batches:
+            if len(parent) >= _NODES_IN_MEMORY:
+                yield leaders()
+                parent.clear()
             for a, a_priority, b, b_priority in batch.itertuples(index=False):
                 low, high = sorted((root((a_priority, a)), root((b_priority, b))))
                 parent[high] = low
         if parent:
-            yield pd.DataFrame([(n[1], *root(n)) for n in parent], columns=["node", "priority", "leader"])
+            yield leaders()
 
     a_priority, b_priority = (F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab")
     return (

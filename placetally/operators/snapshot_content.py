@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from placetally import schemas
 from placetally.categories import Categories, category_named
 from placetally.functions.answers import access_keys, extract_count, mask_access_keys
-from placetally.functions.json_values import computed_once, json_members, json_shape, with_json
-from placetally.functions.times import utc_date
+from placetally.functions.file_names import collector_of
+from placetally.functions.json_values import computed_once, json_members, json_shape, with_json_entries
+from placetally.functions.times import epoch_nanos, utc_date, utc_time_on
 from placetally.operators.joins import join_matching_nulls
+from placetally.operators.metrics import load_date
 from placetally.operators.snapshot_files import filter_snapshot_files
-from placetally.operators.trends import load_date
 
 ERROR_KEY = "error"
 
@@ -32,10 +33,9 @@ def unnest_snapshot(snapshots: DataFrame) -> DataFrame:
     )
     kept = [column for column in snapshots.columns if column != "body"]
     return (
-        with_json(snapshots, "_document", F.col("body"))
-        .select(*kept, computed_once(json_members(F.col("_document"))).alias("_cities"))
+        with_json_entries(snapshots, "_cities", F.col("body"))
         .withColumn("_malformed", F.isnull("_cities"))
-        .select(*kept, "_malformed", F.explode_outer("_cities").alias("city", "_value"))
+        .select(*kept, "_malformed", F.inline_outer("_cities").alias("city", "_value"))
         .withColumn("_members", computed_once(json_members(F.col("_value"))))
         .withColumns({"reason": reason, "error": F.try_variant_get(error, "$", "string")})
         .select(
@@ -145,7 +145,9 @@ def rewritten_snapshots(
         .select("file_name", "body", utc_date(F.col("name_time")).alias("day"))
     )
     question = ["day", "city", "place_type", "rating_filter"]
-    loaded = history.withColumn("day", load_date()).where(F.col("day") >= marked.agg(F.min("day")).scalar())
+    # Most of the history is older than any file still in the folder, and this bound lets the scan skip it.
+    since = marked.agg(F.min(epoch_nanos(utc_time_on(F.col("day"), 0)))).scalar()
+    loaded = history.where(F.col("ingestion_timestamp") >= since).withColumn("day", load_date())
     answered = loaded.select(*question, "count").distinct()
     asked = answered.select(*question).distinct()
 
@@ -173,3 +175,18 @@ def scrub_access_keys(snapshots: DataFrame) -> DataFrame:
             "distinct_keys": F.size(F.array_distinct("_keys")).cast("long"),
         }
     ).drop("_keys")
+
+
+def leaked_key_exposure(snapshots: DataFrame) -> DataFrame:
+    """Per leaked access key, named only by its SHA-256 hash, how widely and for how long it has been stored."""
+    return (
+        snapshots.select("file_name", "landed_at", F.explode(access_keys(F.col("body"))).alias("key"))
+        .groupBy(F.sha2("key", 256).alias("key_sha256"))
+        .agg(
+            F.count("*").alias("leaks"),
+            F.count_distinct("file_name").alias("files"),
+            F.count_distinct(collector_of(F.col("file_name"))).alias("collectors"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )

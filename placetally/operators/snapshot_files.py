@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.file_names import collector_of, is_snapshot_name, snapshot_sort_key, sort_key_time
 from placetally.functions.times import epoch_nanos, utc_date
-from placetally.operators.ordered import keep_first
+from placetally.operators.ranking import keep_first
 
 # Files with the same collector and sort key are twins: deliveries of one snapshot.
 _TWINS = ["collector", "sort_key"]

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.categories import DEFAULT_CATEGORIES, PLACE_TYPES, Categories
-from placetally.functions.measures import percentage_sum, sum_or_zero
-from placetally.functions.times import NANOS_PER_DAY, nanos_date
+from placetally.functions.measures import hundredths_sum, sum_or_zero
+from placetally.functions.times import NANOS_PER_DAY
 from placetally.operators.dashboard import of_type
 from placetally.operators.metrics import (
     attributable_rows,
     conditional_counts,
+    drop_superseded,
     excellence_rank,
+    last_load_date,
+    load_date,
+    newest_counts,
     newest_loads,
     positive_totals,
     summed_count,
@@ -27,16 +31,6 @@ from placetally.operators.metrics import (
 )
 
 
-def load_date() -> Column:
-    """The UTC date of a row's load."""
-    return nanos_date(F.col("ingestion_timestamp"))
-
-
-def last_load_date(history: DataFrame) -> Column:
-    """The UTC date of the newest load of any city, as a scalar subquery."""
-    return attributable_rows(history).agg(nanos_date(F.max("ingestion_timestamp"))).scalar()
-
-
 def _last_of_each_day(loads: DataFrame) -> DataFrame:
     return newest_loads(loads.withColumn("load_date", load_date()), "load_date")
 
@@ -70,7 +64,8 @@ def daily_metrics(history: DataFrame) -> DataFrame:
 
 def month_end_rankings(history: DataFrame) -> DataFrame:
     """The ranking at the end of every month. A city without a load in a month keeps its older one."""
-    loads = conditional_counts(history).withColumn("load_month", F.trunc(load_date(), "month"))
+    month = {"load_month": F.trunc(load_date(), "month")}
+    loads = conditional_counts(drop_superseded(history.withColumns(month), "load_month")).withColumns(month)
     later_months = (
         Window.partitionBy("city")
         .orderBy(F.unix_date("load_month").desc())
@@ -138,11 +133,11 @@ def kpi_history(history: DataFrame) -> DataFrame:
         total = F.when(F.col("total_count") > 0, of_type(place_type, "total_count"))
         share = F.when(F.col("total_count") > 0, of_type(place_type, "excellence_percentage"))
         figures[f"{place_type}_venues"] = F.sum(total)
-        figures[f"{place_type}_shares"] = percentage_sum(share)
+        figures[f"{place_type}_shares"] = hundredths_sum(share)
         figures[f"{place_type}_cities"] = F.count(total)
 
     def mean_share(place_type: str) -> Column:
-        return F.try_divide(F.sum(f"{place_type}_shares").cast("double"), F.sum(f"{place_type}_cities"))
+        return F.try_divide(F.sum(f"{place_type}_shares"), 100 * F.sum(f"{place_type}_cities"))
 
     spans = (
         with_percentage(_last_of_each_day(conditional_counts(history)))
@@ -182,8 +177,7 @@ def top_movers(history: DataFrame, days: int = 28, min_total: int = 20, places:
     """Per type, the cities of some size whose top-rated share rose most and fell most over ``days``."""
 
     def shares(rows: DataFrame, name: str) -> DataFrame:
-        current = dashboard_types(newest_loads(conditional_counts(rows)))
-        large = current.where(F.col("total_count") >= min_total)
+        large = dashboard_types(newest_counts(rows)).where(F.col("total_count") >= min_total)
         return large.select("city", "place_type", (top_rated_ratio() * 100).alias(name))
 
     cutoff = attributable_rows(history).agg(F.max("ingestion_timestamp") - days * NANOS_PER_DAY).scalar()

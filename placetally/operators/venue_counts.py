@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placetally.categories import PLACE_TYPES, TOP_RATED, Categories, category_array
 from placetally.functions.measures import passes_rating, place_type_display, sum_or_zero
 from placetally.operators.metrics import excellence_rank, with_percentage
-from placetally.operators.ordered import with_rank
+from placetally.operators.ranking import with_rank
 
 _LISTED_TYPE = ("snapshot_date", "place_id", "place_type")
 

@@ -16,7 +16,7 @@ from placetally.operators.collection import (
     plan_requests,
     run_totals,
 )
-from placetally.operators.ordered import keep_first
+from placetally.operators.ranking import keep_first
 from placetally.settings import Settings
 from placetally.sources.storage import Scratch
 from placetally.sources.text_files import write_json_objects
@@ -45,7 +45,9 @@ class Collection:
 
     def land(self, runs: DataFrame, root: str) -> None:
         """Write the documents of some of the runs, which must all have different file names."""
-        write_json_objects(runs.select("run_id", "file_name").join(self.cities, "run_id", "left"), root)
+        files = runs.select("run_id", "file_name")
+        # Each file also gets a row without a member, so that a run without cities lands an empty object.
+        write_json_objects(self.cities.join(files, "run_id").unionByName(files, allowMissingColumns=True), root)
 
     def report(self) -> DataFrame:
         """Per run, whether its document was ``landed`` or ``overwritten``, or it had an ``unknown_city``."""

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from placetally.categories import Categories
 from placetally.functions.measures import sum_or_zero
-from placetally.operators.history_quality import quarantine_reason, rule_violations, validation_summary
+from placetally.operators.metrics import load_date
 from placetally.operators.snapshot_content import scrub_access_keys
-from placetally.operators.trends import load_date
+from placetally.operators.validation import offending_rows, quarantine_reason, rule_findings, validation_summary
 from placetally.sources.history import read_history
-from placetally.sources.storage import replace_parquet, require_apart
+from placetally.sources.storage import Scratch, read_parquet, replace_parquet, require_apart, require_existing
 
 
 def clean_history(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -18,6 +18,7 @@ def clean_history(spark: SparkSession, source: str, target: str) -> DataFrame:
     Sound rows go to ``target/history``, partitioned by ``load_date``. The others go to ``target/quarantine``
     with their reason. A rerun replaces both.
     """
+    require_existing(spark, source)
     require_apart(spark, source, target)
     rows = read_history(spark, source).withColumns({"reason": quarantine_reason(), "load_date": load_date()})
     sound = rows.where("reason IS NULL").drop("reason").distinct()
@@ -42,15 +43,18 @@ def clean_history(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def validate_history(history: DataFrame, regions: DataFrame, categories: Categories, target: str) -> DataFrame:
-    """Store the rows that break a rule at ``target``, and return the number of violations per rule."""
-    violations = replace_parquet(rule_violations(history, regions, categories), target)
-    return validation_summary(history, violations)
+    """Store the rows that break a rule in ``target/violations``, and return the violations per rule."""
+    findings = Scratch(history.sparkSession).keep(rule_findings(history, regions, categories))
+    replace_parquet(offending_rows(findings), f"{target}/violations")
+    return validation_summary(history, findings)
 
 
 def scrub_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
-    """Archive the snapshots at ``target`` with their access keys masked, and report on each file.
+    """Archive the snapshots with their access keys masked at ``target``, which must not exist yet.
 
-    The report has the numbers of leaks and of different keys and the cleaned body's hash, never a key.
+    Returns each file's numbers of leaks and of different keys and its cleaned body's hash, never a key.
     """
-    cleaned = replace_parquet(scrub_access_keys(snapshots), target)
-    return cleaned.select("file_name", "leaks", "distinct_keys", F.sha2("body", 256).alias("body_sha256"))
+    cleaned = scrub_access_keys(snapshots)
+    cleaned.write.parquet(target)
+    stored = read_parquet(snapshots.sparkSession, cleaned.schema, target)
+    return stored.select("file_name", "leaks", "distinct_keys", F.sha2("body", 256).alias("body_sha256"))

@@ -8,12 +8,10 @@ from placetally.operators import dashboard
 from placetally.operators.metrics import dashboard_metrics
 from placetally.settings import Settings
 from placetally.sources.history import read_history
-from placetally.sources.warehouse import export_serving, read_serving, replace_table, table_name
+from placetally.sources.warehouse import METRICS_TABLE, export_serving, read_serving, replace_table, table_name
 
 log = logging.getLogger(__name__)
 
-METRICS_TABLE = "dashboard_metrics"
-
 
 def whole_history(spark: SparkSession, settings: Settings) -> DataFrame:
     """The Parquet history together with its inherited parts."""

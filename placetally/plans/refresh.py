@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.times import epoch_nanos
 from placetally.operators.collection import AnswerSource, listed_answers, listing_runs
-from placetally.operators.ordered import keep_first
+from placetally.operators.ranking import keep_first
 from placetally.plans.collect import make_calls
 from placetally.plans.ingest import Load, whole_ledger
 from placetally.plans.publish import publish

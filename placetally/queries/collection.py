@@ -73,13 +73,12 @@ def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _requests(Tables(spark, data_dir)).select(*CALL, "ordinal", "body")
 
 
-PLAN_REQUESTS_SQL = f"""
-    SELECT run_id, city, category, ordinal,
-           '{{"insights":["INSIGHT_COUNT"],"filter":{{"locationFilter":{{"region":{{"place":'
-           || to_json('places/' || place_id) || '}}}},"typeFilter":{{"includedTypes":' || to_json([place_type]) || '}}'
-           || if(rating_filter <> 0, ',"ratingFilter":{{"minRating":' || rating_filter || '}}', '') || '}}}}' AS body
-    FROM ({PLANNED_CALLS_SQL})
+REQUEST_BODY_SQL = """
+    '{"insights":["INSIGHT_COUNT"],"filter":{"locationFilter":{"region":{"place":'
+    || to_json('places/' || place_id) || '}},"typeFilter":{"includedTypes":' || to_json([place_type]) || '}'
+    || if(rating_filter <> 0, ',"ratingFilter":{"minRating":' || rating_filter || '}', '') || '}}'
 """
+PLAN_REQUESTS_SQL = f"SELECT run_id, city, category, ordinal, {REQUEST_BODY_SQL} AS body FROM ({PLANNED_CALLS_SQL})"
 
 
 def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +101,40 @@ INGEST_SUMMARY_SQL = f"""
 """
 
 
+def assemble_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run's document says about each city, as the JSON member that would be written."""
+    return collection.assemble_snapshot(_outcomes(Tables(spark, data_dir)))
+
+
+ASSEMBLE_SNAPSHOT_SQL = f"""
+    SELECT run_id, city,
+           to_json(city) || ': {{' || coalesce(
+               '"error": ' || to_json(city_failure),
+               string_agg(to_json(category) || ': ' || response, ', ' ORDER BY ordinal)
+           ) || '}}' AS member,
+           city_failure IS NOT NULL AS failed, count(count) FILTER (city_failure IS NULL) AS records
+    FROM ({CALL_OUTCOMES_SQL}) GROUP BY run_id, city, city_failure
+"""
+
+
+def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each collector's scheduled run was missing, late or repeated."""
+    return collection.schedule_adherence(Tables(spark, data_dir).runs)
+
+
+SCHEDULE_ADHERENCE_SQL = """
+    WITH days AS (
+        SELECT collector, moment::DATE AS day, min(moment)::TIME AS start, count(*) AS runs, max(day) OVER () AS today
+        FROM (SELECT *, timezone('UTC', started_at) AS moment FROM collector_runs WHERE layout = 'dated')
+        GROUP BY collector, day
+    )
+    SELECT collector, today - min(day) + 1 AS days_due, days_due - count(*) AS days_missed,
+           count(*) FILTER (start > TIME '06:30') AS days_late, count(*) FILTER (runs > 1) AS days_repeated,
+           today - max(day) AS days_silent
+    FROM days GROUP BY collector, today
+"""
+
+
 def collect_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one snapshot per collector and day, and return what the files say when read back."""
     tables = Tables(spark, data_dir)
@@ -158,10 +191,12 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.failure_causes(tables.responses, tables.runs)
 
 
-FAILURE_CAUSES_SQL = """
-    SELECT timezone('UTC', requested_at)::DATE AS call_date,
-           CASE WHEN regexp_matches(error, '^[0-9]{3}') THEN error[:3]
-                WHEN error ILIKE '%timed out%' THEN 'timeout' WHEN error IS NOT NULL THEN 'other' END AS cause,
+CAUSE_SQL = """
+    CASE WHEN regexp_matches(error, '^[0-9]{3}') THEN error[:3]
+         WHEN error ILIKE '%timed out%' THEN 'timeout' WHEN error IS NOT NULL THEN 'other' END
+"""
+FAILURE_CAUSES_SQL = f"""
+    SELECT timezone('UTC', requested_at)::DATE AS call_date, {CAUSE_SQL} AS cause,
            count(*) AS failed_calls, count(DISTINCT call.city) AS cities, count(DISTINCT collector) AS collectors,
            failed_calls / sum(failed_calls) OVER (PARTITION BY call_date) AS share
     FROM (SELECT DISTINCT * FROM responses) call LEFT JOIN collector_runs USING (run_id)
@@ -186,6 +221,45 @@ FAILURE_STREAKS_SQL = """
 """
 
 
+def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's calls worth making again: those of cities whose last attempt failed for a passing cause."""
+    tables = Tables(spark, data_dir)
+    requests = collection.with_requests(calls.cities_to_retry(tables.responses, tables.regions), tables.categories)
+    return requests.select("call_date", "collector", "city", "category", "cause", "failed_at", "body")
+
+
+RETRY_REQUESTS_SQL = f"""
+    WITH last_attempts AS (
+        SELECT city, run_id, timezone('UTC', min(requested_at))::DATE AS call_date FROM responses GROUP BY city, run_id
+        QUALIFY row_number() OVER (PARTITION BY city, call_date ORDER BY min(requested_at) DESC, run_id DESC) = 1
+    ),
+    failures AS (
+        SELECT city, call_date, {CAUSE_SQL} AS cause, timezone('UTC', requested_at) AS failed_at
+        FROM responses JOIN last_attempts USING (city, run_id) WHERE error IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY city, run_id ORDER BY failed_at, cause) = 1
+    )
+    SELECT call_date, collector, city, category, cause, failed_at, {REQUEST_BODY_SQL} AS body
+    FROM failures JOIN regions USING (city), categories WHERE cause = '429' OR cause NOT LIKE '4%'
+"""
+
+
+def redundant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's quota went into questions that had been answered already, per collector."""
+    tables = Tables(spark, data_dir)
+    return calls.redundant_calls(tables.responses, tables.regions)
+
+
+REDUNDANT_CALLS_SQL = """
+    SELECT call_date, collector, count(*) AS calls, count(*) FILTER (requested_at > answered_at) AS redundant_calls
+    FROM (
+        SELECT *, timezone('UTC', requested_at)::DATE AS call_date,
+               min(requested_at) FILTER (error IS NULL) OVER (PARTITION BY call_date, place_id, category) AS answered_at
+        FROM (SELECT DISTINCT * FROM responses) JOIN regions USING (city)
+    )
+    GROUP BY call_date, collector
+"""
+
+
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's counts beside the counts from the venue listing of the same day."""
     tables = Tables(spark, data_dir)

@@ -75,6 +75,16 @@ LATEST_PER_CITY_SQL = f"""
 """
 
 
+def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total and the top-rated count side by side, for every load of every city and place type."""
+    return metrics.conditional_counts(Tables(spark, data_dir).history)
+
+
+CONDITIONAL_COUNTS_SQL = f"""
+    SELECT city, place_type, ingestion_timestamp, {SUMS_SQL} FROM ({LOADED_ROWS_SQL}) GROUP BY ALL
+"""
+
+
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics table: each city's newest totals, top-rated share and rank per place type."""
     tables = Tables(spark, data_dir)

@@ -177,3 +177,19 @@ DROPPED_METRICS_SQL = f"""
       ON m.city = t.city AND m.place_type IS NOT DISTINCT FROM t.place_type
     GROUP BY city, place_type
 """
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that the dashboard shows twice because their keys are spelt in more than one way."""
+    tables = Tables(spark, data_dir)
+    return history_quality.city_spelling_variants(tables.history, tables.regions)
+
+
+CITY_SPELLING_VARIANTS_SQL = """
+    SELECT city, collector IS NOT NULL AS in_catalog, coalesce(loaded, 0) AS history_rows,
+           first(city) OVER (same_name ORDER BY in_catalog DESC, history_rows DESC, city) AS main_city,
+           count(*) OVER same_name AS spellings
+    FROM regions
+    FULL JOIN (SELECT city, count(*) AS loaded FROM raw_maps_data WHERE city IS NOT NULL GROUP BY city) USING (city)
+    WINDOW same_name AS (PARTITION BY lower(nfc_normalize(trim(city, ' ')))) QUALIFY spellings > 1
+"""

@@ -32,4 +32,4 @@ def count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rated_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's predicted chance of being top-rated in the newest listing, beside the outcome."""
-    return forecasts.top_rated_prediction(Tables(spark, data_dir).venues)
+    return forecasts.top_rated_prediction(Tables(spark, data_dir).venues, Scratch(spark).keep)

@@ -8,7 +8,6 @@ from placetally.operators import snapshot_content, snapshot_files
 from placetally.plans.maintenance import scrub_snapshots
 from placetally.queries.collection import COUNTS_TEMPLATE
 from placetally.queries.dashboard import LOADED_ROWS_SQL
-from placetally.sources import landing
 from placetally.sources.storage import Scratch, replace_parquet
 from placetally.sources.tables import Tables
 
@@ -47,14 +46,16 @@ SNAPSHOT_RECORDS_SQL = f"""
 """
 
 
-def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the landing folder from its archive, and list its snapshots with their sort keys."""
-    root = Scratch(spark).folder
-    landing.write_snapshots(Tables(spark, data_dir).snapshots, root)
-    return landing.list_snapshots(spark, root)
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file that the newest-only loader would pick for each collector, and the key that makes it win."""
+    return snapshot_files.latest_snapshot(Tables(spark, data_dir).snapshots)
 
 
-LIST_SNAPSHOTS_SQL = f"SELECT file_name, collector, sort_key, name_time FROM ({SNAPSHOT_FILES_SQL})"
+LATEST_SNAPSHOT_SQL = f"""
+    SELECT collector, first(file_name ORDER BY sort_key DESC, file_name) AS file_name, max(sort_key) AS sort_key
+    FROM (SELECT DISTINCT split_part(file_name, '/', 1) AS collector FROM snapshots)
+    LEFT JOIN ({SNAPSHOT_FILES_SQL}) USING (collector) GROUP BY collector
+"""
 
 
 def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +87,9 @@ NORMALIZE_SNAPSHOTS_SQL = f"""
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every file, city and answer that flattening skips, with the reason."""
-    tables = Tables(spark, data_dir)
-    entries = snapshot_content.snapshot_entries(tables.snapshots, tables.categories)
-    return replace_parquet(snapshot_content.snapshot_rejects(entries), f"{Scratch(spark).folder}/rejects")
+    tables, scratch = Tables(spark, data_dir), Scratch(spark)
+    entries = scratch.keep(snapshot_content.snapshot_entries(tables.snapshots.drop("landed_at"), tables.categories))
+    return replace_parquet(snapshot_content.snapshot_rejects(entries), f"{scratch.folder}/rejects")
 
 
 SNAPSHOT_REJECTS_SQL = f"""
@@ -160,3 +161,16 @@ SCRUB_LEAKED_KEYS_SQL = r"""
            sha256(regexp_replace(body, '([?&]key=)[\w-]+', '\1***', 'g')) AS body_sha256
     FROM (SELECT *, regexp_extract_all(body, '[?&]key=([\w-]+)', 1) AS found FROM snapshots)
 """
+
+
+def leaked_key_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access keys that have leaked into stored files, by hash, to decide which ones to revoke first."""
+    return snapshot_content.leaked_key_exposure(Tables(spark, data_dir).snapshots)
+
+
+LEAKED_KEY_EXPOSURE_SQL = r"""
+    SELECT sha256(found) AS key_sha256, count(*) AS leaks, count(DISTINCT file_name) AS files,
+           count(DISTINCT split_part(file_name, '/', 1)) AS collectors,
+           timezone('UTC', min(landed_at)) AS first_landed_at, timezone('UTC', max(landed_at)) AS last_landed_at
+    FROM (SELECT *, unnest(regexp_extract_all(body, '[?&]key=([\w-]+)', 1)) AS found FROM snapshots) GROUP BY found
+"""

@@ -99,3 +99,21 @@ SERVING = _schema(
     readable_timestamp=TimestampType(),
     ingestion_timestamp=LongType(),
 )
+
+INCIDENTS = _schema(
+    collector=StringType(),
+    started_at=TimestampType(),
+    ended_at=TimestampType(),
+    failed_calls=LongType(),
+    cities=LongType(),
+    runs=LongType(),
+)
+
+ALERTS = _schema(
+    run_id=LongType(),
+    city=StringType(),
+    category=StringType(),
+    requested_at=TimestampType(),
+    count=LongType(),
+    previous_count=LongType(),
+)

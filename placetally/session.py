@@ -1,29 +1,34 @@
-"""The few session settings that the library depends on."""
+"""The session settings that the library depends on."""
 
 from pyspark.sql import SparkSession
 
-# No streamed row is ever too late, so state outgrows the heap and has to live on disk.
-_STREAMING_DEFAULTS = {
+_DEFAULTS = {
+    # Counts compress to a few bytes per row, so even a small file or shuffle is worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # No streamed row is ever too late, so state outgrows the heap and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    """Tune a session for these jobs. No result depends on it, and what the user has set is left alone."""
+    # A file stream would otherwise start one task per snapshot just to learn its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    for key, value in (_DEFAULTS | listing).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """Let the last of two equal JSON keys win. By default Spark rejects the whole document."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def prepare_streaming(spark: SparkSession) -> None:
-    """Apply the settings that a stream copies when it starts, keeping the user's choice of state store."""
-    allow_repeated_json_keys(spark)
-    for key, value in _STREAMING_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
-def io_tasks(spark: SparkSession) -> int:
-    """How many tasks share work whose cost lies in waiting for files, not in the size of its rows."""
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share work that costs far more than the size of its input rows suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

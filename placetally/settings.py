@@ -24,7 +24,7 @@ class Settings:
         history: Parquet folder to which loads are appended.
         ledger: Parquet folder with the names of the loaded files.
         rejects: Parquet folder with the reasons for skipped files, cities and answers.
-        serving: Parquet folder that the dashboard reads.
+        serving: Folder that the dashboard reads. The export is its Parquet subfolder ``dashboard_metrics``.
         state: Folder for stream checkpoints and incrementally kept tables.
         pattern: Restricts the loader to file names with this pattern's prefix.
         database: Database of the history table and the metrics table.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally import schemas
-from placetally.functions.json_values import json_member, json_quote, with_json
+from placetally.functions.json_values import json_member, json_quote, with_json_entries
 from placetally.sources.text_files import list_files, read_files, write_json_objects
 
 _SUFFIX = ".json"
@@ -17,14 +17,12 @@ def read_regions(spark: SparkSession, folder: str) -> DataFrame:
     """
     name = F.col("file_name")
     catalogs = read_files(list_files(spark, folder).where(name.endswith(_SUFFIX)), folder)
-    places = F.coalesce(
-        F.try_variant_get("catalog", "$", "map<string,string>"),
-        F.raise_error(F.concat(F.lit("not a JSON object of place ids: "), name)),
-    )
+    places = F.coalesce("places", F.raise_error(F.concat(F.lit("not a JSON object of place ids: "), name)))
     return (
-        with_json(catalogs, "catalog", F.col("body"))
+        with_json_entries(catalogs, "places", F.col("body"))
         .withColumn("collector", F.left(name, F.length(name) - len(_SUFFIX)))
-        .select("collector", F.explode(places).alias("city", "place_id"))
+        .select("collector", F.inline(places).alias("city", "place"))
+        .withColumn("place_id", F.col("place").cast("string"))
         .select(*schemas.REGIONS.names)
     )
 

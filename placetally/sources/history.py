@@ -1,6 +1,7 @@
 """The append-only Parquet history, the ledger of loaded files and the record of rejects."""
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from placetally import schemas
 from placetally.functions.file_names import snapshot_sort_key, sort_key_time
 from placetally.functions.times import utc_date
 from placetally.operators.joins import join_matching_nulls
-from placetally.sources.storage import child_names, read_parquet
+from placetally.operators.metrics import union_history
+from placetally.sources.storage import exists, read_parquet
 
 _PARTITION = "snapshot_date"
 _UNDATED = datetime.date(1970, 1, 1)
@@ -20,7 +22,7 @@ def read_history(spark: SparkSession, *paths: str) -> DataFrame:
 
     The declared schema reads a nanosecond timestamp as its integer and a column without a type as nulls.
     """
-    return read_parquet(spark, schemas.HISTORY, *paths)
+    return reduce(union_history, (read_parquet(spark, schemas.HISTORY, path) for path in paths))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +44,9 @@ def append_history(records: DataFrame, path: str) -> None:
     """
     spark = records.sparkSession
     new = records.select(*schemas.RECORDS.names).withColumn(_PARTITION, _snapshot_date())
-    partitions = set(child_names(spark, path))
-    if partitions:
-        touched = {f"{_PARTITION}={date}" for date, in new.select(_PARTITION).distinct().collect()}
-        stored = read_parquet(spark, schemas.LEDGER, *(f"{path}/{name}" for name in touched & partitions))
+    if exists(spark, path):
+        dates = [row[_PARTITION] for row in new.select(_PARTITION).distinct().collect()]
+        stored = read_parquet(spark, schemas.LEDGER, *(f"{path}/{_PARTITION}={date}" for date in dates))
         new = new.join(stored.distinct(), "file_name", "left_anti")
     writer = new.repartition("file_name").write.mode("append").option("maxRecordsPerFile", 0)
     writer.partitionBy(_PARTITION).parquet(path)

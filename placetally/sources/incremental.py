@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from placetally.operators.ordered import keep_first
-from placetally.sources.storage import child_names, empty_table, read_parquet, replace_parquet, touch
+from placetally.operators.ranking import keep_first
+from placetally.sources.storage import empty_table, glob, read_parquet, replace_parquet, touch
 
 _SLOTS = 3
 
@@ -17,8 +17,8 @@ _SLOTS = 3
 class RevisedTable:
     """A table that each batch rewrites from its previous content. It allows one writer at a time.
 
-    Revisions rotate through three folders, and an empty marker file commits each one. A stop halfway
-    therefore leaves the previous revision in force, and a reader has one more revision's time to finish.
+    Revisions rotate through three folders, and an empty marker file in its folder commits each one. A stop
+    halfway therefore leaves the previous revision in force, and a reader has one more revision's time to finish.
     """
 
     spark: SparkSession
@@ -26,14 +26,10 @@ class RevisedTable:
     schema: StructType
 
     def _last_commit(self) -> tuple[int, int] | None:
-        names = child_names(self.spark, f"{self.path}/commits")
-        commits = (name.split("_") for name in names if name.startswith("batch_"))
-        return max(((int(batch), int(slot)) for _, batch, _, slot in commits), default=None)
-
-    def last_batch(self) -> int | None:
-        """The number of the newest applied batch, or None for a new table."""
-        commit = self._last_commit()
-        return commit[0] if commit else None
+        """The number of the newest applied batch and the slot that holds its revision."""
+        markers = (path.split("/")[-2:] for path in glob(self.spark, f"{self.path}/slot_*/_batch_*"))
+        commits = ((int(batch.removeprefix("_batch_")), int(slot.removeprefix("slot_"))) for slot, batch in markers)
+        return max(commits, default=None)
 
     def read(self) -> DataFrame:
         """The newest revision; empty for a new table."""
@@ -50,9 +46,9 @@ class RevisedTable:
         last_batch, last_slot = self._last_commit() or (-1, -1)
         batch = last_batch + 1 if batch is None else batch
         if batch > last_batch:
-            slot = (last_slot + 1) % _SLOTS
-            replace_parquet(change(self.read()).select(*self.schema.names), f"{self.path}/slot_{slot}")
-            touch(self.spark, f"{self.path}/commits/batch_{batch}_slot_{slot}")
+            folder = f"{self.path}/slot_{(last_slot + 1) % _SLOTS}"
+            replace_parquet(change(self.read()).select(*self.schema.names), folder)
+            touch(self.spark, f"{folder}/_batch_{batch}")
         return self.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placetally import schemas
 from placetally.functions.file_names import pattern_prefix
 from placetally.operators.snapshot_files import filter_snapshot_files
-from placetally.sources.storage import qualified
+from placetally.sources.storage import qualified, require_apart
 from placetally.sources.tables import stream_parquet
 from placetally.sources.text_files import list_files, read_files, write_files
 
@@ -38,6 +38,10 @@ class LandingFolder:
     root: str
     inventory: DataFrame | None = None
 
+    def documents(self) -> DataFrame:
+        """All files with their bodies."""
+        return self.read(self.files()).select(*schemas.SNAPSHOTS.names)
+
     def files(self, pattern: str = "") -> DataFrame:
         if self.inventory is None:
             return list_files(self.spark, self.root, pattern_prefix(pattern))
@@ -68,6 +72,13 @@ class LandingArchive:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def pack(cls, folder: LandingFolder, path: str) -> "LandingArchive":
+        """Archive every file of a folder at a path that does not exist yet. The folder stays as it is."""
+        require_apart(folder.spark, folder.root, path)
+        folder.documents().write.parquet(path)
+        return cls(folder.spark, path)
+
     def documents(self) -> DataFrame:
         """All files with their bodies."""
         return self.spark.read.schema(schemas.SNAPSHOTS).parquet(self.path)

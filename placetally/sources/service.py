@@ -75,11 +75,14 @@ def live_answers(
 def _call_all(
     fetch: Fetch, interval: float, connections: int, timeout: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    turn = threading.Lock()
+    turn, last_start = threading.Lock(), time.monotonic()
 
     def call(body: str) -> tuple[str | None, str | None]:
+        nonlocal last_start
         with turn:
-            time.sleep(interval)
+            start = last_start = max(last_start + interval, time.monotonic())
+        if (wait := start - time.monotonic()) > 0:
+            time.sleep(wait)
         try:
             return fetch(body, timeout), None
         except Exception as failure:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 
 def _resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects. PySpark has no other way to use the cluster's own credentials."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -25,12 +26,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern. They come to the caller, so the pattern should match only a few."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -45,6 +44,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def require_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` for a missing path, where taking it for an empty one would do harm."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Raise ``ValueError`` if replacing ``target`` would touch ``source``."""
     one, other = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))

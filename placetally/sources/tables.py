@@ -2,12 +2,14 @@
 
 import posixpath
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placetally import schemas
 from placetally.categories import Categories, read_categories
+from placetally.session import apply_defaults
 
 TABLE_SCHEMAS = {
     "categories": schemas.CATEGORIES,
@@ -40,6 +42,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
 
@@ -49,7 +54,7 @@ class Tables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name], files_per_batch)
 
-    @property
+    @cached_property
     def categories(self) -> Categories:
         return read_categories(self.read("categories"))
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from placetally.session import io_tasks
-from placetally.sources.storage import exists, make_folder, qualified
+from placetally.session import task_count
+from placetally.sources.storage import make_folder, qualified, require_existing
 
 # Executors get the task functions below with each task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,13 +36,12 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     Names are relative to the root. The folder is listed anew whenever the result is computed, with its
     subfolders spread over tasks.
     """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"no such folder: {root}")
+    require_existing(spark, root)
     expand = partial(_expand_folders, qualified(spark, root), prefix)
     top = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "0L AS micros", "true AS is_folder")
     return (
         top.mapInArrow(partial(expand, False), top.schema)
-        .repartition(io_tasks(spark), "file_name")
+        .transform(_deal_out)
         .mapInArrow(partial(expand, True), top.schema)
         .select("file_name", F.timestamp_micros("micros").alias("landed_at"))
     )
@@ -53,7 +52,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     spark = files.sparkSession
     schema = StructType([*files.schema.fields, StructField("body", BinaryType())])
     return (
-        files.repartition(io_tasks(spark), "file_name")
+        _deal_out(files)
         .mapInArrow(partial(_read_bodies, qualified(spark, root)), schema)
         .withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
     )
@@ -70,7 +69,7 @@ def write_files(
     spark = pieces.sparkSession
     make_folder(spark, root)
     (
-        pieces.repartition(io_tasks(spark), "file_name")
+        _deal_out(pieces)
         .sortWithinPartitions("file_name", *order)
         .select("file_name", "text")
         .mapInArrow(partial(_write_partition, qualified(spark, root), frame), "files long")
@@ -95,6 +94,14 @@ def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(top, folder).rstrip("/")
 
 
+def _deal_out(rows: DataFrame) -> DataFrame:
+    """Give every task a share of the files, however small their rows are.
+
+    Hashing the name keeps Spark from substituting an earlier shuffle by name, which it may have coalesced.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64("file_name"))
+
+
 def _below(folder: str, name: str) -> str:
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"not a plain relative file name: {name!r}")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from placetally import schemas
 from placetally.operators.dashboard import export_summary, order_metrics
-from placetally.sources.storage import replace_parquet
+from placetally.sources.storage import exists, replace_parquet
 
 log = logging.getLogger(__name__)
 
+METRICS_TABLE = "dashboard_metrics"
+
 
 def table_name(*parts: str) -> str:
     """A quoted multi-part name."""
@@ -31,17 +33,25 @@ def replace_table(rows: DataFrame, database: str, table: str, location: str | No
     return spark.table(table_name(database, table))
 
 
-def export_serving(metrics: DataFrame, path: str) -> DataFrame:
-    """Replace the serving export with the sorted metrics, and return it. An empty export keeps its types."""
-    export = replace_parquet(order_metrics(metrics.select(*schemas.SERVING.names)), path)
+def export_serving(metrics: DataFrame, folder: str) -> DataFrame:
+    """Replace the export in the serving folder with the sorted metrics, and return it.
+
+    An empty export keeps its column types. Whatever else lies in the folder is left alone.
+    """
+    export = replace_parquet(order_metrics(metrics.select(*schemas.SERVING.names)), f"{folder}/{METRICS_TABLE}")
     if log.isEnabledFor(logging.INFO):
         log.info("exported %d rows of %d cities and %d place types", *export_summary(export).first())
     return export
 
 
-def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    """The serving export."""
-    return spark.read.schema(schemas.SERVING).parquet(path)
+def has_export(spark: SparkSession, folder: str) -> bool:
+    """Whether the serving folder holds a completely written export."""
+    return exists(spark, f"{folder}/{METRICS_TABLE}/_SUCCESS")
+
+
+def read_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The export in the serving folder."""
+    return spark.read.schema(schemas.SERVING).parquet(f"{folder}/{METRICS_TABLE}")
 
 
 def with_stored_position(export: DataFrame) -> DataFrame:

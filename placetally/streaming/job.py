@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from placetally.session import prepare_streaming
+from placetally.session import allow_repeated_json_keys, apply_defaults
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,9 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"1 minute"``; without one, stop when input runs out."""
-        prepare_streaming(self.stream.sparkSession)
+        # A stream works with a copy of the settings that the session has when it starts.
+        apply_defaults(self.stream.sparkSession)
+        allow_repeated_json_keys(self.stream.sparkSession)
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.on_batch)

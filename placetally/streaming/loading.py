@@ -12,8 +12,8 @@ from placetally.plans.upserts import stored_metrics, upsert_metrics
 from placetally.settings import Settings
 from placetally.sources.history import read_records
 from placetally.sources.landing import Landing, LandingFolder
-from placetally.sources.storage import Scratch, exists
-from placetally.sources.warehouse import export_serving, read_serving
+from placetally.sources.storage import Scratch
+from placetally.sources.warehouse import export_serving, has_export, read_serving
 from placetally.streaming.job import StreamJob
 
 
@@ -71,7 +71,7 @@ def dashboard_refresh(
         export_serving(merge(records, batch + 1), settings.serving)
 
     metrics = merge(whole_history(spark, settings), 0)
-    if not exists(spark, settings.serving):
+    if not has_export(spark, settings.serving):
         export_serving(metrics, settings.serving)
     return StreamJob(
         landing.watch(files_per_batch),

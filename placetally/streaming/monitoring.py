@@ -7,6 +7,7 @@ keyed by call or by run, never by city or collector, of which one can hold much
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally import schemas
 from placetally.categories import Categories
 from placetally.functions.measures import sum_or_zero
 from placetally.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND
@@ -15,7 +16,6 @@ from placetally.operators.collection import CALL
 from placetally.sources.incremental import BatchLog, RevisedTable
 from placetally.streaming.job import StreamJob
 
-QUOTA_STATUS = "429"
 SLOW_SECONDS = 60
 
 
@@ -74,8 +74,9 @@ def call_windows(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJo
         "failed_calls": F.count_if("failed"),
         "quota_errors": F.count_if("over_quota"),
     }
+    over_quota = F.col("error").startswith(calls.QUOTA_STATUS).alias("over_quota")
     per_run = (
-        responses.select(*CALL, "requested_at", _failed(), F.col("error").startswith(QUOTA_STATUS).alias("over_quota"))
+        responses.select(*CALL, "requested_at", _failed(), over_quota)
         .dropDuplicates(CALL)
         .groupBy("run_id", F.window("requested_at", "1 hour", "30 minutes"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -158,7 +159,7 @@ def outage_sessions(responses: DataFrame, runs: DataFrame, folder: str) -> Strea
         return rows.join(runs.select("run_id", "collector"), "run_id")
 
     log = BatchLog(spark, f"{folder}/failures", with_collector(failures).schema)
-    table = RevisedTable(spark, f"{folder}/incidents", calls.outage_incidents(log.read()).schema)
+    table = RevisedTable(spark, f"{folder}/incidents", schemas.INCIDENTS)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         earliest = _earliest_micros(log.write(with_collector(rows), batch), "requested_at")
@@ -186,7 +187,7 @@ def count_alerts(responses: DataFrame, folder: str) -> StreamJob:
     spark = responses.sparkSession
     answers = calls.usable_answers(responses)
     log = BatchLog(spark, f"{folder}/answers", answers.schema)
-    table = RevisedTable(spark, f"{folder}/alerts", calls.count_alerts(log.read()).schema)
+    table = RevisedTable(spark, f"{folder}/alerts", schemas.ALERTS)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         earliest = _earliest_micros(log.write(rows, batch), "requested_at")
