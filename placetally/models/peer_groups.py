@@ -1,8 +1,11 @@
-"""Peer groups of cities with a similar size, cafe share and top-rated shares."""
+"""Peer groups of cities with a similar size, cafe share and top-rated shares (k-means).
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+Small towns make outliers, on which a single start of k-means often wastes whole clusters. So many starts are
+tried on a grid summary of bounded size, and the best one is then refined on all cities.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.models.shrinkage import plausible_counts
@@ -10,6 +13,16 @@ from placetally.operators.dashboard import of_type
 
 FEATURES = ["log_venues", "cafe_share", "cafe_ratio", "restaurant_ratio"]
 
+# The summary's cells are half a standard deviation wide, and there are at most 13 ** 4 of them.
+_CELL_WIDTH = 0.5
+_OUTERMOST_CELL = 6
+
+_STARTS = 40
+_MAX_PASSES = 100
+
+# The clusters have settled once no more than this share of the cities would still change sides.
+_SETTLED = 0.01
+
 
 def city_profiles(metrics: DataFrame) -> DataFrame:
     """The features of every city that has plausible counts of both cafes and restaurants."""
@@ -28,10 +41,72 @@ def city_profiles(metrics: DataFrame) -> DataFrame:
 
 
 def city_peer_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
-    """Add each city's ``cluster``, by k-means on features of variance 1. ``profiles`` is read several times."""
-    if profiles.isEmpty():
+    """Add each city's ``cluster``, with features scaled to variance 1. ``profiles`` is read several times."""
+    moments = (F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_pop))
+    cities, means, deviations = profiles.agg(F.count("*"), *moments).first()
+    if cities == 0:
         return profiles.withColumn("cluster", F.lit(0))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(profiles)
-    scaled = StandardScaler(inputCol="raw", outputCol="features").fit(vectors).transform(vectors)
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster", maxIter=100, tol=0.01).fit(scaled)
-    return model.transform(scaled).select(*profiles.columns, "cluster")
+    scaled = ((F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(FEATURES, means, deviations))
+    points = profiles.withColumn("point", F.array(*scaled))
+    centres = _refine(points, _best_start(points, clusters, seed), clusters)
+    return points.select(*profiles.columns, _nearest(centres).cluster.alias("cluster"))
+
+
+def _mean_point() -> Column:
+    return F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from a point to the nearest centre, and that centre's ``cluster``."""
+    point = F.col("point")
+    distances = (sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres)
+    options = (F.struct(d.alias("distance"), F.lit(cluster).alias("cluster")) for cluster, d in enumerate(distances))
+    return F.array_min(F.array(*options))
+
+
+def _best_start(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """The centres of the tightest of many clusterings of the grid's cells, each weighted by its cities."""
+    limit = F.lit(_OUTERMOST_CELL)
+    cell = F.transform("point", lambda value: F.greatest(-limit, F.least(limit, F.rint(value / _CELL_WIDTH))))
+    summary = points.groupBy(cell.alias("cell")).agg(_mean_point(), F.count("*")).drop("cell")
+    cells, weights = map(np.array, zip(*sorted(summary.collect())))
+
+    random, size = np.random.default_rng(seed), min(clusters, len(cells))
+    starts = (random.choice(cells, size, replace=False, p=weights / weights.sum()) for _ in range(_STARTS))
+    return min(_settle(cells, weights, centres) for centres in starts)[1]
+
+
+def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, list[list[float]]]:
+    """Lloyd's iteration on weighted cells. Returns the cost, less a constant, and the centres."""
+    for _ in range(_MAX_PASSES):
+        distances = (centres**2).sum(axis=1) - 2 * cells @ centres.T
+        nearest = distances.argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        previous, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return float(weights @ distances.min(axis=1)), centres.tolist()
+
+
+def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Lloyd's iteration on all cities, one aggregation per pass. The farthest city fills an unused cluster."""
+    previous = None
+    for _ in range(_MAX_PASSES):
+        moved = F.col("cluster") != _nearest(previous).cluster if previous else F.lit(True)
+        groups = sorted(
+            points.select("point", F.inline(F.array(_nearest(centres))))
+            .groupBy("cluster")
+            .agg(
+                _mean_point().alias("mean"),
+                F.count("*").alias("cities"),
+                F.count_if(moved).alias("moved"),
+                F.max(F.struct("distance", "point")).alias("farthest"),
+            )
+            .collect()
+        )
+        farthest = max(group.farthest for group in groups)
+        newcomers = [farthest.point] if len(groups) < clusters and farthest.distance > 1e-18 else []
+        if not newcomers and sum(group.moved - _SETTLED * group.cities for group in groups) <= 0:
+            break
+        previous, centres = centres, [group.mean for group in groups] + newcomers
+    return previous if len(previous) == len(centres) else centres

@@ -212,7 +212,9 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 FAILURE_STREAKS_SQL = """
     WITH attempts AS (
         SELECT city, run_id, timezone('UTC', min(requested_at)) AS moment, count(error) > 0 AS failed,
-               count(*) FILTER (NOT failed) OVER (PARTITION BY city ORDER BY moment DESC, run_id DESC) AS later_successes
+               count(*) FILTER (NOT failed) OVER (
+                   PARTITION BY city ORDER BY moment DESC, run_id DESC
+               ) AS later_successes
         FROM responses GROUP BY city, run_id
     )
     SELECT city, first(run_id ORDER BY moment, run_id) AS first_run_id, min(moment) AS started_at,

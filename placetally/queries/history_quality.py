@@ -40,8 +40,7 @@ HISTORY_CLEANUP_SQL = """
 def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the history against its schema and the catalog, store the offenders and count them per rule."""
     tables = Tables(spark, data_dir)
-    target = f"{Scratch(spark).folder}/violations"
-    return maintenance.validate_history(tables.history, tables.regions, tables.categories, target)
+    return maintenance.validate_history(tables.history, tables.regions, tables.categories, Scratch(spark).folder)
 
 
 HISTORY_VALIDATION_SQL = """

@@ -16,7 +16,6 @@ from placetally.queries.dashboard import DASHBOARD_METRICS_SQL, METRICS_TEMPLATE
 from placetally.queries.snapshots import SNAPSHOT_FILES_SQL, SNAPSHOT_RECORDS_SQL
 from placetally.queries.venues import AREA_COUNTS_SQL
 from placetally.queries.workspace import continuing_workspace
-from placetally.sources.history import read_records
 from placetally.sources.landing import LandingArchive
 from placetally.sources.tables import Tables
 
