@@ -8,7 +8,7 @@ from placetally.functions.json_values import computed_once, with_json
 from placetally.functions.measures import is_jump
 from placetally.functions.times import MICROS_PER_MINUTE, floor_div, utc_date
 from placetally.operators.collection import CALL
-from placetally.operators.joins import join_matching_nulls
+from placetally.operators.joins import join_matching_nulls, with_group_totals
 from placetally.operators.series import Series, is_busy, stretches, with_look_back
 
 ANSWER_COLUMNS = [*CALL, "requested_at", "count"]
@@ -116,7 +116,7 @@ def redundant_calls(responses: DataFrame, regions: DataFrame) -> DataFrame:
     )
     first_answer = F.min(F.when(F.col("answered"), F.col("requested_at")))
     return (
-        calls.join(calls.groupBy(*question).agg(first_answer.alias("answered_at")), question)
+        with_group_totals(calls, question, first_answer.alias("answered_at"))
         .groupBy("call_date", "collector")
         .agg(
             F.count("*").alias("calls"),
@@ -152,6 +152,12 @@ def count_alerts(answers: DataFrame) -> DataFrame:
     return compared.where(is_jump(F.col("count"), F.col("previous_count")))
 
 
+def last_answers(answers: DataFrame) -> DataFrame:
+    """The last usable answer of each city and category."""
+    last = F.max(F.struct("requested_at", "run_id", "count")).alias("last")
+    return answers.groupBy("city", "category").agg(last).select("city", "category", "last.*")
+
+
 def outage_incidents(failures: DataFrame, gap_minutes: int = INCIDENT_GAP_MINUTES) -> DataFrame:
     """Group each collector's failed calls into incidents, which a pause longer than the gap ends.
 

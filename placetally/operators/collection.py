@@ -11,6 +11,7 @@ from placetally.functions.answers import extract_count, request_body, strip_quer
 from placetally.functions.file_names import DATED
 from placetally.functions.json_values import json_member, json_quote, with_json
 from placetally.functions.times import MICROS_PER_MINUTE, utc_date, utc_time_on
+from placetally.operators.joins import with_group_totals
 from placetally.operators.snapshot_content import ERROR_KEY
 from placetally.operators.venue_counts import listing_dates, region_counts
 from placetally.session import task_count
@@ -35,10 +36,7 @@ def select_regions(regions: DataFrame, city: str | None = None) -> DataFrame:
 
 def shared_regions(regions: DataFrame) -> DataFrame:
     """Add how many cities have each city's region, and so repeat its counts, and the first of them."""
-    places = regions.groupBy("place_id").agg(
-        F.count("*").alias("same_place"), F.min("city").alias("main_city")
-    )
-    return regions.join(places, "place_id").select(*regions.columns, "same_place", "main_city")
+    return with_group_totals(regions, ["place_id"], F.count("*").alias("same_place"), F.min("city").alias("main_city"))
 
 
 def start_runs(regions: DataFrame, started_at: datetime, layout: str, city: str | None = None) -> DataFrame:
@@ -117,9 +115,10 @@ def plan_requests(runs: DataFrame, regions: DataFrame, categories: Categories) -
 def _with_own_cities(runs: DataFrame, regions: DataFrame) -> DataFrame:
     """Repeat each run for its collector's cities, slice by slice, so that a large collector fills many tasks."""
     piece = ["collector", "slice"]
-    cities = regions.withColumn("slice", F.pmod(F.hash("city"), F.lit(_CATALOG_SLICES)))
-    pieces = runs.join(cities.select(*piece).distinct(), "collector")
-    return pieces.repartition(task_count(runs.sparkSession), *piece).join(cities, piece).drop("slice")
+    sliced = regions.withColumn("slice", F.pmod(F.hash("city"), F.lit(_CATALOG_SLICES)))
+    pieces = runs.join(sliced.select(*piece).distinct(), "collector")
+    # Both sides are tiny next to the result, so Spark must neither broadcast one nor coalesce their partitions.
+    return pieces.join(sliced.repartition(task_count(runs.sparkSession), *piece).hint("merge"), piece).drop("slice")
 
 
 def with_requests(cities: DataFrame, categories: Categories) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.measures import content_fingerprint, is_jump, sum_or_zero
 from placetally.functions.times import NANOS_PER_HOUR, floor_div, nanos_date
+from placetally.operators.joins import with_group_totals
 from placetally.operators.metrics import attributable_rows, last_load_date, load_date, summed_count
 from placetally.operators.series import Series, is_busy, stretches, with_look_back
 
@@ -150,9 +151,9 @@ def city_spelling_variants(history: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(F.bool_or("in_catalog").alias("in_catalog"), F.count_if(~F.col("in_catalog")).alias("history_rows"))
         .withColumn("name", F.collate(F.trim("city"), "UNICODE_CI"))
     )
-    preference = F.struct(~F.col("in_catalog"), -F.col("history_rows"), "city")
-    names = keys.groupBy("name").agg(F.min_by("city", preference).alias("main_city"), F.count("*").alias("spellings"))
-    return keys.join(names.where("spellings > 1"), "name").drop("name")
+    main_city = F.min_by("city", F.struct(~F.col("in_catalog"), -F.col("history_rows"), "city"))
+    spelt = with_group_totals(keys, ["name"], main_city.alias("main_city"), F.count("*").alias("spellings"))
+    return spelt.where("spellings > 1").drop("name")
 
 
 def history_by_city(history: DataFrame) -> DataFrame:

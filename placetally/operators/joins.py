@@ -1,8 +1,8 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without giving a whole group to one task.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A plain join would reuse the
+    aggregation's partitions and lose that; the null-safe keys make Spark shuffle the totals once more.
+    """
+    return join_matching_nulls(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")

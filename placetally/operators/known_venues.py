@@ -13,22 +13,17 @@ def merge_listings(known: DataFrame, listings: DataFrame) -> DataFrame:
     sightings = listings.where("place_id IS NOT NULL").withColumns(
         {"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")}
     )
-    venue = ["venue_id", "place_id"]
-    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    newest = F.col("newest")
+    venue = Window.partitionBy("venue_id", "place_id")
     return (
         known.unionByName(sightings.select(*known.columns))
         # Copies and unchanged weeks collapse here, so the window sees each state of a venue only once.
-        .groupBy(*venue, "rating", "types")
-        .agg(*span)
-        .withColumn("newest", F.col("last_seen") == F.max("last_seen").over(Window.partitionBy(*venue)))
-        .withColumn("type", F.explode_outer(F.when(newest, F.col("types"))))
-        .groupBy(*venue)
-        .agg(
-            *span,
-            F.max(F.when(newest, F.col("rating"))).alias("rating"),
-            F.sort_array(F.collect_set("type")).alias("types"),
-        )
+        .groupBy("venue_id", "place_id", "rating", "types")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .withColumns({"first_seen": F.min("first_seen").over(venue), "newest": F.max("last_seen").over(venue)})
+        .where("last_seen = newest")
+        .withColumn("type", F.explode_outer("types"))
+        .groupBy("venue_id", "place_id", "first_seen", "last_seen")
+        .agg(F.max("rating").alias("rating"), F.sort_array(F.collect_set("type")).alias("types"))
     )
 
 

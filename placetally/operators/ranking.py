@@ -40,18 +40,21 @@ def with_standing(rows: DataFrame, groups: Sequence[str], score: Column) -> Data
     scored = rows.withColumn("_score", score)
     band = F.floor(F.signum("_score") * F.log1p(F.abs("_score")) * _BANDS_PER_E_FOLD)
     levels = scored.groupBy(*groups, "_score").agg(F.count("*").alias("tied")).withColumn("_band", band)
-    in_band = levels.withColumn("_in_band", _tied_before([*groups, "_band"], "_score"))
-    bands = (
+    # Each band is headed by an extra level that stands for all rows in the bands above it.
+    heads = (
         levels.groupBy(*groups, "_band")
         .agg(F.sum("tied").alias("tied"))
-        .select(*groups, "_band", _tied_before(groups, "_band").alias("_offset"))
+        .withColumns({"tied": _tied_before(groups, "_band"), "_head": F.lit(True)})
     )
-    standing = join_matching_nulls(in_band, bands, [*groups, "_band"], "left").select(
-        *groups, "_score", (F.col("_offset") + F.col("_in_band")).alias("above"), "tied"
+    standing = (
+        levels.unionByName(heads, allowMissingColumns=True)
+        .withColumn("above", _tied_before([*groups, "_band"], "_head", "_score"))
+        .where("_head IS NULL")
+        .drop("_band", "_head")
     )
     return join_matching_nulls(scored, standing, [*groups, "_score"], "left").drop("_score")
 
 
-def _tied_before(partition: Sequence[str], descending: str) -> Column:
-    window = Window.partitionBy(*partition).orderBy(F.desc(descending))
+def _tied_before(partition: Sequence[str], *descending: str) -> Column:
+    window = Window.partitionBy(*partition).orderBy(*map(F.desc, descending))
     return F.sum("tied").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tied")

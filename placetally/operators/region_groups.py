@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.measures import content_fingerprint, sum_or_zero
 from placetally.operators import Materialize
+from placetally.operators.joins import with_group_totals
 
 # How many nodes a task joins up in memory before it passes them on and starts afresh.
 _NODES_IN_MEMORY = 500_000
@@ -20,31 +21,23 @@ def overlapping_region_groups(venues: DataFrame, materialize: Materialize, wide:
     Venues in more than ``wide`` regions are handled without listing the pairs of those regions.
     """
     listed = venues.where("place_id IS NOT NULL").select("venue_id", "place_id").distinct()
-    spans = listed.groupBy("venue_id").agg(
-        F.min("place_id").alias("home"),
-        F.count("*").alias("width"),
-        content_fingerprint("place_id").alias("span"),
-    )
     # A span is a set of regions. All venues with the same span collapse into one row per region.
-    members = materialize(
-        listed.join(spans, "venue_id").groupBy("span", "home", "width", "place_id").count()
-    )
+    span = (content_fingerprint("place_id").alias("span"), F.min("place_id").alias("home"), F.count("*").alias("width"))
+    spanned = with_group_totals(listed, ["venue_id"], *span)
+    members = materialize(spanned.groupBy("span", "home", "width", "place_id").count())
 
-    links = members.select(F.col("place_id").alias("a"), F.col("home").alias("b"))
+    # Linking each region of a span to the first one connects them all, and each venue is counted there.
+    components = connected_components(members.selectExpr("place_id AS a", "home AS b"), materialize)
     at_home = F.when(F.col("place_id") == F.col("home"), F.col("count"))
     regions = (
         members.groupBy("place_id")
         .agg(sum_or_zero(at_home).alias("own_venues"))
-        .join(connected_components(links, materialize).withColumnRenamed("node", "place_id"), "place_id", "left")
+        .join(components.withColumnRenamed("node", "place_id"), "place_id", "left")
         .withColumn("component", F.coalesce("component", "place_id"))
     )
-    groups = regions.groupBy("component").agg(
-        F.min("place_id").alias("group_id"),
-        F.count("*").alias("group_regions"),
-        F.sum("own_venues").alias("group_venues"),
-    )
+    group = {"group_id": F.min("place_id"), "group_regions": F.count("*"), "group_venues": F.sum("own_venues")}
     return (
-        regions.join(groups, "component")
+        with_group_totals(materialize(regions), ["component"], *(total.alias(name) for name, total in group.items()))
         .join(_neighbour_counts(members, wide), "place_id", "left")
         .fillna({"neighbours": 0})
         .select("place_id", "group_id", "neighbours", "group_regions", "group_venues")

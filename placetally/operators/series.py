@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from placetally.session import task_count
+
 BUSY_ROWS = 100_000
 MAX_BUSY_KEYS = 1000
 
@@ -31,7 +33,7 @@ class Series:
     time_slice: Column
     busy: Column
 
-    def window(self, *within: Column | str) -> WindowSpec:
+    def window(self, *within: str) -> WindowSpec:
         """The ordered window over a series, or over a part of it."""
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
@@ -53,21 +55,17 @@ def with_look_back(
 ) -> DataFrame:
     """Add a window expression that reads at most ``depth`` earlier points of the same series.
 
-    In a busy series it is first computed inside each slice. That is wrong only for a slice's first ``depth``
-    points, and all that these look back on are first or last points of slices. A second window repairs them.
+    In a busy series it is computed inside each slice, except for the slice's first ``depth`` points. All that
+    these look back on are first or last points of slices, and those few go through the plain window.
     """
-    quiet = points.where(~series.busy).withColumn(name, look_back(series.window()))
-
-    inside = series.window("_slice")
-    ends = {"_head": F.row_number().over(inside) <= depth, "_tail": F.lead("_slice", depth).over(inside).isNull()}
-    across_ends = series.window(F.when(~(F.col("_head") | F.col("_tail")), F.col("_slice")))
-    busy = (
-        points.where(series.busy)
-        .withColumn("_slice", series.time_slice)
-        .withColumns({**ends, name: look_back(inside)})
-        .withColumn(name, F.when(F.col("_head"), look_back(across_ends)).otherwise(F.col(name)))
-    )
-    return quiet.union(busy.select(*quiet.columns))
+    inside, head = series.window("_slice"), F.col("_head")
+    sliced = _busy_slices(points, series).withColumn("_head", F.row_number().over(inside) <= depth)
+    inner = sliced.withColumn(name, look_back(inside)).where(~head)
+
+    ends = sliced.withColumn("_tail", F.lead("_slice", depth).over(inside).isNull()).where(head | F.col("_tail"))
+    quiet = points.where(~series.busy).withColumn("_head", F.lit(True))
+    others = quiet.union(ends.select(*quiet.columns)).withColumn(name, look_back(series.window())).where(head)
+    return others.union(inner.select(*others.columns)).drop("_head")
 
 
 def stretches(points: DataFrame, series: Series, value: str) -> DataFrame:
@@ -80,22 +78,20 @@ def stretches(points: DataFrame, series: Series, value: str) -> DataFrame:
     then compared across the series.
     """
     point = F.struct(*series.order)
-    pieces = points.select(
-        *series.keys,
-        value,
-        series.time_slice.alias("_slice"),
-        point.alias("first"),
-        point.alias("last"),
-        F.when(F.lit(False), point).alias("next"),
-        F.lit(1).cast("long").alias("length"),
-    )
-    quiet = _merge_equal_neighbours(pieces.where(~series.busy), series.keys, value)
+    as_piece = {"first": point, "last": point, "next": F.when(F.lit(False), point), "length": F.lit(1).cast("long")}
+    columns = [*series.keys, value, *as_piece]
+    sliced = _busy_slices(points, series).withColumns(as_piece)
+    inside = _merge_equal_neighbours(sliced, [*series.keys, "_slice"], value)
+    at_an_end = F.col("_leading") | F.isnull("next")
+
+    quiet = points.where(~series.busy).withColumns(as_piece).select(columns)
+    others = _merge_equal_neighbours(quiet.union(inside.where(at_an_end).select(columns)), series.keys, value)
+    return others.select(columns).union(inside.where(~at_an_end).select(columns))
+
 
-    sliced = [*series.keys, "_slice"]
-    inside = _merge_equal_neighbours(pieces.where(series.busy), sliced, value)
-    inner_slice = F.when(~F.col("_leading") & F.col("next").isNotNull(), F.col("_slice"))
-    busy = _merge_equal_neighbours(inside.withColumn("_slice", inner_slice), sliced, value)
-    return quiet.unionByName(busy).select(*series.keys, value, "first", "last", "next", "length")
+def _busy_slices(points: DataFrame, series: Series) -> DataFrame:
+    sliced = points.where(series.busy).withColumn("_slice", series.time_slice)
+    return sliced.repartition(task_count(points.sparkSession), series.keys[0], "_slice")
 
 
 def _merge_equal_neighbours(pieces: DataFrame, partition: Sequence[str], value: str) -> DataFrame:

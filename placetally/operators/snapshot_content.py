@@ -12,7 +12,7 @@ from placetally.functions.answers import access_keys, extract_count, mask_access
 from placetally.functions.file_names import collector_of
 from placetally.functions.json_values import computed_once, json_members, json_shape, with_json_entries
 from placetally.functions.times import epoch_nanos, utc_date, utc_time_on
-from placetally.operators.joins import join_matching_nulls
+from placetally.operators.joins import join_matching_nulls, with_group_totals
 from placetally.operators.metrics import load_date
 from placetally.operators.snapshot_files import filter_snapshot_files
 
@@ -125,9 +125,8 @@ def snapshot_schema_drift(snapshots: DataFrame) -> DataFrame:
         .groupBy("landed_date", "shape")
         .agg(F.sum("count").alias("answers"), F.count("*").alias("files"))
     )
-    totals = shapes.groupBy("landed_date").agg(F.sum("answers").alias("all_answers"))
     first_seen = F.min("landed_date").over(Window.partitionBy("shape"))
-    return join_matching_nulls(shapes, totals, ["landed_date"], "inner").select(
+    return with_group_totals(shapes, ["landed_date"], F.sum("answers").alias("all_answers")).select(
         *shapes.columns,
         (F.col("answers") / F.col("all_answers")).alias("share"),
         (F.col("landed_date") == first_seen).alias("is_new"),

@@ -3,15 +3,13 @@
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
-    # Counts compress to a few bytes per row, so even a small file or shuffle is worth splitting over the cores.
+    # Counts compress to a few bytes per row, so even a small file is worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # No streamed row is ever too late, so state outgrows the heap and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -1,4 +1,4 @@
-"""Two ways to keep a Parquet table up to date in numbered batches, so that a replayed batch is harmless."""
+"""Parquet tables that are kept up to date batch by batch, in ways that make a replayed batch harmless."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from placetally.operators.ranking import keep_first
-from placetally.sources.storage import empty_table, glob, read_parquet, replace_parquet, touch
+from placetally.sources.storage import empty_table, exists, glob, read_parquet, replace_parquet, touch
 
 _SLOTS = 3
 
@@ -75,3 +75,28 @@ class BatchLog:
         """For each key, the row of the last batch that has one."""
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
         return keep_first(read_parquet(self.spark, schema, self.path), keys, F.desc("batch")).drop("batch")
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table of which a batch reads and writes only the partitions that it touches."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: str
+
+    def read(self) -> DataFrame:
+        """All rows; empty for a new table. A filter on the partition column skips the other folders."""
+        if not exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. It is up to the caller to leave out those that an earlier attempt has stored."""
+        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the partitions that they fall into."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from placetally import schemas
 from placetally.categories import Categories, read_categories
 from placetally.session import apply_defaults
+from placetally.sources.history import read_ledger
 
 TABLE_SCHEMAS = {
     "categories": schemas.CATEGORIES,
@@ -76,7 +77,7 @@ class Tables:
 
     @property
     def ledger(self) -> DataFrame:
-        return self.read("processed_files")
+        return read_ledger(self.spark, self.path("processed_files"))
 
     @property
     def history(self) -> DataFrame:

@@ -1,8 +1,11 @@
 """Catalog tables and the dashboard's serving export."""
 
 import logging
+import re
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally import schemas
@@ -57,13 +60,13 @@ def read_serving(spark: SparkSession, folder: str) -> DataFrame:
 def with_stored_position(export: DataFrame) -> DataFrame:
     """Number the rows of a freshly read sorted export from 1, in the order in which they are stored.
 
-    A position is the row's index in its file plus the sizes of the files before it. No row is sorted again,
-    and the running sum sees one row per file.
+    A position is the row's index in its file plus the sizes of the files before it, so no row is sorted again.
+    Only one size per file is collected.
     """
-    file_name = F.col("_metadata.file_name")
-    numbers = (F.regexp_extract(file_name, pattern, 1).cast("int") for pattern in (r"^part-(\d+)", r"c(\d+)\."))
-    rows = export.select("*", F.struct(*numbers).alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = rows.groupBy("_file").count().select("_file", rows_before.alias("_offset"))
-    position = F.col("_offset") + F.col("_index") + 1
-    return rows.join(offsets, "_file").select(*export.columns, position.alias("position"))
+    rows = export.select("*", "_metadata.file_name", "_metadata.row_index")
+    sizes = dict(rows.groupBy("file_name").count().collect())
+    names = sorted(sizes, key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
+    starts = list(accumulate((sizes[name] for name in names), initial=1))[:-1]
+    files = pa.table({"file_name": pa.array(names, pa.string()), "start": pa.array(starts, pa.int64())})
+    position = (F.col("start") + F.col("row_index")).alias("position")
+    return rows.join(export.sparkSession.createDataFrame(files), "file_name").select(*export.columns, position)

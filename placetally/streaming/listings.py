@@ -1,24 +1,37 @@
 """Streams of venue listings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placetally.categories import Categories
 from placetally.operators.venue_counts import category_matches
-from placetally.sources.incremental import BatchLog
+from placetally.sources.incremental import PartitionedTable
 from placetally.streaming.job import StreamJob
 
+_LISTING = "snapshot_date"
+
 
 def area_counts(venues: DataFrame, regions: DataFrame, categories: Categories, folder: str) -> StreamJob:
     """Keep each city's positive counts current while listing rows stream in, repeated or late.
 
-    The state has one small entry per counted venue, not a set per region, so a huge region is no hot key.
-    Each batch stores only the counts that it changed.
+    No row is too late, so every counted venue has to be remembered. They are kept in Parquet by listing date,
+    not in stream state. A batch adds the venues that are new and recounts only the listings that it touches,
+    so old listings cost nothing and a replay changes nothing.
     """
-    keys = ["snapshot_date", "place_id", "category"]
-    counts = category_matches(venues, categories).dropDuplicates().groupBy(*keys).count()
-    changes = BatchLog(venues.sparkSession, f"{folder}/counts", counts.schema)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_LISTING, "place_id", "category").count()
+
+    matches = category_matches(venues, categories)
+    counted = PartitionedTable(venues.sparkSession, f"{folder}/counted", matches.schema, _LISTING)
+    counts = PartitionedTable(venues.sparkSession, f"{folder}/counts", count(matches).schema, _LISTING)
+
+    def on_batch(rows: DataFrame, _: int) -> None:
+        touched = F.col(_LISTING).isin([row[_LISTING] for row in rows.select(_LISTING).distinct().collect()])
+        counted.append(rows.distinct().join(counted.read().where(touched), rows.columns, "left_anti"))
+        counts.replace_partitions(count(counted.read().where(touched)))
 
     def result() -> DataFrame:
-        return changes.latest(keys).join(regions, "place_id").select("snapshot_date", "city", "category", "count")
+        return counts.read().join(regions, "place_id").select(_LISTING, "city", "category", "count")
 
-    return StreamJob(counts, folder, changes.write, result, "update")
+    return StreamJob(matches, folder, on_batch, result)

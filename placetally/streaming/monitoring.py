@@ -1,34 +1,34 @@
 """Streams that watch the calls to the count service.
 
 Rows may be delivered twice and days late, and none is dropped for that, so no job sets a watermark. State is
-keyed by call or by run, never by city or collector, of which one can hold much of the traffic.
+keyed by call or by run, never by city or collector, of which one can hold much of the traffic. Whoever prefers
+bounded state to late rows can give ``call_windows`` and ``run_progress`` streams that have a watermark.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally import schemas
 from placetally.categories import Categories
 from placetally.functions.measures import sum_or_zero
-from placetally.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND
 from placetally.operators import calls
 from placetally.operators.collection import CALL
 from placetally.sources.incremental import BatchLog, RevisedTable
 from placetally.streaming.job import StreamJob
 
-SLOW_SECONDS = 60
+SLOW_RUN = timedelta(seconds=60)
+USUAL_DELAY = timedelta(days=4)
 
 
 def _failed() -> Column:
     return F.isnotnull("error").alias("failed")
 
 
-def _earliest_micros(rows: DataFrame, column: str) -> int | None:
-    return rows.agg(F.unix_micros(F.min(column))).first()[0]
-
-
-def _at(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+def _moment(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """One aggregated time. Arrow delivers it in UTC, whatever the machine's time zone."""
+    return rows.agg(aggregate).toArrow().column(0)[0].as_py()
 
 
 def city_results(responses: DataFrame, categories: Categories, folder: str) -> StreamJob:
@@ -77,7 +77,7 @@ def call_windows(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJo
     over_quota = F.col("error").startswith(calls.QUOTA_STATUS).alias("over_quota")
     per_run = (
         responses.select(*CALL, "requested_at", _failed(), over_quota)
-        .dropDuplicates(CALL)
+        .distinct()
         .groupBy("run_id", F.window("requested_at", "1 hour", "30 minutes"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("run_id", F.col("window.start").alias("window_start"), *figures)
@@ -95,7 +95,7 @@ def call_windows(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJo
     return StreamJob(per_run, folder, changes.write, result, "update")
 
 
-def run_progress(runs: DataFrame, responses: DataFrame, folder: str, salts: int = 16) -> StreamJob:
+def run_progress(runs: DataFrame, responses: DataFrame, folder: str, salts: int = 8) -> StreamJob:
     """Match the stream of run starts with the stream of calls, and call each run ``ok``, ``slow`` or ``silent``.
 
     A call belongs to its run if it was made within an hour of the start; either may arrive first. A stream
@@ -105,15 +105,11 @@ def run_progress(runs: DataFrame, responses: DataFrame, folder: str, salts: int
     salted_starts = starts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted_calls = (
         responses.select(*CALL, "requested_at", _failed())
-        .dropDuplicates(CALL)
+        .distinct()
         .select("run_id", F.pmod(F.hash(*CALL), F.lit(salts)).alias("salt"), "requested_at", "failed")
     )
-
-    def since_start(column: str) -> Column:
-        return F.unix_micros(column) - F.unix_micros("started_at")
-
     matched = salted_calls.join(salted_starts, ["run_id", "salt"])
-    in_time = matched.where(since_start("requested_at").between(0, MICROS_PER_HOUR))
+    in_time = matched.where("requested_at >= started_at AND requested_at <= started_at + INTERVAL 1 HOUR")
     events = in_time.unionByName(starts, allowMissingColumns=True)
 
     def subtotals(rows: DataFrame) -> DataFrame:
@@ -128,7 +124,7 @@ def run_progress(runs: DataFrame, responses: DataFrame, folder: str, salts: int
     def result() -> DataFrame:
         status = (
             F.when(F.col("calls") == 0, "silent")
-            .when(since_start("last_call_at") > SLOW_SECONDS * MICROS_PER_SECOND, "slow")
+            .when(F.col("last_call_at") > F.col("started_at") + SLOW_RUN, "slow")
             .otherwise("ok")
         )
         return (
@@ -162,15 +158,14 @@ def outage_sessions(responses: DataFrame, runs: DataFrame, folder: str) -> Strea
     table = RevisedTable(spark, f"{folder}/incidents", schemas.INCIDENTS)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        earliest = _earliest_micros(log.write(with_collector(rows), batch), "requested_at")
+        earliest = _moment(log.write(with_collector(rows), batch), F.min("requested_at"))
         if earliest is None:
             return
-        in_reach = F.col("ended_at") >= _at(earliest - calls.INCIDENT_GAP_MINUTES * MICROS_PER_MINUTE)
+        in_reach = F.col("ended_at") >= earliest - timedelta(minutes=calls.INCIDENT_GAP_MINUTES)
 
         def regroup(incidents: DataFrame) -> DataFrame:
-            reopened = _earliest_micros(incidents.where(in_reach), "started_at")
-            since = earliest if reopened is None else min(earliest, reopened)
-            regrouped = calls.outage_incidents(log.read().where(F.col("requested_at") >= _at(since)))
+            since = _moment(incidents.where(in_reach), F.least(F.min("started_at"), F.lit(earliest)))
+            regrouped = calls.outage_incidents(log.read().where(F.col("requested_at") >= since))
             return incidents.where(~in_reach).unionByName(regrouped.where(in_reach))
 
         table.revise(regroup, batch)
@@ -178,29 +173,33 @@ def outage_sessions(responses: DataFrame, runs: DataFrame, folder: str) -> Strea
     return StreamJob(failures, folder, on_batch, table.read)
 
 
-def count_alerts(responses: DataFrame, folder: str) -> StreamJob:
+def count_alerts(responses: DataFrame, folder: str, usual_delay: timedelta = USUAL_DELAY) -> StreamJob:
     """Keep a table of the answers whose count jumps. A late answer may add, change or withdraw alerts.
 
-    Answers are logged. A batch then renews the alerts from its earliest answer on, for which it needs no more
-    of the time before than each series' last answer.
+    Answers are logged, and a batch renews the alerts from its earliest answer on. It reads the log only as far
+    back as ``usual_delay`` before that; a table of each series' last older answer stands in for the rest. An
+    answer that is later still is no less exact, but makes its batch rebuild that table from the whole log.
     """
-    spark = responses.sparkSession
+    spark, moment = responses.sparkSession, F.col("requested_at")
     answers = calls.usable_answers(responses)
     log = BatchLog(spark, f"{folder}/answers", answers.schema)
+    settled = RevisedTable(spark, f"{folder}/settled", answers.schema)
     table = RevisedTable(spark, f"{folder}/alerts", schemas.ALERTS)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        earliest = _earliest_micros(log.write(rows, batch), "requested_at")
+        earliest = _moment(log.write(rows, batch), F.min(moment))
         if earliest is None:
             return
-        logged, is_recent = log.read(), F.col("requested_at") >= _at(earliest)
-        last_before = (
-            logged.where(~is_recent)
-            .groupBy("city", "category")
-            .agg(F.max(F.struct("requested_at", "run_id", "count")).alias("last"))
-            .select("city", "category", "last.*")
-        )
-        renewed = calls.count_alerts(logged.where(is_recent).unionByName(last_before))
-        table.revise(lambda alerts: alerts.where(~is_recent).unionByName(renewed), batch)
+        logged, is_old = log.read(), moment < earliest - usual_delay
+
+        def settle(known: DataFrame) -> DataFrame:
+            known_until = _moment(known, F.max(moment))
+            if known_until is None or earliest <= known_until:
+                return calls.last_answers(logged.where(is_old))
+            return calls.last_answers(known.unionByName(logged.where(is_old & (moment > known_until))))
+
+        context = settled.revise(settle, batch).unionByName(logged.where(~is_old))
+        renewed = calls.count_alerts(context).where(moment >= earliest)
+        table.revise(lambda alerts: alerts.where(moment < earliest).unionByName(renewed), batch)
 
     return StreamJob(answers, folder, on_batch, table.read)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from placetally.categories import DEFAULT_CATEGORIES
 from placetally.functions.file_names import DATED
 from placetally.operators import collection, metrics, venue_counts
+from placetally.operators.joins import with_group_totals
+from placetally.operators.ranking import with_rank
+from placetally.operators.series import Series, stretches, with_look_back
 from placetally.queries import all_queries
 from placetally.sources.tables import Tables
 from tests.support import rows_of, utc
@@ -94,3 +97,30 @@ def test_the_venues_of_one_huge_region_spread_over_tasks(cluster_like):
         "DATE '2025-08-01' AS snapshot_date", "id DIV 2 AS venue_id", "'p' AS place_id", "array('cafe') AS types"
     )
     assert _largest_task_share(venue_counts.venue_ratings(venues.withColumn("rating", F.lit(4.0)))) < 0.1
+
+
+def test_the_points_of_one_busy_series_spread_over_tasks(cluster_like):
+    points = cluster_like.range(20_000).selectExpr("'Holm' AS city", "id AS time", "id % 2 AS value")
+    series = Series(["city"], ["time"], F.floor(F.col("time") / 100), F.lit(True))
+    assert _largest_task_share(with_look_back(points, series, "previous", F.lag("value").over)) < 0.15
+    assert _largest_task_share(stretches(points, series, "value")) < 0.15
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_group_totals(rows, ["city"], F.count("*")),
+        lambda rows: with_rank(rows, "rank", ["place_type"], F.col("city").cast("double")),
+        metrics.latest_per_city,
+    ],
+    ids=["group totals", "rank", "newest rows"],
+)
+def test_spark_can_split_the_join_of_a_hot_key(cluster_like, plan, operator):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "true")
+    # All three size limits are scaled down to the size of the test's rows.
+    cluster_like.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    columns = ("string(if(id % 5 > 0, 0, id)) AS city", "'cafe' AS place_type", "id DIV 99999 AS ingestion_timestamp")
+    result = operator(cluster_like.range(40_000, numPartitions=8).selectExpr(*columns, "xxhash64(id) AS count"))
+    assert len(result.collect()) == 40_000 and "skew=true" in plan(result)

@@ -1,10 +1,12 @@
 """Every ready-made query against the DuckDB statement that stands beside it."""
 
 import inspect
+import shutil
 
 import pytest
 
 from placetally.queries import all_queries
+from placetally.queries.snapshots import SNAPSHOT_FILES_SQL
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
@@ -55,3 +57,9 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
+
+
+def test_without_a_ledger_every_snapshot_is_unprocessed(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/snapshots.parquet", tmp_path)
+    unprocessed = QUERIES["unprocessed_files"](spark, str(tmp_path))
+    assert_matches_sql(unprocessed.select("file_name"), odd_dir, f"SELECT file_name FROM ({SNAPSHOT_FILES_SQL})")

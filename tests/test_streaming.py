@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -19,7 +20,7 @@ from placetally.sources.tables import TABLE_SCHEMAS, Tables
 from placetally.streaming import listings, loading, monitoring
 from placetally.streaming.job import StreamJob
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, land, nanos, write_parquet
+from tests.support import assert_matches_sql, assert_same_rows, land, nanos, rows_of, utc, write_parquet
 
 DELIVERIES = 3
 
@@ -39,7 +40,9 @@ JOBS = {
     "outage_sessions": lambda live, static, folder: monitoring.outage_sessions(
         live.stream("responses"), static.runs, folder
     ),
-    "count_alerts": lambda live, static, folder: monitoring.count_alerts(live.stream("responses"), folder),
+    "count_alerts": lambda live, static, folder: monitoring.count_alerts(
+        live.stream("responses"), folder, usual_delay=timedelta(hours=3)
+    ),
 }
 
 
@@ -88,6 +91,27 @@ def test_calls_in_order_of_time_continue_what_earlier_batches_left(spark, odd_di
     assert_matches_sql(result, odd_dir, getattr(streams, f"STREAM_{name.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("job, calls_shown", [(monitoring.call_windows, 2 * 501), (monitoring.run_progress, 501)])
+def test_watermarks_on_the_input_bound_the_state(spark, tmp_path, job, calls_shown):
+    old, new = utc("2025-08-01T06:00"), utc("2025-08-09T06:00")
+    calls = [(1, f"city {n}", "cafes", old, "{}", None) for n in range(500)] + [(2, "Holm", "cafes", new, "{}", None)]
+    starts = [(1, "a", old, "dated", None), (2, "a", new, "dated", None)]
+    for name, rows in (("responses", calls), ("collector_runs", starts)):
+        write_parquet(tmp_path / f"{name}.parquet", TABLE_SCHEMAS[name], rows)
+
+    tables = Tables(spark, str(tmp_path))
+    live_runs = tables.stream("collector_runs").withWatermark("started_at", "3 days")
+    stream = job(
+        responses=tables.stream("responses").withWatermark("requested_at", "3 days"),
+        runs=live_runs if job is monitoring.run_progress else tables.runs,
+        folder=str(tmp_path / "state"),
+    )
+    query = stream.start()
+    query.awaitTermination()
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) < 20
+    assert sum(count for (count,) in rows_of(stream.result(), "calls")) == calls_shown
+
+
 def test_dashboard_follows_a_landing_folder_through_restarts(spark, odd_dir, settings):
     tables = Tables(spark, odd_dir)
     inherited = {"inherited_history": "raw_maps_data", "inherited_ledger": "processed_files"}
