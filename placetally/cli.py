@@ -122,6 +122,11 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return LandingArchive.pack(LandingFolder(spark, _settings(args).landing), args.target).files()
 
 
+def _import_markers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Enter the files that an earlier loader marked with empty .processed files in the ledger."""
+    return maintenance.import_markers(spark, args.markers, _settings(args).ledger)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.name](spark, args.data)
@@ -171,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     add("clean", _clean, places, target)
     add("scrub", _scrub, places, target)
     add("archive", _archive, places, target)
+    command = add("import-markers", _import_markers, places)
+    command.add_argument("markers", help="folder of the marker files")
     command = add("query", _query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")

@@ -1 +1,9 @@
 """Column expressions. All of them run inside the JVM."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """Mark a costly column so that later filters read it. Spark would copy its expression into each of them."""
+    return F.explode(F.array(value))

@@ -7,17 +7,13 @@ element of an array, and accepted only if the element after it is the end mark.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally.functions import computed_once
 from placetally.session import allow_repeated_json_keys
 
 _END_MARK = "placetally:end-of-text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def computed_once(value: Column) -> Column:
-    """Mark a costly column so that later filters read it instead of each repeating its expression."""
-    return F.explode(F.array(value))
-
-
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed as a VARIANT column, null unless the text is exactly one JSON value."""
     allow_repeated_json_keys(rows.sparkSession)

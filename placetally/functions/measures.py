@@ -43,9 +43,9 @@ def passes_rating(rating: Column, minimum: Column) -> Column:
 
 def is_jump(count: Column, baseline: Column) -> Column:
     """Whether a count lies at least ``MIN_JUMP``, and more than half the baseline, from the baseline."""
-    wide_baseline = baseline.cast("decimal(20,0)")
-    distance = F.abs(count - wide_baseline)
-    return (distance >= MIN_JUMP) & (distance * 2 > F.abs(wide_baseline))
+    allowed = F.greatest(F.abs(F.call_function("div", baseline, F.lit(2))), F.lit(MIN_JUMP - 1))
+    outside = (count > F.try_add(baseline, allowed)) | (count < F.try_subtract(baseline, allowed))
+    return outside.eqNullSafe(True)
 
 
 def sum_or_zero(value: Column | str) -> Column:

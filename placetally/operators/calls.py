@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.functions import computed_once
 from placetally.functions.answers import answer_shape, extract_count, failure_cause
-from placetally.functions.json_values import computed_once, with_json
+from placetally.functions.json_values import with_json
 from placetally.functions.measures import is_jump
 from placetally.functions.times import MICROS_PER_MINUTE, floor_div, utc_date
 from placetally.operators.collection import CALL

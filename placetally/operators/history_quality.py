@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from placetally.functions import computed_once
 from placetally.functions.measures import content_fingerprint, is_jump, sum_or_zero
 from placetally.functions.times import NANOS_PER_HOUR, floor_div, nanos_date
 from placetally.operators.joins import with_group_totals
@@ -48,6 +49,7 @@ def count_anomalies(history: DataFrame, loads: int = 7) -> DataFrame:
     count, baseline = F.col("count"), F.col("baseline")
     return (
         with_look_back(points, series, "baseline", median, depth=loads)
+        .withColumn("baseline", computed_once(baseline))
         .where(is_jump(count, baseline))
         .withColumn("direction", F.when(count > baseline, "spike").otherwise("drop"))
     )

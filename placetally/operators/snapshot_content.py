@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from placetally import schemas
 from placetally.categories import Categories, category_named
+from placetally.functions import computed_once
 from placetally.functions.answers import access_keys, extract_count, mask_access_keys
 from placetally.functions.file_names import collector_of
-from placetally.functions.json_values import computed_once, json_members, json_shape, with_json_entries
+from placetally.functions.json_values import json_members, json_shape, with_json_entries
 from placetally.functions.times import epoch_nanos, utc_date, utc_time_on
 from placetally.operators.joins import join_matching_nulls, with_group_totals
 from placetally.operators.metrics import load_date

@@ -8,8 +8,11 @@ from placetally.functions.measures import sum_or_zero
 from placetally.operators.metrics import load_date
 from placetally.operators.snapshot_content import scrub_access_keys
 from placetally.operators.validation import offending_rows, quarantine_reason, rule_findings, validation_summary
-from placetally.sources.history import read_history
+from placetally.sources.history import mark_processed, read_history, read_ledger
 from placetally.sources.storage import Scratch, read_parquet, replace_parquet, require_apart, require_existing
+from placetally.sources.text_files import list_files
+
+_MARKER_SUFFIX = ".processed"
 
 
 def clean_history(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -58,3 +61,11 @@ def scrub_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
     cleaned.write.parquet(target)
     stored = read_parquet(snapshots.sparkSession, cleaned.schema, target)
     return stored.select("file_name", "leaks", "distinct_keys", F.sha2("body", 256).alias("body_sha256"))
+
+
+def import_markers(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
+    """Take over from a loader that left an empty ``<file name>.processed`` per loaded file; return the ledger."""
+    name = F.col("file_name")
+    markers = list_files(spark, folder).where(name.endswith(_MARKER_SUFFIX))
+    mark_processed(markers.withColumn("file_name", F.left(name, F.length(name) - len(_MARKER_SUFFIX))), ledger)
+    return read_ledger(spark, ledger)

@@ -15,11 +15,17 @@ _DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> None:
     """Tune a session for these jobs. No result depends on it, and what the user has set is left alone."""
+    for key, value in _DEFAULTS.items():
+        _set_default(spark, key, value)
+    if spark.sparkContext.master.startswith("local"):
+        _set_default(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     # A file stream would otherwise start one task per snapshot just to learn its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
-    for key, value in (_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+
+
+def _set_default(spark: SparkSession, key: str, value: str | int) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:

@@ -11,7 +11,7 @@ from placetally.functions.file_names import snapshot_sort_key, sort_key_time
 from placetally.functions.times import utc_date
 from placetally.operators.joins import join_matching_nulls
 from placetally.operators.metrics import union_history
-from placetally.sources.storage import exists, read_parquet
+from placetally.sources.storage import exists, is_file, read_parquet
 
 _PARTITION = "snapshot_date"
 _UNDATED = datetime.date(1970, 1, 1)
@@ -43,6 +43,8 @@ def append_history(records: DataFrame, path: str) -> None:
     the same Parquet file, so even an interrupted commit leaves each snapshot whole or absent.
     """
     spark = records.sparkSession
+    if is_file(spark, path):
+        raise ValueError(f"{path} is a single file; give it as inherited history, and name a folder for new loads")
     new = records.select(*schemas.RECORDS.names).withColumn(_PARTITION, _snapshot_date())
     if exists(spark, path):
         dates = [row[_PARTITION] for row in new.select(_PARTITION).distinct().collect()]

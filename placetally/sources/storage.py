@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is no folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute, with its file system's scheme and without escapes."""
     file_system, hadoop_path = _resolve(spark, path)

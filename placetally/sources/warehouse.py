@@ -1,8 +1,11 @@
 """Catalog tables and the dashboard's serving export."""
 
+import json
 import logging
+import posixpath
 import re
 from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +28,31 @@ def table_name(*parts: str) -> str:
 def replace_table(rows: DataFrame, database: str, table: str, location: str | None = None) -> DataFrame:
     """Make the rows the whole content of a table, creating its database at ``location`` if it is missing.
 
-    The table names its folder, so a session whose catalog has forgotten the table can still replace it.
+    A table alternates between two folders and is switched over only once the new one is complete. Readers
+    therefore see the old content until then, and keep it if the job fails.
     """
-    spark = rows.sparkSession
-    if not spark.catalog.databaseExists(table_name(database)):
-        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :path" if location else "")
-        spark.sql(statement, {"name": table_name(database), "path": location})
-    folder = f"{spark.catalog.getDatabase(table_name(database)).locationUri}/{table}"
-    rows.write.saveAsTable(table_name(database, table), format="parquet", mode="overwrite", path=folder)
-    return spark.table(table_name(database, table))
+    spark, name = rows.sparkSession, table_name(database, table)
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :path" if location else "")
+    spark.sql(statement, {"name": table_name(database), "path": location})
+
+    first, second = f"{table}.1", f"{table}.2"
+    in_use = _folder_name(spark, name)
+    home = unquote(spark.catalog.getDatabase(table_name(database)).locationUri)
+    folder = f"{home}/{second if in_use == first else first}"
+    stored = replace_parquet(rows, folder)
+    if in_use in (first, second) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, folder, "parquet", stored.schema)
+    return spark.table(name)
+
+
+def _folder_name(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    return posixpath.basename(description.get("location", ""))
 
 
 def export_serving(metrics: DataFrame, folder: str) -> DataFrame:

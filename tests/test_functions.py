@@ -137,6 +137,9 @@ def test_a_jump_is_at_least_five_and_more_than_half(spark):
     expected = {15: False, 16: True, 5: False, 4: True, -(2**63): True}
     assert evaluate(spark, "long", expected, measures.is_jump(F.col("x"), F.lit(10))) == expected
     assert evaluate(spark, "long", [4, 5], measures.is_jump(F.col("x"), F.lit(0))) == {4: False, 5: True}
+    assert evaluate(spark, "long", [-16, -17], measures.is_jump(F.col("x"), F.lit(-11))) == {-16: False, -17: True}
+    largest = {2**63 - 1: False, 2**62: False, 2**62 - 1: True}
+    assert evaluate(spark, "long", largest, measures.is_jump(F.col("x"), F.lit(2**63 - 1))) == largest
 
 
 def test_fingerprints_count_repeats_and_nulls_but_not_order(spark):

@@ -108,3 +108,15 @@ def test_the_pattern_is_a_prefix(spark, settings):
 def test_a_missing_landing_folder_is_an_error(spark, settings):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_latest(spark, settings)
+
+
+def test_a_single_file_history_has_to_be_inherited(spark, settings, tmp_path):
+    older = tmp_path / "older.parquet"
+    write_parquet(older, schemas.HISTORY, [(1, "Holm", "cafe", None, 7)])
+    land(settings.landing, _name("a", 1), _cafes(1))
+    with pytest.raises(ValueError, match="inherited history"):
+        ingest.ingest_latest(spark, replace(settings, history=str(older)))
+
+    inheriting = replace(settings, inherited_history=(str(older),))
+    ingest.ingest_latest(spark, inheriting)
+    assert _counts(spark, inheriting) == [1, 7]

@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 
 from placetally import schemas
 from placetally.categories import DEFAULT_CATEGORIES
-from placetally.plans.maintenance import clean_history, scrub_snapshots, validate_history
-from tests.support import assert_same_rows, nanos, rows_of, table, utc, write_parquet
+from placetally.plans.maintenance import clean_history, import_markers, scrub_snapshots, validate_history
+from tests.support import assert_same_rows, land, nanos, rows_of, table, utc, write_parquet
 
 LOAD = nanos("2025-08-01T06:00")
 SOUND = (LOAD, "Holm", "cafe", None, 5)
@@ -67,3 +67,11 @@ def test_scrubbed_files_hold_no_key_and_never_replace_anything(spark, tmp_path):
     assert rows_of(scrub_snapshots(stored, twice), "leaks") == [(0,)]
     with pytest.raises(AnalysisException, match="already exists"):
         scrub_snapshots(snapshots, once)
+
+
+def test_marker_files_enter_the_ledger_once_even_if_they_lie_in_its_folder(spark, tmp_path):
+    names = ["maps_data/2025-08-01/maps_data.json", "cafe_restaurant_data_20250801_120000.json"]
+    for name in names:
+        land(str(tmp_path), f"{name}.processed", "")
+    for _ in range(2):
+        assert_same_rows(import_markers(spark, str(tmp_path), str(tmp_path)), zip(names))

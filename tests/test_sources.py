@@ -13,7 +13,7 @@ from placetally.sources.catalog import read_regions, write_regions
 from placetally.sources.history import read_history
 from placetally.sources.landing import LandingArchive, LandingFolder, list_snapshots, read_snapshots, write_snapshots
 from placetally.sources.storage import Scratch
-from placetally.sources.warehouse import export_serving, with_stored_position
+from placetally.sources.warehouse import export_serving, replace_table, with_stored_position
 from tests.odd_tables import REGIONS
 from tests.support import assert_same_rows, land, rows_of, table, utc
 
@@ -90,6 +90,21 @@ def test_an_export_over_many_files_is_in_order_and_replaces_only_the_earlier_exp
     assert emptied.isEmpty() and emptied.schema == schemas.SERVING and (tmp_path / "page.md").exists()
 
 
+def test_a_table_survives_a_failed_rebuild_and_follows_a_change_of_columns(spark, settings):
+    def replace(rows):
+        return replace_table(rows, settings.database, "figures", settings.warehouse)
+
+    replace(spark.range(3))
+    failing = spark.range(5).where("assert_true(id < 4) IS NULL").distinct()
+    with pytest.raises(SparkRuntimeException):
+        replace(failing)
+    assert spark.table(f"{settings.database}.figures").count() == 3
+    for size in (1, 2, 0):
+        assert replace(spark.range(size)).count() == size
+    assert rows_of(replace(spark.range(1).selectExpr("'a' AS name"))) == [("a",)]
+    assert sorted(path.name for path in Path(settings.warehouse).iterdir()) == ["figures.1", "figures.2"]
+
+
 def test_scratch_space_removes_only_itself(spark):
     lasting = Scratch(spark).keep(spark.range(3))
     with Scratch(spark) as scratch:
