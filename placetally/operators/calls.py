@@ -1,6 +1,6 @@
 """What the log of service calls shows. A call is a run, city and category; its repeated rows are copies."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions import computed_once
@@ -10,22 +10,18 @@ from placetally.functions.measures import is_jump
 from placetally.functions.times import MICROS_PER_MINUTE, floor_div, utc_date
 from placetally.operators.collection import CALL
 from placetally.operators.joins import join_matching_nulls, with_group_totals
-from placetally.operators.series import Series, is_busy, stretches, with_look_back
+from placetally.operators.series import Series, stretches, with_look_back
 
 ANSWER_COLUMNS = [*CALL, "requested_at", "count"]
 INCIDENT_GAP_MINUTES = 30
 QUOTA_STATUS = "429"
 
-# Calls come in bursts around the scheduled hour, so their series are cut into short slices.
-_SLICE_MINUTES = 5
-
-
-def _time_slice(minutes: int = _SLICE_MINUTES) -> Column:
-    return floor_div(F.unix_micros("requested_at"), minutes * MICROS_PER_MINUTE)
+# Calls come in bursts around the scheduled hour, so incidents are put together from short slices.
+_INCIDENT_SLICE_MINUTES = 5
 
 
 def _call_series(rows: DataFrame, *keys: str) -> Series:
-    return Series(keys, ["requested_at", "run_id"], _time_slice(), is_busy(rows, "city"))
+    return Series.measure(rows, keys, ["requested_at", "run_id"], F.unix_micros("requested_at"))
 
 
 def with_counts(responses: DataFrame) -> DataFrame:
@@ -165,10 +161,11 @@ def outage_incidents(failures: DataFrame, gap_minutes: int = INCIDENT_GAP_MINUTE
     No incident can end inside a time slice that is shorter than the gap. Only the first and last time of
     each slice are therefore ordered per collector, never the calls themselves.
     """
+    slice_micros = min(gap_minutes, _INCIDENT_SLICE_MINUTES) * MICROS_PER_MINUTE
     calls = (
         failures.select("collector", *CALL, "requested_at")
         .distinct()
-        .withColumn("slice", _time_slice(min(gap_minutes, _SLICE_MINUTES)))
+        .withColumn("slice", floor_div(F.unix_micros("requested_at"), slice_micros))
     )
     timeline = Window.partitionBy("collector").orderBy("slice")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(timeline))

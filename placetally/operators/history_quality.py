@@ -8,20 +8,16 @@ from placetally.functions.measures import content_fingerprint, is_jump, sum_or_z
 from placetally.functions.times import NANOS_PER_HOUR, floor_div, nanos_date
 from placetally.operators.joins import with_group_totals
 from placetally.operators.metrics import attributable_rows, last_load_date, load_date, summed_count
-from placetally.operators.series import Series, is_busy, stretches, with_look_back
+from placetally.operators.series import Series, stretches, with_look_back
 
 _QUESTION = ("city", "place_type", "rating_filter")
 
 
-def _load_hour() -> Column:
-    return floor_div(F.col("ingestion_timestamp"), NANOS_PER_HOUR)
-
-
 def _count_series(history: DataFrame) -> tuple[DataFrame, Series]:
     """Each question's summed count per load, and the series that these points form."""
     counted = attributable_rows(history).where("count IS NOT NULL")
     points = counted.groupBy(*_QUESTION, "ingestion_timestamp").agg(F.sum("count").alias("count"))
-    return points, Series(_QUESTION, ["ingestion_timestamp"], _load_hour(), is_busy(history, "city"))
+    return points, Series.measure(counted, _QUESTION, ["ingestion_timestamp"], F.col("ingestion_timestamp"))
 
 
 def count_validity_periods(history: DataFrame) -> DataFrame:
@@ -69,7 +65,9 @@ def double_loads(history: DataFrame, within_nanos: int = NANOS_PER_HOUR) -> Data
             F.count_distinct("city").alias("cities"),
         )
     )
-    alike = Series(["content", "row_count"], ["ingestion_timestamp"], _load_hour(), busy=F.lit(True))
+    # Measuring these series would mean fingerprinting twice, so all of them are sliced, by the hour.
+    hour = floor_div(F.col("ingestion_timestamp"), NANOS_PER_HOUR)
+    alike = Series(["content", "row_count"], ["ingestion_timestamp"], hour, busy=F.lit(True))
     compared = with_look_back(loads, alike, "earlier_timestamp", F.lag("ingestion_timestamp").over)
     repeats = compared.where(F.try_subtract("ingestion_timestamp", "earlier_timestamp") <= within_nanos)
     return repeats.select("ingestion_timestamp", "earlier_timestamp", "row_count", "cities")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from placetally.session import task_count
 
-BUSY_ROWS = 100_000
-MAX_BUSY_KEYS = 1000
+BUSY_ROWS = 25_000
+MAX_BUSY_SERIES = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,23 +33,25 @@ class Series:
     time_slice: Column
     busy: Column
 
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column) -> "Series":
+        """Find the busy series with one aggregation over the raw rows. ``time`` is a number that follows the order.
+
+        The busiest, of n rows, gets about sqrt(n) slices, which keeps both a slice and all their ends small.
+        At most ``MAX_BUSY_SERIES`` are named. If there are more, every series counts as busy.
+        """
+        name, time = F.xxhash64(*keys), time.cast("double")
+        width = F.greatest((F.max(time) - F.min(time)) / F.sqrt(F.count("*")), F.lit(1.0))
+        sizes = rows.groupBy(name.alias("name")).agg(F.count("*").alias("rows"), width.alias("width"))
+        found = sizes.where(F.col("rows") >= BUSY_ROWS).orderBy(F.desc("rows")).take(MAX_BUSY_SERIES + 1)
+        busy = F.lit(True) if len(found) > MAX_BUSY_SERIES else name.isin([series.name for series in found])
+        return cls(keys, order, F.floor(time / (found[0].width if found else 1.0)), busy)
+
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over a series, or over a part of it."""
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
-def is_busy(rows: DataFrame, key: str, min_rows: int = BUSY_ROWS, max_keys: int = MAX_BUSY_KEYS) -> Column:
-    """Count the rows per non-null key now, and return a condition that holds for the keys with many.
-
-    At most ``max_keys`` are named in the condition. If there are more, it holds for every key.
-    """
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    found = sizes.where(F.col("count") >= min_rows).orderBy(key).take(max_keys + 1)
-    if len(found) > max_keys:
-        return F.lit(True)
-    return F.col(key).isin([row[key] for row in found]).eqNullSafe(True)
-
-
 def with_look_back(
     points: DataFrame, series: Series, name: str, look_back: Callable[[WindowSpec], Column], depth: int = 1
 ) -> DataFrame:
@@ -95,7 +97,11 @@ def _busy_slices(points: DataFrame, series: Series) -> DataFrame:
 
 
 def _merge_equal_neighbours(pieces: DataFrame, partition: Sequence[str], value: str) -> DataFrame:
-    """Merge each piece whose successor is still unknown with the following one, if their values agree."""
+    """Merge each piece whose ``next`` point is still unknown with the following one, if their values agree.
+
+    Only the pieces that open or close a stretch are kept, so a stretch's closing piece is the opening one itself
+    or the row after it. The running ``_reach`` gives the number of points between the two.
+    """
     window = Window.partitionBy(*partition).orderBy("first")
     open_value = F.when(F.col("next").isNull(), F.col(value))
     marked = pieces.withColumns(

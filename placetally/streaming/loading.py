@@ -10,9 +10,9 @@ from placetally.plans.ingest import Load, backlog
 from placetally.plans.publish import whole_history
 from placetally.plans.upserts import stored_metrics, upsert_metrics
 from placetally.settings import Settings
-from placetally.sources.history import read_records
+from placetally.sources.history import mark_processed, read_records
 from placetally.sources.landing import Landing, LandingFolder
-from placetally.sources.storage import Scratch
+from placetally.sources.storage import Scratch, exists
 from placetally.sources.warehouse import export_serving, has_export, read_serving
 from placetally.streaming.job import StreamJob
 
@@ -70,6 +70,9 @@ def dashboard_refresh(
     def renew(records: DataFrame, batch: int) -> None:
         export_serving(merge(records, batch + 1), settings.serving)
 
+    if exists(spark, settings.history) and not exists(spark, folder):
+        # Files that an earlier loader stored but did not get to mark must not be merged in a second time.
+        mark_processed(read_records(spark, settings.history).select("file_name").dropna().distinct(), settings.ledger)
     metrics = merge(whole_history(spark, settings), 0)
     if not has_export(spark, settings.serving):
         export_serving(metrics, settings.serving)

@@ -145,8 +145,8 @@ def run_progress(runs: DataFrame, responses: DataFrame, folder: str, salts: int
 def outage_sessions(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJob:
     """Group each collector's failed calls into incidents. A late call may extend one or join two.
 
-    Failed calls are logged. A batch then regroups only the stretch of the log that it can have changed: from
-    the first incident that reaches to within one gap of the batch's earliest call.
+    The failed calls of known ``runs`` are logged. A batch then regroups only the part of the log that it can have
+    changed: from the first incident that reaches to within one gap of the batch's earliest call.
     """
     spark = responses.sparkSession
     failures = responses.where("error IS NOT NULL").select(*CALL, "requested_at")

@@ -21,6 +21,14 @@ def test_query_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
 
 
+@pytest.mark.parametrize(
+    "name", ["count_anomalies", "count_validity_periods", "failure_streaks", "stream_count_alerts"]
+)
+def test_slicing_busy_series_changes_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("placetally.operators.series.BUSY_ROWS", 8)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
+
+
 def test_only_estimates_and_models_lack_sql():
     assert ESTIMATES == [
         "approx_distinct_venues",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetally.operators.ranking import keep_first, with_rank
-from placetally.operators.series import Series, is_busy, stretches, with_look_back
+from placetally.operators.series import Series, stretches, with_look_back
 from tests.support import assert_same_rows, rows_of, table
 
 _SLICINGS = [("true", 1), ("true", 4), ("true", 25), ("true", 1000), ("key <=> 'dense'", 25), ("false", 25)]
@@ -72,12 +72,17 @@ def test_stretches_do_not_depend_on_slicing(spark, busy, width):
     assert_same_rows(found.select("key", "value", *times, "length"), expected)
 
 
-def test_busy_keys_are_named_only_while_they_are_few(spark):
-    frame = table(spark, "key string", zip(["a"] * 3 + ["b"] * 3 + ["c", None]))
+def test_busy_series_are_named_while_they_are_few_and_sliced_by_their_density(spark, monkeypatch):
+    sizes = {"a": 100, None: 50, "c": 49}
+    frame = table(spark, "key string, time long", ((key, 1000 * n) for key, size in sizes.items() for n in range(size)))
 
-    def busy(**limits) -> set:
-        return {key for (key,) in rows_of(frame.where(is_busy(frame, "key", **limits)))}
+    def measure() -> tuple[set, int]:
+        series = Series.measure(frame, ["key"], ["time"], F.col("time"))
+        rows = rows_of(frame.where(series.busy), "key", series.time_slice)
+        return {key for key, _ in rows}, len({number for _, number in rows})
 
-    assert busy() == set()
-    assert busy(min_rows=3) == {"a", "b"}
-    assert busy(min_rows=3, max_keys=1) == {"a", "b", "c", None}
+    assert measure() == (set(), 0)
+    monkeypatch.setattr("placetally.operators.series.BUSY_ROWS", 50)
+    assert measure() == ({"a", None}, 11)
+    monkeypatch.setattr("placetally.operators.series.MAX_BUSY_SERIES", 1)
+    assert measure() == ({"a", None, "c"}, 11)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from placetally.categories import DEFAULT_CATEGORIES
 from placetally.operators.dashboard import city_shares
+from placetally.plans import ingest
 from placetally.queries import streams
 from placetally.queries.loading import BACKLOG_RECORDS_SQL
 from placetally.sources.history import read_ledger, read_records
@@ -128,6 +129,14 @@ def test_dashboard_follows_a_landing_folder_through_restarts(spark, odd_dir, set
     assert_matches_sql(records, odd_dir, f"SELECT {', '.join(records.columns)} {BACKLOG_RECORDS_SQL}")
 
 
+def test_dashboard_counts_a_half_finished_load_of_an_earlier_loader_once(spark, settings, monkeypatch):
+    land(settings.landing, "a/maps_data/2025-08-01/maps_data.json", {"Holm": {"cafes": {"count": 3}}})
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.Load, "mark", lambda _: None)
+        ingest.ingest_backfill(spark, settings)
+    assert rows_of(loading.dashboard_refresh(spark, settings).catch_up(), "total_count") == [(3,)]
+
+
 def test_late_files_are_loaded_and_bad_ones_do_not_stop_the_stream(spark, settings):
     names = {day: f"a b/maps_data/2025-08-0{day}/maps_data.json" for day in (1, 2, 3)}
     land(settings.landing, names[3], {"Holm": {"cafes": {"count": 3}}})
