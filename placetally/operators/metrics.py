@@ -59,12 +59,15 @@ def latest_per_city(history: DataFrame) -> DataFrame:
     return drop_superseded(history).join(newest, newest.columns, "left_semi").select(*history.columns)
 
 
-def summed_count(rating_filter: float | None, place_type: str | None = None) -> Column:
+def summed_count(rating_filter: float | None, where: Column | bool = True) -> Column:
     """Aggregate: the sum of the counts asked with exactly this filter; null if there is none."""
-    wanted = F.col("rating_filter").eqNullSafe(rating_filter)
-    if place_type is not None:
-        wanted &= F.col("place_type") == place_type
-    return F.sum(F.when(wanted, F.col("count")))
+    return F.sum(F.when(F.col("rating_filter").eqNullSafe(rating_filter) & where, F.col("count")))
+
+
+def total_and_excellent(threshold: float = TOP_RATED, where: Column | bool = True) -> list[Column]:
+    """Aggregates: ``total_count`` and ``excellent_count``, which are 0 without a count to add."""
+    filters = {"total_count": None, "excellent_count": threshold}
+    return [F.coalesce(summed_count(asked, where), F.lit(0)).alias(name) for name, asked in filters.items()]
 
 
 def conditional_counts(history: DataFrame, threshold: float = TOP_RATED) -> DataFrame:
@@ -73,14 +76,8 @@ def conditional_counts(history: DataFrame, threshold: float = TOP_RATED) -> Data
     The load is part of the key, so a city that is polled all day spreads over the cluster, and copies collapse
     before the shuffle.
     """
-    return (
-        attributable_rows(history)
-        .groupBy("city", "place_type", "ingestion_timestamp")
-        .agg(
-            F.coalesce(summed_count(None), F.lit(0)).alias("total_count"),
-            F.coalesce(summed_count(threshold), F.lit(0)).alias("excellent_count"),
-        )
-    )
+    loads = attributable_rows(history).groupBy("city", "place_type", "ingestion_timestamp")
+    return loads.agg(*total_and_excellent(threshold))
 
 
 def newest_counts(history: DataFrame, threshold: float = TOP_RATED) -> DataFrame:

@@ -27,6 +27,7 @@ from placetally.operators.metrics import (
     positive_totals,
     summed_count,
     top_rated_ratio,
+    total_and_excellent,
     with_percentage,
 )
 
@@ -35,9 +36,28 @@ def _last_of_each_day(loads: DataFrame) -> DataFrame:
     return newest_loads(loads.withColumn("load_date", load_date()), "load_date")
 
 
+def _counts_of_each_day(history: DataFrame) -> DataFrame:
+    """The counts per place type in each city's last load of every day.
+
+    Until that load is chosen, the cafes ride along in the restaurants' row, which halves both shuffles.
+    """
+    is_cafe = F.col("place_type").eqNullSafe("cafe")
+    host = F.when(is_cafe, "restaurant").otherwise(F.col("place_type"))
+    cafes, own = (F.struct(*total_and_excellent(where=wanted)) for wanted in (is_cafe, ~is_cafe))
+    by_type = F.stack(F.lit(2), F.lit("cafe"), "cafes", "host", "own").alias("place_type", "counts")
+    return (
+        attributable_rows(history)
+        .groupBy("city", "ingestion_timestamp", host.alias("host"))
+        .agg(cafes.alias("cafes"), own.alias("own"))
+        .transform(_last_of_each_day)
+        .select("city", "load_date", by_type)
+        .select("city", "load_date", "place_type", "counts.*")
+    )
+
+
 def daily_counts(history: DataFrame) -> DataFrame:
     """Positive totals and top-rated counts per city, place type and UTC day, from that day's newest load."""
-    return positive_totals(_last_of_each_day(conditional_counts(history)))
+    return positive_totals(_counts_of_each_day(history))
 
 
 def dashboard_types(rows: DataFrame) -> DataFrame:
@@ -113,11 +133,8 @@ def _repeat_while_current(loads: DataFrame, history: DataFrame) -> DataFrame:
 
 def filled_daily_series(history: DataFrame, categories: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """One row per city and calendar day with a column per category, carrying the last load over gaps."""
-    loads = (
-        attributable_rows(history)
-        .groupBy("city", "ingestion_timestamp")
-        .agg(*(summed_count(c.rating_filter, c.place_type).alias(c.category) for c in categories))
-    )
+    sums = (summed_count(c.rating_filter, F.col("place_type") == c.place_type).alias(c.category) for c in categories)
+    loads = attributable_rows(history).groupBy("city", "ingestion_timestamp").agg(*sums)
     return _repeat_while_current(_with_next_load_date(_last_of_each_day(loads)), history).select(
         "city", "as_of_date", "ingestion_timestamp", "age_days", *(c.category for c in categories)
     )
@@ -140,7 +157,7 @@ def kpi_history(history: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(f"{place_type}_shares"), 100 * F.sum(f"{place_type}_cities"))
 
     spans = (
-        with_percentage(_last_of_each_day(conditional_counts(history)))
+        with_percentage(_counts_of_each_day(history))
         .groupBy("city", "load_date")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .transform(_with_next_load_date)
