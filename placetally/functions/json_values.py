@@ -32,20 +32,25 @@ def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
     allow_repeated_json_keys(rows.sparkSession)
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
     complete = F.map_contains_key(F.get("_pair", 1), _END_MARK)
-    keys = F.map_keys("_object")
+    return (
+        rows.withColumn("_pair", computed_once(F.from_json(framed, "array<map<string,variant>>", _STRICT)))
+        .withColumn(name, F.when(complete, F.get("_pair", 0)))
+        .drop("_pair")
+        .transform(_keep_last_of_equal_keys, name)
+    )
+
+
+def _keep_last_of_equal_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Turn a parsed map, which may repeat keys, into entries. Only a map that does so pays for sorting them."""
+    keys, values = F.map_keys(name), F.map_values(name)
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     places = F.sort_array(F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place"))))
-    last_places = F.filter("_places", lambda entry, i: ~entry.key.eqNullSafe(F.get("_places", i + 1).key))
-    survivors = F.transform(
-        last_places,
-        lambda entry: F.struct(entry.key.alias("key"), F.get(F.map_values("_object"), entry.place).alias("value")),
-    )
+    last = F.filter("_places", lambda entry, index: ~entry.key.eqNullSafe(F.get("_places", index + 1).key))
+    kept = F.transform(last, lambda entry: F.struct(entry.key.alias("key"), F.get(values, entry.place).alias("value")))
     return (
-        rows.withColumn("_pair", computed_once(F.from_json(framed, "array<map<string,variant>>", _STRICT)))
-        .withColumn("_object", F.when(complete, F.get("_pair", 0)))
-        .withColumn("_places", F.when(has_repeats, places))
-        .withColumn(name, computed_once(F.coalesce(survivors, F.map_entries("_object"))))
-        .drop("_pair", "_object", "_places")
+        rows.withColumn("_places", F.when(has_repeats, places))
+        .withColumn(name, computed_once(F.coalesce(kept, F.map_entries(name))))
+        .drop("_places")
     )
 
 

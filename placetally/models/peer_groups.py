@@ -104,9 +104,11 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
             )
             .collect()
         )
+        if sum(group.moved for group in groups) <= _SETTLED * sum(group.cities for group in groups):
+            # The present centres are the means of the previous clusters, so those are the ones shown to be stable.
+            return previous
+        previous, centres = centres, [group.mean for group in groups]
         farthest = max(group.farthest for group in groups)
-        newcomers = [farthest.point] if len(groups) < clusters and farthest.distance > 1e-18 else []
-        if not newcomers and sum(group.moved - _SETTLED * group.cities for group in groups) <= 0:
-            break
-        previous, centres = centres, [group.mean for group in groups] + newcomers
-    return previous if len(previous) == len(centres) else centres
+        if len(centres) < clusters and farthest.distance > 1e-18:
+            previous, centres = None, [*centres, farthest.point]
+    return centres

@@ -5,6 +5,7 @@ third of all points. Such a busy series is cut into time slices that are worked
 few points at the ends of the slices meet in one task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -37,15 +38,16 @@ class Series:
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column) -> "Series":
         """Find the busy series with one aggregation over the raw rows. ``time`` is a number that follows the order.
 
-        The busiest, of n rows, gets about sqrt(n) slices, which keeps both a slice and all their ends small.
+        If the busiest has n rows, there are about sqrt(n) slices, which keeps both a slice and all their ends small.
         At most ``MAX_BUSY_SERIES`` are named. If there are more, every series counts as busy.
         """
         name, time = F.xxhash64(*keys), time.cast("double")
-        width = F.greatest((F.max(time) - F.min(time)) / F.sqrt(F.count("*")), F.lit(1.0))
-        sizes = rows.groupBy(name.alias("name")).agg(F.count("*").alias("rows"), width.alias("width"))
+        span = F.max(time) - F.min(time)
+        sizes = rows.groupBy(name.alias("name")).agg(F.count("*").alias("rows"), span.alias("span"))
         found = sizes.where(F.col("rows") >= BUSY_ROWS).orderBy(F.desc("rows")).take(MAX_BUSY_SERIES + 1)
         busy = F.lit(True) if len(found) > MAX_BUSY_SERIES else name.isin([series.name for series in found])
-        return cls(keys, order, F.floor(time / (found[0].width if found else 1.0)), busy)
+        width = max([1.0, *(series.span / math.sqrt(found[0].rows) for series in found)])
+        return cls(keys, order, F.floor(time / width), busy)
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over a series, or over a part of it."""

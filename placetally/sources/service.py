@@ -1,5 +1,6 @@
 """Calling the remote count service from the cluster, within its quota."""
 
+import math
 import sys
 import threading
 import time
@@ -54,15 +55,18 @@ def live_answers(
 ) -> AnswerSource:
     """Answer calls through ``fetch``. A call that raises gets the exception's text as its error.
 
-    The quota is split evenly over ``tasks``, by default one per core, and each keeps up to ``connections``
-    calls in flight. Every computation of the result calls again, so store it before reading it twice. The
-    calls only read, which makes repeating those of a lost task harmless.
+    The quota is split evenly over ``tasks``, and each keeps up to ``connections`` calls in flight. By default
+    there are only as many tasks as the quota can keep busy, so a small quota does not tie up a large cluster.
+
+    Every computation of the result calls again, so store it before reading it twice. The calls only read, which
+    makes repeating those of a lost task harmless.
     """
     if calls_per_second <= 0:
         raise ValueError("the quota must be positive")
 
     def answer(requests: DataFrame) -> DataFrame:
-        shares = tasks or requests.sparkSession.sparkContext.defaultParallelism
+        enough = math.ceil(calls_per_second * timeout / connections)
+        shares = tasks or min(enough, requests.sparkSession.sparkContext.defaultParallelism)
         outcome = [StructField("response", StringType()), StructField("error", StringType())]
         return requests.repartition(shares, *CALL).mapInArrow(
             partial(_call_all, fetch, shares / calls_per_second, connections, timeout),
