@@ -35,6 +35,7 @@ def test_files_survive_a_round_trip_through_folder_and_archive(spark, tmp_path):
     assert rows_of(list_snapshots(spark, root, "a b/*")) == [(FILES[0][0], "a b", "20250801_000000", utc("2025-08-01"))]
     archive = LandingArchive.pack(LandingFolder(spark, root), str(tmp_path / "archive"))
     assert_same_rows(archive.documents().drop("landed_at"), FILES)
+    assert_same_rows(archive.unpack(str(tmp_path / "restored")).documents(), rows_of(archive.documents()))
 
 
 def test_a_vanished_or_undecodable_file_has_no_body(spark, tmp_path):

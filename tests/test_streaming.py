@@ -151,3 +151,18 @@ def test_late_files_are_loaded_and_bad_ones_do_not_stop_the_stream(spark, settin
 
     assert_same_rows(history, [(names[day], nanos(f"2025-08-0{day}"), "Holm", "cafe", None, day) for day in (1, 3)])
     assert_same_rows(read_ledger(spark, settings.ledger), [(names[1],), (names[3],)])
+
+
+def test_a_running_stream_renews_the_export_as_files_land(spark, settings):
+    Path(settings.landing).mkdir(parents=True)
+    job = loading.dashboard_refresh(spark, settings)
+    query = job.start(every="1 second")
+    try:
+        for day in (1, 2):
+            name = f"a/maps_data/2025-08-0{day}/maps_data.json"
+            land(settings.landing, f"{name}.tmp", {"Holm": {"cafes": {"count": day}}})
+            Path(settings.landing, f"{name}.tmp").rename(Path(settings.landing, name))
+            query.processAllAvailable()
+            assert rows_of(job.result(), "total_count") == [(day,)]
+    finally:
+        query.stop()
