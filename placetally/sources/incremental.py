@@ -98,5 +98,5 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions that they fall into."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)

@@ -78,7 +78,8 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of a Parquet folder, and return them as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    # In capitals, because Spark would capitalise the mode by the machine's locale, and fail in Turkish.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
