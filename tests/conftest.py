@@ -14,10 +14,11 @@ from tests.support import write_parquet
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any result that depends on the time zone fails its test."""
+    """A session far from UTC and in Turkish, so that depending on time zone or locale fails a test."""
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
