@@ -60,6 +60,9 @@ class Vocabulary:
             pairs = (line.split() for line in lines if line.strip())
             return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name not in ("remembered_apart", "finder")}
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE makes just these two tokens of their joined bytes.
 
