@@ -18,8 +18,6 @@ from placetally.llm.tasks import let, unused_name, with_fields
 
 ASSISTANT = "assistant"
 
-_DEPTH = 4
-
 
 @dataclass(frozen=True)
 class Turns:
@@ -171,8 +169,8 @@ class Template:
         return let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: text(data, span)))
 
 
-def field_paths(record: Column) -> Column:
-    """The paths in a variant down to four levels, sorted, in the form ``messages[].role``."""
+def field_paths(record: Column, depth: int = 5) -> Column:
+    """The paths of up to ``depth`` steps in a variant, sorted. ``messages[].role`` has three."""
 
     def below(value: Column, depth: int) -> Column:
         def step(name: Column, child: Column) -> Column:
@@ -188,7 +186,7 @@ def field_paths(record: Column) -> Column:
         )
         return F.array_distinct(F.flatten(F.transform(children, lambda child: step(child.key, child.value))))
 
-    return F.sort_array(F.transform(below(record, _DEPTH), lambda path: F.regexp_replace(path, r"^\.", "")))
+    return F.sort_array(F.transform(below(record, depth), lambda path: F.regexp_replace(path, r"^\.", "")))
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -204,8 +202,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     parse = {StringType: F.try_parse_json, StructType: F.to_variant_object}
     parsed = unused_name(records, "parsed")
     record = parse.get(type(records.select("record").schema[0].dataType), F.col)("record")
-    known = F.lit(sorted(set().union(*(layout.paths for layout in layouts))))
-    fingerprint = F.sha2(F.array_join(F.array_intersect(field_paths(F.col(parsed)), known), "\n"), 256)
+    known = sorted(set().union(*(layout.paths for layout in layouts)))
+    paths = field_paths(F.col(parsed), max(1 + path.count(".") + path.count("[]") for path in known))
+    fingerprint = F.sha2(F.array_join(F.array_intersect(paths, F.lit(known)), "\n"), 256)
     mapped = (
         F.when(F.col("layout") == layout.name, F.concat(*(turns.read(F.col(parsed)) for turns in layout.turns)))
         for layout in layouts
@@ -232,10 +231,10 @@ def format_conversations(
     rows without an id form one conversation. The result is one string, so where a conversation can outgrow a row,
     set ``part_turns``: each run of that many turn numbers then becomes its own part, made by its own task.
     """
-    part = F.expr(f"turn div {int(part_turns)}") if part_turns else F.lit(0).cast("long")
-    dealt = records.select("conv_id", part.alias("part"), "turn", "turns").repartition("conv_id", "part")
-    rendered = format_records(dealt, template)
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "turns")
+    keys = ["conv_id", "part"] if part_turns else ["conv_id"]
+    parted = records.withColumn("part", F.expr(f"turn div {int(part_turns)}" if part_turns else "0L"))
+    rendered = format_records(parted.select("conv_id", "part", "turn", "turns").repartition(*keys), template)
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "turns")
     size = F.octet_length("formatted")
     offset = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
     moved = F.transform("loss_spans", lambda span: _span(span.start + F.col("offset"), span.end + F.col("offset")))
