@@ -6,9 +6,11 @@ over a sliding window of lines, the lengths surge where the article begins and d
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import groupby
+from html import unescape
+from itertools import accumulate, groupby
+from string import digits
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +21,15 @@ from placetally.llm.tasks import map_texts, with_fields
 
 # HTML elements by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = set(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
-    "title video".split()
-)
+_NO_MARKUP_INSIDE = set("iframe noembed noframes noscript script style textarea title".split())
+_INVISIBLE = set("audio button canvas datalist object select svg template video".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _ARTICLE = {"article", "main"}
-_LAYOUT = _FURNITURE | _ARTICLE | set("body center div section table".split())
+_PANELS = _ARTICLE | {"center", "div", "td"}
+_SUBDIVISIONS = {"section", "table"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _LAYOUT | _HEADINGS | set(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary td th tr ul".split()
+_BLOCKS = _FURNITURE | _PANELS | _SUBDIVISIONS | _HEADINGS | set(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary th tr ul".split()
 )
 _ENDS_UNCLOSED = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # Words in a class, id or role that name something beside the article.
@@ -38,10 +39,17 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z) | <[!?][^>]*>?
+    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Text that the page itself marks as its article counts this many times.
-_ARTICLE_WEIGHT = 10
+_ARTICLE_WEIGHT = 20
 
 
 class _Run(NamedTuple):
@@ -51,118 +59,139 @@ class _Run(NamedTuple):
     text: str
     in_link: bool
     in_article: bool
-    in_heading: bool
+    block: str
 
 
 class _Element(NamedTuple):
-    """An open element, with the parser's counts at its start."""
+    """An element, with the counts of runs, characters, blocks and headlines before its content."""
 
     tag: str
     is_invisible: bool
-    is_furniture: bool
-    is_article_header: bool
+    furniture_names: set[str]
     block: str
     runs: int
     chars: int
-    landmarks: int
+    blocks: int
+    headlines: int
 
 
-class _Stripper(HTMLParser):
+class _Stripper:
     """Turns a page into runs of text on numbered lines, closing elements as leniently as a browser."""
 
-    def __init__(self, window: int):
-        super().__init__()
+    def __init__(self, html: str, window: int):
         self._window = window
         self._runs: list[_Run] = []
-        self._open = [_Element("", False, False, False, "", 0, 0, 0)]
+        self._open = [_Element("", False, set(), "", 0, 0, 0, 0)]
         self._depth = Counter()
-        self._furniture: list[tuple[_Element, int, int, bool]] = []
-        self._line = self._chars = self._landmarks = 0
+        self._furniture: list[tuple[range, bool, int]] = []
+        self._containers: list[tuple[range, int]] = []
+        self._line = self._chars = self._blocks = self._headlines = 0
         self._line_has_text = self._after_break = False
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end_tag(tag)
+            elif tag in _NO_MARKUP_INSIDE and not markup["rest"].endswith("/"):
+                position = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, position).start()
+            elif tag:
+                self._start_tag(tag, markup["rest"])
+        self._text(html[position:])
+        while len(self._open) > 1:
+            self._pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _text(self, text: str) -> None:
+        if text and not self._open[-1].is_invisible:
+            text = unescape(_ENDLESS_REFERENCE.sub("�", text))
+            self._runs.append(_Run(self._line, text, self._depth["a"] > 0, self._in_article(), self._open[-1].block))
+            if text.strip():
+                self._chars += len(text)
+                self._line_has_text, self._after_break = True, False
+
+    def _start_tag(self, tag: str, rest: str) -> None:
         while tag in _BLOCKS and self._open[-1].block in {"p", *_ENDS_UNCLOSED.get(tag, ())}:
-            self.handle_endtag(self._open[-1].block)
+            self._end_tag(self._open[-1].block)
         if tag == "br" and not self._after_break:
-            self.handle_data(" ")
+            self._text(" ")
             self._after_break = True
         elif tag == "br" or tag in _BLOCKS:
-            self._end_line(tag)
-        if tag not in _VOID:
-            self._push(tag, {name: value or "" for name, value in attrs})
+            self._end_line()
+        if tag not in _VOID and rest[-2:] not in ("/", " /", '"/', "'/"):
+            self._push(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(rest)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         may_close_blocks = tag in _BLOCKS or tag in _INVISIBLE or tag == "a"
         if self._depth[tag] and (may_close_blocks or self._open[-1].tag not in _BLOCKS):
             while self._pop() != tag:
                 pass
         elif tag == "p":
-            self._end_line(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_invisible:
-            in_heading = self._open[-1].block in _HEADINGS
-            self._runs.append(_Run(self._line, data, self._depth["a"] > 0, self._in_article(), in_heading))
-            if not data.isspace():
-                self._chars += len(data)
-                self._line_has_text, self._after_break = True, False
+            self._end_line()
 
     def _in_article(self) -> bool:
         return self._depth["article"] + self._depth["main"] > 0
 
-    def _end_line(self, tag: str) -> None:
-        """Layout tags leave a blank line, and an article's border a whole window of them. Inside it, none do."""
+    def _end_line(self) -> None:
+        self._blocks += 1
         self._line += self._line_has_text
         self._line_has_text = False
-        if tag in _LAYOUT and not self._depth["article"]:
-            self._line += self._window if tag in _ARTICLE else 1
 
-    def _push(self, tag: str, attrs: dict[str, str]) -> None:
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent, names = self._open[-1], {tag} & _FURNITURE
-        if attrs and tag not in _HEADINGS and tag not in ("html", "body") and not self._depth["pre"]:
-            described = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
-            names |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORDS.findall(described)))
-        hidden = tag in _INVISIBLE or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-        flags = hidden or parent.is_invisible, bool(names), names == {"header"} and self._in_article()
+        if attributes and tag not in _HEADINGS and tag not in ("html", "body") and not self._depth["pre"]:
+            described = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            names |= _FURNITURE_NAMES & {word.lower().rstrip(digits) for word in _NAME_WORDS.findall(described)}
+        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        counts = len(self._runs), self._chars, self._blocks, self._headlines
         block = tag if tag in _BLOCKS else parent.block
-        self._open.append(_Element(tag, *flags, block, len(self._runs), self._chars, self._landmarks))
+        self._open.append(_Element(tag, hidden or parent.is_invisible, names, block, *counts))
         self._depth[tag] += 1
-        self._landmarks += tag in ("h1", "main")
+        self._headlines += tag in ("h1", "main")
 
     def _pop(self) -> str:
         element = self._open.pop()
         self._depth[element.tag] -= 1
-        if element.is_furniture:
-            wraps = self._landmarks > element.landmarks and element.tag != "header"
-            self._furniture.append((element, len(self._runs), self._chars - element.chars, wraps))
+        runs, names = range(element.runs, len(self._runs)), element.furniture_names
+        if names:
+            may_wrap = self._headlines > element.headlines and "header" not in names
+            keeps_headings = names == {"header"} and self._in_article()
+            self._furniture.append((runs, keeps_headings, self._chars - element.chars if may_wrap else 0))
+        elif self._blocks > element.blocks and not self._depth["article"]:
+            self._containers.append((runs, self._window if element.tag in _PANELS else element.tag in _SUBDIVISIONS))
         if element.tag in _BLOCKS:
-            self._end_line(element.tag)
+            self._end_line()
         return element.tag
 
-    def strip(self, html: str) -> list[_Run]:
-        """The visible runs outside menus, notices and the like.
-
-        An element of that kind is a mere wrapper if it holds the headline and most of the page's text.
-        """
-        self.feed(html)
-        self.close()
-        while len(self._open) > 1:
-            self._pop()
-        covers, header_covers = np.zeros((2, len(self._runs) + 1), int)
-        for element, end, chars, wraps in self._furniture:
-            if not (wraps and 2 * chars > self._chars):
-                changes = header_covers if element.is_article_header else covers
-                changes[element.runs] += 1
-                changes[end] -= 1
-        covered = zip(self._runs, covers.cumsum().tolist(), header_covers.cumsum().tolist())
-        return [run for run, furniture, header in covered if not furniture and (run.in_heading or not header)]
+    def _kept(self) -> list[bool]:
+        """Which runs lie outside all furniture. What holds the headline and most of the text is a mere wrapper."""
+        covers = np.zeros((2, len(self._runs) + 1), int)
+        for runs, keeps_headings, wrapped_chars in self._furniture:
+            if 2 * wrapped_chars <= self._chars:
+                covers[int(keeps_headings), runs.start] += 1
+                covers[int(keeps_headings), runs.stop] -= 1
+        covered = zip(self._runs, *covers.cumsum(axis=1).tolist())
+        return [not wholly and (run.block in _HEADINGS or not in_header) for run, wholly, in_header in covered]
+
+    def runs(self) -> Iterator[_Run]:
+        """The runs that are left, with blank lines around each container of blocks that still has text."""
+        kept, blank_lines = self._kept(), [0] * (len(self._runs) + 1)
+        texts = list(accumulate((keep and not run.text.isspace() for run, keep in zip(self._runs, kept)), initial=0))
+        for runs, gap in self._containers:
+            if texts[runs.stop] > texts[runs.start]:
+                blank_lines[runs.start] += gap
+                blank_lines[runs.stop] += gap
+        shifted = zip(self._runs, kept, accumulate(blank_lines))
+        return (run._replace(line=run.line + shift) for run, keep, shift in shifted if keep)
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """A block is ``window`` lines. It surges if it holds ``surge`` times the text of the page's fullest block."""
 
-    window: int = 5
+    window: int = 3
     surge: float = 0.3
 
     def __post_init__(self) -> None:
@@ -170,22 +199,26 @@ class LineBlocks:
             raise ValueError("a block needs a line, and the surge must be above 0 and at most 1")
 
     def main_text(self, html: str) -> str:
-        """The lines from where the first surge starts to rise until the dive after the last one."""
-        lines, lengths = {}, {}
-        for number, runs in groupby(_Stripper(self.window).strip(html), key=lambda run: run.line):
+        """The lines from where the first surge starts to rise, or its headline, until the dive after the last one."""
+        lines, lengths, headlines = {}, {}, set()
+        for number, runs in groupby(_Stripper(html, self.window).runs(), key=lambda run: run.line):
             runs = list(runs)
             text = " ".join("".join(run.text for run in runs).split())
             unlinked = len(text) - sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
             if text and (runs[0].in_article or 3 * unlinked > len(text)):
                 lines[number] = text
                 lengths[number] = max(1, unlinked) * (_ARTICLE_WEIGHT if runs[0].in_article else 1)
+                if runs[0].block == "h1":
+                    headlines.add(number)
         if not lines:
             return ""
         # Block i ends with line i. The padding puts a dive after the last line.
         blocks = np.convolve(np.bincount([*lengths], [*lengths.values()], max(lengths) + 2), np.ones(self.window))
         surges, dives = np.flatnonzero(blocks >= self.surge * blocks.max()), np.flatnonzero(blocks == 0)
         start, end = dives[dives < surges[0]].max(initial=-1), dives[dives > surges[-1]].min()
-        return "\n\n".join(text for number, text in lines.items() if start < number < end)
+        before = max((number for number in lines if number < start), default=None)
+        start = before if before in headlines else start
+        return "\n\n".join(text for number, text in lines.items() if start <= number < end)
 
 
 def extract_main_text(pages: DataFrame, line_blocks: LineBlocks = LineBlocks()) -> DataFrame:
