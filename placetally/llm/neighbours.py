@@ -39,7 +39,10 @@ class _Forest:
         count, points, random = len(vectors), _on_sphere(vectors), np.random.default_rng(seed)
         depth = max(0, math.ceil(math.log2(count / leaf_size)))
         ends = random.integers(count, size=(2, trees, depth))
-        directions = _unit(points[ends[0]] - points[ends[1]] + 1e-6 * random.normal(size=points.shape[1]))
+        chords = points[ends[0]] - points[ends[1]] + 1e-6 * random.normal(size=points.shape[1])
+        # The data decide whether length or direction tells more about a vector's score, so trees weigh them differently.
+        chords[:, :, -1] *= np.linspace(1.5, 0, trees)[:, None]
+        directions = _unit(chords)
         cuts, members = np.zeros((trees, 1 << depth)), np.tile(np.arange(count, dtype=np.int32), (trees, 1))
         for tree in range(trees):
             for level, heights in enumerate(directions[tree] @ points.T):
