@@ -40,8 +40,8 @@ class _Forest:
         depth = max(0, math.ceil(math.log2(count / leaf_size)))
         ends = random.integers(count, size=(2, trees, depth))
         chords = points[ends[0]] - points[ends[1]] + 1e-6 * random.normal(size=points.shape[1])
-        # The data decide whether length or direction tells more about a vector's score, so trees weigh them differently.
-        chords[:, :, -1] *= np.linspace(1.5, 0, trees)[:, None]
+        # Depending on the data, length or direction tells more about a score, so every other tree plays length down.
+        chords[::2, :, -1] *= 0.5
         directions = _unit(chords)
         cuts, members = np.zeros((trees, 1 << depth)), np.tile(np.arange(count, dtype=np.int32), (trees, 1))
         for tree in range(trees):
@@ -124,7 +124,7 @@ def _dealt(parts: int) -> Column:
 
 
 def build_index(
-    vectors: DataFrame, *, trees: int = 64, leaf_size: int = 64, shard_rows: int = 16_384, seed: int = 0
+    vectors: DataFrame, *, trees: int = 128, leaf_size: int = 64, shard_rows: int = 16_384, seed: int = 0
 ) -> DataFrame:
     """Index every row of ``vec_id`` and ``embedding``, as one row per shard. Store it to search it many times.
 
@@ -141,7 +141,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, *, k: int = 20, budget: int = 10_240, block_rows: int = 16_384
+    index: DataFrame, queries: DataFrame, *, k: int = 20, budget: int = 11_264, block_rows: int = 16_384
 ) -> DataFrame:
     """The ``k`` best rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
