@@ -7,27 +7,28 @@ these last tokens holds the encoding of every prefix, and grows from left to rig
 
 import base64
 import math
-from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
+from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm.tasks import map_texts, share, utf8, with_fields
+from placetally.llm.tasks import limit_batches, map_texts, share, utf8, with_fields
 
 # The split pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 20
 
-_CACHED_PAIRS = 1 << 17
-_CACHED_PIECES = 600_000
-_CACHED_PIECE_LENGTH = 40
+_CHUNK_BYTES = 4 << 20
+# Longer pieces are too few to share array operations, and fill their tables one by one.
+_SIDE_BY_SIDE_BYTES = 96
 
 
 class Vocabulary:
@@ -40,8 +41,8 @@ class Vocabulary:
             raise ValueError(f"ranks must be below {MAX_TOKENS}")
         self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         self.longest = max(map(len, ranks))
-        self._halves: dict[int, tuple[int, int]] = {}
-        self._merges: dict[tuple[int, int], int] = {}
+        self.halves: dict[int, tuple[int, int]] = {}
+        self.merges: dict[tuple[int, int], int] = {}
         made = {token: rank for token, rank in ranks.items() if len(token) == 1}
         for token in sorted(ranks, key=ranks.get):
             self.tokens[rank := ranks[token]] = token
@@ -50,8 +51,8 @@ class Vocabulary:
                 halves = next((pair for pair in cuts if None not in pair and self.stay_apart(*pair)), None)
                 if halves is None:
                     raise ValueError(f"no merge of lower ranks makes the token {token!r}")
-                made[token] = self._merges[halves] = rank
-                self._halves[rank] = halves
+                made[token] = self.merges[halves] = rank
+                self.halves[rank] = halves
 
     @classmethod
     def from_rank_file(cls, path: str) -> "Vocabulary":
@@ -61,7 +62,7 @@ class Vocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("remembered_apart", "finder")}
+        return {name: value for name, value in vars(self).items() if name != "finder"}
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE makes just these two tokens of their joined bytes.
@@ -69,7 +70,7 @@ class Vocabulary:
         Undoes their merges, latest first. The two parts that touch at the border must at no time have had a merge
         of their own that was due before one of them was used up. Among equal ranks the leftmost merge goes first.
         """
-        halves, merges, deadline = self._halves, self._merges, math.inf
+        halves, merges, deadline = self.halves, self.merges, math.inf
         while merges.get((left, right), deadline) >= deadline:
             if left in halves and (left > right or right not in halves):
                 deadline, left = left, halves[left][1]
@@ -79,11 +80,6 @@ class Vocabulary:
                 return True
         return False
 
-    @cached_property
-    def remembered_apart(self) -> Callable[[int, int], bool]:
-        """``stay_apart`` with a bounded memory of its answers."""
-        return lru_cache(_CACHED_PAIRS)(self.stay_apart)
-
     @cached_property
     def finder(self) -> ahocorasick.Automaton:
         """Finds every token as (rank, length) in bytes read as Latin-1, in the order of their ends."""
@@ -106,7 +102,7 @@ class PrefixTable:
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end, with work for those bytes only."""
-        last, stay_apart = self._last, self._vocabulary.remembered_apart
+        last, stay_apart = self._last, self._vocabulary.stay_apart
         context = self._data[-self._vocabulary.longest :]
         pending = len(context)
         for end, (token, length) in self._vocabulary.finder.iter((context + data).decode("latin-1")):
@@ -136,25 +132,89 @@ class PrefixTable:
         return ids[::-1]
 
 
-class _Encoder(dict):
-    """Maps pieces of text to their packed ids, remembering a bounded number of short ones."""
+class _TableFiller:
+    """Fills the prefix tables of many short pieces side by side, with one array operation for all of them."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        tokens = [token or b"" for token in vocabulary.tokens]
+        ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        self._sizes = np.array([len(token) for token in tokens])
+        self._halves = np.array([vocabulary.halves.get(rank, (-1, -1)) for rank in range(len(tokens))])
+        self._pairs = pd.Index([left * MAX_TOKENS + right for left, right in vocabulary.merges])
+        self._pair_ranks = np.array([*vocabulary.merges.values(), MAX_TOKENS])
+        shorter = ((ranks[token[at:]] for at in range(1, len(token)) if token[at:] in ranks) for token in tokens)
+        self._next_suffix = np.array([next(suffixes, -1) for suffixes in shorter])
+        # A trie of the tokens read backwards. A node's key is its parent's number, from 1, and its byte.
+        suffixes = dict.fromkeys(token[at:] for token in tokens for at in range(len(token)))
+        numbers = {suffix: number for number, suffix in enumerate(suffixes, 1)}
+        self._nodes = pd.Index([numbers.get(suffix[1:], 0) * 256 + suffix[0] for suffix in suffixes])
+        self._node_ranks = np.array([*(ranks.get(suffix, -1) for suffix in suffixes), -1])
+
+    def _longest_tokens(self, data: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The longest token that ends with each byte, given how many bytes of its piece come before it."""
+        longest, ends, nodes, back = np.empty(len(data), np.int64), np.arange(len(data)), np.full(len(data), -1), 0
+        while len(ends):
+            nodes = self._nodes.get_indexer((nodes + 1) * 256 + data[ends - back])
+            is_token = self._node_ranks[nodes] >= 0
+            longest[ends[is_token]] = self._node_ranks[nodes[is_token]]
+            going = (nodes >= 0) & (before[ends] > back)
+            ends, nodes, back = ends[going], nodes[going], back + 1
+        return longest
+
+    def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """``Vocabulary.stay_apart``, worked out once for each distinct pair."""
+        which, pairs = pd.factorize(lefts * MAX_TOKENS + rights)
+        apart, waiting, deadline = np.zeros(len(pairs), bool), np.arange(len(pairs)), MAX_TOKENS
+        while len(pairs):
+            left, right = np.divmod(pairs, MAX_TOKENS)
+            left_part, right_part = self._halves[left, 1], self._halves[right, 0]
+            apart[waiting] = self._pair_ranks[self._pairs.get_indexer(pairs)] >= deadline
+            going = apart[waiting] & ((left_part >= 0) | (right_part >= 0))
+            undo_left = (left_part >= 0) & ((left > right) | (right_part < 0))
+            pairs = np.where(undo_left, left_part * MAX_TOKENS + right, left * MAX_TOKENS + right_part)[going]
+            waiting, deadline = waiting[going], np.where(undo_left, left, right + 1)[going]
+        return apart[which]
+
+    def ids(self, pieces: pa.Array) -> pa.Array:
+        """The encoding of each of the non-empty pieces."""
+        data, lengths = np.frombuffer(b"".join(pieces.to_numpy(False)), np.uint8), pc.binary_length(pieces).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        before = np.arange(len(data)) - np.repeat(starts, lengths)
+        last = self._longest_tokens(data, before)
+        for length in range(2, lengths.max(initial=0) + 1):
+            ends = starts[lengths >= length] + length - 1
+            while len(ends := ends[self._sizes[last[ends]] < length]):
+                ends = ends[~self._stay_apart(last[ends - self._sizes[last[ends]]], last[ends])]
+                last[ends] = self._next_suffix[last[ends]]
+        used, ends = np.zeros(len(data), bool), starts + lengths - 1
+        while len(ends):
+            used[ends], sizes = True, self._sizes[last[ends]]
+            ends = (ends - sizes)[sizes <= before[ends]]
+        offsets = np.r_[0, np.cumsum(used)[starts + lengths - 1]]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), last[used].astype(np.int32))
+
+
+class _Encoder:
+    """Splits texts into pieces, and encodes each distinct piece once."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str):
-        super().__init__()
         self.vocabulary = vocabulary
+        self._filler = _TableFiller(vocabulary)
         self._pattern = regex.compile(pattern)
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", PrefixTable(self.vocabulary, piece.encode()).ids()).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_PIECE_LENGTH:
-            self[piece] = packed
-        return packed
+    def encode_all(self, texts: Sequence[str]) -> pa.Array:
+        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
+        is_long = pc.binary_length(pieces.dictionary).to_numpy() > _SIDE_BY_SIDE_BYTES
+        long_ids = [PrefixTable(self.vocabulary, piece.as_py()).ids() for piece in pieces.dictionary.filter(is_long)]
+        short_ids = self._filler.ids(pieces.dictionary.filter(~is_long))
+        place = np.where(is_long, len(short_ids) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        ids = pa.concat_arrays([short_ids, pa.array(long_ids, short_ids.type)]).take(place[pieces.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces = self._pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
+    def encode(self, text: str) -> list[int]:
+        tables = (PrefixTable(self.vocabulary, piece.encode()) for piece in self._pattern.findall(text))
+        return [token for table in tables for token in table.ids()]
 
     def edit(self, text: str, ids: Sequence[int], start: int, end: int, replacement: str) -> tuple[str, np.ndarray]:
         """Encode anew only between the nearest untouched places where a space follows another kind of character."""
@@ -172,6 +232,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self._encoder = share(spark, _Encoder(vocabulary, pattern))
+        limit_batches(spark, "8m")
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids`` of the whole ``text``, each match of the split pattern encoded by itself.
@@ -180,13 +241,18 @@ class Tokenizer:
         """
         encoder = self._encoder
 
-        def encode_all(texts: list[bytes]) -> list[tuple]:
-            return [(encoder.value.encode(text.decode(errors="replace")),) for text in texts]
+        def encode_all(texts: list[bytes]) -> pa.Array:
+            return encoder.value.encode_all([text.decode(errors="replace") for text in texts])
 
-        return with_fields(docs, map_texts(F.col("text"), encode_all, "token_ids array<int>"))
+        ids = map_texts(F.col("text"), encode_all, "array<int>", _CHUNK_BYTES)
+        return with_fields(docs, F.struct(ids.alias("token_ids")))
 
     def decode(self, docs: DataFrame) -> DataFrame:
-        """Add ``decoded``, the bytes of ``token_ids``. It is null if the list is null or has a null or unknown id."""
+        """Add ``decoded``, the bytes of ``token_ids``."""
+        return with_fields(docs, F.struct(self.bytes_of(F.col("token_ids")).alias("decoded")))
+
+    def bytes_of(self, token_ids: Column) -> Column:
+        """The bytes that ids stand for; null if the list is null or has a null or unknown id."""
         encoder = self._encoder
 
         def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -197,7 +263,7 @@ class Tokenizer:
                 joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(known)), b"")
                 yield pc.if_else(lists.is_valid(), joined, None)
 
-        return with_fields(docs, F.struct(F.arrow_udf(decode_all, "binary")("token_ids").alias("decoded")))
+        return F.arrow_udf(decode_all, "binary")(token_ids)
 
     def edit(self, docs: DataFrame) -> DataFrame:
         """Put ``replacement`` in place of the code points from ``edit_start`` to before ``edit_end``, from 0.

@@ -8,6 +8,7 @@ The ``*_SQL`` constants restate results in DuckDB SQL, and the tests compare the
 import hashlib
 import os
 import posixpath
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,15 +46,16 @@ def _in_fold(fold: int, folds: int) -> Column:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, a digest of their ids as 32-bit little-endian, and one of their decoding."""
 
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
 
     tokenizer = default_tokenizer(spark)
-    return tokenizer.decode(tokenizer.encode(read_table(spark, data_dir, "documents"))).select(
+    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.arrow_udf(digest, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(tokenizer.bytes_of(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
 
 

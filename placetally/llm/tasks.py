@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_CHUNK_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithCode:
@@ -31,15 +31,23 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def limit_batches(spark: SparkSession, size: str) -> None:
+    """Have Spark send Python batches of this size at most, unless the user has set a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, size)
+
+
 def utf8(text: Column) -> Column:
     """The bytes of a text, none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def map_texts(text: Column, compute: Callable[[list[bytes]], Sequence | pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: Column, compute: Callable[[list[bytes]], Sequence | pa.Array], result_type: str, chunk_bytes: int = 1 << 20
+) -> Column:
     """One result of the given SQL type per text.
 
-    ``compute`` gets whole texts as UTF-8 bytes, null as empty. It gets about a megabyte of them at a time, so that
+    ``compute`` gets whole texts as UTF-8 bytes, null as empty. It gets about ``chunk_bytes`` at a time, so that
     its working memory follows the longest text and not the size of Spark's batches.
     """
     data_type = DataType.fromDDL(result_type)
@@ -47,7 +55,7 @@ def map_texts(text: Column, compute: Callable[[list[bytes]], Sequence | pa.Array
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
+            chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
             for start, end in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), len(texts)]):
                 yield pa.array(compute(texts[start:end].to_pylist()), arrow_type)
 

@@ -5,6 +5,7 @@ import os
 import struct
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 import tiktoken
@@ -72,9 +73,9 @@ def test_replacing_bytes_gives_the_encoding_of_the_edited_piece(vocabulary, rank
 
 def test_a_replacement_costs_only_its_surroundings(vocabulary):
     prefixes = PrefixTable(vocabulary, bytes(Random(2).choices(b"aeinrst", k=50_000)))
-    vocabulary.remembered_apart.cache_clear()
-    prefixes.replace(100, 105, b"new")
-    assert sum(vocabulary.remembered_apart.cache_info()[:2]) < 1_000
+    with patch.object(vocabulary, "stay_apart", wraps=vocabulary.stay_apart) as checks:
+        prefixes.replace(100, 105, b"new")
+    assert 0 < checks.call_count < 1_000
 
 
 @pytest.mark.parametrize("broken, problem", [({b"a": 0}, "256 bytes"), (BYTES | {b"abc": 256}, "no merge")])
@@ -93,6 +94,14 @@ def test_odd_long_and_repeated_texts_encode_like_tiktoken_and_decode_again(spark
     assert rows_of(result, "token_ids", "decoded") == [(expected_ids(t or ""), (t or "").encode()) for t in texts]
 
 
+def test_runs_and_random_neighbours_of_all_tokens_encode_like_tiktoken(spark, vocabulary, tokenizer, expected_ids):
+    random, words = Random(22), [token.decode(errors="ignore") for token in vocabulary.tokens]
+    texts = [" ".join(char * length for length in range(1, 140)) for char in "a=-.*0\né"]
+    texts += ["\n".join(words), "\n".join(word + random.choice(words).strip() for word in words)]
+    encoded = tokenizer.encode(documents(spark, enumerate(texts)))
+    assert rows_of(encoded, "token_ids") == [(expected_ids(text),) for text in texts]
+
+
 def test_broken_utf8_counts_as_the_replacement_character(spark, tokenizer, expected_ids):
     docs = spark.sql("SELECT string(X'61FF62') AS text")
     assert rows_of(tokenizer.encode(docs), "token_ids") == [(expected_ids("a\ufffdb"),)]
