@@ -1,23 +1,34 @@
 """JSON of unknown shape, held in VARIANT columns.
 
 Spark's parsers stop after the first value and ignore the rest. A text is therefore parsed as the first
-element of an array, and accepted only if the element after it is the end mark.
+element of an array, and accepted only if the element after it is the end mark. The few texts that the
+parser refuses or would round get a second parse, rewritten to fit its limits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions import computed_once
+from placetally.functions.json_limits import may_be_rounded, within_parser_limits
 from placetally.session import allow_repeated_json_keys
 
 _END_MARK = "placetally:end-of-text"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def _parsed(parse: Callable[[Column], Column], text: Column, end_mark: str) -> Column:
+    def framed(value: Column) -> Column:
+        return parse(F.concat(F.lit("["), value, F.lit(f",{end_mark}]")))
+
+    return F.coalesce(F.when(~may_be_rounded(text), framed(text)), framed(within_parser_limits(text)))
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed as a VARIANT column, null unless the text is exactly one JSON value."""
     allow_repeated_json_keys(rows.sparkSession)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    pair = _parsed(F.try_parse_json, text, f'"{_END_MARK}"')
     complete = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
     value = F.when(complete, F.try_variant_get("_pair", "$[0]", "variant"))
     return rows.withColumn("_pair", computed_once(pair)).withColumn(name, computed_once(value)).drop("_pair")
@@ -30,10 +41,10 @@ def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
     128 MB that one VARIANT can hold.
     """
     allow_repeated_json_keys(rows.sparkSession)
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    pair = _parsed(lambda json: F.from_json(json, "array<map<string,variant>>", _STRICT), text, f'{{"{_END_MARK}":0}}')
     complete = F.map_contains_key(F.get("_pair", 1), _END_MARK)
     return (
-        rows.withColumn("_pair", computed_once(F.from_json(framed, "array<map<string,variant>>", _STRICT)))
+        rows.withColumn("_pair", computed_once(pair))
         .withColumn(name, F.when(complete, F.get("_pair", 0)))
         .drop("_pair")
         .transform(_keep_last_of_equal_keys, name)

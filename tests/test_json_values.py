@@ -5,8 +5,11 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from placetally.categories import DEFAULT_CATEGORIES
+from placetally.functions.answers import extract_count
 from placetally.functions.json_values import json_quote, json_shape, with_json, with_json_entries
-from tests.support import evaluate, rows_of, table
+from placetally.operators.snapshot_content import snapshot_entries
+from tests.support import assert_same_rows, evaluate, rows_of, table
 
 _INVALID = "invalid"
 _DOCUMENT = '{"a": {"b": {"n": "1"}, "b": [2, null]}, "c": true,\n "d": "e\\n", "a": {"f": -3.5}, "": {}}'
@@ -47,6 +50,27 @@ def test_entries_are_those_of_a_whole_object_with_the_last_key_winning(spark):
         assert _parse(found) == (expected if isinstance(expected, dict) else _INVALID), text
 
 
+def test_counts_are_taken_from_the_digits_of_a_number(spark):
+    expected = {"9.007199254740993e15": 2**53 + 1, "-9.223372036854775808E+18": -(2**63), "1200e-2": 12, "0.05e2": 5}
+    expected |= {"7." + "0" * 2000: 7, "0e99999999999": 0, "1" + "0" * 1500 + "e-1500": 1}
+    expected |= dict.fromkeys(["9.223372036854775808e18", "1.00000000000000000001e0", "1e-400", "15e-1", "9" * 1001])
+    expected |= dict.fromkeys(["1." + "0" * 60 + "1", "1e" + "9" * 400, "01e1", "1.e1", "1e", "+1e1"])
+    answers = with_json(table(spark, "x string", zip(expected)), "answer", F.format_string('{"count": %s}', "x"))
+    assert dict(rows_of(answers, "x", extract_count(F.col("answer")))) == expected
+
+
+def test_an_answer_beyond_the_parsers_limits_costs_only_itself(spark):
+    deep = '[{"a":' * 20_000 + '"]]"' + "}]" * 20_000
+    counts = {"9" * 1001: None, deep: None, f'2, "x": {deep}, "y": {deep}': 2, f'3, "{"k" * 60_000}" : 0': 3}
+    counts[f'4, "x": "{"s" * 21_000_000}"'] = 4
+    frame = '{"Bad": {"cafes": {"count": %s}, "restaurants": {"count": 8}}, "1e5 \\"[": {"cafes": {"count": 9}}}'
+    files = table(spark, "file int, body string", enumerate(frame % value for value in counts))
+    assert_same_rows(
+        snapshot_entries(files, DEFAULT_CATEGORIES).select("file", "city", "count"),
+        [(file, *row) for file, n in enumerate(counts.values()) for row in [("Bad", n), ("Bad", 8), ('1e5 "[', 9)]],
+    )
+
+
 def test_shapes(spark):
     expected = {
         '{"b": 1.5, "a-": [], "a": null, "B": {"c": 1}}': "{B:object,a:null,a-:array,b:number}",
