@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally import schemas
+from placetally.categories import Categories
 from placetally.functions import computed_once
 from placetally.functions.answers import answer_shape, extract_count, failure_cause
 from placetally.functions.json_values import with_json
 from placetally.functions.measures import is_jump
 from placetally.functions.times import MICROS_PER_MINUTE, floor_div, utc_date
-from placetally.operators.collection import CALL
+from placetally.operators.collection import CALL, with_requests
 from placetally.operators.joins import join_matching_nulls, with_group_totals
 from placetally.operators.series import Series, stretches, with_look_back
 
@@ -20,8 +22,8 @@ QUOTA_STATUS = "429"
 _INCIDENT_SLICE_MINUTES = 5
 
 
-def _call_series(rows: DataFrame, *keys: str) -> Series:
-    return Series.measure(rows, keys, ["requested_at", "run_id"], F.unix_micros("requested_at"))
+def _call_series(points: DataFrame, keys: list[str], value: str) -> Series:
+    return Series.sliced(points, keys, ["requested_at", "run_id"], F.unix_micros("requested_at"), value)
 
 
 def with_counts(responses: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def failure_streaks(responses: DataFrame, min_attempts: int = 3) -> DataFrame:
     attempts = responses.groupBy("city", "run_id").agg(
         F.min("requested_at").alias("requested_at"), F.bool_or(F.isnotnull("error")).alias("failed")
     )
-    streaks = stretches(attempts, _call_series(responses, "city"), "failed")
+    streaks = stretches(_call_series(attempts, ["city"], "failed"), "failed")
     return streaks.where(F.col("failed") & (F.col("length") >= min_attempts)).select(
         "city",
         F.col("first.run_id").alias("first_run_id"),
@@ -122,6 +124,30 @@ def redundant_calls(responses: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def newest_answers(responses: DataFrame, regions: DataFrame, categories: Categories) -> DataFrame:
+    """For each request ``body`` of the catalog, its last logged answer and the number of failed calls since.
+
+    An answer is any JSON response without an error. Cities that share a region share their requests.
+    """
+    requests = with_requests(regions, categories).select("city", "category", "body")
+    moment = F.struct("requested_at", "run_id", "city")
+    calls = (
+        with_json(responses.dropDuplicates(CALL), "_answer", F.when(F.isnull("error"), F.col("response")))
+        .select(*CALL, moment.alias("moment"), F.when(F.isnotnull("_answer"), F.col("response")).alias("response"))
+        .join(requests, ["city", "category"])
+    )
+    last = F.max(F.when(F.isnotnull("response"), F.struct("moment", "response"))).alias("last")
+    since = F.count_if(F.isnull("last") | (F.col("moment") > F.col("last.moment"))).alias("failures_since")
+    answers = with_group_totals(calls, ["body"], last).groupBy("body", "last").agg(since)
+    return (
+        requests.select("body")
+        .distinct()
+        .join(answers.select("body", "last.response", "last.moment.*", "failures_since"), "body", "left")
+        .fillna({"failures_since": 0})
+        .select(*schemas.RECORDED_ANSWERS.names)
+    )
+
+
 def count_reconciliation(listed: DataFrame, responses: DataFrame) -> DataFrame:
     """Compare each count from the listings with the service's last answer of the same day."""
     answered = (
@@ -144,8 +170,8 @@ def count_reconciliation(listed: DataFrame, responses: DataFrame) -> DataFrame:
 
 def count_alerts(answers: DataFrame) -> DataFrame:
     """The usable answers whose count jumps against the ``previous_count`` of their city and category."""
-    points, series = answers.select(*ANSWER_COLUMNS).distinct(), _call_series(answers, "city", "category")
-    compared = with_look_back(points, series, "previous_count", F.lag("count").over)
+    series = _call_series(answers.select(*ANSWER_COLUMNS).distinct(), ["city", "category"], "count")
+    compared = with_look_back(series, "previous_count", F.lag("count").over)
     return compared.where(is_jump(F.col("count"), F.col("previous_count")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placetally.functions import computed_once
 from placetally.functions.measures import content_fingerprint, is_jump, sum_or_zero
 from placetally.functions.times import NANOS_PER_HOUR, floor_div, nanos_date
+from placetally.operators.collection import shared_regions
 from placetally.operators.joins import with_group_totals
 from placetally.operators.metrics import attributable_rows, last_load_date, load_date, summed_count
 from placetally.operators.series import Series, stretches, with_look_back
@@ -13,17 +14,16 @@ from placetally.operators.series import Series, stretches, with_look_back
 _QUESTION = ("city", "place_type", "rating_filter")
 
 
-def _count_series(history: DataFrame) -> tuple[DataFrame, Series]:
-    """Each question's summed count per load, and the series that these points form."""
+def _count_series(history: DataFrame) -> Series:
+    """The series of each question's summed count per load."""
     counted = attributable_rows(history).where("count IS NOT NULL")
     points = counted.groupBy(*_QUESTION, "ingestion_timestamp").agg(F.sum("count").alias("count"))
-    return points, Series.measure(counted, _QUESTION, ["ingestion_timestamp"], F.col("ingestion_timestamp"))
+    return Series.sliced(points, _QUESTION, ["ingestion_timestamp"], F.col("ingestion_timestamp"), "count")
 
 
 def count_validity_periods(history: DataFrame) -> DataFrame:
     """The history as a slowly changing table: one row per period in which a count stayed the same."""
-    points, series = _count_series(history)
-    return stretches(points, series, "count").select(
+    return stretches(_count_series(history), "count").select(
         *_QUESTION,
         F.col("first.ingestion_timestamp").alias("valid_from"),
         F.col("next.ingestion_timestamp").alias("valid_to"),
@@ -41,10 +41,9 @@ def count_anomalies(history: DataFrame, loads: int = 7) -> DataFrame:
         earlier = [F.lag("count", steps).over(window) for steps in range(1, loads + 1)]
         return F.when(earlier[-1].isNotNull(), F.sort_array(F.array(*earlier))[loads // 2])
 
-    points, series = _count_series(history)
     count, baseline = F.col("count"), F.col("baseline")
     return (
-        with_look_back(points, series, "baseline", median, depth=loads)
+        with_look_back(_count_series(history), "baseline", median, depth=loads)
         .withColumn("baseline", computed_once(baseline))
         .where(is_jump(count, baseline))
         .withColumn("direction", F.when(count > baseline, "spike").otherwise("drop"))
@@ -65,10 +64,10 @@ def double_loads(history: DataFrame, within_nanos: int = NANOS_PER_HOUR) -> Data
             F.count_distinct("city").alias("cities"),
         )
     )
-    # Measuring these series would mean fingerprinting twice, so all of them are sliced, by the hour.
+    # Measuring these series would mean fingerprinting twice, so they are sliced by the hour.
     hour = floor_div(F.col("ingestion_timestamp"), NANOS_PER_HOUR)
-    alike = Series(["content", "row_count"], ["ingestion_timestamp"], hour, busy=F.lit(True))
-    compared = with_look_back(loads, alike, "earlier_timestamp", F.lag("ingestion_timestamp").over)
+    alike = Series(loads.withColumn("_slice", hour), ["content", "row_count"], ["ingestion_timestamp"])
+    compared = with_look_back(alike, "earlier_timestamp", F.lag("ingestion_timestamp").over)
     repeats = compared.where(F.try_subtract("ingestion_timestamp", "earlier_timestamp") <= within_nanos)
     return repeats.select("ingestion_timestamp", "earlier_timestamp", "row_count", "cities")
 
@@ -156,6 +155,21 @@ def city_spelling_variants(history: DataFrame, regions: DataFrame) -> DataFrame:
     return spelt.where("spellings > 1").drop("name")
 
 
+def with_catalog_verdict(history: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add each row's ``main_city``, the first name of its region, and the ``reason`` to set the row aside, if any.
+
+    That is ``no_timestamp``, ``not_in_catalog``, or ``counted_twice`` if its load has the region under an earlier name.
+    """
+    named = history.join(shared_regions(regions).select("city", "main_city"), "city", "left")
+    reason = (
+        F.when(F.isnull("ingestion_timestamp"), "no_timestamp")
+        .when(F.isnull("main_city"), "not_in_catalog")
+        .when(F.col("city") != F.col("first_city"), "counted_twice")
+    )
+    compared = with_group_totals(named, ["main_city", "ingestion_timestamp"], F.min("city").alias("first_city"))
+    return compared.select(*history.columns, "main_city", reason.alias("reason"))
+
+
 def history_by_city(history: DataFrame) -> DataFrame:
     """Control totals per city, to compare a history before and after a load or a move."""
     return history.groupBy("city").agg(

@@ -1,101 +1,82 @@
 """Look-backs and stretches along time series, some of which are too long for one task.
 
-Most cities have one point a day, and a plain window serves them. A city that is polled all day can hold a
-third of all points. Such a busy series is cut into time slices that are worked on in parallel, and only the
-few points at the ends of the slices meet in one task.
+A city that is polled all day can hold a third of all points. So every series is cut into time slices that are
+worked on in parallel, and only the few points at the ends of the slices meet in one task.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from placetally.session import task_count
+from placetally.operators.joins import with_group_totals
 
-BUSY_ROWS = 25_000
-MAX_BUSY_SERIES = 1000
+# A series of n points has sqrt(n / ONE_SLICE_POINTS) slices, which keeps both a slice and all their ends small.
+ONE_SLICE_POINTS = 256
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Series:
-    """How points form series.
+    """Points that form series.
 
     Attributes:
+        points: The points, with a column ``_slice`` that does not fall as the order rises. It never affects results.
         keys: The columns that tell series apart.
         order: The columns that order a series' points, without ties.
-        time_slice: A point's slice, which must not fall as the order rises.
-        busy: A condition on the keys that says which series to slice. It affects speed, never results.
     """
 
+    points: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    time_slice: Column
-    busy: Column
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column) -> "Series":
-        """Find the busy series with one aggregation over the raw rows. ``time`` is a number that follows the order.
+    def sliced(cls, points: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column, value: str) -> "Series":
+        """Give each series its own width of slices. ``time`` is a number that follows the order.
 
-        If the busiest has n rows, there are about sqrt(n) slices, which keeps both a slice and all their ends small.
-        At most ``MAX_BUSY_SERIES`` are named. If there are more, every series counts as busy.
+        Points are counted by their ``value``, which is never null. The count then needs the same columns as the
+        points themselves, so that Spark computes them once for both.
         """
-        name, time = F.xxhash64(*keys), time.cast("double")
-        span = F.max(time) - F.min(time)
-        sizes = rows.groupBy(name.alias("name")).agg(F.count("*").alias("rows"), span.alias("span"))
-        found = sizes.where(F.col("rows") >= BUSY_ROWS).orderBy(F.desc("rows")).take(MAX_BUSY_SERIES + 1)
-        busy = F.lit(True) if len(found) > MAX_BUSY_SERIES else name.isin([series.name for series in found])
-        width = max([1.0, *(series.span / math.sqrt(found[0].rows) for series in found)])
-        return cls(keys, order, F.floor(time / width), busy)
+        time, slices = time.cast("double"), F.ceil(F.sqrt(F.count(value) / ONE_SLICE_POINTS))
+        width = F.greatest(F.lit(1.0), (F.max(time) - F.min(time)) / (slices - 0.01))
+        measured = with_group_totals(points, keys, F.min(time).alias("_start"), width.alias("_width"))
+        time_slice = F.floor((time - F.col("_start")) / F.col("_width"))
+        return cls(measured.select(*points.columns, time_slice.alias("_slice")), keys, order)
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over a series, or over a part of it."""
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
-def with_look_back(
-    points: DataFrame, series: Series, name: str, look_back: Callable[[WindowSpec], Column], depth: int = 1
-) -> DataFrame:
-    """Add a window expression that reads at most ``depth`` earlier points of the same series.
+def with_look_back(series: Series, name: str, look_back: Callable[[WindowSpec], Column], depth: int = 1) -> DataFrame:
+    """The points with a window expression that reads at most ``depth`` earlier points of the same series.
 
-    In a busy series it is computed inside each slice, except for the slice's first ``depth`` points. All that
-    these look back on are first or last points of slices, and those few go through the plain window.
+    It is computed inside each slice, except for the slice's first ``depth`` points. All that these look back on are
+    first or last points of slices, and those few go through a window over the whole series.
     """
     inside, head = series.window("_slice"), F.col("_head")
-    sliced = _busy_slices(points, series).withColumn("_head", F.row_number().over(inside) <= depth)
+    sliced = series.points.withColumn("_head", F.row_number().over(inside) <= depth)
     inner = sliced.withColumn(name, look_back(inside)).where(~head)
-
     ends = sliced.withColumn("_tail", F.lead("_slice", depth).over(inside).isNull()).where(head | F.col("_tail"))
-    quiet = points.where(~series.busy).withColumn("_head", F.lit(True))
-    others = quiet.union(ends.select(*quiet.columns)).withColumn(name, look_back(series.window())).where(head)
-    return others.union(inner.select(*others.columns)).drop("_head")
+    heads = ends.withColumn(name, look_back(series.window())).where(head)
+    return inner.union(heads.select(*inner.columns)).drop("_slice", "_head")
 
 
-def stretches(points: DataFrame, series: Series, value: str) -> DataFrame:
+def stretches(series: Series, value: str) -> DataFrame:
     """One row per maximal stretch of a series' consecutive points with an equal, non-null value.
 
     Besides the keys and the value, a row has its ``length`` and three structs of the order columns:
     ``first``, ``last``, and ``next`` for the point after it, null at the end of the series.
 
-    In a busy series, stretches are found inside each slice, and only the first and last of each slice are
-    then compared across the series.
+    Stretches are found inside each slice, and only the first and last of each slice are compared across the series.
     """
     point = F.struct(*series.order)
     as_piece = {"first": point, "last": point, "next": F.when(F.lit(False), point), "length": F.lit(1).cast("long")}
     columns = [*series.keys, value, *as_piece]
-    sliced = _busy_slices(points, series).withColumns(as_piece)
-    inside = _merge_equal_neighbours(sliced, [*series.keys, "_slice"], value)
+    inside = _merge_equal_neighbours(series.points.withColumns(as_piece), [*series.keys, "_slice"], value)
     at_an_end = F.col("_leading") | F.isnull("next")
-
-    quiet = points.where(~series.busy).withColumns(as_piece).select(columns)
-    others = _merge_equal_neighbours(quiet.union(inside.where(at_an_end).select(columns)), series.keys, value)
-    return others.select(columns).union(inside.where(~at_an_end).select(columns))
-
-
-def _busy_slices(points: DataFrame, series: Series) -> DataFrame:
-    sliced = points.where(series.busy).withColumn("_slice", series.time_slice)
-    return sliced.repartition(task_count(points.sparkSession), series.keys[0], "_slice")
+    across = _merge_equal_neighbours(inside.where(at_an_end).select(columns), series.keys, value)
+    return across.select(columns).union(inside.where(~at_an_end).select(columns))
 
 
 def _merge_equal_neighbours(pieces: DataFrame, partition: Sequence[str], value: str) -> DataFrame:

@@ -41,8 +41,20 @@ RESPONSES = _schema(
     error=StringType(),
 )
 
+RECORDED_ANSWERS = _schema(
+    body=StringType(),
+    response=StringType(),
+    run_id=LongType(),
+    requested_at=TimestampType(),
+    failures_since=LongType(),
+)
+
 SNAPSHOTS = _schema(file_name=StringType(), body=StringType(), landed_at=TimestampType())
 
+LANDED_FILES = _schema(file_name=StringType(), landed_at=TimestampType())
+
+DATA_FILES = _schema(path=StringType(), length=LongType(), modificationTime=TimestampType())
+
 LEDGER = _schema(file_name=StringType())
 
 REJECTS = _schema(file_name=StringType(), city=StringType(), category=StringType(), reason=StringType())

@@ -65,9 +65,9 @@ def test_query_needs_no_broadcast_cross_join_or_python(cluster_like, small_dir,
     assert not re.findall(r"Broadcast\w+|CartesianProduct|\w+Python|\w+InPandas|\w+InArrow", text)
 
 
-def test_flattening_parses_each_document_once_and_shuffles_nothing(spark, small_dir, plan):
+def test_flattening_has_one_parse_and_one_fallback_and_shuffles_nothing(spark, small_dir, plan):
     text = plan(all_queries()["normalize_snapshots"](spark, small_dir))
-    assert text.count("from_json(") == 1 and "Exchange" not in text
+    assert text.count("from_json(") == 2 and not re.search("Exchange|Python", text)
 
 
 def test_metrics_scan_the_history_once_and_thin_it_before_the_first_shuffle(cluster_like, small_dir, plan):
@@ -101,9 +101,16 @@ def test_the_venues_of_one_huge_region_spread_over_tasks(cluster_like):
 
 def test_the_points_of_one_busy_series_spread_over_tasks(cluster_like):
     points = cluster_like.range(20_000).selectExpr("'Holm' AS city", "id AS time", "id % 2 AS value")
-    series = Series(["city"], ["time"], F.floor(F.col("time") / 100), F.lit(True))
-    assert _largest_task_share(with_look_back(points, series, "previous", F.lag("value").over)) < 0.15
-    assert _largest_task_share(stretches(points, series, "value")) < 0.15
+    series = Series(points.withColumn("_slice", F.floor(F.col("time") / 100)), ["city"], ["time"])
+    assert _largest_task_share(with_look_back(series, "previous", F.lag("value").over)) < 0.15
+    assert _largest_task_share(stretches(series, "value")) < 0.15
+
+
+@pytest.mark.parametrize("name", ["count_anomalies", "count_validity_periods", "failure_streaks"])
+def test_no_job_runs_to_choose_the_plan_for_a_series(spark, small_dir, name):
+    spark.sparkContext.setJobGroup(name, "planning")
+    all_queries()[name](spark, small_dir)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from placetally.operators.ranking import keep_first, with_rank
 from placetally.operators.series import Series, stretches, with_look_back
 from tests.support import assert_same_rows, rows_of, table
 
-_SLICINGS = [("true", 1), ("true", 4), ("true", 25), ("true", 1000), ("key <=> 'dense'", 25), ("false", 25)]
+_SLICINGS = ["1", "4", "25", "1000", "if(key <=> 'dense', 25, 1000)"]
 
 
 def _points() -> dict[str | None, list[tuple[int, int]]]:
@@ -23,10 +23,10 @@ def _points() -> dict[str | None, list[tuple[int, int]]]:
     return points | {"constant": [(time, 7) for time in range(90)]}
 
 
-def _points_and_series(spark, busy: str, width: int):
+def _series(spark, width: str) -> Series:
     rows = [(key, *point) for key, points in _points().items() for point in points]
     frame = table(spark, "key string, time long, value long", rows)
-    return frame, Series(["key"], ["time"], F.floor(F.col("time") / width), F.expr(busy))
+    return Series(frame.withColumn("_slice", F.expr(f"floor(time / {width})")), ["key"], ["time"])
 
 
 def test_rank_counts_the_greater_scores_of_the_group(spark):
@@ -47,8 +47,8 @@ def test_keep_first_keeps_ties_and_copies(spark):
     assert_same_rows(keep_first(frame, ["key"], F.desc("time")), [("a", 2), ("a", 2), (None, 0)])
 
 
-@pytest.mark.parametrize("busy, width", _SLICINGS)
-def test_look_back_does_not_depend_on_slicing(spark, busy, width):
+@pytest.mark.parametrize("width", _SLICINGS)
+def test_look_back_does_not_depend_on_slicing(spark, width):
     def earlier(window):
         return F.collect_list("time").over(window.rowsBetween(-3, -1))
 
@@ -57,32 +57,23 @@ def test_look_back_does_not_depend_on_slicing(spark, busy, width):
         for key, points in _points().items()
         for position, point in enumerate(points)
     ]
-    assert_same_rows(with_look_back(*_points_and_series(spark, busy, width), "earlier", earlier, depth=3), expected)
+    assert_same_rows(with_look_back(_series(spark, width), "earlier", earlier, depth=3), expected)
 
 
-@pytest.mark.parametrize("busy, width", _SLICINGS)
-def test_stretches_do_not_depend_on_slicing(spark, busy, width):
+@pytest.mark.parametrize("width", _SLICINGS)
+def test_stretches_do_not_depend_on_slicing(spark, width):
     expected = []
     for key, points in _points().items():
         runs = [(value, [time for time, _ in run]) for value, run in groupby(points, lambda point: point[1])]
         starts = [times[0] for _, times in runs[1:]] + [None]
         expected += [(key, value, ts[0], ts[-1], start, len(ts)) for (value, ts), start in zip(runs, starts)]
-    found = stretches(*_points_and_series(spark, busy, width), "value")
+    found = stretches(_series(spark, width), "value")
     times = (F.col(name).time.alias(name) for name in ("first", "last", "next"))
     assert_same_rows(found.select("key", "value", *times, "length"), expected)
 
 
-def test_busy_series_are_named_while_they_are_few_and_sliced_by_their_density(spark, monkeypatch):
-    sizes = {"a": 100, None: 50, "c": 49}
+def test_each_series_gets_slices_by_its_own_length(spark):
+    sizes = {"a": 25_600, None: 257, "c": 256, "d": 1}
     frame = table(spark, "key string, time long", ((key, 1000 * n) for key, size in sizes.items() for n in range(size)))
-
-    def measure() -> tuple[set, int]:
-        series = Series.measure(frame, ["key"], ["time"], F.col("time"))
-        rows = rows_of(frame.where(series.busy), "key", series.time_slice)
-        return {key for key, _ in rows}, len({number for _, number in rows})
-
-    assert measure() == (set(), 0)
-    monkeypatch.setattr("placetally.operators.series.BUSY_ROWS", 50)
-    assert measure() == ({"a", None}, 11)
-    monkeypatch.setattr("placetally.operators.series.MAX_BUSY_SERIES", 1)
-    assert measure() == ({"a", None, "c"}, 11)
+    points = Series.sliced(frame, ["key"], ["time"], F.col("time"), "time").points
+    assert dict(rows_of(points.groupBy("key").agg(F.count_distinct("_slice")))) == {"a": 10, None: 2, "c": 1, "d": 1}
