@@ -18,7 +18,7 @@ _CELL_WIDTH = 0.5
 _OUTERMOST_CELL = 6
 
 _STARTS = 40
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 
 # The clusters have settled once no more than this share of the cities would still change sides.
 _SETTLED = 0.01
@@ -84,8 +84,8 @@ def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tupl
         members = (nearest == np.unique(nearest)[:, None]) * weights
         previous, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
         if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances.min(axis=1)), centres.tolist()
+            return float(weights @ distances.min(axis=1)), centres.tolist()
+    raise RuntimeError(f"the grid's clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
@@ -111,4 +111,4 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
         farthest = max(group.farthest for group in groups)
         if len(centres) < clusters and farthest.distance > 1e-18:
             previous, centres = None, [*centres, farthest.point]
-    return centres
+    raise RuntimeError(f"the peer groups did not settle in {_MAX_PASSES} passes")

@@ -1,9 +1,5 @@
 """Separating a region's effect on ratings from the effect of its mix of venue types (two-way ridge)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +7,8 @@ from placetally.operators import Materialize
 
 PENALTY = 10.0
 
-# Up to this many types, their equations fit a matrix of 8 MB and are solved at once.
-MAX_DIRECT_TYPES = 1000
 _TOLERANCE = 1e-20
+_MAX_STEPS = 1000
 
 
 def rating_cells(venues: DataFrame) -> DataFrame:
@@ -29,18 +24,15 @@ def rating_cells(venues: DataFrame) -> DataFrame:
     )
 
 
-def mix_adjusted_ratings(
-    venues: DataFrame, materialize: Materialize, max_direct_types: int = MAX_DIRECT_TYPES
-) -> DataFrame:
+def mix_adjusted_ratings(venues: DataFrame, materialize: Materialize) -> DataFrame:
     """Each region's and type's raw mean rating, and the overall mean plus its own effect.
 
     The effects minimise the squared residuals plus ``PENALTY`` times the squared effects.
     """
     cells = materialize(rating_cells(venues))
-    mean, types = cells.agg(F.sum("total") / F.sum("n"), F.count_distinct("type")).first()
+    mean = cells.agg(F.sum("total") / F.sum("n")).first()[0]
     cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
-    type_effects = _solve_directly(cells) if types <= max_direct_types else _solve_iteratively(cells, materialize)
-    region_effects = _fit(cells, "region", type_effects)
+    region_effects = _fit(cells, "region", _type_effects(cells, materialize))
 
     def report(kind: str, effects: DataFrame) -> DataFrame:
         return effects.select(
@@ -69,44 +61,8 @@ def _fit(cells: DataFrame, factor: str, other_effects: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(cells: DataFrame) -> DataFrame:
-    """The type effects, from the normal equations with the regions eliminated.
-
-    Each region takes a rank-one term off the types' equations. Tasks sum these terms for their regions.
-    """
-    types = sorted(cells.groupBy("type").agg(F.sum("n").alias("n"), F.sum("excess").alias("excess")).collect())
-    names = pd.Index([row.type for row in types], dtype=object)
-    penalty = PENALTY
-
-    def eliminate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = np.zeros((len(names), len(names) + 1))
-        for batch in batches:
-            mix = np.zeros((len(batch), len(names)))
-            rows = np.repeat(np.arange(len(batch)), batch["types"].map(len))
-            mix[rows, names.get_indexer(np.concatenate(batch["types"]))] = np.concatenate(batch["sizes"])
-            weighted = mix / (mix.sum(axis=1, keepdims=True) + penalty)
-            terms += weighted.T @ np.column_stack([mix, batch["excess"]])
-        places = np.flatnonzero(terms)
-        yield pd.DataFrame({"place": places, "term": terms.flat[places]})
-
-    regions = cells.groupBy("region").agg(
-        F.collect_list(F.struct("type", "n")).alias("mix"), F.sum("excess").alias("excess")
-    )
-    terms = (
-        regions.select(F.col("mix.type").alias("types"), F.col("mix.n").alias("sizes"), "excess")
-        .mapInPandas(eliminate, "place long, term double")
-        .groupBy("place")
-        .sum("term")
-    )
-    system = np.column_stack([np.diag([row.n + PENALTY for row in types]), [row.excess for row in types]])
-    for place, term in terms.collect():
-        system.flat[place] -= term
-    effects = pd.DataFrame({"type": names, "effect": np.linalg.solve(system[:, :-1], system[:, -1])})
-    return cells.sparkSession.createDataFrame(effects, "type string, effect double")
-
-
-def _solve_iteratively(cells: DataFrame, materialize: Materialize) -> DataFrame:
-    """The type effects for any number of types: the same equations, solved by conjugate gradients.
+def _type_effects(cells: DataFrame, materialize: Materialize) -> DataFrame:
+    """Solve the normal equations, with the regions eliminated, by conjugate gradients. Raises if that stalls.
 
     The vectors are columns of a table with one row per type, and only their dot products leave the cluster.
     """
@@ -118,18 +74,20 @@ def _solve_iteratively(cells: DataFrame, materialize: Materialize) -> DataFrame:
         return rows.join(fitted, "region").groupBy("type").agg(rest, (F.sum("n") + PENALTY).alias("weight"))
 
     def dot(vectors: DataFrame, left: Column, right: Column) -> float:
-        return vectors.agg(F.sum(left * right)).first()[0]
+        return vectors.agg(F.sum(left * right)).first()[0] or 0.0
 
     effect, residual, direction = map(F.col, ("effect", "residual", "direction"))
     scaled, image = residual / F.col("weight"), F.col("rest") + PENALTY * direction
     start = beyond_regions(cells, F.col("excess")).withColumnRenamed("rest", "residual")
     vectors = materialize(start).withColumns({"effect": F.lit(0.0), "direction": scaled})
     error = first_error = dot(vectors, residual, scaled)
-    while error > _TOLERANCE * first_error:
+    for _ in range(_MAX_STEPS):
+        if error <= _TOLERANCE * first_error:
+            return vectors
         moved = beyond_regions(cells.join(vectors, "type"), F.col("n") * direction)
         vectors = materialize(vectors.select("type", effect, residual, direction).join(moved, "type"))
         step = error / dot(vectors, direction, image)
         vectors = vectors.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
         previous_error, error = error, dot(vectors, residual, scaled)
         vectors = vectors.withColumn("direction", scaled + error / previous_error * direction)
-    return vectors
+    raise RuntimeError(f"the type effects did not converge in {_MAX_STEPS} steps")

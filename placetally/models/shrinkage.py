@@ -5,7 +5,8 @@ from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from numpy.polynomial import Chebyshev
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.operators.ranking import with_rank
@@ -15,12 +16,9 @@ from placetally.operators.trends import dashboard_types
 WEIGHT_LIMITS = (1.0, 1000.0)
 MEAN_LIMITS = (0.001, 0.999)
 
-# Counts below this number get a histogram bin each. Larger ones share bins that are 0.02% wide, which
-# bounds a histogram at 180,000 bins over the whole 64-bit range.
-_BINS_PER_E_FOLD = 4096
-
-# Two arrays of equal length: counts, and how many cities have each.
-Histogram = np.ndarray
+# The logarithms of all values that a, b and a + b can take, and the Chebyshev nodes of that range.
+_LOG_RANGE = (math.log(WEIGHT_LIMITS[0] * MEAN_LIMITS[0]), math.log(WEIGHT_LIMITS[1]))
+_NODES = Chebyshev.basis(96, _LOG_RANGE).roots()
 
 
 def plausible_counts(metrics: DataFrame) -> DataFrame:
@@ -35,8 +33,8 @@ def shrunk_excellence_rank(counts: DataFrame) -> DataFrame:
     Each type gets the beta prior under which its counts are most likely. ``counts`` is read several times.
     """
     mean = weight = F.lit(None).cast("double")
-    for place_type, histograms in _histograms(counts).items():
-        fitted_mean, fitted_weight = fit_beta_binomial(**histograms)
+    for place_type, slopes in _likelihood_slopes(counts).items():
+        fitted_mean, fitted_weight = fit_beta_binomial(**slopes)
         mean = F.when(F.col("place_type") == place_type, fitted_mean).otherwise(mean)
         weight = F.when(F.col("place_type") == place_type, fitted_weight).otherwise(weight)
     shrunk = 100 * (F.col("excellent_count") + mean * weight) / (F.col("total_count") + weight)
@@ -44,9 +42,14 @@ def shrunk_excellence_rank(counts: DataFrame) -> DataFrame:
     return with_rank(estimates, "shrunk_rank", ["place_type"], F.col("shrunk_percentage"))
 
 
-def _histograms(counts: DataFrame) -> dict[str, dict[str, Histogram]]:
-    """Per type, the three histograms that the likelihood depends on."""
-    bins = (
+def _likelihood_slopes(counts: DataFrame) -> dict[str, dict[str, Chebyshev]]:
+    """Per type, the slopes over log x of the likelihood's three parts: sums of log(gamma(x + count) / gamma(x)).
+
+    One aggregation adds up the exact counts' terms at the nodes. The sums are so smooth that these fix them
+    everywhere to rounding error, so the search for the peak needs no further pass.
+    """
+    x, count = F.exp("node"), F.col("value")
+    sums = (
         counts.select(
             "place_type",
             F.col("excellent_count").alias("hits"),
@@ -54,40 +57,45 @@ def _histograms(counts: DataFrame) -> dict[str, dict[str, Histogram]]:
             F.col("total_count").alias("trials"),
         )
         .unpivot("place_type", ["hits", "misses", "trials"], "part", "value")
-        .groupBy("place_type", "part", F.floor(F.log1p("value") * _BINS_PER_E_FOLD))
-        .agg(F.avg("value"), F.count("*"))
+        .groupBy("place_type", "part", "value")
+        .agg(F.count("*").alias("cities"))
+        .withColumn("node", F.explode(F.lit(_NODES)))
+        .groupBy("place_type", "part", "node")
+        .agg(F.sum(F.col("cities") * x * (_digamma(x + count) - _digamma(x))))
     )
     found = defaultdict(lambda: defaultdict(list))
-    for place_type, part, _, value, cities in sorted(bins.collect()):
-        found[place_type][part].append((value, cities))
-    return {name: {part: np.array(rows).T for part, rows in parts.items()} for name, parts in found.items()}
+    for place_type, part, _, slope in sorted(sums.collect()):
+        found[place_type][part].append(slope)
+    return {
+        place_type: {part: Chebyshev.fit(_NODES, slopes, len(_NODES) - 1, _LOG_RANGE) for part, slopes in parts.items()}
+        for place_type, parts in found.items()
+    }
 
 
-def fit_beta_binomial(hits: Histogram, misses: Histogram, trials: Histogram) -> tuple[float, float]:
+def fit_beta_binomial(hits: Chebyshev, misses: Chebyshev, trials: Chebyshev) -> tuple[float, float]:
     """The mean and weight, within their limits, of the beta-binomial of greatest likelihood.
 
     For a given weight the likelihood has a single peak in the mean. Over the weight it may have several,
     so every peak that a coarse grid brackets is refined and the best one wins.
     """
 
-    def rise(function: Callable, histogram: Histogram, start: float) -> float:
-        values, cities = histogram
-        heights = function(np.append(values, 0.0) + start)
-        return float(cities @ (heights[:-1] - heights[-1]))
-
-    def slopes(mean: float, weight: float) -> tuple[float, float]:
-        return rise(_digamma, hits, mean * weight), rise(_digamma, misses, (1 - mean) * weight)
+    def logs(mean: float, weight: float) -> np.ndarray:
+        return np.log([mean * weight, (1 - mean) * weight, weight])
 
     def best_mean(weight: float) -> float:
-        return _peak(lambda mean: mean * (1 - mean) * float(np.subtract(*slopes(mean, weight))), *MEAN_LIMITS)
+        def slope(mean: float) -> float:
+            a, b, _ = logs(mean, weight)
+            return (1 - mean) * hits(a) - mean * misses(b)
+
+        return _peak(slope, *MEAN_LIMITS)
 
     def weight_slope(weight: float) -> float:
-        mean = best_mean(weight)
-        return float(np.dot(slopes(mean, weight), (mean, 1 - mean))) - rise(_digamma, trials, weight)
+        a, b, both = logs(best_mean(weight), weight)
+        return float(hits(a) + misses(b) - trials(both))
 
     def log_likelihood(weight: float) -> float:
-        a, lgamma = best_mean(weight) * weight, np.vectorize(math.lgamma)
-        return rise(lgamma, hits, a) + rise(lgamma, misses, weight - a) - rise(lgamma, trials, weight)
+        a, b, both = logs(best_mean(weight), weight)
+        return hits.integ()(a) + misses.integ()(b) - trials.integ()(both)
 
     grid = np.geomspace(*WEIGHT_LIMITS, 16).tolist()
     rising = [weight_slope(weight) > 0 for weight in grid]
@@ -104,9 +112,9 @@ def _peak(slope: Callable[[float], float], low: float, high: float) -> float:
     return (low + high) / 2
 
 
-def _digamma(x: np.ndarray) -> np.ndarray:
+def _digamma(x: Column) -> Column:
     """The derivative of the log-gamma function: eight steps of its recurrence, then its asymptotic series."""
     far = x + 8
     square = 1 / far**2
     series = square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240)))
-    return np.log(far) - 0.5 / far - series - (1 / np.add.outer(np.arange(8), x)).sum(axis=0)
+    return F.log(far) - 0.5 / far - series - sum(1 / (x + step) for step in range(8))

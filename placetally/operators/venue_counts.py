@@ -258,7 +258,6 @@ def venue_sketches(venues: DataFrame, log2_buckets: int = 13) -> DataFrame:
 
 def approx_distinct_venues(sketches: DataFrame) -> DataFrame:
     """Estimated venues ever listed and ever top-rated per region; a null region stands for all of them."""
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("venues", "top_rated_venues")
-    )
-    return sketches.rollup("place_id").agg(*estimates)
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("venues", "top_rated_venues")]
+    # Unlike a rollup, an aggregate without groups has its row even if there is no region.
+    return sketches.groupBy("place_id").agg(*estimates).unionByName(sketches.agg(*estimates), allowMissingColumns=True)
