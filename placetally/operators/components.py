@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetally.operators import Materialize
 from placetally.operators.joins import join_matching_nulls, with_group_totals
-from placetally.sources.storage import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, materialize: Materialize) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for every node that reaches a smaller one.
 
     ``links`` has two columns of nodes. Rounds of the small-star and large-star steps (Kiveris et al., 2014) turn each
     component into a star, in a number of rounds that is polylogarithmic in its size. The links never grow in number,
-    and no task needs all links of one node. Each round is stored in ``scratch``, and the result is read from there.
+    and no task needs all links of one node. ``materialize`` stores each round, the last one being the result.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other))
     edges = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
     while True:
-        edges = scratch.keep(_large_star(_small_star(edges)).distinct())
+        edges = materialize(_large_star(_small_star(edges)).distinct())
         if _are_stars(edges):
             return edges
 

@@ -1,24 +1,18 @@
 """Regions that share venues, directly or through a chain of other regions."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.measures import content_fingerprint, sum_or_zero
 from placetally.operators import Materialize
+from placetally.operators.components import connected_components
 from placetally.operators.joins import with_group_totals
 
-# How many nodes a task joins up in memory before it passes them on and starts afresh.
-_NODES_IN_MEMORY = 500_000
-
 
-def overlapping_region_groups(venues: DataFrame, materialize: Materialize, wide: int = 16) -> DataFrame:
+def overlapping_region_groups(venues: DataFrame, materialize: Materialize) -> DataFrame:
     """Each region's group of linked regions, the group's size and venues, and the region's direct links.
 
     ``materialize`` stores an intermediate result durably, which cuts the lineage of the iteration.
-    Venues in more than ``wide`` regions are handled without listing the pairs of those regions.
     """
     listed = venues.where("place_id IS NOT NULL").select("venue_id", "place_id").distinct()
     # A span is a set of regions. All venues with the same span collapse into one row per region.
@@ -27,113 +21,35 @@ def overlapping_region_groups(venues: DataFrame, materialize: Materialize, wide:
     members = materialize(spanned.groupBy("span", "home", "width", "place_id").count())
 
     # Linking each region of a span to the first one connects them all, and each venue is counted there.
-    components = connected_components(members.selectExpr("place_id AS a", "home AS b"), materialize)
-    at_home = F.when(F.col("place_id") == F.col("home"), F.col("count"))
-    regions = (
+    groups = connected_components(members.select("place_id", "home"), materialize).toDF("place_id", "group_id")
+    regions = materialize(
         members.groupBy("place_id")
-        .agg(sum_or_zero(at_home).alias("own_venues"))
-        .join(components.withColumnRenamed("node", "place_id"), "place_id", "left")
-        .withColumn("component", F.coalesce("component", "place_id"))
+        .agg(
+            sum_or_zero(F.when(F.col("place_id") == F.col("home"), F.col("count"))).alias("own_venues"),
+            F.max_by("span", F.struct("width", "span")).alias("widest"),
+            F.max("width").alias("width"),
+            content_fingerprint("span").alias("spans"),
+        )
+        .join(groups, "place_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "place_id"))
     )
-    group = {"group_id": F.min("place_id"), "group_regions": F.count("*"), "group_venues": F.sum("own_venues")}
+    totals = F.count("*").alias("group_regions"), F.sum("own_venues").alias("group_venues")
     return (
-        with_group_totals(materialize(regions), ["component"], *(total.alias(name) for name, total in group.items()))
-        .join(_neighbour_counts(members, wide), "place_id", "left")
-        .fillna({"neighbours": 0})
+        with_group_totals(regions, ["group_id"], *totals)
+        .join(_outside_widest_span(members, regions), "spans", "left")
+        .withColumn("neighbours", F.col("width") - 1 + F.coalesce("outside", F.lit(0)))
         .select("place_id", "group_id", "neighbours", "group_regions", "group_venues")
     )
 
 
-def _neighbour_counts(members: DataFrame, wide: int) -> DataFrame:
-    """Count the other regions that share a span with each region.
+def _outside_widest_span(members: DataFrame, regions: DataFrame) -> DataFrame:
+    """For each combination of ``spans`` that a region has, how many regions lie in them but not in the widest.
 
-    Narrow spans give a region fewer than ``wide`` neighbours each, which are simply listed. Regions in the
-    same wide spans reach the same regions through them, so one of them lists that reach for all.
+    The widest span is counted by its size and never listed, and regions with the same spans share one count.
     """
     others = members.select("span", F.col("place_id").alias("other"))
-    in_wide = members.where(F.col("width") > wide).select("span", "place_id")
-    classes = in_wide.groupBy("place_id").agg(content_fingerprint("span").alias("class"))
-    reach = (
-        classes.groupBy("class")
-        .agg(F.min("place_id").alias("place_id"))
-        .join(in_wide, "place_id")
-        .join(others, "span")
-        .select("class", "other")
-        .distinct()
-    )
-    through_wide = classes.join(reach.groupBy("class").agg((F.count("*") - 1).alias("found")), "class")
-    through_narrow_only = (
-        members.where(F.col("width").between(2, wide))
-        .join(others, "span")
-        .where("other != place_id")
-        .select("place_id", "other")
-        .distinct()
-        .join(classes, "place_id", "left")
-        .join(reach, ["class", "other"], "left_anti")
-        .select("place_id", F.lit(1).alias("found"))
-    )
-    found = through_wide.select("place_id", "found").union(through_narrow_only)
-    return found.groupBy("place_id").agg(F.sum("found").alias("neighbours"))
-
-
-def connected_components(links: DataFrame, materialize: Materialize) -> DataFrame:
-    """Label every linked ``node`` of the text pairs ``(a, b)`` with one node of its ``component``.
-
-    Each pass merges nodes into a nearby node of low random priority and drops the links inside a merged
-    node. That shrinks the graph by a constant factor, so even a long chain takes few passes (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    links = materialize(_undirected(links))
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    seed = 0
-    while not links.isEmpty():
-        seed += 1
-        merges = materialize(_nearby_leaders(links, seed))
-        labels = _relabel(labels, "component", merges)
-        links = materialize(_undirected(_relabel(_relabel(links, "a", merges), "b", merges)))
-    return labels
-
-
-def _undirected(links: DataFrame) -> DataFrame:
-    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.distinct()
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
-
-
-def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node of lowest priority that the links seen by any one task connect it to."""
-
-    def within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[tuple[int, str], tuple[int, str]] = {}
-
-        def root(node: tuple[int, str]) -> tuple[int, str]:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        def leaders() -> pd.DataFrame:
-            return pd.DataFrame([(node[1], *root(node)) for node in parent], columns=["node", "priority", "leader"])
-
-        for batch in batches:
-            if len(parent) >= _NODES_IN_MEMORY:
-                yield leaders()
-                parent.clear()
-            for a, a_priority, b, b_priority in batch.itertuples(index=False):
-                low, high = sorted((root((a_priority, a)), root((b_priority, b))))
-                parent[high] = low
-        if parent:
-            yield leaders()
-
-    a_priority, b_priority = (F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab")
-    return (
-        links.select("a", a_priority, "b", b_priority)
-        .mapInPandas(within_partition, "node string, priority long, leader string")
-        .groupBy("node")
-        .agg(F.min(F.struct("priority", "leader")).leader.alias("leader"))
-    )
+    examples = regions.groupBy("spans", "widest").agg(F.min("place_id").alias("place_id"))
+    narrower = examples.join(members, "place_id").where("span != widest").select("spans", "widest", "span")
+    beyond = narrower.select("widest", "span").distinct().join(others, "span")
+    beyond = beyond.join(others.withColumnRenamed("span", "widest"), ["widest", "other"], "left_anti")
+    return narrower.join(beyond, ["widest", "span"]).groupBy("spans").agg(F.count_distinct("other").alias("outside"))

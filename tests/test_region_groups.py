@@ -4,10 +4,9 @@ from collections import defaultdict
 from datetime import date
 from random import Random
 
-import pytest
-
 from placetally import schemas
-from placetally.operators.region_groups import connected_components, overlapping_region_groups
+from placetally.operators.components import connected_components
+from placetally.operators.region_groups import overlapping_region_groups
 from placetally.sources.storage import Scratch
 from tests.support import assert_same_rows, rows_of, table
 
@@ -26,16 +25,16 @@ def _by_search(listed: dict[int, list[str]]) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("wide", [1, 3, 100])
-def test_groups_and_neighbours_do_not_depend_on_what_counts_as_wide(spark, wide):
+def test_groups_and_neighbours_of_narrow_and_wide_venues(spark):
     random = Random(8)
     places = [f"p{number}" for number in range(150)]
     listed = {venue: random.sample(places, random.choice([1, 1, 1, 2, 2, 3])) for venue in range(90)}
     listed |= {venue: random.sample(places[:25], 9) for venue in range(90, 94)} | {100: listed[0], 101: listed[0]}
+    listed[102] = places[10:70]
     rows = [(date(2025, 8, 1), venue, place, None, None) for venue in listed for place in listed[venue]]
     venues = table(spark, schemas.VENUES, [*rows, *rows, (date(2025, 8, 1), 0, None, None, None)])
     with Scratch(spark) as scratch:
-        assert_same_rows(overlapping_region_groups(venues, scratch.keep, wide), _by_search(listed))
+        assert_same_rows(overlapping_region_groups(venues, scratch.keep), _by_search(listed))
 
 
 def test_a_long_chain_scattered_over_tasks_takes_few_passes(spark):
@@ -49,6 +48,5 @@ def test_a_long_chain_scattered_over_tasks_takes_few_passes(spark):
 
         labels = dict(rows_of(connected_components(links, scatter)))
 
-    halves = [{labels[f"n{n}"] for n in nodes} for nodes in (range(1000), range(1000, 2001))]
-    assert [len(half) for half in halves] == [1, 1] and halves[0] != halves[1]
-    assert len(stored) // 2 <= 15
+    assert labels == {f"n{n}": "n0" if n < 1000 else "n1000" for n in range(2001) if n not in (0, 1000)}
+    assert len(stored) <= 15
