@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from placetally.llm.tasks import let, unused_name, with_fields
+from placetally.functions import let
+from placetally.llm.tasks import unused_name, with_fields
 
 ASSISTANT = "assistant"
 

@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.llm.tasks import let, map_texts, packed, share, unpacked, unused_name, utf8, with_fields
+from placetally.functions import let
+from placetally.llm.tasks import map_texts, packed, share, unpacked, unused_name, utf8, with_fields
 from placetally.llm.words import split_words, word_bounds
 from placetally.sources.storage import Scratch
 

@@ -5,7 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetally.llm.tasks import let, packed, row_key, unpacked, unused_name, with_fields
+from placetally.functions import let
+from placetally.llm.tasks import packed, row_key, unpacked, unused_name, with_fields
 from placetally.sources.storage import Scratch
 
 _WHITE_SPACE = " \t\n\v\f\r"

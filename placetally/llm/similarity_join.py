@@ -85,9 +85,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
         entries = scratch.keep(_rare_first_prefixes(sets, similarity.percent))
 
         first_links = scratch.keep(_verified(_pivot_pairs(entries), sets, similarity))
-        known = connected_components(first_links.drop("jaccard"), scratch)
+        known = connected_components(first_links.drop("jaccard"), scratch.keep)
         last_links = scratch.keep(_verified(_unconnected_pairs(entries, known), sets, similarity))
-        components = connected_components(known.union(last_links.drop("jaccard")), scratch)
+        components = connected_components(known.union(last_links.drop("jaccard")), scratch.keep)
         return JoinResult(
             result.keep(_members(rows, components)), result.keep(_named(first_links.union(last_links), rows))
         )

@@ -69,11 +69,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in kept), fields)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def row_key() -> Column:
     """A hash that tells documents apart, even if their ``doc_id`` is null or shared. Repeated rows have one key."""
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("doc_id", utf8(F.col("text"))).alias("content"))
