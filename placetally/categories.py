@@ -22,16 +22,22 @@ class Category(NamedTuple):
 
 Categories = Sequence[Category]
 
-# The lowest rating that counts as top-rated, the place types on the dashboard, and the standard questions.
+# The lowest rating that counts as top-rated, and the place types on the dashboard.
 TOP_RATED = 4.5
 PLACE_TYPES = ("cafe", "restaurant")
-DEFAULT_CATEGORIES = (
-    Category("cafes", "cafe", None, 1),
-    Category("excellent_cafes", "cafe", TOP_RATED, 2),
-    Category("restaurants", "restaurant", None, 3),
-    Category("excellent_restaurants", "restaurant", TOP_RATED, 4),
-)
 
+
+def standard_categories(threshold: float) -> Categories:
+    """The standard questions: cafes and restaurants, in all and rated at least the threshold."""
+    return (
+        Category("cafes", "cafe", None, 1),
+        Category("excellent_cafes", "cafe", threshold, 2),
+        Category("restaurants", "restaurant", None, 3),
+        Category("excellent_restaurants", "restaurant", threshold, 4),
+    )
+
+
+DEFAULT_CATEGORIES = standard_categories(TOP_RATED)
 MAX_CATEGORIES = 1000
 
 

@@ -14,16 +14,17 @@ _DATED_FILE = "maps_data.json"
 _LEGACY_STEM = "cafe_restaurant_data_"
 _SUFFIX = ".json"
 _UNDATED_KEY = "00000000_000000"
+_UNDATED = "1970-01-01"
 
 
 def snapshot_path(collector: Column, started_at: Column, layout: Column) -> Column:
-    """The name, below the landing root, of the file that a run writes."""
+    """The name, below the landing root, of the file that a run writes. An empty collector has no folder."""
     date = utc_date(started_at).cast("string")
     legacy = F.concat(
         F.lit(_LEGACY_STEM), F.replace(date, F.lit("-")), F.lit("_"), utc_clock(started_at), F.lit(_SUFFIX)
     )
     dated = F.concat(F.lit(f"{_DATED_FOLDER}/"), date, F.lit(f"/{_DATED_FILE}"))
-    return F.concat(collector, F.lit("/"), F.when(layout == LEGACY, legacy).otherwise(dated))
+    return F.concat_ws("/", F.nullif(collector, F.lit("")), F.when(layout == LEGACY, legacy).otherwise(dated))
 
 
 def pattern_prefix(pattern: str) -> str:
@@ -62,3 +63,8 @@ def sort_key_time(sort_key: Column) -> Column:
     """The UTC time that a sort key spells, or null if there is no such time."""
     parsed = F.try_to_timestamp(F.concat(sort_key, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
     return F.when(sort_key.rlike(r"\A(?!0000)\d{8}_\d{6}\z"), parsed)
+
+
+def name_date(name: Column) -> Column:
+    """The date in a snapshot's name as text, by which all that is stored about the file is partitioned."""
+    return F.coalesce(utc_date(sort_key_time(snapshot_sort_key(name))).cast("string"), F.lit(_UNDATED))

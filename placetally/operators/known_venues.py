@@ -3,30 +3,50 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_VENUE = ("venue_id", "place_id")
 
-def merge_listings(known: DataFrame, listings: DataFrame) -> DataFrame:
-    """Merge listing rows into the known venues, of which there is one row per venue and region.
+
+def listed_venues(listings: DataFrame) -> DataFrame:
+    """Reduce listing rows to one per venue and region.
 
     The newest date decides rating and types; rows of one date give their best rating and all their types.
-    The outcome is the same for any order of merges and for any repeats, so late rows need no special care.
     """
-    sightings = listings.where("place_id IS NOT NULL").withColumns(
-        {"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")}
-    )
-    venue = Window.partitionBy("venue_id", "place_id")
+    venue = Window.partitionBy(*_VENUE)
     return (
-        known.unionByName(sightings.select(*known.columns))
+        listings.where("place_id IS NOT NULL")
         # Copies and unchanged weeks collapse here, so the window sees each state of a venue only once.
-        .groupBy("venue_id", "place_id", "rating", "types")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .groupBy(*_VENUE, "rating", "types")
+        .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
         .withColumns({"first_seen": F.min("first_seen").over(venue), "newest": F.max("last_seen").over(venue)})
         .where("last_seen = newest")
         .withColumn("type", F.explode_outer("types"))
-        .groupBy("venue_id", "place_id", "first_seen", "last_seen")
+        .groupBy(*_VENUE, "first_seen", "last_seen")
         .agg(F.max("rating").alias("rating"), F.sort_array(F.collect_set("type")).alias("types"))
     )
 
 
+def merge_venues(known: DataFrame, listed: DataFrame) -> DataFrame:
+    """Merge listed venues into the known ones by the same rules. Venues on only one side pass unchanged.
+
+    The outcome is the same for any order of merges and for any repeats, so late rows need no special care.
+    """
+    state = F.struct("last_seen", "rating", "types", "first_seen")
+    old, new = F.col("old"), F.col("new")
+    newer = F.greatest(old, new)
+    both_types = F.when(old.last_seen == new.last_seen, F.sort_array(F.array_union(old.types, new.types)))
+    return (
+        known.select(*_VENUE, state.alias("old"))
+        .join(listed.select(*_VENUE, state.alias("new")), list(_VENUE), "full")
+        .select(
+            *_VENUE,
+            F.least(old.first_seen, new.first_seen).alias("first_seen"),
+            newer.last_seen.alias("last_seen"),
+            newer.rating.alias("rating"),
+            F.coalesce(both_types, newer.types).alias("types"),
+        )
+    )
+
+
 def current_venues(known: DataFrame) -> DataFrame:
     """The known venues with their types as text, and ``active`` if the newest listing has them."""
     newest_listing = known.agg(F.max("last_seen")).scalar()

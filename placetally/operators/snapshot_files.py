@@ -7,9 +7,6 @@ from placetally.functions.file_names import collector_of, is_snapshot_name, snap
 from placetally.functions.times import epoch_nanos, utc_date
 from placetally.operators.ranking import keep_first
 
-# Files with the same collector and sort key are twins: deliveries of one snapshot.
-_TWINS = ["collector", "sort_key"]
-
 
 def filter_snapshot_files(files: DataFrame, pattern: str = "") -> DataFrame:
     """Keep the snapshot files, and add the ``collector``, ``sort_key`` and ``name_time`` of their names."""
@@ -62,14 +59,16 @@ def unprocessed_files(files: DataFrame, ledger: DataFrame, pattern: str = "") ->
     )
 
 
-def triage_backlog(files: DataFrame, ledger: DataFrame, pattern: str = "") -> DataFrame:
+def triage_backlog(files: DataFrame, ledger: DataFrame, pattern: str = "", per_collector: bool = True) -> DataFrame:
     """Give each snapshot the ``status`` that rules out loading it, or null, and its ``ingestion_timestamp``.
 
-    Of twins only the first to land is loaded, and none if one of them is marked already. The timestamp is
-    the time in the name, so a late file never displaces a newer one.
+    Files with the same collector and sort key are twins: deliveries of one snapshot. Only the first to land is
+    loaded, and none if one of them is marked already. The timestamp is the time in the name, so a late file never
+    displaces a newer one.
     """
     snapshots = with_processed_flag(filter_snapshot_files(files, pattern), ledger)
-    originals = keep_first(snapshots, _TWINS, F.desc("processed"), "landed_at", "file_name")
+    twins = ["collector", "sort_key"] if per_collector else ["sort_key"]
+    originals = keep_first(snapshots, twins, F.desc("processed"), "landed_at", "file_name")
     status = (
         F.when(F.col("processed"), "already_processed")
         .when(F.isnull("ingestion_timestamp"), "bad_name")

@@ -43,11 +43,14 @@ class Collection:
         named = self.runs.where("file_name IS NOT NULL")
         return keep_first(named, ["file_name"], F.desc("started_at"), F.desc("run_id"))
 
+    def members(self, files: DataFrame) -> DataFrame:
+        """Each row with a ``run_id``, once for every ``member`` of that run's document."""
+        # Each file also gets a row without a member, so that a run without cities lands an empty object.
+        return self.cities.join(files, "run_id").unionByName(files, allowMissingColumns=True)
+
     def land(self, runs: DataFrame, root: str) -> None:
         """Write the documents of some of the runs, which must all have different file names."""
-        files = runs.select("run_id", "file_name")
-        # Each file also gets a row without a member, so that a run without cities lands an empty object.
-        write_json_objects(self.cities.join(files, "run_id").unionByName(files, allowMissingColumns=True), root)
+        write_json_objects(self.members(runs.select("run_id", "file_name")), root)
 
     def report(self) -> DataFrame:
         """Per run, whether its document was ``landed`` or ``overwritten``, or it had an ``unknown_city``."""
@@ -62,18 +65,26 @@ class Collection:
         )
 
 
+def with_file_name(runs: DataFrame, settings: Settings) -> DataFrame:
+    """Add the ``file_name`` that each run writes. Raises ``ValueError`` if two collectors would write the same."""
+    if settings.single_collector and len(runs.select("collector").distinct().take(2)) > 1:
+        raise ValueError("a landing folder without collector folders cannot serve several collectors")
+    folder = F.lit("") if settings.single_collector else F.col("collector")
+    return runs.withColumn("file_name", snapshot_path(folder, F.col("started_at"), F.col("layout")))
+
+
 def make_calls(runs: DataFrame, regions: DataFrame, answers: AnswerSource, settings: Settings) -> Collection:
     """Make every call of the runs once. A failed call costs only its city.
 
     A run started by hand for a key that the catalog lacks is refused: it makes no call and gets no file.
     """
-    scratch = Scratch(runs.sparkSession)
+    scratch, runs = Scratch(runs.sparkSession), with_file_name(runs, settings)
     outcomes = fetch_counts(plan_requests(runs, regions, settings.categories), answers)
     cities = scratch.keep(assemble_snapshot(outcomes))
 
     refused = (F.col("layout") == LEGACY) & asks_for_one_city() & (F.col("cities") == 0)
-    file_name = snapshot_path(F.col("collector"), F.col("started_at"), F.col("layout"))
-    totals = scratch.keep(run_totals(runs, cities).withColumn("file_name", F.when(~refused, file_name)))
+    named = run_totals(runs, cities).withColumn("file_name", F.when(~refused, F.col("file_name")))
+    totals = scratch.keep(named)
     if log.isEnabledFor(logging.INFO):
         attempted, failed = totals.agg(sum_or_zero("cities"), sum_or_zero("failed_cities")).first()
         log.info("attempted %d cities, of which %d succeeded", attempted, attempted - failed)

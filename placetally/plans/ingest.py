@@ -4,6 +4,7 @@ A load is staged, stored and marked, in that order. Storing skips the files that
 so a job that stops anywhere can simply be started again. One loader may run at a time.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -20,7 +21,7 @@ from placetally.operators.snapshot_content import (
 from placetally.operators.snapshot_files import latest_snapshot, triage_backlog, with_processed_flag
 from placetally.schemas import REJECTS
 from placetally.settings import Settings
-from placetally.sources.history import append_history, append_rejects, mark_processed, read_ledger
+from placetally.sources.history import append_history, append_rejects, mark_processed, name_dates, read_ledger
 from placetally.sources.landing import Landing, LandingFolder
 from placetally.sources.storage import Scratch
 
@@ -30,13 +31,15 @@ class Load:
     """Documents that have been read and flattened once, so later changes to their files do not matter."""
 
     entries: DataFrame
+    dates: Collection[str]
     settings: Settings
 
     @classmethod
     def stage(cls, documents: DataFrame, settings: Settings, scratch: Scratch) -> "Load":
         """Flatten documents of ``file_name``, ``ingestion_timestamp`` and ``body`` into scratch space."""
         stamped = documents.select("file_name", "ingestion_timestamp", "body")
-        return cls(scratch.keep(snapshot_entries(stamped, settings.categories)), settings)
+        entries = scratch.keep(snapshot_entries(stamped, settings.categories))
+        return cls(entries, name_dates(entries), settings)
 
     @property
     def records(self) -> DataFrame:
@@ -44,30 +47,26 @@ class Load:
 
     def store(self) -> None:
         """Append the records to the history, and keep the reasons for all that was skipped."""
-        append_history(self.records, self.settings.history)
-        append_rejects(snapshot_rejects(self.entries), self.settings.rejects)
+        append_history(self.records, self.settings.history, self.dates)
+        append_rejects(snapshot_rejects(self.entries), self.settings.rejects, self.dates)
 
     def mark(self) -> None:
         """Enter the files that had records in the ledger. Call this last."""
-        mark_processed(self.records.select("file_name").distinct(), self.settings.ledger)
+        mark_processed(self.records.select("file_name").distinct(), self.settings.ledger, self.dates)
 
 
-def whole_ledger(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The ledger together with its inherited parts."""
-    return read_ledger(spark, settings.ledger, *settings.inherited_ledger)
+def whole_ledger(spark: SparkSession, settings: Settings, dates: Collection[str] | None = None) -> DataFrame:
+    """The ledger together with its inherited parts; with ``dates``, at least the names of these dates."""
+    return read_ledger(spark, settings.ledger, *settings.inherited_ledger, dates=dates)
 
 
 def stage_latest(
-    spark: SparkSession,
-    settings: Settings,
-    now: datetime | None = None,
-    landing: Landing | None = None,
-    per_collector: bool = True,
+    spark: SparkSession, settings: Settings, now: datetime | None = None, landing: Landing | None = None
 ) -> tuple[DataFrame, Load]:
     """Choose each collector's newest snapshot, and stage those that are not marked, stamped with ``now``."""
     landing = landing or LandingFolder(spark, settings.landing)
     scratch = Scratch(spark)
-    newest = latest_snapshot(landing.files(settings.pattern), settings.pattern, per_collector)
+    newest = latest_snapshot(landing.files(settings.pattern), settings.pattern, not settings.single_collector)
     chosen = scratch.keep(with_processed_flag(newest, whole_ledger(spark, settings)))
     pending = chosen.where("file_name IS NOT NULL AND NOT processed").select(
         "file_name", epoch_nanos(F.lit(now or datetime.now(UTC))).alias("ingestion_timestamp")
@@ -76,19 +75,14 @@ def stage_latest(
 
 
 def ingest_latest(
-    spark: SparkSession,
-    settings: Settings,
-    now: datetime | None = None,
-    landing: Landing | None = None,
-    per_collector: bool = True,
+    spark: SparkSession, settings: Settings, now: datetime | None = None, landing: Landing | None = None
 ) -> DataFrame:
     """Load each collector's newest snapshot unless it is marked. Older files are never tried.
 
-    Records are stamped with ``now``, by default the present time. Pass ``per_collector=False`` for a landing
-    folder that a single collector writes to directly. Returns each collector's file and its status:
+    Records are stamped with ``now``, by default the present time. Returns each collector's file and its status:
     ``no_file``, ``already_processed``, ``malformed``, ``no_records`` or ``loaded``.
     """
-    chosen, load = stage_latest(spark, settings, now, landing, per_collector)
+    chosen, load = stage_latest(spark, settings, now, landing)
     load.store()
     load.mark()
     status = (
@@ -104,7 +98,8 @@ def ingest_latest(
 
 def backlog(spark: SparkSession, settings: Settings, landing: Landing) -> DataFrame:
     """Every snapshot with its timestamp and the status that rules out loading it, null if none does."""
-    return triage_backlog(landing.files(settings.pattern), whole_ledger(spark, settings), settings.pattern)
+    files, ledger = landing.files(settings.pattern), whole_ledger(spark, settings)
+    return triage_backlog(files, ledger, settings.pattern, not settings.single_collector)
 
 
 def ingest_backfill(spark: SparkSession, settings: Settings, landing: Landing | None = None) -> DataFrame:
@@ -118,8 +113,8 @@ def ingest_backfill(spark: SparkSession, settings: Settings, landing: Landing |
     files = scratch.keep(backlog(spark, settings, landing))
     load = Load.stage(landing.read(files.where("status IS NULL")), settings, scratch)
     load.store()
-    skipped = files.where(F.col("status").isin("bad_name", "copy"))
-    append_rejects(skipped.select("file_name", F.col("status").alias("reason")).to(REJECTS), settings.rejects)
+    skipped = files.where(F.col("status").isin("bad_name", "copy")).select("file_name", F.col("status").alias("reason"))
+    append_rejects(skipped.to(REJECTS), settings.rejects, name_dates(skipped))
     load.mark()
 
     loaded = F.col("records") > 0

@@ -8,7 +8,15 @@ from placetally.operators import dashboard
 from placetally.operators.metrics import dashboard_metrics
 from placetally.settings import Settings
 from placetally.sources.history import read_history
-from placetally.sources.warehouse import METRICS_TABLE, export_serving, read_serving, replace_table, table_name
+from placetally.sources.storage import require_existing
+from placetally.sources.warehouse import (
+    METRICS_TABLE,
+    export_serving,
+    mirror_history,
+    read_serving,
+    replace_table,
+    table_name,
+)
 
 log = logging.getLogger(__name__)
 
@@ -22,17 +30,32 @@ def _replace(rows: DataFrame, table: str, settings: Settings) -> DataFrame:
     return replace_table(rows, settings.database, table, settings.warehouse)
 
 
+def history_paths(spark: SparkSession, settings: Settings) -> tuple[str, ...]:
+    """Where the history lies. Raises ``FileNotFoundError`` rather than take a mistyped path for an empty history.
+
+    Only beside inherited parts may the folder for new loads still be missing.
+    """
+    for path in settings.inherited_history or (settings.history,):
+        require_existing(spark, path)
+    return settings.history, *settings.inherited_history
+
+
 def load_table(spark: SparkSession, settings: Settings) -> DataFrame:
     """Make the Parquet history the whole content of the history table, and return the table."""
-    table = _replace(whole_history(spark, settings), settings.table, settings)
+    table = mirror_history(spark, history_paths(spark, settings), settings.database, settings.table, settings.warehouse)
     if log.isEnabledFor(logging.INFO):
         log.info("loaded %d rows into %s.%s", table.count(), settings.database, settings.table)
     return table
 
 
+def store_metrics(metrics: DataFrame, settings: Settings) -> DataFrame:
+    """Make the rows the content of the metrics table, and return it."""
+    return _replace(metrics, METRICS_TABLE, settings)
+
+
 def materialize_metrics(history: DataFrame, settings: Settings) -> DataFrame:
     """Rebuild the metrics table in full, and return it."""
-    return _replace(dashboard_metrics(history, settings.threshold), METRICS_TABLE, settings)
+    return store_metrics(dashboard_metrics(history, settings.threshold), settings)
 
 
 def export_metrics(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -48,9 +71,8 @@ def publish(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the dashboard's four tables from one reading of the export, and return its headline cards."""
-    export = read_serving(spark, settings.serving)
+    export = _replace(read_serving(spark, settings.serving), "dashboard_data", settings)
     data_sets = {
-        "dashboard_data": export,
         "kpi_metrics": dashboard.kpi_metrics(export),
         "venue_scale_comparison": dashboard.venue_scale_comparison(export),
         "quality_share_analysis": dashboard.quality_share_analysis(export),

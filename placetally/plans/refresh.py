@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.times import epoch_nanos
+from placetally.functions.times import epoch_nanos, utc_date
 from placetally.operators.collection import AnswerSource, listed_answers, listing_runs
 from placetally.operators.ranking import keep_first
-from placetally.plans.collect import make_calls
+from placetally.plans.collect import make_calls, with_file_name
 from placetally.plans.ingest import Load, whole_ledger
 from placetally.plans.publish import publish
 from placetally.settings import Settings
+from placetally.sources.history import name_dates
 from placetally.sources.landing import LandingFolder
 from placetally.sources.storage import Scratch
 
@@ -24,7 +25,8 @@ def daily_refresh(runs: DataFrame, regions: DataFrame, answers: AnswerSource, se
     spark = runs.sparkSession
     collection = make_calls(runs, regions, answers, settings)
     with Scratch(spark) as scratch:
-        unmarked = collection.runs.join(whole_ledger(spark, settings), "file_name", "left_anti")
+        ledger = whole_ledger(spark, settings, name_dates(collection.runs))
+        unmarked = collection.runs.join(ledger, "file_name", "left_anti")
         loading = scratch.keep(keep_first(unmarked.where("records > 0"), ["file_name"], "started_at", "run_id"))
         collection.land(loading, settings.landing)
 
@@ -37,6 +39,13 @@ def daily_refresh(runs: DataFrame, regions: DataFrame, answers: AnswerSource, se
 
 
 def daily_refresh_from_venues(venues: DataFrame, regions: DataFrame, settings: Settings) -> DataFrame:
-    """The scheduled job with one run per venue listing, counting the listing instead of calling the service."""
-    answers = listed_answers(venues, settings.categories)
-    return daily_refresh(listing_runs(venues, regions), regions, answers, settings)
+    """The scheduled job with one run per venue listing, counting the listing instead of calling the service.
+
+    A listing is counted only while one of its files is unmarked, so those delivered on earlier days cost nothing.
+    """
+    spark = venues.sparkSession
+    named = with_file_name(listing_runs(venues, regions), settings)
+    runs = Scratch(spark).keep(named.join(whole_ledger(spark, settings), "file_name", "left_anti").drop("file_name"))
+    dates = [row[0] for row in runs.select(utc_date(F.col("started_at"))).distinct().collect()]
+    answers = listed_answers(venues.where(F.col("snapshot_date").isin(dates)), settings.categories)
+    return daily_refresh(runs, regions, answers, settings)

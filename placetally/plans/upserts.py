@@ -1,12 +1,18 @@
 """Keeping the metrics and the known venues current by merging, instead of rebuilding them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placetally import schemas
 from placetally.categories import TOP_RATED
-from placetally.operators.known_venues import current_venues, merge_listings
+from placetally.operators.known_venues import current_venues, listed_venues, merge_venues
 from placetally.operators.metrics import merge_loads, positive_totals
-from placetally.sources.incremental import RevisedTable
+from placetally.settings import Settings
+from placetally.sources.history import date_folders
+from placetally.sources.incremental import PART, PartedTable, RevisedTable, parts_of
+from placetally.sources.storage import Scratch, data_files, fixed_setting, read_parquet
 
 
 def stored_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +30,41 @@ def upsert_metrics(records: DataFrame, path: str, batch: int, threshold: float =
     return positive_totals(table.revise(lambda current: merge_loads(current, records, threshold), batch))
 
 
-def upsert_venues(listings: DataFrame, path: str) -> DataFrame:
-    """Merge listing rows, new, late or repeated, into the stored venue table, and return the table."""
-    table = RevisedTable(listings.sparkSession, path, schemas.KNOWN_VENUES)
-    return current_venues(table.revise(lambda known: merge_listings(known, listings)))
+def follow_history(
+    spark: SparkSession, settings: Settings, folder: str, dates: Collection[str] | None = None
+) -> DataFrame:
+    """The metrics of the whole history, from a table in ``folder`` and the history files that it has not merged yet.
+
+    ``dates`` promises that only those partitions have changed since the last call. The table is rebuilt if it is
+    new, if a merged file has been changed or removed, or if a stop left it ahead of its list of merged files.
+    """
+    table = RevisedTable(spark, f"{folder}/metrics_at_{settings.threshold}", schemas.METRICS)
+    merged = RevisedTable(spark, f"{table.path}/merged_files", schemas.DATA_FILES)
+    everything, batch = (settings.history, *settings.inherited_history), table.last_batch() + 1
+    in_step = batch > 0 and merged.last_batch() == batch - 1
+    files = data_files(spark, *(everything if dates is None or not in_step else date_folders(settings.history, dates)))
+    if not in_step or (dates is None and not merged.read().subtract(files).isEmpty()):
+        history = read_parquet(spark, schemas.HISTORY, *everything)
+        table.revise(lambda current: merge_loads(current.limit(0), history, settings.threshold), batch)
+        merged.revise(lambda _: files, batch)
+    elif new := [row.path for row in files.subtract(merged.read()).select("path").collect()]:
+        upsert_metrics(read_parquet(spark, schemas.HISTORY, *new), table.path, batch, settings.threshold)
+        merged.revise(lambda known: known.union(files).distinct(), batch)
+    return positive_totals(table.read())
+
+
+def upsert_venues(listings: DataFrame, path: str, buckets: int = 16) -> DataFrame:
+    """Merge listing rows, new, late or repeated, into the stored venue table, and return the table.
+
+    The table is dealt by id into ``buckets``, and only those with a listed venue are read and replaced. The first
+    merge fixes their number, so choose it for buckets of a few hundred megabytes.
+    """
+    spark = listings.sparkSession
+    table = PartedTable(spark, path, schemas.KNOWN_VENUES)
+    bucket = F.pmod(F.xxhash64("venue_id"), F.lit(fixed_setting(spark, path, "buckets", buckets))).cast("string")
+    with Scratch(spark) as scratch:
+        listed = scratch.keep(listed_venues(listings))
+        touched = parts_of(listed.withColumn(PART, bucket))
+        merged = merge_venues(table.read(touched), listed)
+        table.replace(merged.withColumn(PART, bucket).hint("rebalance", PART), touched)
+    return current_venues(table.read())

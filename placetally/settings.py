@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from placetally.categories import DEFAULT_CATEGORIES, TOP_RATED, Categories
+from placetally.categories import TOP_RATED, Categories, standard_categories
 
 # Default locations below the root folder.
 _LAYOUT = {
@@ -24,14 +24,15 @@ class Settings:
         history: Parquet folder to which loads are appended.
         ledger: Parquet folder with the names of the loaded files.
         rejects: Parquet folder with the reasons for skipped files, cities and answers.
-        serving: Folder that the dashboard reads. The export is its Parquet subfolder ``dashboard_metrics``.
+        serving: Folder that the dashboard reads. The export lies in its subfolder ``dashboard_metrics``.
         state: Folder for stream checkpoints and incrementally kept tables.
         pattern: Restricts the loader to file names with this pattern's prefix.
+        single_collector: Whether snapshots lie directly in the landing folder, without a collector's subfolder.
         database: Database of the history table and the metrics table.
         table: Name of the history table.
         warehouse: Location for the database if it has to be created; by default the catalog chooses.
         threshold: Lowest rating that counts as top-rated in the metrics.
-        categories: The questions asked about each city.
+        categories: The questions asked about each city; by default the standard ones at the threshold.
         inherited_history: Older history files. They are read with ``history`` and never written.
         inherited_ledger: Older ledger files. They are read with ``ledger`` and never written.
     """
@@ -43,11 +44,12 @@ class Settings:
     serving: str
     state: str
     pattern: str = ""
+    single_collector: bool = False
     database: str = "maps_data"
     table: str = "raw_maps_data"
     warehouse: str | None = None
     threshold: float = TOP_RATED
-    categories: Categories = DEFAULT_CATEGORIES
+    categories: Categories = ()
     inherited_history: tuple[str, ...] = ()
     inherited_ledger: tuple[str, ...] = ()
 
@@ -55,6 +57,11 @@ class Settings:
         missing = [name for name in (*_LAYOUT, "database", "table") if not getattr(self, name)]
         if missing:
             raise ValueError(f"missing settings: {', '.join(missing)}")
+        if not self.categories:
+            object.__setattr__(self, "categories", standard_categories(self.threshold))
+        asked = {category.rating_filter for category in self.categories} - {None, 0}
+        if asked and self.threshold not in asked:
+            raise ValueError(f"no category asks for venues rated {self.threshold} or better")
 
     @classmethod
     def under(cls, root: str, **overrides) -> "Settings":

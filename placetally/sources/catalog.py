@@ -1,36 +1,48 @@
 """City catalogs: one JSON object per collector, from city to the service's place id."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally import schemas
 from placetally.functions.json_values import json_member, json_quote, with_json_entries
+from placetally.sources.storage import is_file, qualified
 from placetally.sources.text_files import list_files, read_files, write_json_objects
 
 _SUFFIX = ".json"
 
 
-def read_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``<collector>.json`` in a folder as rows of city, place id and collector.
+def read_regions(spark: SparkSession, path: str) -> DataFrame:
+    """Read one ``<collector>.json``, or every one in a folder, as rows of city, place id and collector."""
+    if is_file(spark, path):
+        folder, name = posixpath.split(qualified(spark, path))
+        files = spark.range(1).select(F.lit(name).alias("file_name"))
+    else:
+        folder, files = path, list_files(spark, path).where(F.col("file_name").endswith(_SUFFIX))
+    collector = F.regexp_replace("file_name", rf"\{_SUFFIX}\z", "")
+    return parse_catalogs(read_files(files, folder).withColumn("collector", collector))
+
+
+def parse_catalogs(catalogs: DataFrame) -> DataFrame:
+    """The regions in rows of ``collector``, ``file_name`` and ``body``.
 
     A file that is no JSON object fails the job, because skipping it would silently stop its collector.
     """
-    name = F.col("file_name")
-    catalogs = read_files(list_files(spark, folder).where(name.endswith(_SUFFIX)), folder)
-    places = F.coalesce("places", F.raise_error(F.concat(F.lit("not a JSON object of place ids: "), name)))
+    problem = F.concat(F.lit("not a JSON object of place ids: "), "file_name")
+    places = F.coalesce("places", F.raise_error(problem))
     return (
         with_json_entries(catalogs, "places", F.col("body"))
-        .withColumn("collector", F.left(name, F.length(name) - len(_SUFFIX)))
         .select("collector", F.inline(places).alias("city", "place"))
         .withColumn("place_id", F.col("place").cast("string"))
         .select(*schemas.REGIONS.names)
     )
 
 
-def write_regions(regions: DataFrame, folder: str) -> None:
-    """Write each collector's cities as its catalog file."""
+def write_regions(regions: DataFrame, folder: str, suffix: str = _SUFFIX) -> None:
+    """Write each collector's cities as its catalog file, named after the collector and the suffix."""
     members = regions.select(
-        F.concat("collector", F.lit(_SUFFIX)).alias("file_name"),
+        F.concat("collector", F.lit(suffix)).alias("file_name"),
         json_member(F.col("city"), json_quote(F.col("place_id"))).alias("member"),
     )
     write_json_objects(members, folder)

@@ -1,20 +1,23 @@
-"""The append-only Parquet history, the ledger of loaded files and the record of rejects."""
+"""The append-only Parquet history, the ledger of loaded files and the record of rejects.
 
-import datetime
+All three are partitioned by the date in a snapshot's name, so a load reads only the dates that it touches.
+"""
+
+import posixpath
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placetally import schemas
-from placetally.functions.file_names import snapshot_sort_key, sort_key_time
-from placetally.functions.times import utc_date
+from placetally.functions.file_names import name_date
 from placetally.operators.joins import join_matching_nulls
 from placetally.operators.metrics import union_history
-from placetally.sources.storage import exists, is_file, read_parquet
+from placetally.sources.storage import glob, is_file, read_parquet
 
 _PARTITION = "snapshot_date"
-_UNDATED = datetime.date(1970, 1, 1)
 
 
 def read_history(spark: SparkSession, *paths: str) -> DataFrame:
@@ -30,39 +33,57 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, schemas.RECORDS, path)
 
 
-def _snapshot_date() -> Column:
-    named_date = utc_date(sort_key_time(snapshot_sort_key(F.col("file_name"))))
-    return F.coalesce(named_date, F.lit(_UNDATED)).cast("string")
+def name_dates(files: DataFrame) -> list[str]:
+    """The different dates in the rows' ``file_name``."""
+    names = files.select("file_name").distinct()
+    return [row[0] for row in names.select(name_date(F.col("file_name"))).distinct().collect()]
+
+
+def date_folders(path: str, dates: Collection[str]) -> list[str]:
+    """Where a table keeps these dates."""
+    return [f"{path}/{_PARTITION}={date}" for date in dates]
+
+
+def _read_dates(spark: SparkSession, schema: StructType, path: str, dates: Collection[str]) -> DataFrame:
+    """Some dates of a table, and whatever another tool has put there without a date."""
+    entries = [path] if is_file(spark, path) else glob(spark, f"{path}/[!_.]*")
+    wanted = {f"{_PARTITION}={date}" for date in dates}
+    names = ((entry, posixpath.basename(entry)) for entry in entries)
+    return read_parquet(spark, schema, *(e for e, name in names if name in wanted or not name.startswith(_PARTITION)))
+
+
+def _append_by_date(rows: DataFrame, path: str) -> None:
+    dated = rows.withColumn(_PARTITION, name_date(F.col("file_name")))
+    dated.hint("rebalance", _PARTITION).write.parquet(path, "append", _PARTITION)
 
 
-def append_history(records: DataFrame, path: str) -> None:
+def append_history(records: DataFrame, path: str, dates: Collection[str]) -> None:
     """Add the records of those snapshot files that the history does not hold yet.
 
-    Rows keep their file's name and are partitioned by the date in that name, so a restart finds what it
-    stored before by reading those dates alone, whatever its clock says. All records of a snapshot go into
+    Rows keep their file's name, and ``dates`` has to cover the dates in those names. A restart finds what it
+    stored before by reading these dates alone, whatever its clock says. All records of a snapshot go into
     the same Parquet file, so even an interrupted commit leaves each snapshot whole or absent.
     """
     spark = records.sparkSession
     if is_file(spark, path):
         raise ValueError(f"{path} is a single file; give it as inherited history, and name a folder for new loads")
-    new = records.select(*schemas.RECORDS.names).withColumn(_PARTITION, _snapshot_date())
-    if exists(spark, path):
-        dates = [row[_PARTITION] for row in new.select(_PARTITION).distinct().collect()]
-        stored = read_parquet(spark, schemas.LEDGER, *(f"{path}/{_PARTITION}={date}" for date in dates))
-        new = new.join(stored.distinct(), "file_name", "left_anti")
-    writer = new.repartition("file_name").write.mode("append").option("maxRecordsPerFile", 0)
-    writer.partitionBy(_PARTITION).parquet(path)
+    stored = read_parquet(spark, schemas.LEDGER, *date_folders(path, dates))
+    new = records.select(*schemas.RECORDS.names).join(stored.distinct(), "file_name", "left_anti")
+    writer = new.repartition("file_name").withColumn(_PARTITION, name_date(F.col("file_name"))).write
+    writer.option("maxRecordsPerFile", 0).parquet(path, "append", _PARTITION)
 
 
-def read_ledger(spark: SparkSession, *paths: str) -> DataFrame:
-    """The names of the loaded files. A missing ledger is empty."""
-    return read_parquet(spark, schemas.LEDGER, *paths)
+def read_ledger(spark: SparkSession, *paths: str, dates: Collection[str] | None = None) -> DataFrame:
+    """The names of the loaded files; with ``dates``, at least those of these dates. A missing ledger is empty."""
+    if dates is None:
+        return read_parquet(spark, schemas.LEDGER, *paths)
+    return reduce(DataFrame.union, (_read_dates(spark, schemas.LEDGER, path, dates) for path in paths))
 
 
-def mark_processed(files: DataFrame, path: str) -> None:
-    """Add those of the file names to the ledger that it lacks."""
-    unmarked = files.select("file_name").join(read_ledger(files.sparkSession, path), "file_name", "left_anti")
-    unmarked.write.mode("append").parquet(path)
+def mark_processed(files: DataFrame, path: str, dates: Collection[str] | None = None) -> None:
+    """Add those of the file names to the ledger that it lacks. ``dates``, if given, has to cover them."""
+    marked = read_ledger(files.sparkSession, path, dates=dates)
+    _append_by_date(files.select("file_name").join(marked, "file_name", "left_anti"), path)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +91,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, schemas.REJECTS, path)
 
 
-def append_rejects(rejects: DataFrame, path: str) -> None:
-    """Add the rejects that are not recorded yet. An unusable file is tried again on every run."""
-    recorded = read_rejects(rejects.sparkSession, path)
-    join_matching_nulls(rejects, recorded, schemas.REJECTS.names, "left_anti").write.mode("append").parquet(path)
+def append_rejects(rejects: DataFrame, path: str, dates: Collection[str]) -> None:
+    """Add those rejects of files of these dates that are not recorded yet. Every run tries an unusable file again."""
+    recorded = _read_dates(rejects.sparkSession, schemas.REJECTS, path, dates)
+    _append_by_date(join_matching_nulls(rejects, recorded, schemas.REJECTS.names, "left_anti"), path)

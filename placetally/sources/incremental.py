@@ -1,102 +1,202 @@
-"""Parquet tables that are kept up to date batch by batch, in ways that make a replayed batch harmless."""
+"""Parquet tables that are kept up to date batch by batch, in ways that make a replayed batch harmless.
 
-from collections.abc import Callable, Sequence
+They all write beside the content in force and then commit with an empty marker file, so a stop halfway changes
+nothing. Folders are reused in turn, so nothing piles up. Each allows one writer at a time.
+"""
+
+import datetime
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from placetally.functions.times import utc_date
 from placetally.operators.ranking import keep_first
-from placetally.sources.storage import empty_table, exists, glob, read_parquet, replace_parquet, touch
+from placetally.sources.storage import empty_table, glob, read_parquet, replace_parquet, touch
+
+PART = "part"
+RECENT_BATCHES = 16
 
 _SLOTS = 3
 
 
+class Commit(NamedTuple):
+    """A completely written folder, named after its ``slot``, and the number of the batch that wrote it."""
+
+    batch: int
+    slot: int
+    folder: str
+
+
+def _commits(spark: SparkSession, parents: str) -> list[Commit]:
+    """The commits below the folders that match a pattern, oldest first."""
+    markers = (path.rpartition("/_batch_") for path in glob(spark, f"{parents}/slot[_=]*/_batch_*"))
+    return sorted(Commit(int(batch), int(folder.rpartition("/slot")[2][1:]), folder) for folder, _, batch in markers)
+
+
+def _read(spark: SparkSession, schema: StructType, commits: Collection[Commit]) -> DataFrame:
+    if not commits:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*(c.folder for c in commits))
+
+
 @dataclass(frozen=True)
 class RevisedTable:
-    """A table that each batch rewrites from its previous content. It allows one writer at a time.
+    """A table that each batch rewrites from its previous content.
 
-    Revisions rotate through three folders, and an empty marker file in its folder commits each one. A stop
-    halfway therefore leaves the previous revision in force, and a reader has one more revision's time to finish.
+    Revisions rotate through three folders, so a reader has one more revision's time to finish.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    def _last_commit(self) -> tuple[int, int] | None:
-        """The number of the newest applied batch and the slot that holds its revision."""
-        markers = (path.split("/")[-2:] for path in glob(self.spark, f"{self.path}/slot_*/_batch_*"))
-        commits = ((int(batch.removeprefix("_batch_")), int(slot.removeprefix("slot_"))) for slot, batch in markers)
-        return max(commits, default=None)
+    def last_batch(self) -> int:
+        """The number of the newest applied batch; -1 for a new table."""
+        return max((commit.batch for commit in _commits(self.spark, self.path)), default=-1)
 
     def read(self) -> DataFrame:
         """The newest revision; empty for a new table."""
-        commit = self._last_commit()
-        if commit is None:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/slot_{commit[1]}")
+        return _read(self.spark, self.schema, _commits(self.spark, self.path)[-1:])
 
     def revise(self, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> DataFrame:
         """Store ``change`` of the content, unless this batch or a later one has been applied.
 
         Without a number the change is always applied. Returns the content afterwards.
         """
-        last_batch, last_slot = self._last_commit() or (-1, -1)
+        newest = _commits(self.spark, self.path)[-1:]
+        last_batch, last_slot, _ = newest[0] if newest else Commit(-1, -1, "")
+        content = _read(self.spark, self.schema, newest)
         batch = last_batch + 1 if batch is None else batch
         if batch > last_batch:
             folder = f"{self.path}/slot_{(last_slot + 1) % _SLOTS}"
-            replace_parquet(change(self.read()).select(*self.schema.names), folder)
+            content = replace_parquet(change(content).select(*self.schema.names), folder)
+            touch(self.spark, f"{folder}/_batch_{batch}")
+        return content
+
+
+@dataclass(frozen=True)
+class PartedTable:
+    """A table of named parts, each replaced by itself, so that a change costs only the parts that it touches."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def parts(self) -> dict[str, Commit]:
+        """The commit in force for each part."""
+        commits = _commits(self.spark, f"{self.path}/{PART}=*")
+        return {commit.folder.split("/")[-2].removeprefix(f"{PART}="): commit for commit in commits}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of all parts, or of those named."""
+        chosen = [commit for name, commit in self.parts().items() if parts is None or name in parts]
+        return _read(self.spark, self.schema, chosen)
+
+    def replace(self, rows: DataFrame, parts: Collection[str], batch: int | None = None) -> None:
+        """Make the rows the content of their ``part``. ``parts`` names them all; one without rows becomes empty."""
+        if not parts:
+            return
+        stored = self.parts()
+        batch = 1 + max((commit.batch for commit in stored.values()), default=-1) if batch is None else batch
+        second = {name for name in parts if name in stored and stored[name].slot == 0}
+        placed = rows.select(*self.schema.names, PART, F.col(PART).isin(second).cast("int").alias("slot"))
+        # In capitals, because Spark would capitalise the mode by the machine's locale, and fail in Turkish.
+        placed.write.option("partitionOverwriteMode", "DYNAMIC").parquet(self.path, "overwrite", [PART, "slot"])
+        for name in parts:
+            folder = f"{self.path}/{PART}={name}/slot={int(name in second)}"
+            if glob(self.spark, f"{folder}/_batch_*"):
+                # No row has replaced this folder, so it still holds the content before last.
+                replace_parquet(empty_table(self.spark, self.schema), folder)
             touch(self.spark, f"{folder}/_batch_{batch}")
-        return self.read()
+
+
+def parts_of(rows: DataFrame) -> set[str]:
+    """The names in the column ``part``, of which there must be no more than a table can have folders."""
+    return {row[PART] for row in rows.select(PART).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table to which each batch adds a folder of its own, so writing costs no more than the batch."""
+    """A table that batches add to, with rising numbers. Writing costs no more than the batch.
+
+    The last batches have a folder each. Before those folders are used again, their rows move into one part per
+    UTC date of the column ``time``, or without one, of their arrival.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    time: str | None = None
+
+    @property
+    def _by_date(self) -> PartedTable:
+        numbered = StructType([*self.schema.fields, StructField("batch", LongType())])
+        return PartedTable(self.spark, f"{self.path}/by_date", numbered)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch over any earlier attempt at it, and return it as stored."""
-        folder = f"{self.path}/batch_{batch}"
-        numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
-        numbered.write.mode("overwrite").parquet(folder)
-        return read_parquet(self.spark, self.schema, folder)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return read_parquet(self.spark, self.schema, self.path)
+        recent = _commits(self.spark, self.path)
+        if recent and recent[-1].batch // RECENT_BATCHES < batch // RECENT_BATCHES:
+            self._compact(recent[-1].batch)
+        folder = f"{self.path}/slot_{batch % RECENT_BATCHES}"
+        date = utc_date(F.col(self.time) if self.time else F.current_timestamp()).cast("string").alias(PART)
+        number = F.lit(batch).cast("long").alias("batch")
+        stored = replace_parquet(rows.select(*self.schema.names, number, date), folder)
+        touch(self.spark, f"{folder}/_batch_{batch}")
+        return stored.select(*self.schema.names)
+
+    def read(self, since: datetime.datetime | None = None) -> DataFrame:
+        """The rows of all batches, or those with a ``time`` from a UTC moment on, for which no older date is read."""
+        rows = self._numbered(since).drop("batch")
+        return rows.where(F.col(self.time) >= since) if since else rows
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """For each key, the row of the last batch that has one."""
-        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        return keep_first(read_parquet(self.spark, schema, self.path), keys, F.desc("batch")).drop("batch")
+        return keep_first(self._numbered(), keys, F.desc("batch")).drop("batch")
+
+    def _numbered(self, since: datetime.datetime | None = None) -> DataFrame:
+        parts, first = self._by_date.parts(), since.date().isoformat() if since else ""
+        moved = _read(self.spark, self._by_date.schema, [commit for date, commit in parts.items() if date >= first])
+        return moved.union(self._unmoved(parts).drop(PART))
+
+    def _unmoved(self, parts: dict[str, Commit]) -> DataFrame:
+        """The recent rows that their date's part lacks. A part's commit names the last batch that it has."""
+        schema = StructType([*self._by_date.schema.fields, StructField(PART, StringType())])
+        commits = _commits(self.spark, self.path)
+        moved = {date: part.batch for date, part in parts.items() if commits and part.batch >= commits[0].batch}
+        recent = _read(self.spark, schema, commits)
+        return recent.where(F.col("batch") > F.coalesce(_looked_up(moved), F.lit(-1))) if moved else recent
+
+    def _compact(self, last_batch: int) -> None:
+        parts = self._by_date.parts()
+        rows = self._unmoved(parts)
+        dates = parts_of(rows)
+        for date in dates & parts.keys():
+            rows = rows.union(_read(self.spark, self._by_date.schema, [parts[date]]).withColumn(PART, F.lit(date)))
+        self._by_date.replace(rows.hint("rebalance", PART), dates, last_batch)
+
+
+def _looked_up(by_part: dict[str, int]) -> Column:
+    return F.create_map(*(F.lit(value) for pair in by_part.items() for value in pair))[F.col(PART)]
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table of which a batch reads and writes only the partitions that it touches."""
+class AppendedTable:
+    """A table that only grows, in named parts, of which a batch reads just those that it touches."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str
 
-    def read(self) -> DataFrame:
-        """All rows; empty for a new table. A filter on the partition column skips the other folders."""
-        if not exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. It is up to the caller to leave out those that an earlier attempt has stored."""
-        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions that they fall into."""
-        writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+    def read(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts. Other parts are not even listed."""
+        return read_parquet(self.spark, self.schema, *(f"{self.path}/{PART}={name}" for name in parts))
+
+    def append(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        """Add rows to their ``part``. After a replay they may be there twice."""
+        writer = rows.select(*self.schema.names, PART).hint("rebalance", PART).write
+        writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(self.path, "append", PART)

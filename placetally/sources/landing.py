@@ -1,5 +1,6 @@
 """Where snapshots land: a folder of JSON files, or a Parquet archive of such a folder."""
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -7,13 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally import schemas
-from placetally.functions.file_names import pattern_prefix
+from placetally.functions.file_names import is_snapshot_name, name_date, pattern_prefix
 from placetally.operators.snapshot_files import filter_snapshot_files
-from placetally.sources.storage import qualified, require_apart
+from placetally.sources.incremental import PART, AppendedTable
+from placetally.sources.storage import make_folder, read_parquet, require_apart
 from placetally.sources.tables import stream_parquet
 from placetally.sources.text_files import list_files, read_files, write_files
 
 
+@dataclass(frozen=True)
+class Watch:
+    """A landing place as a stream.
+
+    Attributes:
+        stream: Delivers each file's ``file_name`` and ``landed_at`` once.
+        known: The same two columns for all known files with certain dates in their names, delivered or not.
+        with_bodies: Adds the ``body`` to rows of the stream.
+        look: Feeds the stream with what has landed, where Spark cannot see that for itself.
+    """
+
+    stream: DataFrame
+    known: Callable[[Collection[str]], DataFrame]
+    with_bodies: Callable[[DataFrame], DataFrame]
+    look: Callable[[], None] | None = None
+
+
 class Landing(Protocol):
     """What the loaders need of a landing place."""
 
@@ -23,8 +42,8 @@ class Landing(Protocol):
     def read(self, files: DataFrame) -> DataFrame:
         """The given rows with the ``body`` of their ``file_name``."""
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of ``file_name`` and ``body`` that delivers each file once."""
+    def watch(self, state: str, files_per_batch: int | None = None) -> Watch:
+        """The files as a stream, which may keep notes in the folder ``state``."""
 
 
 @dataclass(frozen=True)
@@ -50,19 +69,27 @@ class LandingFolder:
     def read(self, files: DataFrame) -> DataFrame:
         return read_files(files, self.root)
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """Like all of Spark's file sources, this does not see names that start with ``_`` or ``.``."""
-        reader = self.spark.readStream.format("binaryFile").schema(
-            "path string, modificationTime timestamp, length long, content binary"
-        )
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json", maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        name_start = len(qualified(self.spark, self.root).rstrip("/")) + 2
-        return reader.load(self.root).select(
-            F.substr("path", F.lit(name_start)).alias("file_name"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        )
+    def watch(self, state: str, files_per_batch: int | None = None) -> Watch:
+        """Tasks list the folder, as for the batch loaders, and add new names to a table that the stream follows.
+
+        Spark's file source itself would list on one machine, and skip all names that start with ``_`` or ``.``.
+        """
+        arrivals = AppendedTable(self.spark, f"{state}/arrivals", schemas.LANDED_FILES)
+        make_folder(self.spark, arrivals.path)
+
+        def look() -> None:
+            present = list_files(self.spark, self.root).where(is_snapshot_name(F.col("file_name")))
+            new = present.join(read_parquet(self.spark, schemas.LEDGER, arrivals.path), "file_name", "left_anti")
+            arrivals.append(new.withColumn(PART, name_date(F.col("file_name"))), files_per_batch)
+
+        def known(dates: Collection[str]) -> DataFrame:
+            if self.inventory is None:
+                return arrivals.read(dates)
+            listed = _of_dates(self.files(), dates)
+            return listed.union(arrivals.read(dates).join(listed, "file_name", "left_anti"))
+
+        stream = stream_parquet(self.spark, arrivals.path, schemas.LANDED_FILES, 1 if files_per_batch else None)
+        return Watch(stream, known, self.read, look)
 
 
 @dataclass(frozen=True)
@@ -89,9 +116,9 @@ class LandingArchive:
     def read(self, files: DataFrame) -> DataFrame:
         return files.join(self.documents().select("file_name", "body"), "file_name")
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+    def watch(self, state: str, files_per_batch: int | None = None) -> Watch:
         documents = stream_parquet(self.spark, self.path, schemas.SNAPSHOTS, files_per_batch)
-        return documents.select("file_name", "body")
+        return Watch(documents, lambda dates: _of_dates(self.files(), dates), lambda rows: rows)
 
     def unpack(self, root: str) -> LandingFolder:
         """Write the files out again. The archive stays their inventory, as it knows when they landed."""
@@ -103,6 +130,10 @@ def _under_prefix(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(F.col("file_name").startswith(pattern_prefix(pattern))).select("file_name", "landed_at")
 
 
+def _of_dates(files: DataFrame, dates: Collection[str]) -> DataFrame:
+    return files.where(name_date(F.col("file_name")).isin(*dates))
+
+
 def write_snapshots(documents: DataFrame, root: str) -> None:
     """Write each ``body`` as one file under its ``file_name``, replacing a file of that name."""
     write_files(documents.select("file_name", F.col("body").alias("text")), root)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from placetally.operators.collection import CALL, AnswerSource
+from placetally.sources.storage import Scratch
 
 # Executors get the task functions below with each task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,8 +59,8 @@ def live_answers(
     The quota is split evenly over ``tasks``, and each keeps up to ``connections`` calls in flight. By default
     there are only as many tasks as the quota can keep busy, so a small quota does not tie up a large cluster.
 
-    Every computation of the result calls again, so store it before reading it twice. The calls only read, which
-    makes repeating those of a lost task harmless.
+    Each task stores its outcomes in scratch space as it ends, before anything else is done with them. A lost executor
+    therefore repeats only the calls of the tasks that it had not finished.
     """
     if calls_per_second <= 0:
         raise ValueError("the quota must be positive")
@@ -68,10 +69,11 @@ def live_answers(
         enough = math.ceil(calls_per_second * timeout / connections)
         shares = tasks or min(enough, requests.sparkSession.sparkContext.defaultParallelism)
         outcome = [StructField("response", StringType()), StructField("error", StringType())]
-        return requests.repartition(shares, *CALL).mapInArrow(
+        outcomes = requests.repartition(shares, *CALL).mapInArrow(
             partial(_call_all, fetch, shares / calls_per_second, connections, timeout),
             StructType([*requests.schema.fields, *outcome]),
         )
+        return Scratch(requests.sparkSession).keep(outcomes)
 
     return answer
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placetally.schemas import DATA_FILES
+
 
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects. PySpark has no other way to use the cluster's own credentials."""
@@ -50,6 +52,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def fixed_setting(spark: SparkSession, folder: str, name: str, default: int) -> int:
+    """A number on which a folder's layout depends: the one recorded there, or else the default, now recorded."""
+    recorded = glob(spark, f"{folder}/_{name}_*")
+    if not recorded:
+        touch(spark, f"{folder}/_{name}_{default}")
+    return int(recorded[0].rpartition("_")[2]) if recorded else default
+
+
 def require_existing(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` for a missing path, where taking it for an empty one would do harm."""
     if not exists(spark, path):
@@ -76,6 +86,14 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*present)
 
 
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files that ``read_parquet`` would read. None is opened."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return empty_table(spark, DATA_FILES)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present).select(*DATA_FILES.names)
+
+
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of a Parquet folder, and return them as stored."""
     # In capitals, because Spark would capitalise the mode by the machine's locale, and fail in Turkish.
@@ -91,14 +109,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placetally-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class Scratch:
     """A new folder below the cluster's checkpoint folder, where results outlive any executor.
 
-    The folder is removed at the end of a ``with`` block, or else when the application ends.
+    The folder is removed at the end of a ``with`` block, or else when the application ends. Only a session on a single
+    machine may do without a checkpoint folder, and then uses that machine's temporary one.
     """
 
     def __init__(self, spark: SparkSession):

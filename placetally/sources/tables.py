@@ -28,7 +28,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file or folder as a stream, in which no file is too old to be delivered."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The stream source refuses a path to a single file, but takes a glob that matches only that file.

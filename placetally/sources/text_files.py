@@ -10,7 +10,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -27,24 +27,25 @@ from placetally.sources.storage import make_folder, qualified, require_existing
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Down to the date folders, of which a collector has one per day.
+_DEALT_LEVELS = 3
+_BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 1024 * 1024
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """``file_name`` and ``landed_at`` of every file below ``root`` whose name starts with the prefix.
 
-    Names are relative to the root. The folder is listed anew whenever the result is computed, with its
-    subfolders spread over tasks.
+    Names are relative to the root. The folder is listed anew whenever the result is computed. On each of its
+    upper levels the subfolders are dealt out anew, and a task holds the entries of one folder at a time.
     """
     require_existing(spark, root)
     expand = partial(_expand_folders, qualified(spark, root), prefix)
-    top = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "0L AS micros", "true AS is_folder")
-    return (
-        top.mapInArrow(partial(expand, False), top.schema)
-        .transform(_deal_out)
-        .mapInArrow(partial(expand, True), top.schema)
-        .select("file_name", F.timestamp_micros("micros").alias("landed_at"))
-    )
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "0L AS micros", "true AS is_folder")
+    for _ in range(_DEALT_LEVELS):
+        entries = _deal_out(entries.mapInArrow(partial(expand, False), entries.schema))
+    files = entries.mapInArrow(partial(expand, True), entries.schema)
+    return files.select("file_name", F.timestamp_micros("micros").alias("landed_at"))
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -112,18 +113,20 @@ def _expand_folders(
     root: str, prefix: str, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, top = open_folder(root)
+
+    def entries(folder: str) -> Iterator[dict]:
+        for info in file_system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"), allow_not_found=True)):
+            name = info.path[len(top) + 1 :]
+            if info.is_file and name.startswith(prefix):
+                yield {"file_name": name, "micros": info.mtime_ns // 1000, "is_folder": False}
+            elif info.type == fs.FileType.Directory and f"{name}/".startswith(prefix[: len(name) + 1]):
+                yield from entries(name) if recursive else [{"file_name": name, "micros": 0, "is_folder": True}]
+
     for batch in batches:
         yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
-        for folder in batch.filter(batch["is_folder"])["file_name"].to_pylist():
-            found = []
-            selector = fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive, allow_not_found=True)
-            for info in file_system.get_file_info(selector):
-                name = info.path[len(top) + 1 :]
-                if info.is_file and name.startswith(prefix):
-                    found.append({"file_name": name, "micros": info.mtime_ns // 1000, "is_folder": False})
-                elif not (info.is_file or recursive) and f"{name}/".startswith(prefix[: len(name) + 1]):
-                    found.append({"file_name": name, "micros": 0, "is_folder": True})
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+        found = chain.from_iterable(map(entries, batch.filter(batch["is_folder"])["file_name"].to_pylist()))
+        while rows := list(islice(found, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
 def _read_bodies(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,27 +4,38 @@ import json
 import logging
 import posixpath
 import re
+from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally import schemas
+from placetally.functions.measures import content_fingerprint
 from placetally.operators.dashboard import export_summary, order_metrics
-from placetally.sources.storage import exists, replace_parquet
+from placetally.sources.incremental import PART, PartedTable, RevisedTable
+from placetally.sources.storage import data_files, glob, read_parquet, replace_parquet, touch
 
 log = logging.getLogger(__name__)
 
 METRICS_TABLE = "dashboard_metrics"
 
+_UNDATED = "undated"
+
 
 def table_name(*parts: str) -> str:
     """A quoted multi-part name."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def _database_folder(spark: SparkSession, database: str, location: str | None) -> str:
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :path" if location else "")
+    spark.sql(statement, {"name": table_name(database), "path": location})
+    return unquote(spark.catalog.getDatabase(table_name(database)).locationUri)
+
+
 def replace_table(rows: DataFrame, database: str, table: str, location: str | None = None) -> DataFrame:
     """Make the rows the whole content of a table, creating its database at ``location`` if it is missing.
 
@@ -32,12 +43,9 @@ def replace_table(rows: DataFrame, database: str, table: str, location: str | No
     therefore see the old content until then, and keep it if the job fails.
     """
     spark, name = rows.sparkSession, table_name(database, table)
-    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :path" if location else "")
-    spark.sql(statement, {"name": table_name(database), "path": location})
-
+    home = _database_folder(spark, database, location)
     first, second = f"{table}.1", f"{table}.2"
     in_use = _folder_name(spark, name)
-    home = unquote(spark.catalog.getDatabase(table_name(database)).locationUri)
     folder = f"{home}/{second if in_use == first else first}"
     stored = replace_parquet(rows, folder)
     if in_use in (first, second) and spark.table(name).schema == stored.schema:
@@ -48,6 +56,67 @@ def replace_table(rows: DataFrame, database: str, table: str, location: str | No
     return spark.table(name)
 
 
+def mirror_history(
+    spark: SparkSession, paths: Sequence[str], database: str, table: str, location: str | None = None
+) -> DataFrame:
+    """Make the history files at the paths the whole content of a table, copying only what differs.
+
+    The table has a partition ``part`` for each date folder of the history, and one for all other files. A partition
+    is copied again if a file has come, gone or changed, in the history or in the copy. The catalog learns of the
+    copies only once all of them are written.
+    """
+    name = table_name(database, table)
+    copy = PartedTable(spark, f"{_database_folder(spark, database, location)}/{table}.parts", schemas.HISTORY)
+
+    def seals() -> dict[str, str]:
+        """Per part, the name of an empty file that vouches for this copy of these source files."""
+        parts = copy.parts()
+        copied = _fingerprints(spark, [commit.folder for commit in parts.values()])
+        return {part: f"{parts[part].folder}/_copy_{source[part]}_{copied.get(part)}" for part in parts.keys() & source}
+
+    source = _fingerprints(spark, paths)
+    sealed = set(glob(spark, f"{copy.path}/*/*/_copy_*"))
+    stale = source.keys() - {part for part, seal in seals().items() if seal in sealed}
+    if stale:
+        rows = read_parquet(spark, schemas.HISTORY, *paths).withColumn(PART, _part(F.col("_metadata.file_path")))
+        copy.replace(rows.where(F.col(PART).isin(stale)), stale)
+        for seal in set(seals().values()) - sealed:
+            touch(spark, seal)
+    _register_parts(copy, name, set(source))
+    return spark.table(name).drop(PART)
+
+
+def _part(path: Column) -> Column:
+    date = F.regexp_extract(path, r"=(\d{4}-\d{2}-\d{2})/(slot=\d/)?[^/]*$", 1)
+    return F.when(date == "", _UNDATED).otherwise(date)
+
+
+def _fingerprints(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Per part, a digest of its files' names, sizes and times."""
+    if not paths:
+        return {}
+    digest = F.md5(content_fingerprint(*schemas.DATA_FILES.names).cast("string"))
+    return dict(data_files(spark, *paths).groupBy(_part(F.col("path"))).agg(digest).collect())
+
+
+def _register_parts(copy: PartedTable, name: str, parts: set[str]) -> None:
+    """Point a catalog table to the present folders of exactly these parts."""
+    spark = copy.spark
+    if _folder_name(spark, name) != posixpath.basename(copy.path):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        layout = f"({schemas.HISTORY.toDDL()}) USING parquet PARTITIONED BY ({PART} string)"
+        spark.sql(f"CREATE TABLE {name} {layout} LOCATION :path", {"path": copy.path})
+    listed = {row[0].removeprefix(f"{PART}=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    in_use = {unquote(posixpath.dirname(path)).rpartition(f"/{PART}=")[2] for path in spark.table(name).inputFiles()}
+    commits = copy.parts()
+    for part in listed - parts:
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PART} = :part)", {"part": part})
+    for part in (part for part in parts if f"{part}/slot={commits[part].slot}" not in in_use):
+        change = f"PARTITION ({PART} = :part) SET" if part in listed else f"ADD PARTITION ({PART} = :part)"
+        spark.sql(f"ALTER TABLE {name} {change} LOCATION :path", {"part": part, "path": commits[part].folder})
+    spark.catalog.refreshTable(name)
+
+
 def _folder_name(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
@@ -55,25 +124,28 @@ def _folder_name(spark: SparkSession, name: str) -> str | None:
     return posixpath.basename(description.get("location", ""))
 
 
+def _export(spark: SparkSession, folder: str) -> RevisedTable:
+    return RevisedTable(spark, f"{folder}/{METRICS_TABLE}", schemas.SERVING)
+
+
 def export_serving(metrics: DataFrame, folder: str) -> DataFrame:
     """Replace the export in the serving folder with the sorted metrics, and return it.
 
-    An empty export keeps its column types. Whatever else lies in the folder is left alone.
+    The new export is written beside the old one, which stays in force until then and if the write fails. An empty
+    export keeps its column types. Whatever else lies in the folder is left alone.
     """
-    export = replace_parquet(order_metrics(metrics.select(*schemas.SERVING.names)), f"{folder}/{METRICS_TABLE}")
+    export = _export(metrics.sparkSession, folder).revise(lambda _: order_metrics(metrics))
     if log.isEnabledFor(logging.INFO):
         log.info("exported %d rows of %d cities and %d place types", *export_summary(export).first())
     return export
 
 
-def has_export(spark: SparkSession, folder: str) -> bool:
-    """Whether the serving folder holds a completely written export."""
-    return exists(spark, f"{folder}/{METRICS_TABLE}/_SUCCESS")
-
-
 def read_serving(spark: SparkSession, folder: str) -> DataFrame:
-    """The export in the serving folder."""
-    return spark.read.schema(schemas.SERVING).parquet(f"{folder}/{METRICS_TABLE}")
+    """The last complete export in the serving folder. Raises ``FileNotFoundError`` if there is none."""
+    export = _export(spark, folder)
+    if export.last_batch() < 0:
+        raise FileNotFoundError(f"no export in {folder}")
+    return export.read()
 
 
 def with_stored_position(export: DataFrame) -> DataFrame:

@@ -1,20 +1,27 @@
 """What all streaming jobs have in common."""
 
+import logging
+import threading
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from placetally.session import allow_repeated_json_keys, apply_defaults
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and how to read what it has stored so far.
 
     Progress is saved below ``folder``, so a job built again on the same folder resumes where it stopped.
-    Spark may then replay the last batch, which ``on_batch`` must tolerate.
+    Spark may then replay the last batch, which ``on_batch`` must tolerate. ``look``, if given, feeds the stream.
+    It is called before the start and then once per interval.
     """
 
     stream: DataFrame
@@ -22,18 +29,37 @@ class StreamJob:
     on_batch: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    look: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"1 minute"``; without one, stop when input runs out."""
         # A stream works with a copy of the settings that the session has when it starts.
         apply_defaults(self.stream.sparkSession)
         allow_repeated_json_keys(self.stream.sparkSession)
+        if self.look:
+            self.look()
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        if self.look and every:
+            threading.Thread(target=self._keep_looking, args=(query, self._seconds(every)), daemon=True).start()
+        return query
+
+    def _seconds(self, interval: str) -> float:
+        length = "SELECT unix_millis(timestamp_millis(0) + CAST(:interval AS INTERVAL))"
+        return max(1, self.stream.sparkSession.sql(length, {"interval": interval}).first()[0]) / 1000
+
+    def _keep_looking(self, query: StreamingQuery, seconds: float) -> None:
+        """Whoever waits for the query learns of its failure. A failed look only delays files until the next one."""
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(seconds):
+                try:
+                    self.look()
+                except Exception:
+                    log.exception("could not look for new input")
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, and return the result."""

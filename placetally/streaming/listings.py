@@ -5,33 +5,37 @@ from pyspark.sql import functions as F
 
 from placetally.categories import Categories
 from placetally.operators.venue_counts import category_matches
-from placetally.sources.incremental import PartitionedTable
+from placetally.sources.incremental import PART, AppendedTable, BatchLog, parts_of
+from placetally.sources.storage import Scratch, fixed_setting
 from placetally.streaming.job import StreamJob
 
-_LISTING = "snapshot_date"
+_COUNTED = ["snapshot_date", "place_id", "category"]
 
 
-def area_counts(venues: DataFrame, regions: DataFrame, categories: Categories, folder: str) -> StreamJob:
+def area_counts(
+    venues: DataFrame, regions: DataFrame, categories: Categories, folder: str, buckets: int = 8
+) -> StreamJob:
     """Keep each city's positive counts current while listing rows stream in, repeated or late.
 
-    No row is too late, so every counted venue has to be remembered. They are kept in Parquet by listing date,
-    not in stream state. A batch adds the venues that are new and recounts only the listings that it touches,
-    so old listings cost nothing and a replay changes nothing.
+    No row is too late, so every counted venue has to be remembered. They are kept in Parquet, by listing date and in
+    ``buckets`` by id, a number that the first run fixes. A batch looks only into the buckets that it touches, and
+    logs the counts of the venues that no earlier batch had. So nothing is recounted, and a replay changes nothing.
     """
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_LISTING, "place_id", "category").count()
-
-    matches = category_matches(venues, categories)
-    counted = PartitionedTable(venues.sparkSession, f"{folder}/counted", matches.schema, _LISTING)
-    counts = PartitionedTable(venues.sparkSession, f"{folder}/counts", count(matches).schema, _LISTING)
-
-    def on_batch(rows: DataFrame, _: int) -> None:
-        touched = F.col(_LISTING).isin([row[_LISTING] for row in rows.select(_LISTING).distinct().collect()])
-        counted.append(rows.distinct().join(counted.read().where(touched), rows.columns, "left_anti"))
-        counts.replace_partitions(count(counted.read().where(touched)))
+    spark, matches = venues.sparkSession, category_matches(venues, categories)
+    bucket = F.pmod(F.xxhash64("venue_id"), F.lit(fixed_setting(spark, folder, "buckets", buckets)))
+    seen = AppendedTable(spark, f"{folder}/seen", matches.withColumn("batch", F.lit(0).cast("long")).schema)
+    increases = BatchLog(spark, f"{folder}/increases", matches.groupBy(*_COUNTED).count().schema)
+
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        placed = rows.withColumn(PART, F.concat_ws("-", "snapshot_date", bucket))
+        earlier = seen.read(parts_of(placed)).where(F.col("batch") < batch)
+        with Scratch(spark) as scratch:
+            new = scratch.keep(placed.join(earlier, rows.columns, "left_anti").distinct())
+            increases.write(new.groupBy(*_COUNTED).count(), batch)
+            seen.append(new.withColumn("batch", F.lit(batch).cast("long")))
 
     def result() -> DataFrame:
-        return counts.read().join(regions, "place_id").select(_LISTING, "city", "category", "count")
+        counts = increases.read().groupBy(*_COUNTED).agg(F.sum("count").alias("count"))
+        return counts.join(regions, "place_id").select("snapshot_date", "city", "category", "count")
 
     return StreamJob(matches, folder, on_batch, result)

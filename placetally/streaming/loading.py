@@ -1,87 +1,86 @@
 """Streams that keep the history, the metrics and the serving export current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placetally import schemas
 from placetally.categories import TOP_RATED
-from placetally.plans.ingest import Load, backlog
-from placetally.plans.publish import whole_history
-from placetally.plans.upserts import stored_metrics, upsert_metrics
+from placetally.operators.snapshot_files import triage_backlog
+from placetally.plans.ingest import Load, whole_ledger
+from placetally.plans.publish import export_metrics, store_metrics
+from placetally.plans.upserts import follow_history, stored_metrics, upsert_metrics
 from placetally.settings import Settings
-from placetally.sources.history import mark_processed, read_records
-from placetally.sources.landing import Landing, LandingFolder
-from placetally.sources.storage import Scratch, exists
-from placetally.sources.warehouse import export_serving, has_export, read_serving
+from placetally.sources.history import name_dates, read_ledger, read_records
+from placetally.sources.landing import Landing, LandingFolder, Watch
+from placetally.sources.storage import Scratch
+from placetally.sources.warehouse import read_serving
 from placetally.streaming.job import StreamJob
 
 
-def _batch_loader(
-    spark: SparkSession,
-    settings: Settings,
-    landing: Landing,
-    before_marking: Callable[[DataFrame, int], object] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """Load a batch of documents by the rules of the backfill.
+def _load_batch(spark: SparkSession, settings: Settings, watch: Watch, files: DataFrame) -> Collection[str]:
+    """Load a batch of files by the rules of the backfill, and return the dates in their names.
 
-    Which of two twins counts is decided from the whole landing place, so it does not depend on their batches.
+    Which of two twins counts is decided from all known files of those dates, so it does not depend on their batches.
+    That includes marked files that have left the landing place since.
     """
+    dates = name_dates(files)
+    marked = read_ledger(spark, settings.ledger, dates=dates)
+    known = watch.known(dates).unionByName(marked, allowMissingColumns=True)
+    known = known.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    ledger = whole_ledger(spark, settings, dates)
+    triage = triage_backlog(known, ledger, settings.pattern, not settings.single_collector)
+    with Scratch(spark) as scratch:
+        load = Load.stage(watch.with_bodies(triage.where("status IS NULL").join(files, "file_name")), settings, scratch)
+        load.store()
+        load.mark()
+    return dates
+
+
+def _loader(
+    spark: SparkSession,
+    settings: Settings,
+    landing: Landing | None,
+    files_per_batch: int | None,
+    folder: str,
+    result: Callable[[], DataFrame],
+    after_load: Callable[[Collection[str]], object] = lambda dates: None,
+) -> StreamJob:
+    watch = (landing or LandingFolder(spark, settings.landing)).watch(folder, files_per_batch)
 
-    def on_batch(documents: DataFrame, batch: int) -> None:
-        with Scratch(spark) as scratch:
-            pending = backlog(spark, settings, landing).where("status IS NULL")
-            load = Load.stage(pending.join(documents, "file_name"), settings, scratch)
-            load.store()
-            if before_marking:
-                before_marking(load.records, batch)
-            load.mark()
+    def on_batch(files: DataFrame, _: int) -> None:
+        after_load(_load_batch(spark, settings, watch, files))
 
-    return on_batch
+    return StreamJob(watch.stream, folder, on_batch, result, look=watch.look)
 
 
 def ingest_stream(
     spark: SparkSession, settings: Settings, landing: Landing | None = None, files_per_batch: int | None = None
 ) -> StreamJob:
     """Load each snapshot once as it lands, however late. The result is the history with its file names."""
-    landing = landing or LandingFolder(spark, settings.landing)
-    return StreamJob(
-        landing.watch(files_per_batch),
-        f"{settings.state}/ingest",
-        _batch_loader(spark, settings, landing),
-        lambda: read_records(spark, settings.history),
-    )
+    folder = f"{settings.state}/ingest"
+    return _loader(spark, settings, landing, files_per_batch, folder, lambda: read_records(spark, settings.history))
 
 
 def dashboard_refresh(
     spark: SparkSession, settings: Settings, landing: Landing | None = None, files_per_batch: int | None = None
 ) -> StreamJob:
-    """Load snapshots as they land, and renew metrics and serving export after each batch.
+    """Load snapshots as they land, and renew the metrics table and the serving export after each batch.
 
-    The metrics are built from the history once, when the job is first set up. From then on only each batch's
-    records are merged, so this must be the history's only loader. The result is the serving export.
+    Setting the job up merges whatever other loaders have added to the history since it last ran. After that, a batch
+    looks only at its own dates. The result is the serving export.
     """
-    landing = landing or LandingFolder(spark, settings.landing)
     folder = f"{settings.state}/dashboard"
 
-    def merge(records: DataFrame, number: int) -> DataFrame:
-        return upsert_metrics(records, f"{folder}/metrics", number, settings.threshold)
-
-    def renew(records: DataFrame, batch: int) -> None:
-        export_serving(merge(records, batch + 1), settings.serving)
+    def renew(dates: Collection[str] | None = None) -> None:
+        store_metrics(follow_history(spark, settings, folder, dates), settings)
+        export_metrics(spark, settings)
 
-    if exists(spark, settings.history) and not exists(spark, folder):
-        # Files that an earlier loader stored but did not get to mark must not be merged in a second time.
-        mark_processed(read_records(spark, settings.history).select("file_name").dropna().distinct(), settings.ledger)
-    metrics = merge(whole_history(spark, settings), 0)
-    if not has_export(spark, settings.serving):
-        export_serving(metrics, settings.serving)
-    return StreamJob(
-        landing.watch(files_per_batch),
-        folder,
-        _batch_loader(spark, settings, landing, renew),
-        lambda: read_serving(spark, settings.serving),
-    )
+    renew()
+    export = partial(read_serving, spark, settings.serving)
+    return _loader(spark, settings, landing, files_per_batch, folder, export, renew)
 
 
 def dashboard_metrics(history: DataFrame, folder: str, threshold: float = TOP_RATED) -> StreamJob:

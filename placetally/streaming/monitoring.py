@@ -82,7 +82,7 @@ def call_windows(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJo
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("run_id", F.col("window.start").alias("window_start"), *figures)
     )
-    changes = BatchLog(responses.sparkSession, f"{folder}/windows", per_run.schema)
+    changes = BatchLog(responses.sparkSession, f"{folder}/windows", per_run.schema, "window_start")
 
     def result() -> DataFrame:
         return (
@@ -119,7 +119,7 @@ def run_progress(runs: DataFrame, responses: DataFrame, folder: str, salts: int
             F.max("requested_at").alias("last_call_at"),
         )
 
-    log = BatchLog(runs.sparkSession, f"{folder}/subtotals", subtotals(events).schema)
+    log = BatchLog(runs.sparkSession, f"{folder}/subtotals", subtotals(events).schema, "started_at")
 
     def result() -> DataFrame:
         status = (
@@ -154,7 +154,7 @@ def outage_sessions(responses: DataFrame, runs: DataFrame, folder: str) -> Strea
     def with_collector(rows: DataFrame) -> DataFrame:
         return rows.join(runs.select("run_id", "collector"), "run_id")
 
-    log = BatchLog(spark, f"{folder}/failures", with_collector(failures).schema)
+    log = BatchLog(spark, f"{folder}/failures", with_collector(failures).schema, "requested_at")
     table = RevisedTable(spark, f"{folder}/incidents", schemas.INCIDENTS)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -165,7 +165,7 @@ def outage_sessions(responses: DataFrame, runs: DataFrame, folder: str) -> Strea
 
         def regroup(incidents: DataFrame) -> DataFrame:
             since = _moment(incidents.where(in_reach), F.least(F.min("started_at"), F.lit(earliest)))
-            regrouped = calls.outage_incidents(log.read().where(F.col("requested_at") >= since))
+            regrouped = calls.outage_incidents(log.read(since))
             return incidents.where(~in_reach).unionByName(regrouped.where(in_reach))
 
         table.revise(regroup, batch)
@@ -182,7 +182,7 @@ def count_alerts(responses: DataFrame, folder: str, usual_delay: timedelta = USU
     """
     spark, moment = responses.sparkSession, F.col("requested_at")
     answers = calls.usable_answers(responses)
-    log = BatchLog(spark, f"{folder}/answers", answers.schema)
+    log = BatchLog(spark, f"{folder}/answers", answers.schema, "requested_at")
     settled = RevisedTable(spark, f"{folder}/settled", answers.schema)
     table = RevisedTable(spark, f"{folder}/alerts", schemas.ALERTS)
 
@@ -190,15 +190,15 @@ def count_alerts(responses: DataFrame, folder: str, usual_delay: timedelta = USU
         earliest = _moment(log.write(rows, batch), F.min(moment))
         if earliest is None:
             return
-        logged, is_old = log.read(), moment < earliest - usual_delay
+        is_old = moment < earliest - usual_delay
 
         def settle(known: DataFrame) -> DataFrame:
             known_until = _moment(known, F.max(moment))
             if known_until is None or earliest <= known_until:
-                return calls.last_answers(logged.where(is_old))
-            return calls.last_answers(known.unionByName(logged.where(is_old & (moment > known_until))))
+                return calls.last_answers(log.read().where(is_old))
+            return calls.last_answers(known.unionByName(log.read(known_until).where(is_old & (moment > known_until))))
 
-        context = settled.revise(settle, batch).unionByName(logged.where(~is_old))
+        context = settled.revise(settle, batch).unionByName(log.read(earliest - usual_delay))
         renewed = calls.count_alerts(context).where(moment >= earliest)
         table.revise(lambda alerts: alerts.where(moment < earliest).unionByName(renewed), batch)
 

@@ -46,6 +46,11 @@ def land(root: str, name: str, document: dict | str) -> None:
     path.write_text(document if isinstance(document, str) else json.dumps(document, indent=2), encoding="utf-8")
 
 
+def file_times(folder: str | Path) -> dict[Path, int]:
+    """When each data file below a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("[!._]*") if path.is_file()}
+
+
 def _tuples(arrow: pa.Table) -> list[tuple]:
     def plain(value):
         return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value

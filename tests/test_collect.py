@@ -112,6 +112,13 @@ def test_all_tasks_together_keep_the_quota_and_pass_on_the_timeout(spark):
     assert busiest_second <= quota + tasks
 
 
+def test_live_outcomes_are_stored_before_anything_can_compute_them_again(spark):
+    catalog = table(spark, schemas.REGIONS, [("Holm", "p", "a")])
+    requests = plan_requests(start_runs(catalog, MORNING, DATED), catalog, DEFAULT_CATEGORIES)
+    outcomes = fetch_counts(requests, live_answers(lambda body, timeout: str(time.time_ns()), 1000))
+    assert_same_rows(outcomes, rows_of(outcomes.repartition(2)))
+
+
 def test_http_calls_carry_the_key_but_their_errors_do_not(monkeypatch):
     sent = []
 

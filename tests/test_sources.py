@@ -13,7 +13,7 @@ from placetally.sources.catalog import read_regions, write_regions
 from placetally.sources.history import read_history
 from placetally.sources.landing import LandingArchive, LandingFolder, list_snapshots, read_snapshots, write_snapshots
 from placetally.sources.storage import Scratch
-from placetally.sources.warehouse import export_serving, replace_table, with_stored_position
+from placetally.sources.warehouse import export_serving, read_serving, replace_table, with_stored_position
 from tests.odd_tables import REGIONS
 from tests.support import assert_same_rows, land, rows_of, table, utc
 
@@ -55,6 +55,19 @@ def test_catalog_keys_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_regions(spark, str(tmp_path)), REGIONS)
 
 
+def test_a_catalog_can_be_one_file(spark, tmp_path):
+    land(str(tmp_path), "my places/_north.json", {"Holm": "p"})
+    land(str(tmp_path), "my places/south.json", {"Sund": "q"})
+    assert rows_of(read_regions(spark, str(tmp_path / "my places/_north.json"))) == [("Holm", "p", "_north")]
+
+
+def test_the_folders_of_one_collector_are_listed_by_many_tasks(spark, tmp_path):
+    for day in range(200):
+        land(str(tmp_path), f"a/maps_data/{day}/deep/er/maps_data.json", "")
+    tasks = rows_of(LandingFolder(spark, str(tmp_path)).files().selectExpr("spark_partition_id()"))
+    assert len(tasks) == 200 and max(map(tasks.count, tasks)) < 100
+
+
 def test_a_broken_catalog_fails_the_job(spark, tmp_path):
     land(str(tmp_path), "north.json", "[]")
     with pytest.raises(SparkRuntimeException, match="north.json"):
@@ -87,7 +100,7 @@ def test_an_export_over_many_files_is_in_order_and_replaces_only_the_earlier_exp
     assert_same_rows(with_stored_position(export).select("excellence_rank", "position"), zip(*[range(1, 101)] * 2))
 
     export_serving(table(session, schemas.METRICS, []), str(tmp_path))
-    emptied = spark.read.parquet(str(tmp_path / "dashboard_metrics"))
+    emptied = spark.read.parquet(*read_serving(spark, str(tmp_path)).inputFiles())
     assert emptied.isEmpty() and emptied.schema == schemas.SERVING and (tmp_path / "page.md").exists()
 
 

@@ -1,5 +1,6 @@
 """Every stream gets shuffled input in three deliveries, with a restart after each and one replayed batch."""
 
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
@@ -18,6 +19,7 @@ from placetally.queries.loading import BACKLOG_RECORDS_SQL
 from placetally.sources.history import read_ledger, read_records
 from placetally.sources.landing import LandingFolder
 from placetally.sources.tables import TABLE_SCHEMAS, Tables
+from placetally.sources.warehouse import read_serving
 from placetally.streaming import listings, loading, monitoring
 from placetally.streaming.job import StreamJob
 from tests.odd_tables import odd_tables
@@ -153,6 +155,56 @@ def test_late_files_are_loaded_and_bad_ones_do_not_stop_the_stream(spark, settin
     assert_same_rows(read_ledger(spark, settings.ledger), [(names[1],), (names[3],)])
 
 
+def test_the_stream_loads_hidden_names_as_the_backfill_does(spark, settings):
+    names = [f"{folder}/2025-08-01/maps_data.json" for folder in ("a", "_x", ".x", "b/_old")]
+    names += ["c/_cafe_restaurant_data_20250801_120000.json", "d/2025-08-01/.maps_data.json"]
+    for name in names:
+        land(settings.landing, name, {"Holm": {"cafes": {"count": 1}}})
+    assert_same_rows(loading.ingest_stream(spark, settings).catch_up().select("file_name"), zip(names))
+
+
+def test_a_batch_skips_the_twins_of_departed_files_and_reads_no_other_date(spark, settings):
+    def name(collector: str, folder: str = "maps_data") -> str:
+        return f"{collector}/{folder}/2025-08-02/maps_data.json"
+
+    document = {"Holm": {"cafes": {"count": 10}}}
+    land(settings.landing, name("backfilled"), document)
+    ingest.ingest_backfill(spark, settings)
+    Path(settings.landing, name("backfilled")).unlink()
+    for collector, body in {"streamed": document, "unusable": "{}"}.items():
+        land(settings.landing, name(collector), body)
+    loading.ingest_stream(spark, settings).catch_up()
+    for collector in ("streamed", "unusable"):
+        Path(settings.landing, name(collector)).unlink()
+
+    for folder in (settings.ledger, settings.rejects):
+        # A broken file, made up for this test, which fails any batch that reads its date.
+        land(folder, "snapshot_date=2025-08-01/broken.parquet", "not Parquet")
+    for collector in ("backfilled", "streamed", "unusable", "new"):
+        land(settings.landing, name(collector, "backup"), document)
+    history = loading.ingest_stream(spark, settings).catch_up()
+    assert_same_rows(history.select("file_name"), zip([name("backfilled"), name("streamed"), name("new", "backup")]))
+
+
+def test_export_and_metrics_table_include_what_another_loader_added_between_two_runs(spark, settings):
+    def stream() -> None:
+        loading.dashboard_refresh(spark, settings).catch_up()
+
+    def replayed() -> None:
+        _stop_before_saving_progress(loading.dashboard_refresh(spark, settings))
+        stream()
+
+    for day, load in enumerate([stream, lambda: ingest.ingest_backfill(spark, settings), replayed], start=1):
+        land(settings.landing, f"a/x/2025-08-0{day}/maps_data.json", {"ABC"[day - 1]: {"cafes": {"count": day}}})
+        load()
+    for stored in (read_serving(spark, settings.serving), spark.table(f"{settings.database}.dashboard_metrics")):
+        assert_same_rows(stored.select("city", "total_count"), [("A", 1), ("B", 2), ("C", 3)])
+
+    (first_file,) = Path(settings.history).glob("*-01/*.parquet")
+    first_file.unlink()
+    assert_same_rows(loading.dashboard_refresh(spark, settings).result().select("city"), zip("BC"))
+
+
 def test_a_running_stream_renews_the_export_as_files_land(spark, settings):
     Path(settings.landing).mkdir(parents=True)
     job = loading.dashboard_refresh(spark, settings)
@@ -162,7 +214,9 @@ def test_a_running_stream_renews_the_export_as_files_land(spark, settings):
             name = f"a/maps_data/2025-08-0{day}/maps_data.json"
             land(settings.landing, f"{name}.tmp", {"Holm": {"cafes": {"count": day}}})
             Path(settings.landing, f"{name}.tmp").rename(Path(settings.landing, name))
-            query.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while rows_of(job.result(), "total_count") != [(day,)] and time.monotonic() < deadline:
+                query.awaitTermination(1)
             assert rows_of(job.result(), "total_count") == [(day,)]
     finally:
         query.stop()

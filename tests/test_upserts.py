@@ -1,5 +1,6 @@
 """Tables that are kept current by merging."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -10,8 +11,9 @@ from placetally.plans.upserts import upsert_metrics, upsert_venues
 from placetally.queries.venues import VENUE_CURRENT_UPSERT_SQL
 from placetally.sources import incremental
 from placetally.sources.incremental import BatchLog, RevisedTable
+from placetally.sources.storage import touch
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, file_times, rows_of, table, utc
 
 
 def test_metrics_follow_each_citys_newest_load(spark, tmp_path):
@@ -35,6 +37,39 @@ def test_venue_rows_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_pat
     assert_matches_sql(current, odd_dir, VENUE_CURRENT_UPSERT_SQL)
 
 
+def test_one_listed_venue_replaces_only_its_bucket(spark, tmp_path):
+    def merge(day: int, venues: range, **layout: int):
+        rows = ((date(2025, 8, day), venue, "p", ["cafe"], 4.0) for venue in venues)
+        return upsert_venues(table(spark, schemas.VENUES, rows), str(tmp_path), **layout)
+
+    merge(1, range(200), buckets=5)
+    before = file_times(tmp_path)
+    current = merge(8, range(1))
+    assert len({path.parent for path, _ in file_times(tmp_path).items() ^ before.items()}) == 1
+    assert_same_rows(current.select("venue_id", "active"), [(venue, venue == 0) for venue in range(200)])
+
+
+def test_a_log_keeps_a_bounded_number_of_folders_through_stops_and_replays(spark, tmp_path, monkeypatch):
+    def stop_after_one_commit(session, marker: str) -> None:
+        touch(session, marker)
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "RECENT_BATCHES", 3)
+    schema, days = "moment timestamp, value long", [utc("2025-08-01T23:00"), utc("2025-08-02")]
+    log = BatchLog(spark, str(tmp_path), table(spark, schema, []).schema, "moment")
+    for batch in range(11):
+        rows = table(spark, schema, ((day, batch) for day in days))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(incremental, "touch", stop_after_one_commit)
+            log.write(rows, batch)
+        log.write(rows, batch)
+
+    assert_same_rows(log.read(), [(day, batch) for day in days for batch in range(11)])
+    assert_same_rows(log.latest(["moment"]), [(day, 10) for day in days])
+    assert len({path.parent for path in file_times(tmp_path)}) == 3 + 2 * len(days)
+    assert log.read(days[1]).count() == 11 and not any("2025-08-01" in path for path in log.read(days[1]).inputFiles())
+
+
 def test_a_revision_counts_only_once_it_is_committed(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
