@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placetally import schemas
 from placetally.functions.file_names import DATED, LEGACY
-from placetally.operators.collection import AnswerSource, start_runs
-from placetally.plans import collect, ingest, maintenance, publish, refresh
+from placetally.operators.collection import AnswerSource, replayed_answers, start_runs
+from placetally.plans import collect, ingest, maintenance, publish, refresh, takeover
 from placetally.queries import all_queries
 from placetally.session import apply_defaults
 from placetally.settings import Settings
+from placetally.sources.buckets import CATALOG, Buckets
 from placetally.sources.catalog import read_regions
 from placetally.sources.landing import LandingArchive, LandingFolder
 from placetally.sources.service import http_fetch, live_answers
-from placetally.sources.storage import require_apart
+from placetally.sources.storage import Scratch, require_apart
 from placetally.streaming import loading
 
 KEY_VARIABLE = "PLACETALLY_ACCESS_KEY"
@@ -45,18 +46,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    given = {name: getattr(args, name) for name in (*_TEXT_SETTINGS, "threshold")}
+    given = {name: getattr(args, name) for name in (*_TEXT_SETTINGS, "threshold", "single_collector")}
     overrides = {name: value for name, value in given.items() if value is not None}
     return Settings.under(args.root, inherited_history=tuple(args.inherited_history), **overrides)
 
 
-def _service(args: argparse.Namespace) -> AnswerSource:
+def _regions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Scratch(spark).keep(read_regions(spark, args.catalog))
+
+
+def _service(spark: SparkSession, args: argparse.Namespace) -> AnswerSource:
+    if args.replay:
+        return replayed_answers(spark.read.schema(schemas.RECORDED_ANSWERS).parquet(args.replay))
     return live_answers(http_fetch(args.endpoint, os.environ.get(KEY_VARIABLE, ""), dict(args.header)), args.quota)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The daily job: call the service, land and load the snapshots, and renew the dashboard's tables."""
-    settings, answers, regions = _settings(args), _service(args), read_regions(spark, args.catalog)
+    settings, answers, regions = _settings(args), _service(spark, args), _regions(spark, args)
     refresh.daily_refresh(start_runs(regions, args.now, DATED), regions, answers, settings)
     return publish.refresh_dashboard(spark, settings)
 
@@ -64,19 +71,26 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh_from_venues(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The daily job, counting venue listings instead of calling the service."""
     settings, venues = _settings(args), spark.read.schema(schemas.VENUES).parquet(args.venues)
-    refresh.daily_refresh_from_venues(venues, read_regions(spark, args.catalog), settings)
+    refresh.daily_refresh_from_venues(venues, _regions(spark, args), settings)
     return publish.refresh_dashboard(spark, settings)
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Collect and load in the buckets of an earlier setup, keeping their layout and their marker files."""
+    buckets, answers = Buckets(spark, args.buckets, args.collector), _service(spark, args)
+    regions = Scratch(spark).keep(buckets.regions(args.catalog_name))
+    return takeover.run_in_buckets(start_runs(regions, args.now, DATED), regions, answers, buckets, _settings(args))
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Call the service now for one city or all of them, and land time-stamped snapshots."""
-    settings, answers, regions = _settings(args), _service(args), read_regions(spark, args.catalog)
+    settings, answers, regions = _settings(args), _service(spark, args), _regions(spark, args)
     return collect.collect(start_runs(regions, args.now, LEGACY, args.city), regions, answers, settings)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load each collector's newest snapshot into the history."""
-    return ingest.ingest_latest(spark, _settings(args), args.now, per_collector=not args.single_collector)
+    return ingest.ingest_latest(spark, _settings(args), args.now)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,14 +114,19 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the history against its rules, and store the offending rows."""
-    settings, regions = _settings(args), read_regions(spark, args.catalog)
+    settings, regions = _settings(args), _regions(spark, args)
     history = publish.whole_history(spark, settings)
     return maintenance.validate_history(history, regions, settings.categories, args.target)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a copy of the history by load day, without repeats and bad rows."""
-    return maintenance.clean_history(spark, _settings(args).history, args.target)
+    return maintenance.clean_history(spark, publish.history_paths(spark, _settings(args)), args.target)
+
+
+def _sync_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write and publish a history without retired cities and without regions that are counted twice."""
+    return maintenance.sync_with_catalog(_regions(spark, args), _settings(args), args.target)
 
 
 def _scrub(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -143,9 +162,12 @@ def _parser() -> argparse.ArgumentParser:
     for name in _TEXT_SETTINGS:
         places.add_argument(f"--{name}", help=f"overrides the {name} setting")
     places.add_argument("--threshold", type=float, help="lowest rating that counts as top-rated")
+    places.add_argument("--single-collector", action="store_true", help="the landing folder has no collector folders")
     places.add_argument("--inherited-history", nargs="+", default=(), metavar="PATH", help="older, read-only history")
-    catalog.add_argument("--catalog", required=True, help="folder with one <collector>.json per collector")
-    service.add_argument("--endpoint", required=True, help=f"the count service's URL; its key is ${KEY_VARIABLE}")
+    catalog.add_argument("--catalog", required=True, help="a <collector>.json, or a folder of them")
+    source = service.add_mutually_exclusive_group(required=True)
+    source.add_argument("--endpoint", help=f"the count service's URL; its key is ${KEY_VARIABLE}")
+    source.add_argument("--replay", metavar="PATH", help="take the answers from a stored recorded_answers query")
     service.add_argument("--quota", type=float, default=10.0, help="calls per second for the whole cluster")
     service.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     clock.add_argument("--now", type=_utc_time, default=datetime.now(UTC), help="ISO time to use as the present")
@@ -165,8 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--venues", required=True, help="Parquet venue listings")
     command = add("collect", _collect, places, catalog, service, clock)
     command.add_argument("city", nargs="?", help="an exact catalog key")
-    command = add("ingest", _ingest, places, clock)
-    command.add_argument("--single-collector", action="store_true", help="the landing folder has no collector folders")
+    command = add("take-over", _take_over, places, service, clock)
+    command.add_argument("buckets", help="folder with one bucket per collector, or with --collector, one bucket")
+    command.add_argument("--collector", help="the name that the history gives a single bucket")
+    command.add_argument("--catalog-name", default=CATALOG, help="path of the catalog file inside each bucket")
+    add("ingest", _ingest, places, clock)
     add("backfill", _backfill, places)
     add("publish", _publish, places)
     command = add("watch", _watch, places)
@@ -174,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     add("validate", _validate, places, catalog, target)
     add("clean", _clean, places, target)
+    add("sync-catalog", _sync_catalog, places, catalog, target)
     add("scrub", _scrub, places, target)
     add("archive", _archive, places, target)
     command = add("import-markers", _import_markers, places)

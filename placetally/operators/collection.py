@@ -134,6 +134,12 @@ def recorded_answers(responses: DataFrame) -> AnswerSource:
     return lambda requests: requests.join(answers, CALL, "left")
 
 
+def replayed_answers(stored: DataFrame) -> AnswerSource:
+    """Answer calls from a table with one ``response`` per request ``body``. A request without one fails."""
+    error = F.when(F.isnull("response"), "no recorded answer")
+    return lambda requests: requests.join(stored.select("body", "response"), "body", "left").withColumn("error", error)
+
+
 def listed_answers(venues: DataFrame, categories: Categories) -> AnswerSource:
     """Answer calls by counting the venue listing of the run's day."""
     counts = region_counts(venues, categories)

@@ -1,29 +1,40 @@
 """Jobs that repair or audit stored data. They write to new places and leave their input as it is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.categories import Categories
 from placetally.functions.measures import sum_or_zero
+from placetally.operators.history_quality import with_catalog_verdict
 from placetally.operators.metrics import load_date
 from placetally.operators.snapshot_content import scrub_access_keys
 from placetally.operators.validation import offending_rows, quarantine_reason, rule_findings, validation_summary
+from placetally.plans.publish import export_metrics, history_paths, materialize_metrics
+from placetally.settings import Settings
+from placetally.sources.buckets import MARKER_SUFFIX
 from placetally.sources.history import mark_processed, read_history, read_ledger
-from placetally.sources.storage import Scratch, read_parquet, replace_parquet, require_apart, require_existing
+from placetally.sources.storage import Scratch, exists, read_parquet, replace_parquet, require_apart
 from placetally.sources.text_files import list_files
 
-_MARKER_SUFFIX = ".processed"
+
+def _source_rows(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
+    """The history at some paths, of which one at least must exist and none may overlap the output."""
+    if not any(exists(spark, source) for source in sources):
+        raise FileNotFoundError(f"no such file or folder: {', '.join(sources)}")
+    for source in sources:
+        require_apart(spark, source, target)
+    return read_history(spark, *sources)
 
 
-def clean_history(spark: SparkSession, source: str, target: str) -> DataFrame:
+def clean_history(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
     """Rewrite a history without repeats and bad rows, and account for every row per load day.
 
     Sound rows go to ``target/history``, partitioned by ``load_date``. The others go to ``target/quarantine``
     with their reason. A rerun replaces both.
     """
-    require_existing(spark, source)
-    require_apart(spark, source, target)
-    rows = read_history(spark, source).withColumns({"reason": quarantine_reason(), "load_date": load_date()})
+    rows = _source_rows(spark, sources, target).withColumns({"reason": quarantine_reason(), "load_date": load_date()})
     sound = rows.where("reason IS NULL").drop("reason").distinct()
     # Rebalancing gives a small day one file and still splits a large day over many tasks.
     kept = replace_parquet(sound.hint("rebalance", "load_date"), f"{target}/history", "load_date")
@@ -45,6 +56,20 @@ def clean_history(spark: SparkSession, source: str, target: str) -> DataFrame:
     )
 
 
+def sync_with_catalog(regions: DataFrame, settings: Settings, target: str) -> DataFrame:
+    """Publish a history without retired cities, in which each region has one name, and return the serving export.
+
+    The new history goes to ``target/history``; use it as the history from then on. All other rows go unchanged to
+    ``target/set_aside``, with their reason. A rerun replaces both.
+    """
+    spark = regions.sparkSession
+    judged = with_catalog_verdict(_source_rows(spark, history_paths(spark, settings), target), regions)
+    renamed = judged.where("reason IS NULL").withColumn("city", F.col("main_city")).drop("main_city", "reason")
+    replace_parquet(judged.where("reason IS NOT NULL").drop("main_city"), f"{target}/set_aside")
+    materialize_metrics(replace_parquet(renamed, f"{target}/history"), settings)
+    return export_metrics(spark, settings)
+
+
 def validate_history(history: DataFrame, regions: DataFrame, categories: Categories, target: str) -> DataFrame:
     """Store the rows that break a rule in ``target/violations``, and return the violations per rule."""
     findings = Scratch(history.sparkSession).keep(rule_findings(history, regions, categories))
@@ -66,6 +91,6 @@ def scrub_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
 def import_markers(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
     """Take over from a loader that left an empty ``<file name>.processed`` per loaded file; return the ledger."""
     name = F.col("file_name")
-    markers = list_files(spark, folder).where(name.endswith(_MARKER_SUFFIX))
-    mark_processed(markers.withColumn("file_name", F.left(name, F.length(name) - len(_MARKER_SUFFIX))), ledger)
+    markers = list_files(spark, folder).where(name.endswith(MARKER_SUFFIX))
+    mark_processed(markers.withColumn("file_name", F.left(name, F.length(name) - len(MARKER_SUFFIX))), ledger)
     return read_ledger(spark, ledger)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.file_names import DATED, LEGACY
 from placetally.operators import calls, collection
-from placetally.operators.collection import CALL, recorded_answers
+from placetally.operators.collection import CALL
 from placetally.operators.snapshot_content import snapshot_members
 from placetally.operators.venue_counts import area_counts
 from placetally.plans.collect import collect
@@ -13,6 +13,7 @@ from placetally.queries.venues import AREA_COUNTS_SQL
 from placetally.queries.workspace import empty_workspace
 from placetally.sources.landing import LandingFolder
 from placetally.sources.tables import Tables
+from placetally.sources.warehouse import replace_table
 
 # Adds shape and count to a relation whose column "answer" is JSON or null.
 COUNTS_TEMPLATE = r"""
@@ -65,7 +66,7 @@ def _requests(tables: Tables) -> DataFrame:
 
 
 def _outcomes(tables: Tables) -> DataFrame:
-    return collection.fetch_counts(_requests(tables), recorded_answers(tables.responses))
+    return collection.fetch_counts(_requests(tables), collection.recorded_answers(tables.responses))
 
 
 def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,28 @@ def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 FETCH_COUNTS_SQL = f"SELECT run_id, city, category, response, failure AS error FROM ({CALL_OUTCOMES_SQL})"
 
 
+def recorded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of each request's newest logged answer, from which a collection can be replayed."""
+    tables = Tables(spark, data_dir)
+    settings = empty_workspace(tables)
+    answers = calls.newest_answers(tables.responses, tables.regions, tables.categories)
+    return replace_table(answers, settings.database, "recorded_answers", settings.warehouse)
+
+
+RECORDED_ANSWERS_SQL = f"""
+    WITH requests AS (SELECT city, category, {REQUEST_BODY_SQL} AS body FROM regions, categories),
+    calls AS (
+        SELECT *, row_number() OVER (PARTITION BY body ORDER BY requested_at DESC, run_id DESC, city DESC) AS age,
+               if(error IS NULL AND try_cast(response AS JSON) IS NOT NULL, age, NULL) AS answer_age
+        FROM (SELECT DISTINCT * FROM responses) JOIN requests USING (city, category)
+    )
+    SELECT body, arg_min(response, answer_age) AS response, arg_min(run_id, answer_age) AS run_id,
+           timezone('UTC', arg_min(requested_at, answer_age)) AS requested_at,
+           coalesce(min(answer_age) - 1, count(age)) AS failures_since
+    FROM (SELECT DISTINCT body FROM requests) LEFT JOIN calls USING (body) GROUP BY body
+"""
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cities each run attempted, and how many succeeded."""
     tables = Tables(spark, data_dir)
@@ -140,7 +163,7 @@ def collect_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     settings = empty_workspace(tables, categories=tables.categories)
     runs = tables.runs.where(F.col("layout") == DATED)
-    report = collect(runs, tables.regions, recorded_answers(tables.responses), settings)
+    report = collect(runs, tables.regions, collection.recorded_answers(tables.responses), settings)
     landed = report.where("status = 'landed'").select("file_name")
     return snapshot_members(LandingFolder(spark, settings.landing).read(landed))
 
@@ -161,7 +184,7 @@ def collect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     settings = empty_workspace(tables, categories=tables.categories)
     runs = tables.runs.where(F.col("layout") == LEGACY)
-    return collect(runs, tables.regions, recorded_answers(tables.responses), settings)
+    return collect(runs, tables.regions, collection.recorded_answers(tables.responses), settings)
 
 
 COLLECT_ON_DEMAND_SQL = f"""

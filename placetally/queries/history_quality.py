@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placetally import schemas
 from placetally.operators import history_quality
+from placetally.operators.joins import join_matching_nulls
+from placetally.operators.metrics import dashboard_metrics
 from placetally.plans import maintenance
-from placetally.queries.dashboard import DASHBOARD_METRICS_SQL, LOADED_ROWS_SQL
+from placetally.queries.dashboard import DASHBOARD_METRICS_SQL, LOADED_ROWS_SQL, METRICS_TEMPLATE
+from placetally.queries.workspace import empty_workspace
+from placetally.sources.history import read_history
 from placetally.sources.storage import Scratch
 from placetally.sources.tables import Tables
 
@@ -18,7 +23,7 @@ _SERIES_ORDER_SQL = "PARTITION BY city, place_type, rating_filter ORDER BY inges
 def history_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history by load day without repeats and bad rows, and account for each day's rows."""
     source = Tables(spark, data_dir).path("raw_maps_data")
-    return maintenance.clean_history(spark, source, Scratch(spark).folder)
+    return maintenance.clean_history(spark, [source], Scratch(spark).folder)
 
 
 HISTORY_CLEANUP_SQL = """
@@ -192,3 +197,30 @@ CITY_SPELLING_VARIANTS_SQL = """
     FULL JOIN (SELECT city, count(*) AS loaded FROM raw_maps_data WHERE city IS NOT NULL GROUP BY city) USING (city)
     WINDOW same_name AS (PARTITION BY lower(nfc_normalize(trim(city, ' ')))) QUALIFY spellings > 1
 """
+
+
+def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export of a history that follows the catalog, with each row's earlier rank and its city's history rows."""
+    tables, target = Tables(spark, data_dir), Scratch(spark).folder
+    settings = empty_workspace(tables, history=tables.path("raw_maps_data"))
+    export = maintenance.sync_with_catalog(tables.regions, settings, target)
+    old_ranks = dashboard_metrics(tables.history).selectExpr("city", "place_type", "excellence_rank AS old_rank")
+    sizes = read_history(spark, f"{target}/history").groupBy("city").count().withColumnRenamed("count", "history_rows")
+    ranked = join_matching_nulls(export, old_ranks, ["city", "place_type"], "left")
+    return ranked.join(sizes, "city").select(*_SYNCED_FIGURES, "old_rank", "history_rows")
+
+
+_SYNCED_FIGURES = [name for name in schemas.METRICS.names if name not in ("readable_timestamp", "place_type_display")]
+CATALOG_SYNC_SQL = f"""
+    WITH synced AS (
+        SELECT history.* REPLACE (main_city AS city)
+        FROM raw_maps_data history
+        JOIN (SELECT city, min(city) OVER (PARTITION BY place_id) AS main_city FROM regions) USING (city)
+        WHERE ingestion_timestamp IS NOT NULL
+        QUALIFY history.city = min(history.city) OVER (PARTITION BY main_city, ingestion_timestamp)
+    )
+    SELECT new.* EXCLUDE (readable_timestamp, place_type_display), old.excellence_rank AS old_rank,
+           (SELECT count(*) FROM synced WHERE synced.city = new.city) AS history_rows
+    FROM ({METRICS_TEMPLATE.format(history="synced")}) new LEFT JOIN ({DASHBOARD_METRICS_SQL}) old
+      ON old.city = new.city AND old.place_type IS NOT DISTINCT FROM new.place_type
+"""

@@ -11,16 +11,18 @@ from placetally.queries.dashboard import LOADED_ROWS_SQL
 from placetally.sources.storage import Scratch, replace_parquet
 from placetally.sources.tables import Tables
 
-SNAPSHOT_FILES_SQL = r"""
-    SELECT *, split_part(file_name, '/', 1) AS collector,
-           CASE WHEN contains(file_name, 'cafe_restaurant_data_')
-                THEN split_part(file_name, '_', -2) || '_' || replace(split_part(file_name, '_', -1), '.json', '')
-                ELSE rpad(replace(regexp_extract(file_name, '/(\d{4}-\d{2}-\d{2})/', 1), '-', ''), 8, '0') || '_000000'
-           END AS sort_key,
-           try_strptime(regexp_extract(sort_key, '^\d{8}_\d{6}$'), '%Y%m%d_%H%M%S') AS name_time,
+IS_SNAPSHOT_SQL = r"suffix(file_name, '.json') AND regexp_matches(file_name, 'cafe_restaurant_data_|maps_data\.json')"
+SORT_KEY_SQL = r"""
+    CASE WHEN contains(file_name, 'cafe_restaurant_data_')
+         THEN split_part(file_name, '_', -2) || '_' || replace(split_part(file_name, '_', -1), '.json', '')
+         ELSE rpad(replace(regexp_extract(file_name, '/(\d{4}-\d{2}-\d{2})/', 1), '-', ''), 8, '0') || '_000000'
+    END
+"""
+SNAPSHOT_FILES_SQL = rf"""
+    SELECT *, split_part(file_name, '/', 1) AS collector, {SORT_KEY_SQL} AS sort_key,
+           try_strptime(regexp_extract(sort_key, '^\d{{8}}_\d{{6}}$'), '%Y%m%d_%H%M%S') AS name_time,
            file_name IN (SELECT file_name FROM processed_files) AS processed
-    FROM snapshots
-    WHERE suffix(file_name, '.json') AND regexp_matches(file_name, 'cafe_restaurant_data_|maps_data\.json')
+    FROM snapshots WHERE {IS_SNAPSHOT_SQL}
 """
 SNAPSHOT_DOCUMENTS_SQL = """
     SELECT *, if(json_type(try_cast(body AS JSON)) = 'OBJECT', try_cast(body AS JSON), NULL) AS document

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from placetally import cli, schemas
+from placetally.categories import DEFAULT_CATEGORIES
 from placetally.queries.dashboard import KPI_METRICS_SQL
+from placetally.settings import Settings
 from tests.support import assert_matches_sql, land, rows_of, write_parquet
 
 SERVICE = ["--endpoint", "https://counts.example.invalid", "--quota", "1000"]
@@ -59,6 +61,25 @@ def test_refresh_from_venues(run, catalog, tmp_path):
     assert (cards["avg_cafe_top_rated"], cards["avg_restaurant_top_rated"]) == ("25.0%", None)
 
 
+def test_a_single_collector_with_one_catalog_file_and_its_own_threshold(run, catalog, tmp_path):
+    venues, ratings = tmp_path / "venues.parquet", enumerate([4.9, 4.2, 3.0])
+    write_parquet(venues, schemas.VENUES, [(date(2025, 8, 1), n, "p1", ["cafe"], rating) for n, rating in ratings])
+    options = ["--catalog", f"{catalog[1]}/north.json", "--single-collector", "--threshold", "4.0"]
+    assert dict(rows_of(run("refresh-from-venues", *options, "--venues", str(venues))))["avg_cafe_top_rated"] == "66.7%"
+    assert (tmp_path / "landing/maps_data/2025-08-01/maps_data.json").exists()
+
+
+def test_a_threshold_that_no_category_asks_for_is_refused():
+    with pytest.raises(ValueError, match="no category asks"):
+        Settings.under("root", threshold=4.0, categories=DEFAULT_CATEGORIES)
+
+
+def test_clean_reads_the_inherited_history(run, tmp_path):
+    write_parquet(tmp_path / "older.parquet", schemas.HISTORY, [(1, "Holm", "cafe", None, 7)])
+    report = run("clean", "--inherited-history", str(tmp_path / "older.parquet"), "--target", str(tmp_path / "clean"))
+    assert rows_of(report, "count_sum") == [(7,)]
+
+
 @pytest.mark.parametrize("key, city, problem", [("", "Holm", "missing settings: access key"), ("k", "holm", "no city")])
 def test_collect_stops_with_a_message_before_any_call(run, catalog, monkeypatch, capsys, tmp_path, key, city, problem):
     monkeypatch.setenv(cli.KEY_VARIABLE, key)

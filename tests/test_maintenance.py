@@ -17,12 +17,12 @@ SOUND = (LOAD, "Holm", "cafe", None, 5)
 def test_cleanup_replaces_its_output_and_keeps_its_source(spark, tmp_path):
     source, target = tmp_path / "source.parquet", tmp_path / "clean"
     write_parquet(source, schemas.HISTORY, [(nanos("2025-07-01"), "Old", "cafe", None, 1)])
-    clean_history(spark, str(source), str(target))
+    clean_history(spark, [str(source)], str(target))
 
     negative, undated = (LOAD, "Holm", "cafe", 4.5, -1), (None, "Holm", "cafe", None, 1)
     write_parquet(source, schemas.HISTORY, [SOUND, SOUND, negative, negative, undated])
     before = source.read_bytes()
-    report = clean_history(spark, str(source), str(target))
+    report = clean_history(spark, [str(source)], str(target))
 
     assert_same_rows(report, [(date(2025, 8, 1), 4, 2, 1, 1, 5), (None, 1, 1, 0, 0, 0)])
     assert [path.name for path in target.glob("history/load_date=*")] == ["load_date=2025-08-01"]
@@ -34,10 +34,10 @@ def test_cleanup_replaces_its_output_and_keeps_its_source(spark, tmp_path):
 def test_cleanup_refuses_a_missing_source_and_an_overlapping_target(spark, tmp_path):
     source = tmp_path / "history"
     with pytest.raises(FileNotFoundError):
-        clean_history(spark, str(source), str(tmp_path / "clean"))
+        clean_history(spark, [str(source)], str(tmp_path / "clean"))
     write_parquet(source / "part.parquet", schemas.HISTORY, [SOUND])
     with pytest.raises(ValueError, match="overlaps"):
-        clean_history(spark, str(source), str(tmp_path))
+        clean_history(spark, [str(source)], str(tmp_path))
 
 
 def test_validation_stores_each_offender_with_its_rule(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from placetally.queries import all_queries
 from placetally.queries.snapshots import SNAPSHOT_FILES_SQL
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
@@ -25,7 +25,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
     "name", ["count_anomalies", "count_validity_periods", "failure_streaks", "stream_count_alerts"]
 )
 def test_slicing_busy_series_changes_no_result(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("placetally.operators.series.BUSY_ROWS", 8)
+    monkeypatch.setattr("placetally.operators.series.ONE_SLICE_POINTS", 1)
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
 
 
@@ -44,7 +44,9 @@ def test_only_estimates_and_models_lack_sql():
 @pytest.mark.parametrize(
     "name",
     [
+        "catalog_sync",
         "daily_refresh",
+        "daily_refresh_from_venues",
         "dashboard_report",
         "export_serving",
         "export_summary",
@@ -64,7 +66,8 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+    overall = [(None, 0, 0)] if name == "approx_distinct_venues" else []
+    assert rows_of(QUERIES[name](spark, empty_dir)) == overall
 
 
 def test_without_a_ledger_every_snapshot_is_unprocessed(spark, odd_dir, tmp_path):
