@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "1 2 3", "ÉÈ İı ß \U0001f600 漢字", "nul\x00l \x1c\x85 end", "it's we'LL"]
+ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "1 2 3", "ÉÈ İı ß \U0001f600 漢字", "a\x00b \x1c\x85 c", "it's we'LL"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -21,7 +21,8 @@ EXCHANGE = [("user", "q"), ("assistant", "a")]
 def _converted(spark, records: list, *layouts) -> list[tuple]:
     texts = [record if record is None or isinstance(record, str) else json.dumps(record) for record in records]
     converted = chat.canonical_turns(table(spark, "record string", zip(texts)), *layouts)
-    return [(name, turns and [tuple(t.values()) for t in turns]) for name, turns in rows_of(converted, "layout", "turns")]
+    rows = rows_of(converted, "layout", "turns")
+    return [(name, turns and [tuple(turn.values()) for turn in turns]) for name, turns in rows]
 
 
 def _with_turns(spark, rows: list[tuple]):
@@ -65,7 +66,8 @@ def test_field_paths_name_members_and_list_elements(spark):
 def test_the_mask_covers_the_escaped_assistant_text_in_bytes(spark):
     rows = [(1, 1, "assistant", "é</s>"), (1, 0, "user", r"a\b <i>")]
     formatted = r"<|role|>user<|text|>a\b <i></s><|role|>assistant<|text|>é<\/s></s>"
-    assert rows_of(chat.format_conversations(_with_turns(spark, rows))) == [(1, 0, formatted, [{"start": 56, "end": 63}])]
+    spans = [{"start": 56, "end": 63}]
+    assert rows_of(chat.format_conversations(_with_turns(spark, rows))) == [(1, 0, formatted, spans)]
 
 
 @pytest.mark.parametrize("template", [Template(), Template("[INST] ", "[/INST]\n", "«end»", reserved=())])
@@ -83,7 +85,7 @@ def test_hostile_odd_tied_and_repeated_turns_read_back_unchanged(spark, template
 
     expected = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
+        turns = sorted((at is None, at or 0, role or "", text or "") for key, at, role, text in rows if key == conv_id)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         expected.append((conv_id, len(turns), digest(whole), len(loss), digest(loss)))

@@ -23,7 +23,8 @@ LINKS = "<ul>" + "<li><a href='/x'>Another long page title</a> | </li>" * 20 + "
         BODY,
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}<aside>{NOISE}</aside></main><footer>{NOISE}",
         f"<div id='cookieBanner'>{NOISE}</div><div>{BODY}</div><div class='user-comments'><article>{NOISE}</article>",
-        f"<div><div>We use cookies.</div></div><div>{LINKS}</div><div>{BODY}</div><div><div><div>By us</div></div></div>",
+        f"<div><div>We use cookies.</div></div><div>{LINKS}</div><div>{BODY}</div>"
+        "<div><div><div>By us</div></div></div>",
         f"<div>We use cookies on this site.</div><div>{BODY}</div><div>Made by us.</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}</table>",
         f"<div>{NOISE}</div><article>{BODY}</article><div><h3>Replies</h3><p>{NOISE}</div>",
@@ -58,7 +59,8 @@ def test_text_inside_blocks(page, text):
 
 
 def test_odd_long_deep_and_repeated_pages(spark):
-    expected = dict.fromkeys([None, "", " ", "<p></p>", "<script>never closed", "<nav>menu</nav>", "<![x]><?", "<a"], "")
+    without_text = [None, "", " ", "<p></p>", "<script>never closed", "<nav>menu</nav>", "<![x]><?", "<a"]
+    expected = dict.fromkeys(without_text, "")
     expected |= {"\ufeffplain": "plain", "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep"}
     expected["<p>many words</p>" * 50_000] = "\n\n".join(["many words"] * 50_000)
     pages = with_extras(table(spark, "html string", [*zip(expected)] * 2), "text")

@@ -57,11 +57,15 @@ def test_the_whole_text_decides_and_mixing_lowers_the_score(spark, network):
 def test_only_texts_without_a_letter_are_undetermined(spark, network):
     docs = with_extras(documents(spark, [(None, text) for text in [*ODD_TEXTS, "\U0001f600 ²"] * 2]), "score")
     for text, lang, score in rows_of(identify_language(docs, network), "text", "lang_pred", "score"):
-        assert lang in SYLLABLES and 0 < score <= 1 if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in SYLLABLES and 0 < score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_the_filter_keeps_rows_unchanged(spark, network):
-    texts = [_text("ka", 99), _text("ak", 99), None, "42", _text("ka", 2_000) + _text("ak", 2_000) + _text("rare", 1_200)]
+    mixed = _text("ka", 2_000) + _text("ak", 2_000) + _text("rare", 1_200)
+    texts = [_text("ka", 99), _text("ak", 99), None, "42", mixed]
     docs = with_extras(documents(spark, enumerate(texts)), "score")
     assert rows_of(keep_identified(docs, network)) == [(0, texts[0], "score"), (1, texts[1], "score")]
     assert rows_of(keep_identified(docs, network, languages=["ak"]), "doc_id") == [(1,)]

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from placetally.llm import queries
 from placetally.llm.quality import QualityModel, fit_quality_model, score_quality, term_weights
@@ -36,7 +35,8 @@ def test_blocks_give_the_vote_of_the_exact_nearest_examples():
 def test_odd_long_and_repeated_rows_with_a_bounded_sample(spark):
     rows = [*((seed, _text(seed)) for seed in range(100)), (101, _text(101, 200_000)), (102, _text(102, 200_000))]
     docs = with_extras(documents(spark, [*rows, *rows[:9], *((None, text) for text in ODD_TEXTS)]), "score", "label")
-    marks = [*((seed, seed % 2) for seed in range(80)), (None, 1), (90, None), (91, 7), *((-n, 0) for n in range(1, 500))]
+    marks = [*((seed, seed % 2) for seed in range(80)), (None, 1), (90, None), (91, 7)]
+    marks += [(absent, 0) for absent in range(-500, 0)]
     model = fit_quality_model(docs, _labels(spark, marks * 2), max_examples=40)
     scored = rows_of(score_quality(docs, model), "doc_id", "text", "score")
     assert len(model.labels) == 40 and len(scored) == docs.count() and all(0 <= row[2] <= 1 for row in scored)
@@ -63,6 +63,6 @@ def test_held_out_labels_are_predicted_without_being_read(spark, medium_dir, tmp
     flipped = [(doc_id, 1 - quality if doc_id in held_out else quality) for doc_id, quality in truth.items()]
     _labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
-    predicted = dict(rows_of(queries.quality_scores(spark, str(tmp_path)).where(F.col("held_out")), "doc_id", "predicted"))
+    predicted = dict(rows_of(queries.quality_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted"))
     for quality in (0, 1):
         assert np.mean([predicted[doc_id] == quality for doc_id in held_out if truth[doc_id] == quality]) >= 0.95
