@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from placetally.sources.storage import Scratch
 
+# Candidates are scored in blocks that stay in the processor's cache.
+_CACHED_ROWS = 512
 _INDEX = "dimension int, shard int, forest binary"
 _ANSWERS = "query_id long, found array<struct<vec_id long, score double>>"
 _FOUND = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
@@ -48,34 +50,44 @@ class _Forest:
             for level, heights in enumerate(directions[tree] @ points.T):
                 starts = np.arange((2 << level) + 1) * count >> level + 1
                 node = np.repeat(np.arange(1 << level), np.diff(starts[::2]))
-                members[tree] = members[tree, np.lexsort((heights[members[tree]], node))]
+                # Heights lie between -1 and 1, so this orders each node's members and leaves them in their node.
+                members[tree] = members[tree, np.argsort(heights[members[tree]] + 4 * node)]
                 below, above = members[tree, starts[1::2] - 1], members[tree, starts[1::2]]
                 cuts[tree, 1 << level : 2 << level] = (heights[below] + heights[above]) / 2
         return cls(vectors, ids[np.lexsort((ids, which))], np.r_[0, np.cumsum(copies)], directions, cuts, members)
 
     def candidates(self, query: np.ndarray, budget: int) -> np.ndarray:
-        """The vectors in the most promising leaves of all trees, which hold ``budget`` entries together.
+        """The vectors in the most promising leaves of all trees, one per tree at least, up to ``budget`` entries.
 
         A branch costs the sum of the squared margins by which the query lies on the wrong side of its cuts.
         """
         count, (trees, depth, _) = len(self.vectors), self.directions.shape
-        heights = (self.directions[:, :, :-1] @ _unit(query / np.abs(query).max())).tolist()
-        queue, leaves = [(0.0, tree, 1) for tree in range(trees)], []
-        while queue and budget > 0:
+        heights = self.directions[:, :, :-1] @ _unit(query / np.abs(query).max())
+        # The query's own leaves cost nothing and would be taken first, so all trees are walked down to them at once.
+        queue, every, nodes = [], np.arange(trees), np.ones(trees, int)
+        for level in range(depth):
+            margins = heights[:, level] - self.cuts[every, nodes]
+            nodes = 2 * nodes + (margins > 0)
+            queue += zip(np.square(margins).tolist(), range(trees), (nodes ^ 1).tolist())
+        heapq.heapify(queue)
+        leaves, heights = list(enumerate(nodes.tolist())), heights.tolist()
+        while queue and len(leaves) * count < budget << depth:
             cost, tree, node = heapq.heappop(queue)
             for height in heights[tree][node.bit_length() - 1 :]:
                 margin = height - self.cuts.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - (1 << depth)
-            leaves.append(self.members[tree, leaf * count >> depth : (leaf + 1) * count >> depth])
-            budget -= len(leaves[-1])
-        return np.flatnonzero(np.bincount(np.concatenate(leaves)))
+            leaves.append((tree, node))
+        reached = np.zeros(count, bool)
+        bounds = ((tree, node * count >> depth, (node + 1) * count >> depth) for tree, node in leaves)
+        reached[np.concatenate([self.members[tree, start - count : end - count] for tree, start, end in bounds])] = True
+        return np.flatnonzero(reached)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, budget: int) -> list[tuple[int, float]]:
         found = self.candidates(query, budget)
+        blocks = (self.vectors.take(found[at : at + _CACHED_ROWS], axis=0) for at in range(0, len(found), _CACHED_ROWS))
         # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie in all shards.
-        scores = np.einsum("ij,j->i", self.vectors.take(found, axis=0), query)
+        scores = np.concatenate([np.einsum("ij,j->i", block, query) for block in blocks])
         enough = min(len(found), k + np.count_nonzero(self.ids == query_id))
         rows = []
         for at in np.flatnonzero(scores >= np.partition(scores, -enough)[-enough]):
