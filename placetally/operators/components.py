@@ -10,9 +10,9 @@ from placetally.operators.joins import join_matching_nulls, with_group_totals
 def connected_components(links: DataFrame, materialize: Materialize) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for every node that reaches a smaller one.
 
-    ``links`` has two columns of nodes. Rounds of the small-star and large-star steps (Kiveris et al., 2014) turn each
-    component into a star, in a number of rounds that is polylogarithmic in its size. The links never grow in number,
-    and no task needs all links of one node. ``materialize`` stores each round, the last one being the result.
+    ``links`` has two columns of nodes. Passes of the small-star and large-star steps (Kiveris et al., 2014) turn each
+    component into a star, in a number of passes that is polylogarithmic in its size. The links never grow in number,
+    and no task needs all links of one node. ``materialize`` stores each pass, the last one being the result.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other))

@@ -107,7 +107,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 
@@ -129,6 +129,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now. What was kept in it can no longer be read."""
         self._file_system.cancelDeleteOnExit(self._path)
         self._file_system.delete(self._path, True)
 
