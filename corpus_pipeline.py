@@ -52,10 +52,13 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Between two stages, the corpus lies as Parquet in the shared folder."""
-    docs, scratch = read_table(spark, data_dir, "documents"), Scratch(spark)
+    docs, earlier = read_table(spark, data_dir, "documents"), Scratch(spark)
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
+        scratch = Scratch(spark)
         docs = scratch.keep(stage(spark, docs, data_dir))
+        earlier.remove()
+        earlier = scratch
     return last(spark, docs, data_dir)
 
 
