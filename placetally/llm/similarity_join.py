@@ -61,19 +61,23 @@ class JoinResult:
     """``members`` has a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     reach), ``component_size`` and ``row_key``, with ``is_first`` true for the document that stands for the component.
 
-    ``links`` has verified pairs of different sets, enough to connect each component: ``doc_id`` and ``other_id``,
-    each the smallest id with that set, and their ``jaccard`` similarity.
+    ``links`` has verified pairs of different sets, at least enough to connect each component: ``doc_id`` and
+    ``other_id``, and their ``jaccard`` similarity. A set goes by its smallest id, the ``first_id`` of its members.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), *, every_link: bool = False) -> JoinResult:
     """Group the documents of ``doc_id`` and ``text`` into the components of their links.
 
     A text shorter than a shingle is one shingle. One that is null or has no word links with nothing. Rows that share
-    an id are separate documents. A row without an id links like any other but never names a component.
+    an id are separate documents. A row without an id links like any other but never names a component. No
+    documents give no rows.
+
+    The components are always exact. ``every_link`` also verifies the links that they do not need, and adds each
+    member's ``n_links``, copies included. Its cost grows with the number of links between different sets.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", row_key().alias("row_key"), "text")
@@ -84,13 +88,15 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
         sets = scratch.keep(_whole_sets(texts.select("set_id", "text"), similarity))
         entries = scratch.keep(_rare_first_prefixes(sets, similarity.percent))
 
-        first_links = scratch.keep(_verified(_pivot_pairs(entries), sets, similarity))
-        known = connected_components(first_links.drop("jaccard"), scratch.keep)
-        last_links = scratch.keep(_verified(_unconnected_pairs(entries, known), sets, similarity))
-        components = connected_components(known.union(last_links.drop("jaccard")), scratch.keep)
-        return JoinResult(
-            result.keep(_members(rows, components)), result.keep(_named(first_links.union(last_links), rows))
-        )
+        links = scratch.keep(_verified(_pivot_pairs(entries), sets, similarity))
+        known = connected_components(links.drop("jaccard"), scratch.keep)
+        open_pairs = _unconnected_pairs(entries, known.limit(0) if every_link else known)
+        more_links = scratch.keep(_verified(open_pairs, sets, similarity))
+        components = connected_components(known.union(more_links.drop("jaccard")), scratch.keep)
+
+        members, links = _members(rows, components), more_links if every_link else links.union(more_links)
+        members = _with_link_counts(members, rows, links) if every_link else members
+        return JoinResult(result.keep(members.drop("set_id")), result.keep(_named(links, rows)))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -133,7 +139,8 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
             with_group_totals(described.drop("in_slice"), ["fingerprint"], *totals)
             .join(private, "row", "left")
             .selectExpr(
-                *("doc_id", "row_key", "n_shingles", "first_id"),
+                *("doc_id", "row_key", "n_shingles"),
+                "if(n_shingles > 0, first_id, doc_id) AS first_id",
                 "if(n_shingles > 0, first_row, row) AS set_id",
                 "n_shingles > 0 AND row = first_row AND coalesce(private, 0) < prefix_length AS is_open",
             )
@@ -230,10 +237,19 @@ def _members(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     return with_group_totals(labelled, ["component"], first, F.count("*").alias("component_size")).selectExpr(
         *("doc_id", "n_shingles", "first.doc_id AS component_id", "component_size", "row_key"),
-        "row_key = first.row_key AS is_first",
+        *("row_key = first.row_key AS is_first", "first_id", "set_id"),
     )
 
 
+def _with_link_counts(members: DataFrame, rows: DataFrame, links: DataFrame) -> DataFrame:
+    """A row links with all rows of the linked sets, and with the other rows of its own."""
+    sizes = rows.groupBy("set_id").agg(F.count("*").alias("rows"))
+    ends = links.selectExpr("stack(2, set_id, other_set_id, other_set_id, set_id) AS (set_id, other_set_id)")
+    reached = ends.join(_as_other(sizes), "other_set_id").select("set_id", "other_rows")
+    counts = sizes.union(reached).groupBy("set_id").agg((F.sum("rows") - 1).alias("n_links"))
+    return join_matching_nulls(members, counts, ["set_id"], "left")
+
+
 def _named(links: DataFrame, rows: DataFrame) -> DataFrame:
     names = rows.where("is_open").select("set_id", "first_id")
     named = links.join(names, "set_id").join(_as_other(names), "other_set_id")

@@ -1,5 +1,6 @@
 """The filtered join against comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -17,12 +18,14 @@ def _by_all_pairs(rows: list[tuple], similarity: Similarity) -> list[tuple]:
         return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}
 
     sets, groups = [shingles(text) for _, text in rows], list(range(len(rows)))
+    links = Counter()
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and 100 * len(first & second) >= similarity.percent * len(first | second):
+            links.update((one, other))
             groups = [groups[one] if group == groups[other] else group for group in groups]
     ids = {group: [row[0] for row, its in zip(rows, groups) if its == group] for group in groups}
     smallest = {group: min(set(members) - {None}, default=None) for group, members in ids.items()}
-    return [(row[0], len(found), smallest[group], len(ids[group])) for row, found, group in zip(rows, sets, groups)]
+    return [(rows[n][0], len(sets[n]), smallest[group], len(ids[group]), links[n]) for n, group in enumerate(groups)]
 
 
 def _edited(random: Random, words: list[str], edits: int) -> list[str]:
@@ -33,8 +36,10 @@ def _edited(random: Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
-@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 40), (2, 100)])
-def test_components_of_families_chains_and_odd_rows_equal_those_of_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(
+    "width, percent, every_link", [(3, 90, False), (5, 80, False), (3, 85, True), (1, 40, False), (2, 100, True)]
+)
+def test_components_of_families_chains_and_odd_rows_equal_those_of_all_pairs(spark, width, percent, every_link):
     random, texts, similarity = Random(12), [], Similarity(width, percent)
     for length in (2, 6, 20, 60, 150, 150):
         family = [prose(random, length)]
@@ -48,8 +53,9 @@ def test_components_of_families_chains_and_odd_rows_equal_those_of_all_pairs(spa
     rows = list(zip(random.sample(range(-100, 1000), len(texts)), texts))
     rows += [*rows[:5], (None, texts[100]), (None, "alone"), (rows[0][0], texts[200])]
 
-    members = jaccard_join(documents(spark, rows), similarity).members
-    assert_same_rows(members.drop("row_key", "is_first"), _by_all_pairs(rows, similarity))
+    members = jaccard_join(documents(spark, rows), similarity, every_link=every_link).members
+    expected = [row if every_link else row[:-1] for row in _by_all_pairs(rows, similarity)]
+    assert_same_rows(members.drop("row_key", "is_first", "first_id"), expected)
 
 
 def test_the_threshold_itself_links_and_long_texts_are_read_to_their_end(spark):
