@@ -39,6 +39,8 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Classes such as "tag-cookies" or "has-sidebar" tell a topic or a layout, not what the element is.
+_NO_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP = re.compile(
@@ -106,7 +108,7 @@ class _Stripper:
 
     def _text(self, text: str) -> None:
         if text and not self._open[-1].is_invisible:
-            text = unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
             self._runs.append(_Run(self._line, text, self._depth["a"] > 0, self._in_article(), self._open[-1].block))
             if text.strip():
                 self._chars += len(text)
@@ -142,7 +144,7 @@ class _Stripper:
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent, names = self._open[-1], {tag} & _FURNITURE
         if attributes and tag not in _HEADINGS and tag not in ("html", "body") and not self._depth["pre"]:
-            described = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            described = _NO_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
             names |= _FURNITURE_NAMES & {word.lower().rstrip(digits) for word in _NAME_WORDS.findall(described)}
         hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         counts = len(self._runs), self._chars, self._blocks, self._headlines

@@ -32,9 +32,10 @@ LINKS = "<ul>" + "<li><a href='/x'>Another long page title</a> | </li>" * 20 + "
         f"<title>{NOISE}</title><script>x = '</p><p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<p hidden>{NOISE}",
         "<article>" + BODY.replace("<p>", f"<div><div class='ad-slot'><p>{NOISE}</div></div><p>") + "<form>Mail</form>",
         "<article><header>" + BODY.replace("</h1>", "</h1><p>Posted today</header>") + "<footer>Tags</footer>",
+        f"<article class='post tag-cookies'>{BODY}</article><section id=comments><p>{NOISE}</section>",
         "<nav>" + LINKS + "<p class=ad>Buy" + BODY.replace("</p>", "").replace("<p>", "<p><b>"),
     ],
-    ids="bare semantic named unnamed flat table marked wrapped invisible interrupted headed unclosed".split(),
+    ids="bare semantic named unnamed flat table marked wrapped invisible interrupted headed tagged unclosed".split(),
 )
 def test_exactly_the_article_is_found(page):
     assert LineBlocks().main_text(page).split("\n\n") == BLOCKS
