@@ -151,7 +151,7 @@ def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, network: ByteNetwork, *, min_score: float = 0.4, languages: Sequence[str] | None = None
+    docs: DataFrame, network: ByteNetwork, *, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the languages (by default any learned one) with that score."""
     identified = identify_language(docs.select("text", packed(docs)), network)
