@@ -74,10 +74,11 @@ class SuffixAutomaton:
                     state = self._link[state]
                 if count >= size:
                     owners[state].add(item_id)
-        windows = [()] * len(self._next)
+        windows, distinct = [()] * len(self._next), {}
         for state in sorted(range(1, len(windows)), key=self._length.__getitem__):
             own = ((min(self._window, self._length[state]), frozenset(owners[state])),) if state in owners else ()
-            windows[state] = own + windows[self._link[state]]
+            found = own + windows[self._link[state]]
+            windows[state] = distinct.setdefault(found, found)
         return windows
 
     def match(self, words: Sequence[bytes]) -> tuple[int, set[str], list[tuple[int, int]]]:
