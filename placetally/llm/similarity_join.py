@@ -8,8 +8,9 @@ each order is a filter that loses no link, and a pair has to pass all of them be
 2. Among the remaining sets, rare tokens come first. Sets meet in the buckets of their prefix tokens.
 3. Two pseudo-random orders, whose prefixes are tested pair by pair.
 
-A large group of similar texts has far too many pairs to list. Equal sets therefore count once. Each bucket first
-tries its sets against two pivots, and then only the pairs that these links have not already put in one component.
+A large group of similar texts has far too many pairs to list. Equal sets therefore count once, and so do twins: sets
+of one size that differ only in tokens that no other set has. Each bucket first tries its sets against two pivots, and
+then only the pairs that these links have not already put in one component, and that their parities allow.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ from placetally.sources.storage import Scratch
 _ORDERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # The first order's slice of the hash range is this many times the prefix's share of a set.
 _SLICE_WIDTH = 2
+# A set is summed up by the parities of its tokens in 64 times this many classes.
+_PARITY_WORDS = 16
 _CELL = ("token", "size", "reach", "component")
 
 
@@ -86,12 +89,16 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), *, ever
         rows, open_rows = _distinct_sets(docs, similarity, scratch)
         texts = join_matching_nulls(docs, open_rows, ["row_key"], "inner").dropDuplicates(["set_id"])
         sets = scratch.keep(_whole_sets(texts.select("set_id", "text"), similarity))
-        entries = scratch.keep(_rare_first_prefixes(sets, similarity.percent))
+        prefixes = scratch.keep(_rare_first_prefixes(sets))
+        twins = ["set_id"] if every_link else ["size", "shared_hash"]
+        prefixes = with_group_totals(prefixes, twins, F.min("set_id").alias("leader"))
+        entries = scratch.keep(_entries(prefixes.where("set_id = leader"), similarity.percent))
 
         links = scratch.keep(_verified(_pivot_pairs(entries), sets, similarity))
         known = connected_components(links.drop("jaccard"), scratch.keep)
-        open_pairs = _unconnected_pairs(entries, known.limit(0) if every_link else known)
+        open_pairs = _unconnected_pairs(entries, known.limit(0) if every_link else known, sets, similarity.percent)
         more_links = scratch.keep(_verified(open_pairs, sets, similarity))
+        more_links = more_links.union(scratch.keep(_twin_links(prefixes, links.union(more_links), similarity.percent)))
         components = connected_components(known.union(more_links.drop("jaccard")), scratch.keep)
 
         members, links = _members(rows, components), more_links if every_link else links.union(more_links)
@@ -155,26 +162,46 @@ def _whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles = similarity.shingles(text)
         length = similarity.prefix_length(len(shingles))
         prefixes = [np.sort(shingles * order)[:length].view(np.int64) for order in _ORDERS]
-        return len(shingles), length, shingles.view(np.int64), prefixes
+        classes = np.bincount(shingles.view(np.int64) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS)
+        return len(shingles), length, shingles.view(np.int64), prefixes, np.packbits(classes % 2).view(np.int64)
 
-    schema = "size long, prefix_length long, tokens array<long>, prefixes array<array<long>>"
+    schema = "size long, prefix_length long, tokens array<long>, prefixes array<array<long>>, parities array<long>"
     return with_fields(texts, map_texts(F.col("text"), lambda texts: list(map(describe, texts)), schema)).drop("text")
 
 
-def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """An entry for each prefix token that another set has too, with tokens ordered by their number of sets.
-
-    ``reach`` is the size of the largest set that could still be linked, if this were the first token in common.
-    """
+def _rare_first_prefixes(sets: DataFrame) -> DataFrame:
+    """The tokens that other sets have too in each ``prefix``, with tokens ordered by their number of sets."""
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     shared = join_matching_nulls(tokens, tokens.groupBy("token").count().where("count > 1"), ["token"], "inner")
     ordered = shared.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
     in_prefix = F.greatest(F.lit(0), F.col("prefix_length") - (F.col("size") - F.size("shared"))).cast("int")
-    prefix = F.posexplode(F.slice("shared.token", 1, in_prefix)).alias("position", "token")
-    sized = ordered.join(sets.select("set_id", "size", "prefix_length"), "set_id")
-    reach = F.expr(f"bigint(n_shared - position) * {100 + percent} div {percent} - size")
-    entries = sized.select("set_id", "size", F.size("shared").alias("n_shared"), "shared", "prefix_length")
-    return entries.select("*", prefix).select("token", "set_id", "size", reach.alias("reach"))
+    return (
+        ordered.join(sets.select("set_id", "size", "prefix_length"), "set_id")
+        .where(in_prefix > 0)
+        .select(
+            *("set_id", "size", F.size("shared").cast("long").alias("n_shared")),
+            F.slice("shared.token", 1, in_prefix).alias("prefix"),
+            F.struct(F.xxhash64("shared.token"), F.xxhash64("size", "shared.token")).alias("shared_hash"),
+        )
+    )
+
+
+def _entries(prefixes: DataFrame, percent: int) -> DataFrame:
+    """A row per prefix token. ``reach`` is the size of the largest set that could link with this as the first match."""
+    reach = f"(n_shared - position) * {100 + percent} div {percent} - size AS reach"
+    entries = prefixes.select("set_id", "size", "n_shared", F.posexplode("prefix").alias("position", "token"))
+    return entries.selectExpr("token", "set_id", "size", reach)
+
+
+def _twin_links(prefixes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """One link for each twin that has any. It links with whatever its ``leader`` does, and perhaps with the leader."""
+    ends = links.selectExpr("stack(2, set_id, other_set_id, other_set_id, set_id) AS (leader, other)", "jaccard")
+    best = ends.groupBy("leader").agg(F.max(F.struct("jaccard", "other")).alias("link"))
+    common, union = F.col("n_shared"), 2 * F.col("size") - F.col("n_shared")
+    with_leader = F.struct((common / union).alias("jaccard"), F.col("leader").alias("other"))
+    link = F.when(100 * common >= percent * union, with_leader).otherwise(F.col("link"))
+    twins = join_matching_nulls(prefixes.where("set_id != leader"), best, ["leader"], "left").where(link.isNotNull())
+    return twins.select("set_id", link.other.alias("other_set_id"), link.jaccard.alias("jaccard"))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -199,18 +226,24 @@ def _pivot_pairs(entries: DataFrame) -> DataFrame:
     return _distinct_pairs(join_matching_nulls(entries, _as_other(pivots), ["token"], "inner").where(_within_reach()))
 
 
-def _unconnected_pairs(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs that meet within reach in a bucket and are not known to be connected.
+def _unconnected_pairs(entries: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs that meet within reach in a bucket, may be similar enough, and are not known to be connected.
 
-    Entries that agree in size, reach and component form a cell. Cells are paired first, so a bucket's sets are never
-    tested two by two.
+    Entries that agree in size, reach and component form a cell, and only cells that can link are opened. Two sets
+    differ in at least as many tokens as parities (Sandes et al., 2020), which the join tests before it makes a row.
     """
-    entries = entries.join(known.toDF("set_id", "component"), "set_id", "left").fillna({"component": -1})
+    labels = known.union(known.select("component", "component").distinct()).toDF("set_id", "component")
+    entries = entries.join(labels, "set_id", "left").fillna({"component": -1})
     cells = entries.select(*_CELL).distinct()
     apart = F.expr("component < 0 OR component != other_component")
     meeting = cells.where("size <= reach").join(_as_other(cells), "token")
     meeting = meeting.where(_within_reach() & apart & F.expr("size <= other_size"))
-    return _distinct_pairs(meeting.join(entries, list(_CELL)).join(_as_other(entries), _as_other(cells).columns))
+    parities, other_cell = sets.select("set_id", "parities"), _as_other(cells).columns
+    smaller = meeting.join(entries, list(_CELL)).join(parities, "set_id")
+    larger = _as_other(entries).join(meeting, other_cell, "left_semi").join(_as_other(parities), "other_set_id")
+    differing = sum(F.expr(f"bit_count(parities[{word}] ^ other_parities[{word}])") for word in range(_PARITY_WORDS))
+    may_link = differing * (100 + percent) <= F.expr("size + other_size") * (100 - percent)
+    return _distinct_pairs(smaller.join(larger, other_cell).where(may_link))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -22,7 +22,8 @@ def _by_all_pairs(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and 100 * len(first & second) >= similarity.percent * len(first | second):
             links.update((one, other))
-            groups = [groups[one] if group == groups[other] else group for group in groups]
+            if groups[one] != groups[other]:
+                groups = [groups[one] if group == groups[other] else group for group in groups]
     ids = {group: [row[0] for row, its in zip(rows, groups) if its == group] for group in groups}
     smallest = {group: min(set(members) - {None}, default=None) for group, members in ids.items()}
     return [(rows[n][0], len(sets[n]), smallest[group], len(ids[group]), links[n]) for n, group in enumerate(groups)]
@@ -67,18 +68,20 @@ def test_the_threshold_itself_links_and_long_texts_are_read_to_their_end(spark):
     assert_same_rows(joined.links, [(0, 1, 0.9), (3, 4, 119_989 / 119_998)])
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
-    random, compared, verified = Random(14), [], similarity_join._verified
-    base = prose(random, 300)
-    texts = [" ".join([*base[: n % 300], f"own{n}", *base[n % 300 + 1 :]]) for n in range(1_500)]
+@pytest.mark.parametrize("words", [300, 50], ids=["all link", "most just fail to"])
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch, words):
+    compared, verified, base = [], similarity_join._verified, prose(Random(14), words)
+    texts = [" ".join([*base[: n % words], f"own{n}", *base[n % words + 1 :]]) for n in range(600)]
 
     def counting(pairs, *others):
         compared.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(similarity_join, "_verified", counting)
-    members = jaccard_join(documents(spark, enumerate(texts * 2))).members
-    assert set(rows_of(members, "component_id", "component_size")) == {(0, 3_000)} and sum(compared) < 5 * 1_500
+    rows = list(enumerate([*texts, *texts[:50]]))
+    members = jaccard_join(documents(spark, rows)).members.select("doc_id", "n_shingles", "component_id")
+    assert_same_rows(members, [row[:3] for row in _by_all_pairs(rows, Similarity())])
+    assert sum(compared) < 5 * len(texts)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
