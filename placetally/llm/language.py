@@ -121,7 +121,7 @@ def fit_language_model(
     text, about equally many for each language. ``filters`` is their number per width; raise it for many languages.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select("text", "lang")
-    counts = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     random = np.random.default_rng(seed)

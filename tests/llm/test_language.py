@@ -71,6 +71,12 @@ def test_the_filter_keeps_rows_unchanged(spark, network):
     assert rows_of(keep_identified(docs, network, languages=["ak"]), "doc_id") == [(1,)]
 
 
+def test_a_language_of_nothing_but_copies_is_learned(spark):
+    docs = table(spark, "text string, lang string", [(_text(lang, 80), lang) for lang in SYLLABLES] * 2_000)
+    identified = identify_language(docs.distinct(), fit_language_model(docs, max_examples=50, steps=100))
+    assert all(lang == found for lang, found in rows_of(identified, "lang", "lang_pred"))
+
+
 def test_empty_tables(spark, network):
     untrained = fit_language_model(table(spark, "text string, lang string", []))
     assert rows_of(identify_language(documents(spark, [(1, "words")]), untrained)) == [(1, "words", "und", 0.0)]
