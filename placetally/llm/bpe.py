@@ -7,7 +7,7 @@ these last tokens holds the encoding of every prefix, and grows from left to rig
 
 import base64
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import chain
 
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm.tasks import limit_batches, map_texts, share, utf8, with_fields
+from placetally.llm.tasks import map_texts, share, utf8, with_fields
 
 # The split pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -200,6 +200,7 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         self.vocabulary = vocabulary
         self._filler = _TableFiller(vocabulary)
+        self._tokens = pa.array([*vocabulary.tokens, None], pa.binary())
         self._pattern = regex.compile(pattern)
 
     def encode_all(self, texts: Sequence[str]) -> pa.Array:
@@ -212,6 +213,11 @@ class _Encoder:
         ids = pa.concat_arrays([short_ids, pa.array(long_ids, short_ids.type)]).take(place[pieces.indices.to_numpy()])
         return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        ids = lists.values.fill_null(-1).to_numpy()
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < len(self._tokens)), ids, len(self._tokens) - 1))
+        return pc.if_else(lists.is_valid(), pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b""), None)
+
     def encode(self, text: str) -> list[int]:
         tables = (PrefixTable(self.vocabulary, piece.encode()) for piece in self._pattern.findall(text))
         return [token for table in tables for token in table.ids()]
@@ -232,38 +238,33 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self._encoder = share(spark, _Encoder(vocabulary, pattern))
-        limit_batches(spark, "8m")
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``token_ids`` of the whole ``text``, each match of the split pattern encoded by itself.
+    def ids_of(self, text: Column) -> Column:
+        """The ids of a whole text, each match of the split pattern encoded by itself.
 
         A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD.
         """
-        encoder = self._encoder
 
         def encode_all(texts: list[bytes]) -> pa.Array:
-            return encoder.value.encode_all([text.decode(errors="replace") for text in texts])
+            return self._encoder.value.encode_all([text.decode(errors="replace") for text in texts])
 
-        ids = map_texts(F.col("text"), encode_all, "array<int>", _CHUNK_BYTES)
-        return with_fields(docs, F.struct(ids.alias("token_ids")))
+        return map_texts(text, encode_all, "array<int>", _CHUNK_BYTES)
 
-    def decode(self, docs: DataFrame) -> DataFrame:
-        """Add ``decoded``, the bytes of ``token_ids``."""
-        return with_fields(docs, F.struct(self.bytes_of(F.col("token_ids")).alias("decoded")))
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """Inside a task, the bytes that each list of ids stands for; null if it is null or has a null or unknown id."""
+        return self._encoder.value.decode_all(lists)
 
-    def bytes_of(self, token_ids: Column) -> Column:
-        """The bytes that ids stand for; null if the list is null or has a null or unknown id."""
-        encoder = self._encoder
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Add ``token_ids``, the result of ``ids_of`` for ``text``."""
+        return with_fields(docs, F.struct(self.ids_of(F.col("text")).alias("token_ids")))
+
+    def decode(self, docs: DataFrame) -> DataFrame:
+        """Add ``decoded``, the result of ``decode_batch`` for ``token_ids``."""
 
-        def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array([*encoder.value.vocabulary.tokens, None], pa.binary())
-            for lists in batches:
-                ids = lists.values.fill_null(-1).to_numpy()
-                known = np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)
-                joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(known)), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
+        def decode_all(lists: pa.Array) -> pa.Array:
+            return self.decode_batch(lists)
 
-        return F.arrow_udf(decode_all, "binary")(token_ids)
+        return with_fields(docs, F.struct(F.arrow_udf(decode_all, "binary")("token_ids").alias("decoded")))
 
     def edit(self, docs: DataFrame) -> DataFrame:
         """Put ``replacement`` in place of the code points from ``edit_start`` to before ``edit_end``, from 0.

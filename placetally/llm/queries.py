@@ -45,18 +45,19 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, a digest of their ids as 32-bit little-endian, and one of their decoding."""
+    tokenizer = default_tokenizer(spark)
 
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
-
-    tokenizer = default_tokenizer(spark)
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.bytes_of(F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+            of_ids = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
+            of_bytes = [hashlib.sha256(data).hexdigest() for data in tokenizer.decode_batch(lists).to_pylist()]
+            columns = {"n_tokens": [len(ids) for ids in lists], "ids_sha256": of_ids, "decoded_sha256": of_bytes}
+            yield pa.record_batch(columns).to_struct_array()
+
+    # Applied straight to the encoder's result, this runs in the same worker, and the ids never pass through the JVM.
+    digested = F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fields(documents, digested(tokenizer.ids_of(F.col("text")))).drop("text")
 
 
 def conversation_digests(conversations: DataFrame, template: Template = Template()) -> DataFrame:

@@ -31,12 +31,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def limit_batches(spark: SparkSession, size: str) -> None:
-    """Have Spark send Python batches of this size at most, unless the user has set a size."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, size)
-
-
 def utf8(text: Column) -> Column:
     """The bytes of a text, none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -48,8 +42,10 @@ def map_texts(
     """One result of the given SQL type per text.
 
     ``compute`` gets whole texts as UTF-8 bytes, null as empty. It gets about ``chunk_bytes`` at a time, so that
-    its working memory follows the longest text and not the size of Spark's batches.
+    its working memory follows the longest text. Spark's own batches are made smaller too, unless their size is set.
     """
+    if SparkSession.active().conf.get(_BATCH_SETTING, None) is None:
+        SparkSession.active().conf.set(_BATCH_SETTING, "8m")
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
