@@ -2,12 +2,14 @@
 
 Rows are dealt by id into shards of bounded size, and each shard gets a forest over all of its rows. A query walks
 the trees of a forest through one shared priority queue, the rows in the leaves that it reaches are scored exactly,
-and the shards' best rows are merged. Recall depends on the shard size and the search budget, not on the table's size.
+and the shards' best rows are merged. How many leaves that takes depends on the data, so each task first measures its
+recall against brute force on a few of its queries.
 """
 
 import heapq
 import io
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,12 +85,27 @@ class _Forest:
         reached[np.concatenate([self.members[tree, start - count : end - count] for tree, start, end in bounds])] = True
         return np.flatnonzero(reached)
 
+    def budget_for(self, recall: float, query_ids: Sequence[int], queries: np.ndarray, k: int) -> int:
+        """A budget with which these queries reach that share of the ``k`` vectors that brute force finds for each."""
+        trees, depth, _ = self.directions.shape
+        own_id = np.where(np.diff(self.id_starts) == 1, self.ids[self.id_starts[:-1]], None)
+        ranked = (np.argsort(-(self.vectors @ query))[: k + 1] for query in queries)
+        best = [found[own_id[found] != query_id][:k] for query_id, found in zip(query_ids, ranked)]
+        budget = trees * len(self.vectors) >> depth
+        while True:
+            reached = sum(np.isin(wanted, self.candidates(query, budget)).sum() for query, wanted in zip(queries, best))
+            if reached >= recall * sum(map(len, best)):
+                return budget
+            budget = math.ceil(1.15 * budget)
+
     def nearest(self, query_id: int, query: np.ndarray, k: int, budget: int) -> list[tuple[int, float]]:
-        found = self.candidates(query, budget)
+        """The best ``k`` rows with another id among the candidates. The search goes on until it has that many."""
+        enough = min(len(self.vectors), k + np.count_nonzero(self.ids == query_id))
+        while len(found := self.candidates(query, budget)) < enough:
+            budget *= 2
         blocks = (self.vectors.take(found[at : at + _CACHED_ROWS], axis=0) for at in range(0, len(found), _CACHED_ROWS))
         # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie in all shards.
         scores = np.concatenate([np.einsum("ij,j->i", block, query) for block in blocks])
-        enough = min(len(found), k + np.count_nonzero(self.ids == query_id))
         rows = []
         for at in np.flatnonzero(scores >= np.partition(scores, -enough)[-enough]):
             ids = self.ids[self.id_starts[found[at]] : self.id_starts[found[at] + 1]]
@@ -117,11 +134,13 @@ def _index_shard(rows: pa.Table, trees: int, leaf_size: int, seed: int) -> pa.Ta
     return rows.select(["dimension", "shard"])[:1].append_column("forest", pa.array([stored.getvalue()]))
 
 
-def _search_shard(index: pa.Table, queries: pa.Table, k: int, budget: int) -> pa.Table:
-    found = []
-    if len(queries):
-        forest = _Forest(**np.load(io.BytesIO(index["forest"][0].as_py())))
-        found = [forest.nearest(*query, k, budget) for query in zip(queries["vec_id"].to_pylist(), _matrix(queries))]
+def _search_shard(index: pa.Table, queries: pa.Table, k: int, recall: float, measured: int) -> pa.Table:
+    found = [[]] * len(queries)
+    if len(queries) and len(index):
+        forest, queries = _Forest(**np.load(io.BytesIO(index["forest"][0].as_py()))), queries.sort_by("lot")
+        ids, vectors = queries["vec_id"].to_pylist(), _matrix(queries)
+        budget = forest.budget_for(recall, ids[:measured], vectors[:measured], k)
+        found = [forest.nearest(*query, k, budget) for query in zip(ids, vectors)]
     return pa.table({"query_id": queries["vec_id"], "found": pa.array(found, _FOUND)})
 
 
@@ -153,26 +172,34 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, *, k: int = 20, budget: int = 11_264, block_rows: int = 16_384
+    index: DataFrame,
+    queries: DataFrame,
+    *,
+    k: int = 20,
+    recall: float = 0.96,
+    measured_queries: int = 100,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` best rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     Queries have ``vec_id`` and ``embedding`` too, under the rules of ``build_index``. Each meets the rows of its own
     dimension that have another id, and ties go to the smaller id. A repeated row can be found once for each copy; of
-    queries that share an id, the smallest vector is asked. ``budget`` is the number of leaf entries read per query and
-    shard. A task holds one shard and one block of about ``block_rows`` queries.
+    queries that share an id, the smallest vector is asked. No queries or no rows give no result.
+
+    A task holds one shard and one block of about ``block_rows`` queries. It reads as many leaves for every query as
+    ``measured_queries`` of them, drawn by lot, need to reach the ``recall``.
     """
-    if k < 1 or budget < 1:
-        raise ValueError("k and the budget must be positive")
+    if k < 1 or measured_queries < 1 or not 0 < recall <= 1:
+        raise ValueError("k and the measured queries must be positive, and the recall above 0 and at most 1")
     asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = max(1, math.ceil(asked.count() / block_rows))
-    shards = index.selectExpr("dimension AS index_dimension", "shard AS index_shard")
-    probes = asked.join(shards, F.size("embedding") == F.col("index_dimension")).withColumn("block", _dealt(blocks))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.agg(F.max("shard")).first()[0] or 0)))
+    placed = {"dimension": F.size("embedding"), "block": _dealt(blocks), "lot": F.xxhash64("vec_id")}
     found = (
         index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .groupBy("dimension", "shard", "block")
-        .cogroup(probes.groupBy("index_dimension", "index_shard", "block"))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, budget), _ANSWERS)
+        .cogroup(asked.withColumns(placed).withColumn("shard", every_shard).groupBy("dimension", "shard", "block"))
+        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, recall, measured_queries), _ANSWERS)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", F.inline("found")).select("query_id", rank.alias("rank"), "vec_id", "score")

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from placetally.llm import queries
+from placetally.llm import neighbours, queries
 from placetally.llm.neighbours import build_index, search_index
 from tests.llm.support import sample_rows, with_extras
 from tests.support import assert_same_rows, rows_of, table
@@ -37,15 +37,22 @@ def test_recall_on_full_shards_of_vectors_without_any_structure(spark, spread_of
     lengths = np.exp(spread_of_lengths * random.normal(size=(32_000, 1)))
     matrix = (random.normal(size=(32_000, 64)) * lengths).astype(np.float32)
     vectors = _vectors(spark, enumerate(matrix))
-    assert _recall(search_index(build_index(vectors), vectors.where("vec_id < 200"), block_rows=90), matrix) >= 0.9
+    assert _recall(search_index(build_index(vectors), vectors.where("vec_id < 700"), block_rows=400), matrix) >= 0.9
 
 
-def test_a_small_budget_is_enough_for_clustered_vectors(spark):
+def test_few_candidates_are_enough_for_clustered_vectors(spark):
     random = np.random.default_rng(9)
-    matrix = np.tile(random.normal(size=(200, 32)), (40, 1)) + 0.2 * random.normal(size=(8_000, 32))
-    vectors = _vectors(spark, enumerate(matrix.astype(np.float32)))
-    found = search_index(build_index(vectors), vectors.where("vec_id < 100"), budget=640)
-    assert _recall(found, matrix.astype(np.float32)) >= 0.9
+    matrix = (np.tile(random.normal(size=(200, 32)), (40, 1)) + 0.2 * random.normal(size=(8_000, 32))).astype("float32")
+    vectors = _vectors(spark, enumerate(matrix))
+    assert _recall(search_index(build_index(vectors, trees=10), vectors.where("vec_id < 400")), matrix) >= 0.9
+    forest = neighbours._Forest.grow(np.arange(len(matrix)), matrix.astype(np.float64), 10, 64, 0)
+    assert forest.budget_for(0.9, range(100), matrix[:100], 20) <= 640
+
+
+def test_a_search_goes_on_until_it_has_enough_rows(spark):
+    matrix = np.random.default_rng(23).normal(size=(300, 4)).astype(np.float32)
+    vectors = _vectors(spark, enumerate(matrix))
+    assert _recall(search_index(build_index(vectors, trees=1, leaf_size=2), vectors, recall=0.01), matrix) > 0
 
 
 def test_copies_in_all_shards_tie_in_the_order_of_their_ids(spark):
