@@ -1,4 +1,4 @@
-"""Rewriting the rare JSON that Spark's parser would refuse or round, so that it costs nothing but itself.
+"""Rewriting the rare JSON that Spark's parser would refuse or read inexactly, so that it costs nothing but itself.
 
 The parser gives up on a whole text for one long number, one long key or one deeply nested value, and it reads a
 number with an exponent through a double.
@@ -7,72 +7,64 @@ number with an exponent through a double.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placetally.functions import let
-
+_LOWEST_LIMIT = 1000
 _KEPT_DEPTH = 100
 _KEPT_KEY_LENGTH = 50_000
 
 # A string with the colon that makes it a key, a bracket, a run of the characters of numbers, or anything else.
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?(?:[ \t\r\n]*+:)?|[\[\]{}]|[-+.\deE]++|[^"\[\]{}\-+.\deE]++'
 _NUMBER = r"\A(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([-+]?\d++))?\z"
-_EXACT_AS_IT_IS = r"\A[^eE]{0,30}\z"
 # Stands for a number that is no count and that a double could not tell from one.
 _NO_COUNT = "1e99"
 
 
-def may_be_rounded(text: Column) -> Column:
-    """Whether a member's value seems to be a number that has an exponent or is too long for a decimal."""
-    return text.rlike(r":\s*+-?\d(?:[\d.]{30}|[\d.]*+[eE])")
+def may_be_inexact(text: str) -> Column:
+    """Whether a member in a column of texts seems to be a number that has an exponent or is too long for a decimal."""
+    return F.col(text).rlike(r":\s*+-?\d(?:[\d.]{30}|[\d.]*+[eE])")
 
 
-def within_parser_limits(text: Column) -> Column:
-    """The text with whole numbers as plain integers, and with stand-ins for what no parser limit would let pass.
+def within_parser_limits(text: str) -> Column:
+    """A column of texts with whole numbers as plain integers, and with stand-ins for what exceeds a limit.
 
     Values more than 100 levels deep become empty lists, whatever they held, and a key of more than 50,000 characters
-    becomes its SHA-256 hash. Apart from those, text that is not JSON stays so.
+    becomes its SHA-256 hash. Apart from those, text that is not JSON stays so. Null for a text that cannot need this.
+    """
+    tokens = f"transform(regexp_extract_all({text}, r'{_TOKEN}', 0), token -> {_rewritten_token()})"
+    rewritten = F.expr(_let("tokens", tokens, _without_deep_values()))
+    return F.when((F.octet_length(text) > _LOWEST_LIMIT) | may_be_inexact(text), rewritten)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _rewritten_token() -> str:
+    sign, whole, fraction, exponent = (f"regexp_extract(token, r'{_NUMBER}', {group})" for group in range(1, 5))
+    digits, power = f"trim(LEADING '0' FROM {whole} || {fraction})", f"coalesce(try_cast({exponent} AS double), 0)"
+    whole_digits = f"length({digits}) - length({fraction}) + {power}"
+    return f"""
+        CASE WHEN length(token) <= 30 AND NOT contains(token, 'e') AND NOT contains(token, 'E') THEN token
+             WHEN length(token) > {_KEPT_KEY_LENGTH} AND startswith(token, '"') AND endswith(token, ':')
+                 THEN '"' || sha2(token, 256) || '":'
+             WHEN token NOT RLIKE r'{_NUMBER}' THEN token
+             WHEN {digits} = '' THEN '0'
+             WHEN {whole_digits} >= length(trim(TRAILING '0' FROM {digits})) AND {whole_digits} <= 19
+                 THEN {sign} || rpad({digits}, int({whole_digits}), '0')
+             WHEN length(token) <= 15 AND abs({power}) < 99 THEN token
+             ELSE '{_NO_COUNT}' END
     """
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: _rewritten(token))
-    return let(tokens, _without_deep_values)
-
-
-def _rewritten(token: Column) -> Column:
-    is_long_key = (F.length(token) > _KEPT_KEY_LENGTH) & token.startswith('"') & token.endswith(":")
-    return (
-        F.when(token.rlike(_EXACT_AS_IT_IS), token)
-        .when(token.rlike(_NUMBER), _exact_number(token))
-        .when(is_long_key, F.concat(F.lit('"'), F.sha2(token, 256), F.lit('":')))
-        .otherwise(token)
-    )
-
-
-def _exact_number(token: Column) -> Column:
-    sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, group) for group in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    power = F.when(exponent == "", 0).otherwise(exponent.cast("double"))
-    whole_digits = F.length(digits) - F.length(fraction) + power
-    is_count = whole_digits.between(F.length(F.rtrim(digits, F.lit("0"))), 19)
-    return (
-        F.when(digits == "", "0")
-        .when(is_count, F.concat(sign, F.rpad(digits, whole_digits.cast("int"), "0")))
-        .when((F.length(token) <= 15) & (F.abs(power) < 99), token)
-        .otherwise(_NO_COUNT)
-    )
-
-
-def _without_deep_values(tokens: Column) -> Column:
-    """Join the tokens, leaving out those between the places where the depth crosses the limit."""
-
-    def walk(state: Column, token: Column) -> Column:
-        depth = state.depth + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        crosses, place = depth + state.depth == 2 * _KEPT_DEPTH + 1, state.place + 1
-        cuts = F.when(crosses, F.array_append(state.cuts, place)).otherwise(state.cuts)
-        return F.struct(place.alias("place"), depth.alias("depth"), cuts.alias("cuts"))
-
-    def kept(cuts: Column) -> Column:
-        def stretch(at: Column) -> Column:
-            return F.array_join(F.slice(tokens, cuts[at] + 1, cuts[at + 1] - cuts[at] - 1), "")
 
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2)), stretch), "[]")
 
-    start = F.expr("struct(0 AS place, 0 AS depth, CAST(array(0) AS array<int>) AS cuts)")
-    return let(F.array_append(F.aggregate(tokens, start, walk).cuts, F.size(tokens) + 1), kept)
+def _without_deep_values() -> str:
+    """Joins the tokens, leaving out those between the places where the depth crosses the limit."""
+    depth = "(walk.depth + CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END)"
+    crosses = f"{depth} + walk.depth = {2 * _KEPT_DEPTH + 1}"
+    cuts = f"""
+        aggregate(tokens, struct(0 AS place, 0 AS depth, CAST(array(0) AS array<int>) AS cuts), (walk, token) -> struct(
+            walk.place + 1 AS place, {depth} AS depth,
+            if({crosses}, array_append(walk.cuts, walk.place + 1), walk.cuts) AS cuts
+        )).cuts
+    """
+    stretch = "array_join(slice(tokens, cuts[n] + 1, cuts[n + 1] - cuts[n] - 1), '')"
+    joined = f"array_join(transform(sequence(0, size(cuts) - 2, 2), n -> {stretch}), '[]')"
+    return _let("cuts", f"array_append({cuts}, size(tokens) + 1)", joined)

@@ -2,36 +2,40 @@
 
 Spark's parsers stop after the first value and ignore the rest. A text is therefore parsed as the first
 element of an array, and accepted only if the element after it is the end mark. The few texts that the
-parser refuses or would round get a second parse, rewritten to fit its limits.
+parser refuses or would read inexactly get a second parse, rewritten to fit its limits.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions import computed_once
-from placetally.functions.json_limits import may_be_rounded, within_parser_limits
+from placetally.functions.json_limits import may_be_inexact, within_parser_limits
 from placetally.session import allow_repeated_json_keys
 
 _END_MARK = "placetally:end-of-text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
-def _parsed(parse: Callable[[Column], Column], text: Column, end_mark: str) -> Column:
+def _with_pair(rows: DataFrame, parse: Callable[[Column], Column], text: Column, end_mark: str) -> DataFrame:
+    """Add ``_pair``, the parsed array of the text and the end mark."""
+
     def framed(value: Column) -> Column:
         return parse(F.concat(F.lit("["), value, F.lit(f",{end_mark}]")))
 
-    return F.coalesce(F.when(~may_be_rounded(text), framed(text)), framed(within_parser_limits(text)))
+    allow_repeated_json_keys(rows.sparkSession)
+    pair = F.coalesce(F.when(~may_be_inexact("_pair"), framed(F.col("_pair"))), framed(within_parser_limits("_pair")))
+    return rows.withColumn("_pair", text).withColumn("_pair", pair).withColumn("_pair", computed_once(F.col("_pair")))
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed as a VARIANT column, null unless the text is exactly one JSON value."""
-    allow_repeated_json_keys(rows.sparkSession)
-    pair = _parsed(F.try_parse_json, text, f'"{_END_MARK}"')
+    paired = _with_pair(rows, F.try_parse_json, text, f'"{_END_MARK}"')
     complete = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
     value = F.when(complete, F.try_variant_get("_pair", "$[0]", "variant"))
-    return rows.withColumn("_pair", computed_once(pair)).withColumn(name, computed_once(value)).drop("_pair")
+    return paired.withColumn(name, computed_once(value)).drop("_pair")
 
 
 def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -40,11 +44,10 @@ def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
     Of two equal keys the last wins. Each member is parsed on its own, so a document may be larger than the
     128 MB that one VARIANT can hold.
     """
-    allow_repeated_json_keys(rows.sparkSession)
-    pair = _parsed(lambda json: F.from_json(json, "array<map<string,variant>>", _STRICT), text, f'{{"{_END_MARK}":0}}')
+    parse = partial(F.from_json, schema="array<map<string,variant>>", options=_STRICT)
     complete = F.map_contains_key(F.get("_pair", 1), _END_MARK)
     return (
-        rows.withColumn("_pair", computed_once(pair))
+        _with_pair(rows, parse, text, f'{{"{_END_MARK}":0}}')
         .withColumn(name, F.when(complete, F.get("_pair", 0)))
         .drop("_pair")
         .transform(_keep_last_of_equal_keys, name)
