@@ -22,7 +22,6 @@ from placetally.operators.metrics import (
     excellence_rank,
     last_load_date,
     load_date,
-    newest_counts,
     newest_loads,
     positive_totals,
     summed_count,
@@ -192,15 +191,19 @@ def rolling_excellence(history: DataFrame, spans: tuple[int, ...] = (7, 28)) ->
 
 def top_movers(history: DataFrame, days: int = 28, min_total: int = 20, places: int = 10) -> DataFrame:
     """Per type, the cities of some size whose top-rated share rose most and fell most over ``days``."""
+    time = F.col("ingestion_timestamp")
+    period = {"is_old": time <= attributable_rows(history).agg(F.max(time) - days * NANOS_PER_DAY).scalar()}
+    loads = conditional_counts(drop_superseded(history.withColumns(period), "is_old")).withColumns(period)
+    ends = newest_loads(loads, "is_old").withColumn("is_new", time == F.max(time).over(Window.partitionBy("city")))
 
-    def shares(rows: DataFrame, name: str) -> DataFrame:
-        large = dashboard_types(newest_counts(rows)).where(F.col("total_count") >= min_total)
-        return large.select("city", "place_type", (top_rated_ratio() * 100).alias(name))
+    def share(age: str) -> Column:
+        return F.max(F.when(F.col(f"is_{age}"), top_rated_ratio() * 100)).alias(f"{age}_percentage")
 
-    cutoff = attributable_rows(history).agg(F.max("ingestion_timestamp") - days * NANOS_PER_DAY).scalar()
     moves = (
-        shares(history.where(F.col("ingestion_timestamp") <= cutoff), "old_percentage")
-        .join(shares(history, "new_percentage"), ["city", "place_type"])
+        dashboard_types(ends)
+        .where(F.col("total_count") >= min_total)
+        .groupBy("city", "place_type")
+        .agg(share("old"), share("new"))
         .withColumn("change", F.col("new_percentage") - F.col("old_percentage"))
         .where("change != 0")
         .withColumn("direction", F.when(F.col("change") > 0, "up").otherwise("down"))
