@@ -77,7 +77,11 @@ def make_calls(runs: DataFrame, regions: DataFrame, answers: AnswerSource, setti
     """Make every call of the runs once. A failed call costs only its city.
 
     A run started by hand for a key that the catalog lacks is refused: it makes no call and gets no file.
+    Raises ``ValueError`` if no answer could ever count as top-rated, because the categories ask for other ratings.
     """
+    ratings = {category.rating_filter for category in settings.categories} - {None, 0}
+    if ratings and settings.threshold not in ratings:
+        raise ValueError(f"no category asks for venues rated {settings.threshold} or better")
     scratch, runs = Scratch(runs.sparkSession), with_file_name(runs, settings)
     outcomes = fetch_counts(plan_requests(runs, regions, settings.categories), answers)
     cities = scratch.keep(assemble_snapshot(outcomes))

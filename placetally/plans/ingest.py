@@ -20,6 +20,7 @@ from placetally.operators.snapshot_content import (
 )
 from placetally.operators.snapshot_files import latest_snapshot, triage_backlog, with_processed_flag
 from placetally.schemas import REJECTS
+from placetally.session import side_by_side
 from placetally.settings import Settings
 from placetally.sources.history import append_history, append_rejects, mark_processed, name_dates, read_ledger
 from placetally.sources.landing import Landing, LandingFolder
@@ -35,20 +36,24 @@ class Load:
     settings: Settings
 
     @classmethod
-    def stage(cls, documents: DataFrame, settings: Settings, scratch: Scratch) -> "Load":
-        """Flatten documents of ``file_name``, ``ingestion_timestamp`` and ``body`` into scratch space."""
+    def stage(cls, documents: DataFrame, dates: Collection[str], settings: Settings, scratch: Scratch) -> "Load":
+        """Flatten documents of ``file_name``, ``ingestion_timestamp`` and ``body``. ``dates`` covers their names."""
         stamped = documents.select("file_name", "ingestion_timestamp", "body")
-        entries = scratch.keep(snapshot_entries(stamped, settings.categories))
-        return cls(entries, name_dates(entries), settings)
+        return cls(scratch.keep(snapshot_entries(stamped, settings.categories)), dates, settings)
 
     @property
     def records(self) -> DataFrame:
         return project_records(self.entries)
 
-    def store(self) -> None:
+    def store(self, other_rejects: DataFrame | None = None) -> None:
         """Append the records to the history, and keep the reasons for all that was skipped."""
-        append_history(self.records, self.settings.history, self.dates)
-        append_rejects(snapshot_rejects(self.entries), self.settings.rejects, self.dates)
+        rejects = snapshot_rejects(self.entries)
+        rejects = rejects if other_rejects is None else rejects.union(other_rejects.to(REJECTS))
+        side_by_side(
+            rejects.sparkSession,
+            lambda: append_history(self.records, self.settings.history, self.dates),
+            lambda: append_rejects(rejects, self.settings.rejects, self.dates),
+        )
 
     def mark(self) -> None:
         """Enter the files that had records in the ledger. Call this last."""
@@ -71,7 +76,7 @@ def stage_latest(
     pending = chosen.where("file_name IS NOT NULL AND NOT processed").select(
         "file_name", epoch_nanos(F.lit(now or datetime.now(UTC))).alias("ingestion_timestamp")
     )
-    return chosen, Load.stage(landing.read(pending), settings, scratch)
+    return chosen, Load.stage(landing.read(pending), name_dates(pending), settings, scratch)
 
 
 def ingest_latest(
@@ -111,10 +116,8 @@ def ingest_backfill(spark: SparkSession, settings: Settings, landing: Landing |
     landing = landing or LandingFolder(spark, settings.landing)
     scratch = Scratch(spark)
     files = scratch.keep(backlog(spark, settings, landing))
-    load = Load.stage(landing.read(files.where("status IS NULL")), settings, scratch)
-    load.store()
-    skipped = files.where(F.col("status").isin("bad_name", "copy")).select("file_name", F.col("status").alias("reason"))
-    append_rejects(skipped.to(REJECTS), settings.rejects, name_dates(skipped))
+    load = Load.stage(landing.read(files.where("status IS NULL")), name_dates(files), settings, scratch)
+    load.store(files.where(F.col("status").isin("bad_name", "copy")).selectExpr("file_name", "status AS reason"))
     load.mark()
 
     loaded = F.col("records") > 0

@@ -1,11 +1,13 @@
 """From the Parquet history to warehouse tables, the serving export and the dashboard's data sets."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.operators import dashboard
 from placetally.operators.metrics import dashboard_metrics
+from placetally.session import side_by_side
 from placetally.settings import Settings
 from placetally.sources.history import read_history
 from placetally.sources.storage import require_existing
@@ -77,5 +79,5 @@ def refresh_dashboard(spark: SparkSession, settings: Settings) -> DataFrame:
         "venue_scale_comparison": dashboard.venue_scale_comparison(export),
         "quality_share_analysis": dashboard.quality_share_analysis(export),
     }
-    stored = {name: _replace(rows, name, settings) for name, rows in data_sets.items()}
-    return dashboard.kpi_cards(stored["kpi_metrics"])
+    kpis, *_ = side_by_side(spark, *(partial(_replace, rows, name, settings) for name, rows in data_sets.items()))
+    return dashboard.kpi_cards(kpis)

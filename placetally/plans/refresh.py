@@ -9,6 +9,7 @@ from placetally.operators.ranking import keep_first
 from placetally.plans.collect import make_calls, with_file_name
 from placetally.plans.ingest import Load, whole_ledger
 from placetally.plans.publish import publish
+from placetally.session import side_by_side
 from placetally.settings import Settings
 from placetally.sources.history import name_dates
 from placetally.sources.landing import LandingFolder
@@ -25,17 +26,21 @@ def daily_refresh(runs: DataFrame, regions: DataFrame, answers: AnswerSource, se
     spark = runs.sparkSession
     collection = make_calls(runs, regions, answers, settings)
     with Scratch(spark) as scratch:
-        ledger = whole_ledger(spark, settings, name_dates(collection.runs))
-        unmarked = collection.runs.join(ledger, "file_name", "left_anti")
+        dates = name_dates(collection.runs)
+        unmarked = collection.runs.join(whole_ledger(spark, settings, dates), "file_name", "left_anti")
         loading = scratch.keep(keep_first(unmarked.where("records > 0"), ["file_name"], "started_at", "run_id"))
         collection.land(loading, settings.landing)
 
         files = loading.select("file_name", epoch_nanos(F.col("started_at")).alias("ingestion_timestamp"))
-        load = Load.stage(LandingFolder(spark, settings.landing).read(files), settings, scratch)
+        load = Load.stage(LandingFolder(spark, settings.landing).read(files), dates, settings, scratch)
         load.store()
-        load.mark()
-        collection.land(collection.last_runs().join(loading, "run_id", "left_anti"), settings.landing)
-    return publish(spark, settings)
+        later_runs = collection.last_runs().join(loading, "run_id", "left_anti")
+
+        def finish() -> None:
+            load.mark()
+            collection.land(later_runs, settings.landing)
+
+        return side_by_side(spark, finish, lambda: publish(spark, settings))[-1]
 
 
 def daily_refresh_from_venues(venues: DataFrame, regions: DataFrame, settings: Settings) -> DataFrame:

@@ -12,6 +12,7 @@ from placetally.plans.collect import make_calls
 from placetally.plans.ingest import Load
 from placetally.settings import Settings
 from placetally.sources.buckets import Buckets, full_name, name_in_bucket
+from placetally.sources.history import name_dates
 from placetally.sources.storage import Scratch
 
 _FILE = ["collector", "name"]
@@ -42,11 +43,11 @@ def run_in_buckets(
         return scratch.keep(keep_first(tries.join(marked, _FILE, "left_anti"), _FILE, "started_at", "run_id"))
 
     def load(tries: DataFrame) -> DataFrame:
-        files = tries.select(*_FILE, epoch_nanos(F.col("started_at")).alias("ingestion_timestamp"))
-        staged = Load.stage(buckets.read(files), settings, scratch)
+        files = tries.select(*_FILE, full_name(name), epoch_nanos(F.col("started_at")).alias("ingestion_timestamp"))
+        staged = Load.stage(buckets.read(files), name_dates(files), settings, scratch)
         staged.store()
         with_records = file_outcomes(staged.entries).where("records > 0")
-        loaded = scratch.keep(files.select(*_FILE, full_name(name)).join(with_records, "file_name"))
+        loaded = scratch.keep(files.join(with_records, "file_name"))
         buckets.mark(loaded)
         return loaded
 

@@ -1,5 +1,9 @@
-"""The session settings that the library depends on."""
+"""The session settings that the library depends on, and how it shares out work."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -36,3 +40,10 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
 def task_count(spark: SparkSession) -> int:
     """How many tasks share work that costs far more than the size of its input rows suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, and return their results. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -59,9 +59,6 @@ class Settings:
             raise ValueError(f"missing settings: {', '.join(missing)}")
         if not self.categories:
             object.__setattr__(self, "categories", standard_categories(self.threshold))
-        asked = {category.rating_filter for category in self.categories} - {None, 0}
-        if asked and self.threshold not in asked:
-            raise ValueError(f"no category asks for venues rated {self.threshold} or better")
 
     @classmethod
     def under(cls, root: str, **overrides) -> "Settings":

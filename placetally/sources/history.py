@@ -35,8 +35,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def name_dates(files: DataFrame) -> list[str]:
     """The different dates in the rows' ``file_name``."""
-    names = files.select("file_name").distinct()
-    return [row[0] for row in names.select(name_date(F.col("file_name"))).distinct().collect()]
+    return [row[0] for row in files.select(name_date(F.col("file_name"))).distinct().collect()]
 
 
 def date_folders(path: str, dates: Collection[str]) -> list[str]:

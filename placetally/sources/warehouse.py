@@ -71,7 +71,7 @@ def mirror_history(
     def seals() -> dict[str, str]:
         """Per part, the name of an empty file that vouches for this copy of these source files."""
         parts = copy.parts()
-        copied = _fingerprints(spark, [commit.folder for commit in parts.values()])
+        copied = _fingerprints(spark, [commit.folder for commit in parts.values()], depth=2)
         return {part: f"{parts[part].folder}/_copy_{source[part]}_{copied.get(part)}" for part in parts.keys() & source}
 
     source = _fingerprints(spark, paths)
@@ -86,17 +86,18 @@ def mirror_history(
     return spark.table(name).drop(PART)
 
 
-def _part(path: Column) -> Column:
-    date = F.regexp_extract(path, r"=(\d{4}-\d{2}-\d{2})/(slot=\d/)?[^/]*$", 1)
-    return F.when(date == "", _UNDATED).otherwise(date)
+def _part(path: Column, depth: int = 1) -> Column:
+    """The date in the name ``<column>=<date>`` of the folder that many levels above a file."""
+    end = F.right(F.substring_index(F.substring_index(path, "/", -depth - 1), "/", 1), F.lit(11))
+    return F.when(end.like("=____-__-__"), F.substr(end, F.lit(2))).otherwise(_UNDATED)
 
 
-def _fingerprints(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+def _fingerprints(spark: SparkSession, paths: Sequence[str], depth: int = 1) -> dict[str, str]:
     """Per part, a digest of its files' names, sizes and times."""
     if not paths:
         return {}
     digest = F.md5(content_fingerprint(*schemas.DATA_FILES.names).cast("string"))
-    return dict(data_files(spark, *paths).groupBy(_part(F.col("path"))).agg(digest).collect())
+    return dict(data_files(spark, *paths).groupBy(_part(F.col("path"), depth)).agg(digest).collect())
 
 
 def _register_parts(copy: PartedTable, name: str, parts: set[str]) -> None:
@@ -111,9 +112,11 @@ def _register_parts(copy: PartedTable, name: str, parts: set[str]) -> None:
     commits = copy.parts()
     for part in listed - parts:
         spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PART} = :part)", {"part": part})
-    for part in (part for part in parts if f"{part}/slot={commits[part].slot}" not in in_use):
-        change = f"PARTITION ({PART} = :part) SET" if part in listed else f"ADD PARTITION ({PART} = :part)"
-        spark.sql(f"ALTER TABLE {name} {change} LOCATION :path", {"part": part, "path": commits[part].folder})
+    for part in (part for part in parts & listed if f"{part}/slot={commits[part].slot}" not in in_use):
+        spark.sql(f"ALTER TABLE {name} PARTITION ({PART} = ?) SET LOCATION ?", [part, commits[part].folder])
+    if new := sorted(parts - listed):
+        values = [value for part in new for value in (part, commits[part].folder)]
+        spark.sql(f"ALTER TABLE {name} ADD" + f" PARTITION ({PART} = ?) LOCATION ?" * len(new), values)
     spark.catalog.refreshTable(name)
 
 

@@ -33,7 +33,8 @@ def _load_batch(spark: SparkSession, settings: Settings, watch: Watch, files: Da
     ledger = whole_ledger(spark, settings, dates)
     triage = triage_backlog(known, ledger, settings.pattern, not settings.single_collector)
     with Scratch(spark) as scratch:
-        load = Load.stage(watch.with_bodies(triage.where("status IS NULL").join(files, "file_name")), settings, scratch)
+        pending = triage.where("status IS NULL").join(files.dropDuplicates(["file_name"]), "file_name")
+        load = Load.stage(watch.with_bodies(pending), dates, settings, scratch)
         load.store()
         load.mark()
     return dates

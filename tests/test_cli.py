@@ -7,9 +7,7 @@ from pathlib import Path
 import pytest
 
 from placetally import cli, schemas
-from placetally.categories import DEFAULT_CATEGORIES
 from placetally.queries.dashboard import KPI_METRICS_SQL
-from placetally.settings import Settings
 from tests.support import assert_matches_sql, land, rows_of, write_parquet
 
 SERVICE = ["--endpoint", "https://counts.example.invalid", "--quota", "1000"]
@@ -69,11 +67,6 @@ def test_a_single_collector_with_one_catalog_file_and_its_own_threshold(run, cat
     assert (tmp_path / "landing/maps_data/2025-08-01/maps_data.json").exists()
 
 
-def test_a_threshold_that_no_category_asks_for_is_refused():
-    with pytest.raises(ValueError, match="no category asks"):
-        Settings.under("root", threshold=4.0, categories=DEFAULT_CATEGORIES)
-
-
 def test_clean_reads_the_inherited_history(run, tmp_path):
     write_parquet(tmp_path / "older.parquet", schemas.HISTORY, [(1, "Holm", "cafe", None, 7)])
     report = run("clean", "--inherited-history", str(tmp_path / "older.parquet"), "--target", str(tmp_path / "clean"))

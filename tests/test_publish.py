@@ -38,6 +38,12 @@ def test_a_second_day_neither_recounts_nor_copies_the_first(spark, settings):
     assert rows_of(export, "total_count") == [(2,)]
 
 
+def test_a_threshold_that_no_category_asks_for_is_refused_before_collecting(spark, settings):
+    venues, regions = table(spark, schemas.VENUES, []), table(spark, schemas.REGIONS, [])
+    with pytest.raises(ValueError, match="no category asks"):
+        daily_refresh_from_venues(venues, regions, replace(settings, threshold=4.0))
+
+
 def test_the_history_table_follows_every_kind_of_difference(spark, settings):
     name = f"{settings.database}.{settings.table}"
     spark.sql(f"CREATE DATABASE {settings.database} LOCATION :path", {"path": settings.warehouse})

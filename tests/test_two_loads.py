@@ -32,11 +32,11 @@ SECOND = {
 
 @pytest.fixture(scope="module")
 def published(spark, tmp_path_factory) -> Settings:
-    settings = Settings.under(str(tmp_path_factory.mktemp("two_loads")), database="two_loads")
+    settings = Settings.under(str(tmp_path_factory.mktemp("two_loads")), database="two_loads", single_collector=True)
     land(settings.landing, "cafe_restaurant_data_20250801_143022.json", FIRST)
-    ingest_latest(spark, settings, utc("2025-08-01T14:30:22"), per_collector=False)
+    ingest_latest(spark, settings, utc("2025-08-01T14:30:22"))
     land(settings.landing, "maps_data/2025-08-02/maps_data.json", SECOND)
-    ingest_latest(spark, settings, utc("2025-08-02T06:00:00.123756"), per_collector=False)
+    ingest_latest(spark, settings, utc("2025-08-02T06:00:00.123756"))
     publish.publish(spark, settings)
     return settings
 

@@ -291,7 +291,8 @@ def test_correlations_share_tied_ranks_and_need_spread(answer, counts, expected)
 def test_a_listing_meets_the_last_usable_answer_of_its_day(answer):
     late, midnight = utc("2025-03-02") - TICK, utc("2025-03-02")
     calls = [*(("cafes", late, count, None) for count in (7, 2, "x")), ("cafes", midnight, 9, None)]
-    calls += [("excellent_cafes", late, 0, None), ("restaurants", late, 1, None), ("excellent_restaurants", late, 0, "")]
+    calls += [("excellent_cafes", late, 0, None), ("restaurants", late, 1, None)]
+    calls += [("excellent_restaurants", late, 0, "")]
     responses = [(run, "B", name, at, json.dumps({"count": n}), e) for run, (name, at, n, e) in enumerate(calls)]
     tables = {"venues": _cafes(1, "q", {1: 4.5, 2: None}), "regions": REGIONS[2:], "responses": responses}
     assert_same_rows(
