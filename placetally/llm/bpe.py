@@ -26,7 +26,6 @@ from placetally.llm.tasks import map_texts, share, utf8, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 20
 
-_CHUNK_BYTES = 4 << 20
 # Longer pieces are too few to share array operations, and fill their tables one by one.
 _SIDE_BY_SIDE_BYTES = 96
 
@@ -248,7 +247,7 @@ class Tokenizer:
         def encode_all(texts: list[bytes]) -> pa.Array:
             return self._encoder.value.encode_all([text.decode(errors="replace") for text in texts])
 
-        return map_texts(text, encode_all, "array<int>", _CHUNK_BYTES)
+        return map_texts(text, encode_all, "array<int>")
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         """Inside a task, the bytes that each list of ids stands for; null if it is null or has a null or unknown id."""

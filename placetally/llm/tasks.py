@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_CHUNK_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -36,12 +37,10 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def map_texts(
-    text: Column, compute: Callable[[list[bytes]], Sequence | pa.Array], result_type: str, chunk_bytes: int = 1 << 20
-) -> Column:
+def map_texts(text: Column, compute: Callable[[list[bytes]], Sequence | pa.Array], result_type: str) -> Column:
     """One result of the given SQL type per text.
 
-    ``compute`` gets whole texts as UTF-8 bytes, null as empty. It gets about ``chunk_bytes`` at a time, so that
+    ``compute`` gets whole texts as UTF-8 bytes, null as empty. It gets about a megabyte at a time, so that
     its working memory follows the longest text. Spark's own batches are made smaller too, unless their size is set.
     """
     if SparkSession.active().conf.get(_BATCH_SETTING, None) is None:
@@ -51,9 +50,11 @@ def map_texts(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
+            chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
             for start, end in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), len(texts)]):
                 yield pa.array(compute(texts[start:end].to_pylist()), arrow_type)
+        # The worker lives on beside later stages, and Arrow would keep its largest allocations for that long.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, data_type)(utf8(text))
 
