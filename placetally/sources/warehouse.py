@@ -115,8 +115,10 @@ def _register_parts(copy: PartedTable, name: str, parts: set[str]) -> None:
     for part in (part for part in parts & listed if f"{part}/slot={commits[part].slot}" not in in_use):
         spark.sql(f"ALTER TABLE {name} PARTITION ({PART} = ?) SET LOCATION ?", [part, commits[part].folder])
     if new := sorted(parts - listed):
-        values = [value for part in new for value in (part, commits[part].folder)]
-        spark.sql(f"ALTER TABLE {name} ADD" + f" PARTITION ({PART} = ?) LOCATION ?" * len(new), values)
+        clauses = " ".join(f"PARTITION ({PART} = :part_{n}) LOCATION :path_{n}" for n in range(len(new)))
+        values = {f"part_{n}": part for n, part in enumerate(new)}
+        values |= {f"path_{n}": commits[part].folder for n, part in enumerate(new)}
+        spark.sql(f"ALTER TABLE {name} ADD {clauses}", values)
     spark.catalog.refreshTable(name)
 
 

@@ -62,6 +62,14 @@ def test_the_history_table_follows_every_kind_of_difference(spark, settings):
     assert _loaded_counts(spark, settings) == [1, 1, 2, 3]
 
 
+def test_many_new_dates_each_get_their_own_partition(spark, settings):
+    for day in range(1, 10):
+        _store(settings, day, day)
+    publish.load_table(spark, settings)
+    stored = spark.table(f"{settings.database}.{settings.table}").select("part", "count")
+    assert_same_rows(stored, [(f"2025-08-0{day}", day) for day in range(1, 10)])
+
+
 def test_a_missing_history_or_a_failed_write_leaves_the_last_figures(spark, settings, monkeypatch):
     def write_and_fail(rows, folder):
         rows.write.parquet(folder)
