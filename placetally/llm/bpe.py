@@ -7,6 +7,7 @@ these last tokens holds the encoding of every prefix, and grows from left to rig
 
 import base64
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import chain
@@ -29,6 +30,17 @@ MAX_TOKENS = 1 << 20
 # Longer pieces are too few to share array operations, and fill their tables one by one.
 _SIDE_BY_SIDE_BYTES = 96
 
+# The code points that became letters and numbers after Unicode 16, by which tiktoken splits.
+_LATER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-33479 3D000-3FC3F
+"""
+_LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+_NEVER_ASSIGNED = 0xFFFF
+
 
 class Vocabulary:
     """Tokens by rank, and the merge that makes each. Raises ``ValueError`` if the ranks do not come from BPE."""
@@ -201,9 +213,20 @@ class _Encoder:
         self._filler = _TableFiller(vocabulary)
         self._tokens = pa.array([*vocabulary.tokens, None], pa.binary())
         self._pattern = regex.compile(pattern)
+        self._is_later = np.zeros(sys.maxunicode + 1, bool)
+        for ends in (span.split("-") for span in (_LATER_LETTERS + _LATER_NUMBERS).split()):
+            self._is_later[int(ends[0], 16) : int(ends[-1], 16) + 1] = True
+
+    def _split(self, text: str) -> list[str]:
+        """The pattern's matches, with the characters that Unicode 16 lacks counting as unassigned."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        if not (later := self._is_later.take(points)).any():
+            return self._pattern.findall(text, concurrent=False)
+        masked = np.where(later, _NEVER_ASSIGNED, points).astype("<u4").tobytes().decode("utf-32-le")
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
     def encode_all(self, texts: Sequence[str]) -> pa.Array:
-        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        split = [self._split(text) for text in texts]
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
         is_long = pc.binary_length(pieces.dictionary).to_numpy() > _SIDE_BY_SIDE_BYTES
         long_ids = [PrefixTable(self.vocabulary, piece.as_py()).ids() for piece in pieces.dictionary.filter(is_long)]
@@ -218,7 +241,7 @@ class _Encoder:
         return pc.if_else(lists.is_valid(), pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b""), None)
 
     def encode(self, text: str) -> list[int]:
-        tables = (PrefixTable(self.vocabulary, piece.encode()) for piece in self._pattern.findall(text))
+        tables = (PrefixTable(self.vocabulary, piece.encode()) for piece in self._split(text))
         return [token for table in tables for token in table.ids()]
 
     def edit(self, text: str, ids: Sequence[int], start: int, end: int, replacement: str) -> tuple[str, np.ndarray]:
@@ -241,7 +264,8 @@ class Tokenizer:
     def ids_of(self, text: Column) -> Column:
         """The ids of a whole text, each match of the split pattern encoded by itself.
 
-        A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD.
+        A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD. Letters and numbers are those of
+        Unicode 16.
         """
 
         def encode_all(texts: list[bytes]) -> pa.Array:

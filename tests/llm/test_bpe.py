@@ -3,11 +3,13 @@
 import hashlib
 import os
 import struct
+import sys
 from itertools import pairwise
 from random import Random
 from unittest.mock import patch
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -136,3 +138,11 @@ def test_digests_of_the_sample_corpus(spark, small_dir, expected_ids):
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.token_digests(spark, small_dir), expected)
+
+
+def test_every_letter_and_number_splits_as_in_tiktoken(spark, tokenizer, expected_ids):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe stays with the s only after a letter or a number.
+    texts = ["'s".join(known[at : at + 5_000]) + "'s" for at in range(0, len(known), 5_000)]
+    encoded = rows_of(tokenizer.encode(table(spark, "text string", zip(texts))), "text", "token_ids")
+    assert [list(ids) == expected_ids(text) for text, ids in encoded] == [True] * len(texts)
