@@ -41,6 +41,12 @@ _FURNITURE_NAMES = set(
 )
 # Classes such as "tag-cookies" or "has-sidebar" tell a topic or a layout, not what the element is.
 _NO_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
+# Headings above reader comments, such as "3 Responses" or "Kommentare (2)".
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+\s|readers?\s|user\s)?(?:comments|commentaires|comentarios|kommentare)(?:\s\(\d+\))?:?
+    | \d+\s(?:comment|repl(?:y|ies)|responses?) | leave\sa\s(?:comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP = re.compile(
@@ -87,6 +93,7 @@ class _Stripper:
         self._depth = Counter()
         self._furniture: list[tuple[range, bool, int]] = []
         self._containers: list[tuple[range, int]] = []
+        self._comments_from: dict[int, int] = {}
         self._line = self._chars = self._blocks = self._headlines = 0
         self._line_has_text = self._after_break = False
         self._read(html)
@@ -105,6 +112,7 @@ class _Stripper:
         self._text(html[position:])
         while len(self._open) > 1:
             self._pop()
+        self._end_comments()
 
     def _text(self, text: str) -> None:
         if text and not self._open[-1].is_invisible:
@@ -153,7 +161,18 @@ class _Stripper:
         self._depth[tag] += 1
         self._headlines += tag in ("h1", "main")
 
+    def _start_comments(self, heading: range) -> None:
+        """After the headline and outside a marked article, a comments heading claims the rest of its parent."""
+        if self._headlines and not self._depth["article"]:
+            if _COMMENTS_HEADING.fullmatch(" ".join("".join(self._runs[at].text for at in heading).split())):
+                self._comments_from.setdefault(len(self._open), heading.start)
+
+    def _end_comments(self) -> None:
+        if (start := self._comments_from.pop(len(self._open), None)) is not None:
+            self._furniture.append((range(start, len(self._runs)), False, 0))
+
     def _pop(self) -> str:
+        self._end_comments()
         element = self._open.pop()
         self._depth[element.tag] -= 1
         runs, names = range(element.runs, len(self._runs)), element.furniture_names
@@ -163,6 +182,8 @@ class _Stripper:
             self._furniture.append((runs, keeps_headings, self._chars - element.chars if may_wrap else 0))
         elif self._blocks > element.blocks and not self._depth["article"]:
             self._containers.append((runs, self._window if element.tag in _PANELS else element.tag in _SUBDIVISIONS))
+        if element.tag in _HEADINGS and element.tag != "h1" and self._blocks == element.blocks:
+            self._start_comments(runs)
         if element.tag in _BLOCKS:
             self._end_line()
         return element.tag
@@ -228,8 +249,8 @@ def extract_main_text(pages: DataFrame, line_blocks: LineBlocks = LineBlocks())
 
     Character references are decoded, and white space inside a block becomes one space; so does a single ``br``.
     Scripts, hidden elements, forms, menus, headers, footers, sidebars, notices, adverts and reader comments are left
-    out, by their markup or by where they lie. Broken markup is read as far as it goes. A page that is null, empty or
-    has no such text gives an empty text.
+    out, by their markup, their heading or where they lie. Broken markup is read as far as it goes. A page that is
+    null, empty or has no such text gives an empty text.
     """
 
     def extract(pages: list[bytes]) -> list[tuple[str]]:

@@ -41,6 +41,25 @@ def test_exactly_the_article_is_found(page):
     assert LineBlocks().main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{BODY}</div><div><h3>12 Responses</h3><p>{NOISE}<p>{NOISE}</div>",
+        f"{BODY}<h2>Kommentare <b>(2)</b></h2><div><p>{NOISE}</div><div><p>{NOISE}</div>",
+        f"<main>{BODY}<section><h2>Leave a reply</h2><p>{NOISE}</section></main>",
+    ],
+    ids="beside flat inside".split(),
+)
+def test_long_reader_comments_are_known_by_their_heading(page):
+    assert LineBlocks().main_text(page).split("\n\n") == BLOCKS
+
+
+@pytest.mark.parametrize("wrapper, heading", [("article", "Comments"), ("div", "Comments in Python")])
+def test_a_section_about_comments_stays(wrapper, heading):
+    page = f"<{wrapper}>{BODY}<h2>{heading}</h2><p>{BLOCKS[1]}</{wrapper}>"
+    assert LineBlocks().main_text(page).split("\n\n") == [*BLOCKS, heading, BLOCKS[1]]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
