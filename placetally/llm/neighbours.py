@@ -1,27 +1,36 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-Rows are dealt by id into shards of bounded size, and each shard gets a forest over all of its rows. A query walks
-the trees of a forest through one shared priority queue, the rows in the leaves that it reaches are scored exactly,
-and the shards' best rows are merged. How many leaves that takes depends on the data, so each task first measures its
-recall against brute force on a few of its queries.
+A routing tree cuts the space into cells. Each cell's rows are dealt by id into shards of bounded size, and each shard
+gets a forest over all of its rows. A query goes to its most promising cells and walks the trees of each forest there
+through one shared priority queue. The rows in the leaves that it reaches are scored exactly, and the shards' best
+rows are merged. How many cells and leaves that takes depends on the data, so both numbers are measured against brute
+force on a few of the queries.
 """
 
 import heapq
 import io
+import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from placetally.sources.storage import Scratch
 
+log = logging.getLogger(__name__)
+
 # Candidates are scored in blocks that stay in the processor's cache.
 _CACHED_ROWS = 512
-_INDEX = "dimension int, shard int, forest binary"
+_INDEX = "dimension int, cell int, shard int, forest binary"
+_SHARD = ("dimension", "cell", "shard")
+_ROUTER_CELL = -1
+_BEST_OF_SHARD = "query_id long, place long, scores array<double>"
 _ANSWERS = "query_id long, found array<struct<vec_id long, score double>>"
 _FOUND = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
 
@@ -64,7 +73,7 @@ class _Forest:
         A branch costs the sum of the squared margins by which the query lies on the wrong side of its cuts.
         """
         count, (trees, depth, _) = len(self.vectors), self.directions.shape
-        heights = self.directions[:, :, :-1] @ _unit(query / np.abs(query).max())
+        heights = self.directions[:, :, :-1] @ _direction(query)
         # The query's own leaves cost nothing and would be taken first, so all trees are walked down to them at once.
         queue, every, nodes = [], np.arange(trees), np.ones(trees, int)
         for level in range(depth):
@@ -85,12 +94,16 @@ class _Forest:
         reached[np.concatenate([self.members[tree, start - count : end - count] for tree, start, end in bounds])] = True
         return np.flatnonzero(reached)
 
+    def exact(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
+        """By brute force, the best ``k`` vectors that a row other than the query's own has."""
+        found = np.argsort(-(self.vectors @ query))[: k + 1]
+        first, end = self.id_starts[found], self.id_starts[found + 1]
+        return found[(end - first > 1) | (self.ids[first] != query_id)][:k]
+
     def budget_for(self, recall: float, query_ids: Sequence[int], queries: np.ndarray, k: int) -> int:
         """A budget with which these queries reach that share of the ``k`` vectors that brute force finds for each."""
         trees, depth, _ = self.directions.shape
-        own_id = np.where(np.diff(self.id_starts) == 1, self.ids[self.id_starts[:-1]], None)
-        ranked = (np.argsort(-(self.vectors @ query))[: k + 1] for query in queries)
-        best = [found[own_id[found] != query_id][:k] for query_id, found in zip(query_ids, ranked)]
+        best = [self.exact(*query, k) for query in zip(query_ids, queries)]
         budget = trees * len(self.vectors) >> depth
         while True:
             reached = sum(np.isin(wanted, self.candidates(query, budget)).sum() for query, wanted in zip(queries, best))
@@ -113,10 +126,65 @@ class _Forest:
         return sorted(rows, key=lambda row: (-row[1], row[0]))[:k]
 
 
+@dataclass(frozen=True)
+class _Router:
+    """A tree over the vectors' directions, whose leaves are the cells. One last cell takes all other dimensions."""
+
+    directions: np.ndarray  # by level
+    cuts: np.ndarray  # by node
+    id_counts: np.ndarray | None = None  # by cell
+    shard_counts: np.ndarray | None = None  # by cell
+
+    @property
+    def dimension(self) -> int:
+        return self.directions.shape[1]
+
+    def cell_column(self) -> Column:
+        """The cell of each ``embedding``."""
+
+        def cells(embeddings: pa.Array) -> pa.Array:
+            found = np.full(len(embeddings), len(self.cuts))
+            if (fits := embeddings.value_lengths().to_numpy() == self.dimension).any():
+                nodes = np.ones(fits.sum(), int)
+                # Unlike a matrix product, this gives a row the same heights in any batch.
+                for heights in np.einsum("ld,nd->ln", self.directions, _direction(_matrix(embeddings.filter(fits)))):
+                    nodes = 2 * nodes + (heights > self.cuts[nodes])
+                found[fits] = nodes - len(self.cuts)
+            return pa.array(found, pa.int32())
+
+        return F.arrow_udf(cells, "int")("embedding")
+
+    def cells_by_promise(self, query: np.ndarray) -> np.ndarray:
+        """The leaves, ordered by the sum of the squared margins by which the query lies outside them."""
+        costs = np.zeros(1)
+        for level, height in enumerate(self.directions @ _direction(query)):
+            margins = height - self.cuts[1 << level : 2 << level]
+            costs = (costs[:, None] + np.square(np.maximum(np.outer(margins, [1, -1]), 0))).ravel()
+        return np.argsort(costs, kind="stable")
+
+    def probed_column(self, probes: int, k: int) -> Column:
+        """Each ``embedding``'s most promising ``probes`` cells, and more until they hold ``k`` other ids."""
+
+        def probed(query: np.ndarray) -> np.ndarray:
+            cells = self.cells_by_promise(query) if len(query) == self.dimension else np.array([len(self.cuts)])
+            enough = np.cumsum(np.maximum(self.id_counts[cells] - 1, 0)).searchsorted(k) + 1
+            return cells[: max(probes, enough)].astype(np.int32)
+
+        def of_all(embeddings: pa.Array) -> pa.Array:
+            return pa.array([probed(row.values.to_numpy().astype(float)) for row in embeddings], pa.list_(pa.int32()))
+
+        return F.arrow_udf(of_all, "array<int>")("embedding")
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def _direction(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors, even of those whose squares would overflow or vanish."""
+    return _unit(vectors / np.abs(vectors).max(axis=-1, keepdims=True))
+
+
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     """Add a component that gives all vectors one length. The largest inner product is then the smallest distance."""
     scaled = vectors / np.abs(vectors).max()
@@ -124,21 +192,30 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
-def _index_shard(rows: pa.Table, trees: int, leaf_size: int, seed: int) -> pa.Table:
+def _stored(arrays: _Forest | _Router) -> bytes:
     stored = io.BytesIO()
-    np.savez(stored, **vars(_Forest.grow(rows["vec_id"].to_numpy(), _matrix(rows), trees, leaf_size, seed)))
-    return rows.select(["dimension", "shard"])[:1].append_column("forest", pa.array([stored.getvalue()]))
+    np.savez(stored, **vars(arrays))
+    return stored.getvalue()
+
+
+def _loaded(stored: bytes) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(stored)))
+
+
+def _index_shard(rows: pa.Table, trees: int, leaf_size: int, seed: int) -> pa.Table:
+    forest = _Forest.grow(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), trees, leaf_size, seed)
+    return rows.select(_SHARD)[:1].append_column("forest", pa.array([_stored(forest)]))
 
 
 def _search_shard(index: pa.Table, queries: pa.Table, k: int, recall: float, measured: int) -> pa.Table:
     found = [[]] * len(queries)
     if len(queries) and len(index):
-        forest, queries = _Forest(**np.load(io.BytesIO(index["forest"][0].as_py()))), queries.sort_by("lot")
-        ids, vectors = queries["vec_id"].to_pylist(), _matrix(queries)
+        forest, queries = _Forest(**_loaded(index["forest"][0].as_py())), queries.sort_by("lot")
+        ids, vectors = queries["vec_id"].to_pylist(), _matrix(queries["embedding"])
         budget = forest.budget_for(recall, ids[:measured], vectors[:measured], k)
         found = [forest.nearest(*query, k, budget) for query in zip(ids, vectors)]
     return pa.table({"query_id": queries["vec_id"], "found": pa.array(found, _FOUND)})
@@ -150,25 +227,89 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dimension")
 
 
-def _dealt(parts: int) -> Column:
+def _dealt(parts: int | Column) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
+def _of_cell(counts: np.ndarray) -> Column:
+    return F.lit(counts.astype(np.int32))[F.col("cell")]
+
+
+def _fit_router(rows: DataFrame, shard_rows: int, sample_rows: int, seed: int) -> _Router:
+    """Cut the sample's commonest dimension into cells that each fill a shard at least, and count all rows into them."""
+    total = rows.count()
+    drawn = rows.where(_dealt(math.ceil((total + 1) / sample_rows)) == 0).orderBy(F.xxhash64("vec_id"))
+    sample = drawn.limit(sample_rows).toArrow()
+    directions, cuts = np.zeros((0, 0)), np.zeros(1)
+    if len(sample):
+        sample = sample.filter(pc.field("dimension") == pc.mode(sample["dimension"])[0]["mode"])
+        tree = _Forest.grow(sample["vec_id"].to_numpy(), _direction(_matrix(sample["embedding"])), 1, 4, seed)
+        directions = tree.directions[0, : max(1, total // shard_rows).bit_length() - 1, :-1]
+        cuts = tree.cuts[0, : 1 << len(directions)]
+    router, ids = _Router(directions, cuts), np.zeros(len(cuts) + 1, int)
+    for cell, count in rows.groupBy(router.cell_column()).agg(F.count_distinct("vec_id")).collect():
+        ids[cell] = count
+    return replace(router, id_counts=ids, shard_counts=-(-ids // shard_rows))
+
+
+def _probes_for(recall: float, router: _Router, forests: DataFrame, measured: pa.Table, k: int) -> int:
+    """How many cells hold that share of what brute force over the whole index finds for the measured queries."""
+    if not len(measured):
+        return len(router.cuts)
+    ids, queries = measured["vec_id"].to_pylist(), _matrix(measured["embedding"])
+
+    def best_of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.argsort([router.cells_by_promise(query) for query in queries])
+        for batch in batches:
+            for cell, stored in zip(batch["cell"].to_pylist(), batch["forest"]):
+                forest = _Forest(**_loaded(stored.as_py()))
+                scores = [forest.vectors[forest.exact(*query, k)] @ query[1] for query in zip(ids, queries)]
+                yield pa.record_batch({"query_id": ids, "place": places[:, cell], "scores": scores})
+
+    best = forests.where(F.col("dimension") == router.dimension).mapInArrow(best_of_shards, _BEST_OF_SHARD)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "place"))
+    ranked = best.withColumn("score", F.explode("scores")).select("place", rank.alias("rank"))
+    places = [row.place for row in ranked.where(F.col("rank") <= k).collect()]
+    return 1 + int(np.quantile(places or [0], recall, method="higher"))
+
+
+def _meetings(router: _Router, forests: DataFrame, routed: DataFrame, block_rows: int) -> PandasCogroupedOps:
+    """Each shard with each block of the queries that go to its cell. A much-asked cell gets more blocks."""
+    visits, blocks = routed.withColumn("cell", F.explode("cells")).drop("cells"), np.zeros_like(router.id_counts)
+    for cell, count in visits.groupBy("cell").count().collect():
+        blocks[cell] = math.ceil(count / block_rows)
+
+    def every(counts: np.ndarray) -> Column:
+        return F.explode(F.when(_of_cell(counts) > 0, F.sequence(F.lit(0), _of_cell(counts) - 1)))
+
+    visits = visits.withColumn("shard", every(router.shard_counts)).withColumn("block", _dealt(_of_cell(blocks)))
+    task = *_SHARD, "block"
+    return forests.withColumn("block", every(blocks)).groupBy(*task).cogroup(visits.groupBy(*task))
+
+
 def build_index(
-    vectors: DataFrame, *, trees: int = 128, leaf_size: int = 64, shard_rows: int = 16_384, seed: int = 0
+    vectors: DataFrame,
+    *,
+    trees: int = 128,
+    leaf_size: int = 64,
+    shard_rows: int = 16_384,
+    sample_rows: int = 16_384,
+    seed: int = 0,
 ) -> DataFrame:
-    """Index every row of ``vec_id`` and ``embedding``, as one row per shard. Store it to search it many times.
+    """Index every row of ``vec_id`` and ``embedding``. Store the result to search it many times.
 
-    Rows without an id take no part, nor do vectors that are null, empty, zero or hold a null or non-finite value.
-    Copies of a vector are spread over all shards and take one place in each.
+    It has a row per shard, and one for the routing tree, which is fitted on at most ``sample_rows`` rows. Rows without
+    an id take no part, nor do vectors that are null, empty, zero or hold a null or non-finite value. Copies of a
+    vector are spread over the shards of their cell and take one place in each.
     """
     if trees < 1 or leaf_size < 2:
         raise ValueError("a forest needs a tree, and leaves of at least two rows")
-    rows = _usable(vectors)
-    shards = max(1, math.ceil(rows.count() / shard_rows))
-    grouped = rows.withColumn("shard", _dealt(shards)).groupBy("dimension", "shard")
-    index = grouped.applyInArrow(lambda shard: _index_shard(shard, trees, leaf_size, seed), _INDEX)
-    return Scratch(vectors.sparkSession).keep(index)
+    spark, rows = vectors.sparkSession, _usable(vectors)
+    router = _fit_router(rows, shard_rows, sample_rows, seed)
+    dealt = rows.withColumn("cell", router.cell_column()).withColumn("shard", _dealt(_of_cell(router.shard_counts)))
+    index = dealt.groupBy(*_SHARD).applyInArrow(lambda shard: _index_shard(shard, trees, leaf_size, seed), _INDEX)
+    routing = spark.range(1, numPartitions=1).select(*map(F.lit, (router.dimension, _ROUTER_CELL, 0, _stored(router))))
+    return Scratch(spark).keep(index.union(routing))
 
 
 def search_index(
@@ -177,6 +318,7 @@ def search_index(
     *,
     k: int = 20,
     recall: float = 0.96,
+    routing_recall: float = 0.99,
     measured_queries: int = 100,
     block_rows: int = 16_384,
 ) -> DataFrame:
@@ -186,20 +328,22 @@ def search_index(
     dimension that have another id, and ties go to the smaller id. A repeated row can be found once for each copy; of
     queries that share an id, the smallest vector is asked. No queries or no rows give no result.
 
-    A task holds one shard and one block of about ``block_rows`` queries. It reads as many leaves for every query as
-    ``measured_queries`` of them, drawn by lot, need to reach the ``recall``.
+    Every query goes to as many cells as ``measured_queries`` of them, drawn by lot, need to reach the
+    ``routing_recall``. A task holds one shard and one block of at most about ``block_rows`` queries, and in the same
+    way reads as many leaves as the ``recall`` needs there. Expect the product of the two.
     """
-    if k < 1 or measured_queries < 1 or not 0 < recall <= 1:
-        raise ValueError("k and the measured queries must be positive, and the recall above 0 and at most 1")
+    if k < 1 or measured_queries < 1 or not (0 < recall <= 1 and 0 < routing_recall <= 1):
+        raise ValueError("k and the measured queries must be positive, and each recall above 0 and at most 1")
+    router = _Router(**_loaded(index.where(F.col("cell") == _ROUTER_CELL).first().forest))
+    forests = index.where(F.col("cell") != _ROUTER_CELL)
     asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(index.agg(F.max("shard")).first()[0] or 0)))
-    placed = {"dimension": F.size("embedding"), "block": _dealt(blocks), "lot": F.xxhash64("vec_id")}
-    found = (
-        index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .groupBy("dimension", "shard", "block")
-        .cogroup(asked.withColumns(placed).withColumn("shard", every_shard).groupBy("dimension", "shard", "block"))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, recall, measured_queries), _ANSWERS)
+    asked = asked.withColumns({"dimension": F.size("embedding"), "lot": F.xxhash64("vec_id")})
+    measured = asked.where(F.col("dimension") == router.dimension).orderBy("lot").limit(measured_queries).toArrow()
+    probes = _probes_for(routing_recall, router, forests, measured, k)
+    log.info("each query goes to %d of %d cells", probes, len(router.cuts))
+    routed = Scratch(index.sparkSession).keep(asked.withColumn("cells", router.probed_column(probes, k)))
+    found = _meetings(router, forests, routed, block_rows).applyInArrow(
+        lambda shard, block: _search_shard(shard, block, k, recall, measured_queries), _ANSWERS
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", F.inline("found")).select("query_id", rank.alias("rank"), "vec_id", "score")

@@ -1,5 +1,6 @@
 """The forest search against scoring every row."""
 
+import logging
 import math
 from collections import defaultdict
 
@@ -49,6 +50,27 @@ def test_few_candidates_are_enough_for_clustered_vectors(spark):
     assert forest.budget_for(0.9, range(100), matrix[:100], 20) <= 640
 
 
+@pytest.mark.parametrize("noise, share_of_cells", [(0.1, 0.25), (100.0, 1.0)], ids=["clustered", "without structure"])
+def test_queries_go_to_as_many_cells_as_their_recall_needs(spark, caplog, noise, share_of_cells):
+    random = np.random.default_rng(24)
+    centres = np.tile(neighbours._unit(random.normal(size=(200, 32))) * 6, (40, 1))
+    matrix = (centres + noise * random.normal(size=centres.shape)).astype(np.float32)
+    vectors = _vectors(spark, enumerate(matrix))
+    index = build_index(vectors, trees=8, leaf_size=16, shard_rows=250, sample_rows=2_000)
+    with caplog.at_level(logging.INFO, neighbours.__name__):
+        found = search_index(index, vectors.where("vec_id < 300"), block_rows=200)
+    probes, cells = caplog.records[-1].args
+    assert cells == 32 and probes <= share_of_cells * cells
+    assert _recall(found, matrix) >= 0.9
+
+
+def test_a_query_goes_on_to_further_cells_until_they_hold_enough_rows(spark):
+    matrix = np.random.default_rng(25).normal(size=(64, 4)).astype(np.float32)
+    vectors = _vectors(spark, enumerate(matrix))
+    found = search_index(build_index(vectors, trees=2, shard_rows=4), vectors, routing_recall=0.01)
+    assert _recall(found, matrix) > 0 and found.count() == 64 * 20
+
+
 def test_a_search_goes_on_until_it_has_enough_rows(spark):
     matrix = np.random.default_rng(23).normal(size=(300, 4)).astype(np.float32)
     vectors = _vectors(spark, enumerate(matrix))
