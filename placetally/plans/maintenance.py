@@ -15,7 +15,7 @@ from placetally.plans.publish import export_metrics, history_paths, materialize_
 from placetally.settings import Settings
 from placetally.sources.buckets import MARKER_SUFFIX
 from placetally.sources.history import mark_processed, read_history, read_ledger
-from placetally.sources.storage import Scratch, exists, read_parquet, replace_parquet, require_apart
+from placetally.sources.storage import Scratch, exists, read_parquet, replace_parquet, require_apart, touch
 from placetally.sources.text_files import list_files
 
 
@@ -28,13 +28,24 @@ def _source_rows(spark: SparkSession, sources: Sequence[str], target: str) -> Da
     return read_history(spark, *sources)
 
 
+def _claim(spark: SparkSession, job: str, target: str, *folders: str) -> None:
+    """Reserve folders below ``target`` for a job. Raises ``ValueError`` if one exists that is not its own output."""
+    marker = f"{target}/_output_of_{job}"
+    if not exists(spark, marker):
+        for folder in folders:
+            if exists(spark, f"{target}/{folder}"):
+                raise ValueError(f"{target}/{folder} exists and is not this job's earlier output")
+        touch(spark, marker)
+
+
 def clean_history(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
     """Rewrite a history without repeats and bad rows, and account for every row per load day.
 
     Sound rows go to ``target/history``, partitioned by ``load_date``. The others go to ``target/quarantine``
-    with their reason. A rerun replaces both.
+    with their reason. A rerun replaces both; folders of any other origin are refused.
     """
     rows = _source_rows(spark, sources, target).withColumns({"reason": quarantine_reason(), "load_date": load_date()})
+    _claim(spark, "cleanup", target, "history", "quarantine")
     sound = rows.where("reason IS NULL").drop("reason").distinct()
     # Rebalancing gives a small day one file and still splits a large day over many tasks.
     kept = replace_parquet(sound.hint("rebalance", "load_date"), f"{target}/history", "load_date")
@@ -60,10 +71,11 @@ def sync_with_catalog(regions: DataFrame, settings: Settings, target: str) -> Da
     """Publish a history without retired cities, in which each region has one name, and return the serving export.
 
     The new history goes to ``target/history``; use it as the history from then on. All other rows go unchanged to
-    ``target/set_aside``, with their reason. A rerun replaces both.
+    ``target/set_aside``, with their reason. A rerun replaces both; folders of any other origin are refused.
     """
     spark = regions.sparkSession
     judged = with_catalog_verdict(_source_rows(spark, history_paths(spark, settings), target), regions)
+    _claim(spark, "catalog_sync", target, "history", "set_aside")
     renamed = judged.where("reason IS NULL").withColumn("city", F.col("main_city")).drop("main_city", "reason")
     replace_parquet(judged.where("reason IS NOT NULL").drop("main_city"), f"{target}/set_aside")
     materialize_metrics(replace_parquet(renamed, f"{target}/history"), settings)
@@ -72,6 +84,7 @@ def sync_with_catalog(regions: DataFrame, settings: Settings, target: str) -> Da
 
 def validate_history(history: DataFrame, regions: DataFrame, categories: Categories, target: str) -> DataFrame:
     """Store the rows that break a rule in ``target/violations``, and return the violations per rule."""
+    _claim(history.sparkSession, "validation", target, "violations")
     findings = Scratch(history.sparkSession).keep(rule_findings(history, regions, categories))
     replace_parquet(offending_rows(findings), f"{target}/violations")
     return validation_summary(history, findings)

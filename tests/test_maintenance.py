@@ -1,13 +1,20 @@
 """What the repair and audit jobs store, and what they leave alone."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from placetally import schemas
 from placetally.categories import DEFAULT_CATEGORIES
-from placetally.plans.maintenance import clean_history, import_markers, scrub_snapshots, validate_history
+from placetally.plans.maintenance import (
+    clean_history,
+    import_markers,
+    scrub_snapshots,
+    sync_with_catalog,
+    validate_history,
+)
 from tests.support import assert_same_rows, land, nanos, rows_of, table, utc, write_parquet
 
 LOAD = nanos("2025-08-01T06:00")
@@ -40,6 +47,30 @@ def test_cleanup_refuses_a_missing_source_and_an_overlapping_target(spark, tmp_p
         clean_history(spark, [str(source)], str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "job, folder",
+    [
+        ("clean", "history"),
+        ("clean", "quarantine"),
+        ("sync", "history"),
+        ("sync", "set_aside"),
+        ("audit", "violations"),
+    ],
+)
+def test_no_job_replaces_a_folder_that_it_has_not_written(spark, settings, tmp_path, job, folder):
+    target, regions = str(tmp_path / "shared"), table(spark, schemas.REGIONS, [("Holm", "p", "a")])
+    write_parquet(Path(settings.history, "part.parquet"), schemas.HISTORY, [SOUND])
+    land(target, f"{folder}/notes.txt", "kept")
+    jobs = {
+        "clean": lambda: clean_history(spark, [settings.history], target),
+        "sync": lambda: sync_with_catalog(regions, settings, target),
+        "audit": lambda: validate_history(table(spark, schemas.HISTORY, [SOUND]), regions, DEFAULT_CATEGORIES, target),
+    }
+    with pytest.raises(ValueError, match="not this job's earlier output"):
+        jobs[job]()
+    assert Path(target, folder, "notes.txt").exists()
+
+
 def test_validation_stores_each_offender_with_its_rule(spark, tmp_path):
     stranger = (LOAD, "Sund", "bar", None, None)
     history = table(spark, schemas.HISTORY, [SOUND, SOUND, (LOAD, "Holm", "cafe", 4.5, 11), stranger])
