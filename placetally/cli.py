@@ -17,6 +17,7 @@ from placetally.session import apply_defaults
 from placetally.settings import Settings
 from placetally.sources.buckets import CATALOG, Buckets
 from placetally.sources.catalog import read_regions
+from placetally.sources.history import read_history
 from placetally.sources.landing import LandingArchive, LandingFolder
 from placetally.sources.service import http_fetch, live_answers
 from placetally.sources.storage import Scratch, require_apart
@@ -115,7 +116,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the history against its rules, and store the offending rows."""
     settings, regions = _settings(args), _regions(spark, args)
-    history = publish.whole_history(spark, settings)
+    history = read_history(spark, *publish.history_paths(spark, settings))
     return maintenance.validate_history(history, regions, settings.categories, args.target)
 
 

@@ -81,6 +81,12 @@ def test_collect_stops_with_a_message_before_any_call(run, catalog, monkeypatch,
     assert problem in capsys.readouterr().err and not Path(tmp_path, "landing").exists()
 
 
+def test_a_missing_history_does_not_pass_validation(run, catalog, capsys, tmp_path):
+    with pytest.raises(SystemExit, match="1"):
+        run("validate", *catalog, "--target", str(tmp_path / "audit"))
+    assert "no such file or folder" in capsys.readouterr().err
+
+
 def test_query_by_name(spark, small_dir, tmp_path):
     cli.main(["query", "kpi_metrics", "--data", small_dir, "--output", str(tmp_path / "result")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), small_dir, KPI_METRICS_SQL)
