@@ -196,14 +196,22 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in a shorter type, if that changes none of them."""
+    with np.errstate(over="ignore"):
+        short = values.astype(np.float32 if values.dtype.kind == "f" else np.uint16)
+    return short if np.array_equal(short, values) else values
+
+
 def _stored(arrays: _Forest | _Router) -> bytes:
     stored = io.BytesIO()
-    np.savez(stored, **vars(arrays))
+    np.savez(stored, **{name: _narrowed(values) for name, values in vars(arrays).items()})
     return stored.getvalue()
 
 
 def _loaded(stored: bytes) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(stored)))
+    arrays = np.load(io.BytesIO(stored)).items()
+    return {name: values.astype(float if values.dtype.kind == "f" else int) for name, values in arrays}
 
 
 def _index_shard(rows: pa.Table, trees: int, leaf_size: int, seed: int) -> pa.Table:

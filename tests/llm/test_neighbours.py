@@ -77,6 +77,13 @@ def test_a_search_goes_on_until_it_has_enough_rows(spark):
     assert _recall(search_index(build_index(vectors, trees=1, leaf_size=2), vectors, recall=0.01), matrix) > 0
 
 
+@pytest.mark.parametrize("ids, scale", [([1, 2], 1.0), ([-1, 2**40], 0.1), ([0, 65_536], 1e100)])
+def test_storing_a_forest_changes_no_id_and_no_component(ids, scale):
+    forest = neighbours._Forest.grow(np.array(ids), scale * np.array([[1.0, 2.0], [3.0, 4.0]]), 2, 2, 0)
+    loaded = neighbours._loaded(neighbours._stored(forest))
+    assert all(np.array_equal(loaded[name], values) for name, values in vars(forest).items())
+
+
 def test_copies_in_all_shards_tie_in_the_order_of_their_ids(spark):
     matrix = np.random.default_rng(10).normal(size=(900, 37)).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
