@@ -153,7 +153,13 @@ def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 def keep_identified(
     docs: DataFrame, network: ByteNetwork, *, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the languages (by default any learned one) with that score."""
+    """The rows, unchanged, whose text is in one of the languages (by default any learned one) with that score.
+
+    A network that had no labelled row to learn from has no ground to reject a text. Unless languages are named, it
+    keeps all that have a letter.
+    """
+    if languages is None and not network.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     identified = identify_language(docs.select("text", packed(docs)), network)
     wanted = [name for name in (network.languages if languages is None else languages) if name != UNDETERMINED]
     return unpacked(identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)), F.col("text"))

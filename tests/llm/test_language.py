@@ -71,6 +71,13 @@ def test_the_filter_keeps_rows_unchanged(spark, network):
     assert rows_of(keep_identified(docs, network, languages=["ak"]), "doc_id") == [(1,)]
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
+    docs = table(spark, "text string, lang string", [(text, None) for text in ("words", "words", "42", "", None)])
+    untrained = fit_language_model(docs)
+    assert rows_of(keep_identified(docs, untrained)) == [("words", None)] * 2
+    assert keep_identified(docs, untrained, languages=["ka"]).collect() == []
+
+
 def test_a_language_of_nothing_but_copies_is_learned(spark):
     docs = table(spark, "text string, lang string", [(_text(lang, 80), lang) for lang in SYLLABLES] * 2_000)
     identified = identify_language(docs.distinct(), fit_language_model(docs, max_examples=50, steps=100))
