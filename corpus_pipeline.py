@@ -17,7 +17,10 @@ from placetally.sources.storage import Scratch
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents without letters or without a prevailing language."""
+    """Learn the corpus's languages, and drop the documents without letters or without a prevailing language.
+
+    If ``lang`` is null throughout, nothing can be learned, and only the documents without letters go.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
