@@ -35,6 +35,8 @@ _SLICE_WIDTH = 2
 # A set is summed up by the parities of its tokens in 64 times this many classes.
 _PARITY_WORDS = 16
 _CELL = ("token", "size", "reach", "component")
+# A crowded cell is dealt into blocks of about this many sets, so that many tasks share its tests.
+_BLOCK_SETS = 4096
 
 
 @dataclass(frozen=True)
@@ -229,21 +231,26 @@ def _pivot_pairs(entries: DataFrame) -> DataFrame:
 def _unconnected_pairs(entries: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs that meet within reach in a bucket, may be similar enough, and are not known to be connected.
 
-    Entries that agree in size, reach and component form a cell, and only cells that can link are opened. Two sets
-    differ in at least as many tokens as parities (Sandes et al., 2020), which the join tests before it makes a row.
+    Entries that agree in size, reach and component form a cell, and only cells that can link are opened, a block at
+    a time. Two sets differ in at least as many tokens as parities (Sandes et al., 2020), which the join tests before
+    it makes a row.
     """
     labels = known.union(known.select("component", "component").distinct()).toDF("set_id", "component")
     entries = entries.join(labels, "set_id", "left").fillna({"component": -1})
-    cells = entries.select(*_CELL).distinct()
+    cells = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / _BLOCK_SETS).alias("blocks"))
     apart = F.expr("component < 0 OR component != other_component")
     meeting = cells.where("size <= reach").join(_as_other(cells), "token")
     meeting = meeting.where(_within_reach() & apart & F.expr("size <= other_size"))
-    parities, other_cell = sets.select("set_id", "parities"), _as_other(cells).columns
+    parities, other_cell = sets.select("set_id", "parities"), _as_other(cells.drop("blocks")).columns
+    opened = meeting.select(*other_cell, "other_blocks").distinct()
     smaller = meeting.join(entries, list(_CELL)).join(parities, "set_id")
-    larger = _as_other(entries).join(meeting, other_cell, "left_semi").join(_as_other(parities), "other_set_id")
+    smaller = smaller.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    larger = _as_other(entries).join(opened, other_cell).join(_as_other(parities), "other_set_id")
+    larger = larger.withColumn("block", F.pmod(F.xxhash64("other_set_id"), "other_blocks"))
+    once = F.expr("size < other_size OR set_id < other_set_id")
     differing = sum(F.expr(f"bit_count(parities[{word}] ^ other_parities[{word}])") for word in range(_PARITY_WORDS))
     may_link = differing * (100 + percent) <= F.expr("size + other_size") * (100 - percent)
-    return _distinct_pairs(smaller.join(larger, other_cell).where(may_link))
+    return _distinct_pairs(smaller.join(larger, [*other_cell, "block"]).where(once & may_link))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -84,6 +84,17 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch,
     assert sum(compared) < 5 * len(texts)
 
 
+def test_dealing_crowded_cells_into_blocks_loses_no_link(spark, monkeypatch):
+    random, texts = Random(28), []
+    base, variants = prose(random, 150), prose(random, 12)
+    for chosen in combinations(range(12), 2):
+        changed = {10 * n + 10: variants[n] for n in chosen}
+        texts.append(" ".join(changed.get(at, word) for at, word in enumerate(base)))
+    monkeypatch.setattr(similarity_join, "_BLOCK_SETS", 2)
+    members = jaccard_join(documents(spark, enumerate(texts)), every_link=True).members
+    assert_same_rows(members.drop("row_key", "is_first", "first_id"), _by_all_pairs([*enumerate(texts)], Similarity()))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, names = " ".join(prose(Random(15), 60)), ("row_key", "set_id", "is_first")
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, "other"), (9, None), (10, "")]
