@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from placetally.functions import let
 from placetally.llm.tasks import map_texts, packed, share, unpacked, unused_name, utf8, with_fields
 from placetally.llm.words import split_words, word_bounds
+from placetally.operators.joins import join_matching_nulls
 from placetally.sources.storage import Scratch
 
 _FOUND = """n_words long, longest_match long, item_ids array<string>,
@@ -119,19 +121,17 @@ def find_contamination(
 
     Null texts have no words and match nothing, and so does an empty benchmark. A null item id counts as the empty
     string, and items that share an id are reported once. An automaton takes about 100 times its items' bytes, so the
-    benchmark is dealt into shards of about ``shard_bytes``, each of which costs one pass. Nothing is shuffled.
+    benchmark is dealt into shards of about ``shard_bytes``, each of which costs one pass. With one shard nothing is
+    shuffled; with more, the rows are shuffled once to meet what the others found.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     name = unused_name(docs, "found")
-    found = F.col(name)
     shards = (_matches(docs, SuffixAutomaton(items, window)) for items in _shards(benchmark, shard_bytes))
-    docs = docs.withColumn(name, next(shards))
-    for more in shards:
-        docs = Scratch(docs.sparkSession).keep(docs).withColumn(name, let(more, lambda new: _merged(found, new)))
+    found = with_fields(_with_matches(docs, name, shards), F.col(name)).drop(name)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
-    return with_fields(docs, found).drop(name).withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
+    return found.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataFrame:
@@ -179,6 +179,20 @@ def _matches(docs: DataFrame, automaton: SuffixAutomaton) -> Column:
     return map_texts(F.col("text"), lambda texts: list(map(match, texts)), _FOUND)
 
 
+def _with_matches(docs: DataFrame, name: str, shards: Iterator[Column]) -> DataFrame:
+    """Add what all shards find. Those after the first store their findings under a hash, and never the text."""
+    text = utf8(F.col("text"))
+    text_hash = F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
+    key, others = unused_name(docs, "text_hash"), unused_name(docs, "others")
+    matched = docs.withColumn(name, next(shards))
+    stored = [Scratch(docs.sparkSession).keep(docs.select(text_hash.alias(key), more.alias(name))) for more in shards]
+    if not stored:
+        return matched
+    gathered = reduce(DataFrame.union, stored).groupBy(key).agg(F.collect_set(name).alias(others))
+    joined = join_matching_nulls(matched.withColumn(key, text_hash), gathered, [key], "left")
+    return joined.withColumn(name, F.aggregate(others, name, _merged)).drop(key, others)
+
+
 def _merged(one: Column, other: Column) -> Column:
     """What two shards found in a text, with spans that touch or overlap joined."""
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from placetally.llm import queries
 from placetally.llm.decontamination import SuffixAutomaton, decontaminate, find_contamination
+from placetally.sources.storage import Scratch
 from tests.llm.support import ODD_TEXTS, assert_matches_corpus_sql, documents, plain_words, prose, with_extras
 from tests.support import assert_same_rows, rows_of, table
 
@@ -76,6 +77,22 @@ def test_thirteen_words_count_and_a_twentieth_of_a_document_condemns_it(spark):
     assert kept == texts | {"just under": f"Ünï: ! {filler}", "very long": f" {'ä filler ' * 200_000}"}
 
 
+def test_a_benchmark_of_many_shards_stores_no_copy_of_the_corpus(spark, monkeypatch):
+    random, stored, keep = Random(29), [], Scratch.keep
+    items, filler = [" ".join(prose(random, 13)) for _ in range(3)], " ".join(prose(random, 900))
+
+    def recording(scratch, rows):
+        stored.append(rows.schema.simpleString())
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    rows, names = [(1, f" {filler} ".join(items)), (2, items[1]), (3, None), (3, None)], ("others", "text_hash")
+    docs, benchmark = with_extras(documents(spark, rows), *names), _benchmark(spark, enumerate(items))
+    kept = [(1, f" {filler} " * 2), *rows[2:]]
+    assert_same_rows(decontaminate(docs, benchmark, shard_bytes=100), [(*row, *names) for row in kept])
+    assert len(stored) == 2 and not any("text:" in schema for schema in stored)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "some words")]), _benchmark(spark, [(1, "some")])
     assert rows_of(decontaminate(docs, _benchmark(spark, []))) == [(1, "some words")]
