@@ -32,15 +32,17 @@ _BLOCKS = _FURNITURE | _PANELS | _SUBDIVISIONS | _HEADINGS | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary th tr ul".split()
 )
 _ENDS_UNCLOSED = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
-# Words in a class, id or role that name something beside the article.
+# Words in a class, id, role or microdata property that name something beside the article.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
+    "menubar modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Classes such as "tag-cookies" or "has-sidebar" tell a topic or a layout, not what the element is.
 _NO_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
+# Names that publishing systems give to the article's own text. They outweigh all other names but "comment".
+_BODY_NAME = re.compile(r"(?<![\w-])(?:article|entry|post|story)[-_]*(?:body|content|text)(?![\w-])", re.IGNORECASE)
 # Headings above reader comments, such as "3 Responses" or "Kommentare (2)".
 _COMMENTS_HEADING = re.compile(
     r"""(?:\d+\s|readers?\s|user\s)?(?:comments|commentaires|comentarios|kommentare)(?:\s\(\d+\))?:?
@@ -75,6 +77,7 @@ class _Element(NamedTuple):
 
     tag: str
     is_invisible: bool
+    in_article: bool
     furniture_names: set[str]
     block: str
     runs: int
@@ -83,13 +86,24 @@ class _Element(NamedTuple):
     headlines: int
 
 
+def _furniture_names(attributes: dict[str, str]) -> set[str]:
+    described = _NO_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    names = _FURNITURE_NAMES & {word.lower().rstrip(digits) for word in _NAME_WORDS.findall(described)}
+    return names & {"comment"} if names and _BODY_NAME.search(described) else names
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    by_style = bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 class _Stripper:
     """Turns a page into runs of text on numbered lines, closing elements as leniently as a browser."""
 
     def __init__(self, html: str, window: int):
         self._window = window
         self._runs: list[_Run] = []
-        self._open = [_Element("", False, set(), "", 0, 0, 0, 0)]
+        self._open = [_Element("", False, False, set(), "", 0, 0, 0, 0)]
         self._depth = Counter()
         self._furniture: list[tuple[range, bool, int]] = []
         self._containers: list[tuple[range, int]] = []
@@ -131,7 +145,7 @@ class _Stripper:
         elif tag == "br" or tag in _BLOCKS:
             self._end_line()
         if tag not in _VOID and rest[-2:] not in ("/", " /", '"/', "'/"):
-            self._push(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(rest)})
+            self._push(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)})
 
     def _end_tag(self, tag: str) -> None:
         may_close_blocks = tag in _BLOCKS or tag in _INVISIBLE or tag == "a"
@@ -142,7 +156,7 @@ class _Stripper:
             self._end_line()
 
     def _in_article(self) -> bool:
-        return self._depth["article"] + self._depth["main"] > 0
+        return self._open[-1].in_article
 
     def _end_line(self) -> None:
         self._blocks += 1
@@ -152,14 +166,14 @@ class _Stripper:
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent, names = self._open[-1], {tag} & _FURNITURE
         if attributes and tag not in _HEADINGS and tag not in ("html", "body") and not self._depth["pre"]:
-            described = _NO_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-            names |= _FURNITURE_NAMES & {word.lower().rstrip(digits) for word in _NAME_WORDS.findall(described)}
-        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+            names |= _furniture_names(attributes)
+        hidden = parent.is_invisible or tag in _INVISIBLE or _hides(attributes)
+        in_article = parent.in_article or tag in _ARTICLE or attributes.get("role") in _ARTICLE
         counts = len(self._runs), self._chars, self._blocks, self._headlines
         block = tag if tag in _BLOCKS else parent.block
-        self._open.append(_Element(tag, hidden or parent.is_invisible, names, block, *counts))
+        self._open.append(_Element(tag, hidden, in_article, names, block, *counts))
         self._depth[tag] += 1
-        self._headlines += tag in ("h1", "main")
+        self._headlines += tag in ("h1", "main") or attributes.get("role") == "main"
 
     def _start_comments(self, heading: range) -> None:
         """After the headline and outside a marked article, a comments heading claims the rest of its parent."""

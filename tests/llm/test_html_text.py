@@ -54,6 +54,21 @@ def test_long_reader_comments_are_known_by_their_heading(page):
     assert LineBlocks().main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{NOISE}</div><div role='main'>{BODY}</div><div><p>{NOISE}</div>",
+        f"<article>{BODY}<div itemprop=comment><p>{NOISE}</div><ol class=commentlist><li>{NOISE}</ol></article>",
+        f'<article>{BODY}<p aria-hidden="true">{NOISE}</p></article>'.replace("<h1>", "<h1 aria-hidden=false>"),
+        "<article>" + BODY.replace("</h1>", "</h1><div class='entry-content share-enabled comments-open'>"),
+        f"<div>{BODY}<p class='related-post-content'>{NOISE}<p class='comment post-body'>{NOISE}</div>",
+    ],
+    ids=["role", "microdata", "hidden", "named body", "named like a body"],
+)
+def test_roles_and_body_names_tell_the_article_from_the_rest(page):
+    assert LineBlocks().main_text(page).split("\n\n") == BLOCKS
+
+
 @pytest.mark.parametrize("wrapper, heading", [("article", "Comments"), ("div", "Comments in Python")])
 def test_a_section_about_comments_stays(wrapper, heading):
     page = f"<{wrapper}>{BODY}<h2>{heading}</h2><p>{BLOCKS[1]}</{wrapper}>"
