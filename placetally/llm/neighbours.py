@@ -12,7 +12,8 @@ import io
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,19 @@ class _Forest:
                 cuts[tree, 1 << level : 2 << level] = (heights[below] + heights[above]) / 2
         return cls(vectors, ids[np.lexsort((ids, which))], np.r_[0, np.cumsum(copies)], directions, cuts, members)
 
+    @cached_property
+    def _leaves(self) -> np.ndarray:
+        """A row of members for each leaf, tree after tree. A leaf that is one short repeats its last member."""
+        depth = self.directions.shape[1]
+        starts = np.arange((1 << depth) + 1) * len(self.vectors) >> depth
+        places = np.minimum(starts[:-1, None] + np.arange(np.diff(starts).max()), starts[1:, None] - 1)
+        return self.members.take(places, axis=1).reshape(-1, places.shape[1])
+
+    @cached_property
+    def _rough(self) -> np.ndarray:
+        """The vectors in single precision, all scaled by the factor that gives the longest a length of 1."""
+        return _on_sphere(self.vectors)[:, :-1].astype(np.float32)
+
     def candidates(self, query: np.ndarray, budget: int) -> np.ndarray:
         """The vectors in the most promising leaves of all trees, one per tree at least, up to ``budget`` entries.
 
@@ -75,25 +89,37 @@ class _Forest:
         count, (trees, depth, _) = len(self.vectors), self.directions.shape
         heights = self.directions[:, :, :-1] @ _direction(query)
         # The query's own leaves cost nothing and would be taken first, so all trees are walked down to them at once.
-        queue, every, nodes = [], np.arange(trees), np.ones(trees, int)
+        every, nodes = np.arange(trees), np.ones(trees, int)
+        costs, branches = np.empty((depth, trees)), np.empty((depth, trees), int)
         for level in range(depth):
             margins = heights[:, level] - self.cuts[every, nodes]
             nodes = 2 * nodes + (margins > 0)
-            queue += zip(np.square(margins).tolist(), range(trees), (nodes ^ 1).tolist())
+            costs[level], branches[level] = np.square(margins), nodes ^ 1
+        # Every branch taken yields a leaf, so only as many branches as leaves are missing can get their turn.
+        missing = max(0, math.ceil((budget << depth) / count) - trees)
+        cheapest = np.argsort(costs, axis=None)[:missing]
+        queue = list(zip(costs.take(cheapest).tolist(), (cheapest % trees).tolist(), branches.take(cheapest).tolist()))
         heapq.heapify(queue)
-        leaves, heights = list(enumerate(nodes.tolist())), heights.tolist()
-        while queue and len(leaves) * count < budget << depth:
+        leaves = (((every - 1) << depth) + nodes).tolist()
+        while queue and len(leaves) < trees + missing:
             cost, tree, node = heapq.heappop(queue)
-            for height in heights[tree][node.bit_length() - 1 :]:
-                margin = height - self.cuts.item(tree, node)
+            for level in range(node.bit_length() - 1, depth):
+                margin = heights.item(tree, level) - self.cuts.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaves.append((tree, node))
+            leaves.append(((tree - 1) << depth) + node)
         reached = np.zeros(count, bool)
-        bounds = ((tree, node * count >> depth, (node + 1) * count >> depth) for tree, node in leaves)
-        reached[np.concatenate([self.members[tree, start - count : end - count] for tree, start, end in bounds])] = True
+        reached[self._leaves.take(leaves, axis=0).ravel()] = True
         return np.flatnonzero(reached)
 
+    def contenders(self, found: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
+        """Those of the found vectors that can be among the best ``count``, whatever single precision rounds off."""
+        direction = _direction(query).astype(np.float32)
+        blocks = (self._rough.take(found[at : at + _CACHED_ROWS], axis=0) for at in range(0, len(found), _CACHED_ROWS))
+        scores = np.concatenate([block @ direction for block in blocks])
+        error = (len(query) + 2) * np.finfo(np.float32).eps
+        return found[scores >= np.partition(scores, -count)[-count] - 2 * error]
+
     def exact(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
         """By brute force, the best ``k`` vectors that a row other than the query's own has."""
         found = np.argsort(-(self.vectors @ query))[: k + 1]
@@ -113,17 +139,19 @@ class _Forest:
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, budget: int) -> list[tuple[int, float]]:
         """The best ``k`` rows with another id among the candidates. The search goes on until it has that many."""
-        enough = min(len(self.vectors), k + np.count_nonzero(self.ids == query_id))
+        wanted = k + np.count_nonzero(self.ids == query_id)
+        enough = min(len(self.vectors), wanted)
         while len(found := self.candidates(query, budget)) < enough:
             budget *= 2
-        blocks = (self.vectors.take(found[at : at + _CACHED_ROWS], axis=0) for at in range(0, len(found), _CACHED_ROWS))
+        found = self.contenders(found, query, enough)
         # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie in all shards.
-        scores = np.concatenate([np.einsum("ij,j->i", block, query) for block in blocks])
-        rows = []
-        for at in np.flatnonzero(scores >= np.partition(scores, -enough)[-enough]):
-            ids = self.ids[self.id_starts[found[at]] : self.id_starts[found[at] + 1]]
-            rows += ((vec_id, scores.item(at)) for vec_id in ids[ids != query_id][:k].tolist())
-        return sorted(rows, key=lambda row: (-row[1], row[0]))[:k]
+        scores = np.einsum("ij,j->i", self.vectors[found], query)
+        copies = np.minimum(self.id_starts[found + 1] - self.id_starts[found], wanted)
+        places = np.repeat(self.id_starts[found] - (copies.cumsum() - copies), copies) + np.arange(copies.sum())
+        ids, scores = self.ids[places], np.repeat(scores, copies)
+        order = np.lexsort((ids, -scores))
+        best = order[ids[order] != query_id][:k]
+        return list(zip(ids[best].tolist(), scores[best].tolist()))
 
 
 @dataclass(frozen=True)
@@ -205,7 +233,7 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 def _stored(arrays: _Forest | _Router) -> bytes:
     stored = io.BytesIO()
-    np.savez(stored, **{name: _narrowed(values) for name, values in vars(arrays).items()})
+    np.savez(stored, **{field.name: _narrowed(getattr(arrays, field.name)) for field in fields(arrays)})
     return stored.getvalue()
 
 

@@ -84,6 +84,23 @@ def test_storing_a_forest_changes_no_id_and_no_component(ids, scale):
     assert all(np.array_equal(loaded[name], values) for name, values in vars(forest).items())
 
 
+@pytest.mark.parametrize("outlier", [1.0, 1e60])
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(outlier):
+    random = np.random.default_rng(26)
+    matrix = random.normal(size=48) + 1e-9 * random.normal(size=(500, 48))
+    matrix[-1] *= outlier
+    forest = neighbours._Forest.grow(np.arange(500), matrix, 3, 16, 0)
+    found = forest.nearest(-1, matrix[0], 20, budget=3 * 500)
+    assert [vec_id for vec_id, _ in found] == np.argsort(-matrix @ matrix[0])[:20].tolist()
+
+
+def test_a_larger_budget_only_adds_leaves_until_all_are_read():
+    matrix = np.random.default_rng(27).normal(size=(1_001, 8))
+    forest = neighbours._Forest.grow(np.arange(len(matrix)), matrix, 1, 8, 0)
+    reached = [set(forest.candidates(matrix[0], budget)) for budget in (1, 50, 400, 1_001)]
+    assert reached[0] < reached[1] < reached[2] < reached[3] == set(range(len(matrix)))
+
+
 def test_copies_in_all_shards_tie_in_the_order_of_their_ids(spark):
     matrix = np.random.default_rng(10).normal(size=(900, 37)).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
