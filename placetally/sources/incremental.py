@@ -108,7 +108,7 @@ class PartedTable:
         placed.write.option("partitionOverwriteMode", "DYNAMIC").parquet(self.path, "overwrite", [PART, "slot"])
         for name in parts:
             folder = f"{self.path}/{PART}={name}/slot={int(name in second)}"
-            if glob(self.spark, f"{folder}/_batch_*"):
+            if name in stored and glob(self.spark, f"{folder}/_batch_*"):
                 # No row has replaced this folder, so it still holds the content before last.
                 replace_parquet(empty_table(self.spark, self.schema), folder)
             touch(self.spark, f"{folder}/_batch_{batch}")

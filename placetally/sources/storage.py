@@ -12,7 +12,8 @@ from placetally.schemas import DATA_FILES
 
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects. PySpark has no other way to use the cluster's own credentials."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name, because each step of a dotted one makes the JVM search its whole class path.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
