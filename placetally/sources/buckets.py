@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.file_names import collector_of
 from placetally.sources.catalog import parse_catalogs
-from placetally.sources.text_files import list_files, read_files, write_files, write_json_objects
+from placetally.sources.text_files import list_files, list_in_subfolders, read_files, write_files, write_json_objects
 
 CATALOG = "catalog.json"
 # The file N of a bucket is loaded if the bucket has the empty file processed_files/N.processed.
@@ -58,8 +58,13 @@ class Buckets:
         return read_files(self._located(files), self.root).withColumn("file_name", full_name(F.col("name")))
 
     def regions(self, catalog: str = CATALOG) -> DataFrame:
-        """The cities in every bucket's catalog file of this name."""
-        return parse_catalogs(self.read(self.files().where(F.col("present") & (F.col("name") == catalog))))
+        """The cities in every bucket's catalog file of this name. No snapshot or marker folder is listed."""
+        path = F.col("file_name")
+        if self.collector:
+            found, collector = list_files(self.spark, self.root, catalog).where(path == catalog), F.lit(self.collector)
+        else:
+            found, collector = list_in_subfolders(self.spark, self.root, catalog), collector_of(path)
+        return parse_catalogs(self.read(found.select(collector.alias("collector"), F.lit(catalog).alias("name"))))
 
     def write_documents(self, members: DataFrame) -> None:
         """Write a JSON object per file from its ``member`` texts."""

@@ -8,7 +8,7 @@ bytes; all parsing stays in the JVM.
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -41,13 +41,22 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     require_existing(spark, root)
     expand = partial(_expand_folders, qualified(spark, root), prefix)
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "0L AS micros", "true AS is_folder")
+    entries = _root_entry(spark)
     for _ in range(_DEALT_LEVELS):
         entries = _deal_out(entries.mapInArrow(partial(expand, False), entries.schema))
     files = entries.mapInArrow(partial(expand, True), entries.schema)
     return files.select("file_name", F.timestamp_micros("micros").alias("landed_at"))
 
 
+def list_in_subfolders(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The ``file_name`` of every file ``<subfolder>/<name>`` of ``root``. Nothing below the root itself is listed."""
+    require_existing(spark, root)
+    folder, top = qualified(spark, root), _root_entry(spark)
+    subfolders = top.mapInArrow(partial(_expand_folders, folder, "", False), top.schema).where("is_folder")
+    wanted = subfolders.select(F.concat("file_name", F.lit(f"/{name}")).alias("file_name"))
+    return _deal_out(wanted).mapInArrow(partial(_keep_files, folder), wanted.schema)
+
+
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add each named file's text as ``body``; it is null if the file is gone or not UTF-8."""
     spark = files.sparkSession
@@ -95,6 +104,10 @@ def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(top, folder).rstrip("/")
 
 
+def _root_entry(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "0L AS micros", "true AS is_folder")
+
+
 def _deal_out(rows: DataFrame) -> DataFrame:
     """Give every task a share of the files, however small their rows are.
 
@@ -129,6 +142,13 @@ def _expand_folders(
             yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
+def _keep_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, top = open_folder(root)
+    for batch in batches:
+        found = file_system.get_file_info([_below(top, name) for name in batch["file_name"].to_pylist()])
+        yield batch.filter(pa.array([info.is_file for info in found], pa.bool_()))
+
+
 def _read_bodies(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, top = open_folder(root)
     for batch in batches:
@@ -158,14 +178,19 @@ def _write_partition(
     yield pa.RecordBatch.from_pydict({"files": [written]})
 
 
-def _write_file(file_system: fs.FileSystem, path: str, texts: Iterable[str], frame: tuple[str, str, str]) -> None:
+def _write_file(file_system: fs.FileSystem, path: str, texts: Iterator[str], frame: tuple[str, str, str]) -> None:
     opening, separator, closing = frame
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     file_system.create_dir(folder)
+    first = list(islice(texts, 2))
+    if len(first) < 2 and not any((opening, *first, closing)):
+        # An empty file is complete as soon as it exists, so it needs no draft.
+        file_system.open_output_stream(path, compression=None).close()
+        return
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         stream.write(opening.encode())
-        for position, text in enumerate(texts):
+        for position, text in enumerate(chain(first, texts)):
             stream.write((separator + text if position else text).encode())
         stream.write(closing.encode())
     file_system.move(draft, path)

@@ -1,12 +1,16 @@
 """Carrying on in the buckets of an earlier setup, with answers replayed from a table."""
 
 from pathlib import Path
+from unittest.mock import Mock
+
+from pyarrow import fs
 
 from placetally import schemas
 from placetally.categories import DEFAULT_CATEGORIES
 from placetally.operators.calls import newest_answers
 from placetally.operators.collection import fetch_counts, replayed_answers, with_requests
 from placetally.plans.takeover import run_in_buckets
+from placetally.sources import text_files
 from placetally.sources.buckets import Buckets
 from placetally.sources.history import read_records
 from tests.support import assert_same_rows, land, nanos, rows_of, table, utc
@@ -72,3 +76,22 @@ def test_one_bucket_alone_and_a_rerun_after_a_stop_before_marking(spark, setting
     assert rows_of(_run(spark, settings, bucket, [("a", 1)])) == [("a", _dated(1), "loaded", 4, 8)]
     assert Path(settings.landing, f"processed_files/{_dated(1)}.processed").read_bytes() == b""
     assert read_records(spark, settings.history).count() == 4
+
+
+def test_catalogs_are_found_without_listing_the_snapshot_folders(spark, tmp_path):
+    land(str(tmp_path), "a/catalog.json", {"Holm": "p"})
+    for stray in ("catalog.json", "b/old/catalog.json", "c/catalog.json/part"):
+        land(str(tmp_path), stray, {"Stray": "q"})
+    # A link to itself, made up for the test, fails any listing of its folder.
+    (tmp_path / "a/maps_data").mkdir()
+    (tmp_path / "a/maps_data/loop").symlink_to("loop")
+
+    assert_same_rows(Buckets(spark, str(tmp_path)).regions(), REGIONS[:1])
+    assert_same_rows(Buckets(spark, str(tmp_path / "a"), "a").regions(), REGIONS[:1])
+
+
+def test_only_a_file_with_content_is_written_as_a_draft_first(tmp_path):
+    file_system, path = Mock(wraps=fs.LocalFileSystem()), tmp_path / "new" / "file"
+    for texts, moves in [([""], 0), (["", "", "x"], 1), ([], 1), (["y"], 2)]:
+        text_files._write_file(file_system, str(path), iter(texts), ("", "", ""))
+        assert (path.read_text(), file_system.move.call_count) == ("".join(texts), moves)
