@@ -1,9 +1,13 @@
 """One current row for every venue that any listing has shown."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.operators.partitioning import LOT, gather, listings_by_region
+
 _VENUE = ("venue_id", "place_id")
+# Region first, so that whatever Spark sorts by these keys leaves a region's venues next to each other.
+_GATHERED = (LOT, "place_id", "venue_id")
 
 
 def listed_venues(listings: DataFrame) -> DataFrame:
@@ -11,35 +15,38 @@ def listed_venues(listings: DataFrame) -> DataFrame:
 
     The newest date decides rating and types; rows of one date give their best rating and all their types.
     """
-    venue = Window.partitionBy(*_VENUE)
+    venue = Window.partitionBy(*_GATHERED)
     return (
-        listings.where("place_id IS NOT NULL")
+        listings_by_region(listings)
         # Copies and unchanged weeks collapse here, so the window sees each state of a venue only once.
-        .groupBy(*_VENUE, "rating", "types")
+        .groupBy(*_GATHERED, "rating", "types")
         .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
         .withColumns({"first_seen": F.min("first_seen").over(venue), "newest": F.max("last_seen").over(venue)})
         .where("last_seen = newest")
         .withColumn("type", F.explode_outer("types"))
-        .groupBy(*_VENUE, "first_seen", "last_seen")
+        .groupBy(*_GATHERED, "first_seen", "last_seen")
         .agg(F.max("rating").alias("rating"), F.sort_array(F.collect_set("type")).alias("types"))
+        .select(*_VENUE, "first_seen", "last_seen", "rating", "types")
     )
 
 
-def merge_venues(known: DataFrame, listed: DataFrame) -> DataFrame:
+def merge_venues(known: DataFrame, listed: DataFrame, bucket: Column | int = 0, buckets: int = 1) -> DataFrame:
     """Merge listed venues into the known ones by the same rules. Venues on only one side pass unchanged.
 
     The outcome is the same for any order of merges and for any repeats, so late rows need no special care.
+    With the number of each venue's ``bucket``, every task gets only one of the ``buckets`` and can write it directly.
     """
     state = F.struct("last_seen", "rating", "types", "first_seen")
-    old, new = F.col("old"), F.col("new")
-    newer = F.greatest(old, new)
-    both_types = F.when(old.last_seen == new.last_seen, F.sort_array(F.array_union(old.types, new.types)))
+    states = known.unionByName(listed).select(*_VENUE, state.alias("state"))
+    older, newer = F.col("older"), F.col("newer")
+    both_types = F.when(older.last_seen == newer.last_seen, F.sort_array(F.array_union(older.types, newer.types)))
     return (
-        known.select(*_VENUE, state.alias("old"))
-        .join(listed.select(*_VENUE, state.alias("new")), list(_VENUE), "full")
+        gather(states, "place_id", "venue_id", bucket=bucket, buckets=buckets)
+        .groupBy(*_GATHERED)
+        .agg(F.min("state").alias("older"), F.max("state").alias("newer"))
         .select(
             *_VENUE,
-            F.least(old.first_seen, new.first_seen).alias("first_seen"),
+            F.least(older.first_seen, newer.first_seen).alias("first_seen"),
             newer.last_seen.alias("last_seen"),
             newer.rating.alias("rating"),
             F.coalesce(both_types, newer.types).alias("types"),

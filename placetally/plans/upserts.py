@@ -64,7 +64,8 @@ def upsert_venues(listings: DataFrame, path: str, buckets: int = 16) -> DataFram
     bucket = F.pmod(F.xxhash64("venue_id"), F.lit(fixed_setting(spark, path, "buckets", buckets))).cast("string")
     with Scratch(spark) as scratch:
         listed = scratch.keep(listed_venues(listings))
-        touched = parts_of(listed.withColumn(PART, bucket))
-        merged = merge_venues(table.read(touched), listed)
-        table.replace(merged.withColumn(PART, bucket).hint("rebalance", PART), touched)
+        if touched := sorted(parts_of(listed.withColumn(PART, bucket))):
+            position = F.array_position(F.lit(touched), bucket) - 1
+            merged = merge_venues(table.read(touched), listed, position, len(touched))
+            table.replace(merged.withColumn(PART, bucket), touched)
     return current_venues(table.read())

@@ -10,6 +10,7 @@ from placetally.categories import DEFAULT_CATEGORIES
 from placetally.functions.file_names import DATED
 from placetally.operators import collection, metrics, venue_counts
 from placetally.operators.joins import with_group_totals
+from placetally.operators.known_venues import listed_venues, merge_venues
 from placetally.operators.ranking import with_rank
 from placetally.operators.series import Series, stretches, with_look_back
 from placetally.queries import all_queries
@@ -131,3 +132,26 @@ def test_spark_can_split_the_join_of_a_hot_key(cluster_like, plan, operator):
     columns = ("string(if(id % 5 > 0, 0, id)) AS city", "'cafe' AS place_type", "id DIV 99999 AS ingestion_timestamp")
     result = operator(cluster_like.range(40_000, numPartitions=8).selectExpr(*columns, "xxhash64(id) AS count"))
     assert len(result.collect()) == 40_000 and "skew=true" in plan(result)
+
+
+def _listings(session) -> DataFrame:
+    """Two listings of 200 regions with ten venues each."""
+    return session.range(4000).selectExpr(
+        "DATE '2025-08-01' + int(id % 2) AS snapshot_date",
+        "id DIV 2 AS venue_id",
+        "string(id DIV 20) AS place_id",
+        "array('cafe', 'bar') AS types",
+        "4.0D + id % 2 AS rating",
+    )
+
+
+def _shuffle_keys(text: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\n.*\nArguments: (.*)", text, re.MULTILINE)
+
+
+def test_listings_are_reduced_in_one_shuffle_and_merged_in_one_more(cluster_like, plan):
+    listed = listed_venues(_listings(cluster_like))
+    stored = listed.localCheckpoint()
+    merged = merge_venues(stored.where("venue_id < 1500"), stored.where("venue_id >= 500"))
+    assert len(_shuffle_keys(plan(listed))) == len(_shuffle_keys(plan(merged))) == 1
+    assert sorted(rows_of(merged)) == sorted(rows_of(listed)) and merged.count() == 2000

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetally import schemas
+from placetally.operators.partitioning import listings_by_region
 from placetally.plans.upserts import upsert_metrics, upsert_venues
 from placetally.queries.venues import VENUE_CURRENT_UPSERT_SQL
 from placetally.sources import incremental
@@ -95,3 +96,9 @@ def test_a_logged_batch_replaces_its_earlier_attempt(spark, tmp_path):
     for batch, rows in [(9, [("a", 1), ("b", 1)]), (10, [("c", 5)]), (10, [("a", 2)])]:
         log.write(table(spark, schema, rows), batch)
     assert_same_rows(log.latest(["key"]), [("a", 2), ("b", 1)])
+
+
+def test_gathering_listings_gives_back_every_list_of_types_exactly(spark):
+    lists = [None, [], [""], ["", ""], [None], ["cafe", None], ["a,b"], ["a", "b"], [","], ["café", "", "café"]]
+    rows = [(date(2025, 8, 1), venue, "p", types, None) for venue, types in enumerate(lists)]
+    assert_same_rows(listings_by_region(table(spark, schemas.VENUES, rows)).select(*schemas.VENUES.names), rows)
