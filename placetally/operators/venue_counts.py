@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placetally.categories import PLACE_TYPES, TOP_RATED, Categories, category_array
 from placetally.functions.measures import passes_rating, place_type_display, sum_or_zero
 from placetally.operators.metrics import excellence_rank, with_percentage
+from placetally.operators.partitioning import LOT, gather, tasks_for
 from placetally.operators.ranking import with_rank
 
 _LISTED_TYPE = ("snapshot_date", "place_id", "place_type")
@@ -148,6 +149,7 @@ def venue_totals_rollup(venues: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct cafes and restaurants per city, per collector and overall, for each listing.
 
     Regions overlap, so a level is not the sum of the one below. Each level makes the venues distinct anew.
+    Cities and collectors share one shuffle for that, and the overall level moves no names at all.
     """
     traits = {
         "cafe": F.array_contains("types", "cafe").eqNullSafe(True),
@@ -156,14 +158,19 @@ def venue_totals_rollup(venues: DataFrame, regions: DataFrame) -> DataFrame:
     }
     venue = ["snapshot_date", "venue_id"]
     level = F.when(F.isnull("collector"), "all").when(F.isnull("city"), "collector").otherwise("city")
+    listed = venues.withColumns(traits).where("cafe OR restaurant").select(*venue, "place_id", *traits)
+    # A hash join, because sorting the listings for it would spill them.
+    placed = listed.join(regions.hint("shuffle_hash"), "place_id")
+    sizes = venues.groupBy("place_id").count().join(regions, "place_id")
+
+    def once_per(rows: DataFrame, *groups: str) -> DataFrame:
+        return rows.groupBy(*groups, *venue).agg(*(F.bool_or(name).alias(name) for name in traits))
+
+    in_cities = once_per(gather(placed, "collector", "venue_id", sizes), LOT, "collector", "city")
+    overall = once_per(placed.repartition(tasks_for(venues.sparkSession, venues.count()), *venue))
     return (
-        venues.withColumns(traits)
-        .where("cafe OR restaurant")
-        .join(regions, "place_id")
-        .groupingSets(
-            [venue, [*venue, "collector"], [*venue, "collector", "city"]], *venue, "collector", "city"
-        )
-        .agg(*(F.bool_or(name).alias(name) for name in traits))
+        in_cities.unionByName(once_per(in_cities, LOT, "collector"), allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("snapshot_date", level.alias("level"), "collector", "city")
         .agg(
             F.count("*").alias("venues"),

@@ -155,3 +155,13 @@ def test_listings_are_reduced_in_one_shuffle_and_merged_in_one_more(cluster_like
     merged = merge_venues(stored.where("venue_id < 1500"), stored.where("venue_id >= 500"))
     assert len(_shuffle_keys(plan(listed))) == len(_shuffle_keys(plan(merged))) == 1
     assert sorted(rows_of(merged)) == sorted(rows_of(listed)) and merged.count() == 2000
+
+
+def test_the_rollup_neither_copies_rows_per_level_nor_scatters_a_citys_venues(cluster_like, plan):
+    regions = cluster_like.range(400).selectExpr(
+        "string(id) AS city", "string(id % 200) AS place_id", "string(id % 100) AS collector"
+    )
+    totals = venue_counts.venue_totals_rollup(_listings(cluster_like), regions)
+    text = plan(totals)
+    assert "Expand" not in text and not any("venue_id" in keys and "city" in keys for keys in _shuffle_keys(text))
+    assert set(rows_of(totals, "level", "venues")) == {("city", 10), ("collector", 20), ("all", 2000)}
