@@ -4,7 +4,7 @@ Left to itself, Spark aggregates on both sides of a shuffle and sizes its tasks
 counts take a few bytes a row, so a task would hold many millions of keys and spill them, only to merge hardly any.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetally.session import task_count
@@ -62,3 +62,20 @@ def listings_by_region(listings: DataFrame, sizes: DataFrame | None = None) -> D
     )
     gathered = gather(packed, "place_id", "venue_id", sizes)
     return gathered.withColumn("types", F.coalesce("types", F.split("_text", ","))).drop("_text")
+
+
+def deal_by_folder(rows: DataFrame, folder: str) -> DataFrame:
+    """Shuffle rows for writing, a small folder to one task and a large one to as few as it fills, and add ``LOT``.
+
+    Equal rows stay together. The rows are read three times, so they must not change meanwhile. The column ``folder``
+    is never null, and has no more values than a table can have folders.
+    """
+    total, size = rows.count(), F.col("_size")
+    tasks = tasks_for(rows.sparkSession, total)
+    share = total // tasks + 1
+    first_task = F.floor((F.sum(size).over(Window.orderBy(folder)) - size) / share)
+    sizes = rows.groupBy(folder).agg(F.count("*").alias("_size"))
+    places = sizes.select(folder, first_task.alias("_first"), F.ceil(size / share).alias("_tasks"))
+    lot = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), F.col("_tasks"))
+    placed = rows.join(F.broadcast(places), folder).select(*rows.columns, lot.cast("int").alias(LOT))
+    return placed.repartitionById(tasks, LOT)

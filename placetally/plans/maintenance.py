@@ -9,6 +9,7 @@ from placetally.categories import Categories
 from placetally.functions.measures import sum_or_zero
 from placetally.operators.history_quality import with_catalog_verdict
 from placetally.operators.metrics import load_date
+from placetally.operators.partitioning import LOT, deal_by_folder
 from placetally.operators.snapshot_content import scrub_access_keys
 from placetally.operators.validation import offending_rows, quarantine_reason, rule_findings, validation_summary
 from placetally.plans.publish import export_metrics, history_paths, materialize_metrics
@@ -46,9 +47,9 @@ def clean_history(spark: SparkSession, sources: Sequence[str], target: str) -> D
     """
     rows = _source_rows(spark, sources, target).withColumns({"reason": quarantine_reason(), "load_date": load_date()})
     _claim(spark, "cleanup", target, "history", "quarantine")
-    sound = rows.where("reason IS NULL").drop("reason").distinct()
-    # Rebalancing gives a small day one file and still splits a large day over many tasks.
-    kept = replace_parquet(sound.hint("rebalance", "load_date"), f"{target}/history", "load_date")
+    # The tasks that drop the repeats also write, which gives a small day one file and a large day several.
+    sound = deal_by_folder(rows.where("reason IS NULL").drop("reason"), "load_date").distinct().drop(LOT)
+    kept = replace_parquet(sound, f"{target}/history", "load_date")
     replace_parquet(rows.where("reason IS NOT NULL"), f"{target}/quarantine")
 
     before = rows.select("load_date", F.lit(True).alias("is_input"), "reason")

@@ -3,11 +3,13 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from placetally import schemas
 from placetally.categories import DEFAULT_CATEGORIES
+from placetally.operators import partitioning
 from placetally.plans.maintenance import (
     clean_history,
     import_markers,
@@ -106,3 +108,17 @@ def test_marker_files_enter_the_ledger_once_even_if_they_lie_in_its_folder(spark
         land(str(tmp_path), f"{name}.processed", "")
     for _ in range(2):
         assert_same_rows(import_markers(spark, str(tmp_path), str(tmp_path)), zip(names))
+
+
+def test_cleanup_shares_a_large_day_between_bounded_tasks_and_still_drops_every_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 200)
+    large = [(LOAD, "Holm", "cafe", None, count) for count in range(1000)]
+    small = [(nanos("2025-08-02"), "Holm", "cafe", None, count) for count in range(20)]
+    write_parquet(tmp_path / "source.parquet", schemas.HISTORY, (large + small) * 2)
+    report = clean_history(spark, [str(tmp_path / "source.parquet")], str(tmp_path / "clean"))
+
+    def file_rows(day: str) -> list[int]:
+        return [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"clean/history/load_date={day}/*.parquet")]
+
+    assert_same_rows(report.select("repeats_dropped", "rows_kept"), [(1000, 1000), (20, 20)])
+    assert max(file_rows("2025-08-01")) <= 200 and file_rows("2025-08-02") == [20]
