@@ -1,6 +1,6 @@
 """Counting venues from the listings instead of asking the count service.
 
-Venues are made distinct with the venue in the key, so a huge region spreads over the cluster. They are
+Venues are made distinct in the task that has their region; only a huge region spreads over the cluster. They are
 counted per region, and only the counts meet the city catalog.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placetally.categories import PLACE_TYPES, TOP_RATED, Categories, category_array
 from placetally.functions.measures import passes_rating, place_type_display, sum_or_zero
 from placetally.operators.metrics import excellence_rank, with_percentage
-from placetally.operators.partitioning import LOT, gather, tasks_for
+from placetally.operators.partitioning import LOT, gather, listings_by_region, tasks_for
 from placetally.operators.ranking import with_rank
 
 _LISTED_TYPE = ("snapshot_date", "place_id", "place_type")
@@ -40,15 +40,20 @@ def filter_venues(
 
 
 def _typed_rows(venues: DataFrame, place_types: Iterable[str] | None) -> DataFrame:
-    typed = venues.where("place_id IS NOT NULL").withColumn("place_type", F.explode("types"))
+    # Outer, because Spark would otherwise compute the types again just to test whether there are any.
+    typed = venues.where("place_id IS NOT NULL").withColumn("place_type", F.explode_outer("types"))
     wanted = F.isnotnull("place_type") if place_types is None else F.col("place_type").isin(*place_types)
     return typed.where(wanted)
 
 
 def venue_ratings(venues: DataFrame, place_types: Iterable[str] | None = PLACE_TYPES) -> DataFrame:
     """Each venue once per listing, region and type, with its highest rating. ``None`` takes all types."""
-    typed = _typed_rows(venues, place_types)
-    return typed.groupBy(*_LISTED_TYPE, "venue_id").agg(F.max("rating").alias("rating"))
+    sizes = venues.where("place_id IS NOT NULL").select("place_id", F.lit(1).alias("count"))
+    if place_types is not None:
+        place_types = list(place_types)
+        venues = venues.where(F.arrays_overlap("types", F.lit(place_types).cast("array<string>")))
+    typed = _typed_rows(listings_by_region(venues, sizes), place_types)
+    return typed.groupBy(LOT, *_LISTED_TYPE, "venue_id").agg(F.max("rating").alias("rating")).drop(LOT)
 
 
 def category_matches(venues: DataFrame, categories: Categories) -> DataFrame:

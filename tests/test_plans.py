@@ -165,3 +165,9 @@ def test_the_rollup_neither_copies_rows_per_level_nor_scatters_a_citys_venues(cl
     text = plan(totals)
     assert "Expand" not in text and not any("venue_id" in keys and "city" in keys for keys in _shuffle_keys(text))
     assert set(rows_of(totals, "level", "venues")) == {("city", 10), ("collector", 20), ("all", 2000)}
+
+
+def test_the_venues_of_a_small_region_are_made_distinct_in_one_task(cluster_like, plan):
+    ratings = venue_counts.venue_ratings(_listings(cluster_like), None)
+    assert len(set(rows_of(ratings, "place_id", F.spark_partition_id()))) == 200
+    assert len(_shuffle_keys(plan(ratings))) == 1 and ratings.count() == 8000
