@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from placetally.functions.times import utc_date
+from placetally.operators.partitioning import LOT, deal_by_folder
 from placetally.operators.ranking import keep_first
 from placetally.sources.storage import empty_table, glob, read_parquet, replace_parquet, touch
 
@@ -200,3 +201,7 @@ class AppendedTable:
         """Add rows to their ``part``. After a replay they may be there twice."""
         writer = rows.select(*self.schema.names, PART).hint("rebalance", PART).write
         writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(self.path, "append", PART)
+
+    def append_stored(self, rows: DataFrame) -> None:
+        """Like ``append``, for rows that are already stored. They are counted first, so that no task gets too many."""
+        deal_by_folder(rows.select(*self.schema.names, PART), PART).drop(LOT).write.parquet(self.path, "append", PART)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.categories import Categories
+from placetally.operators.partitioning import LOT, gather
 from placetally.operators.venue_counts import category_matches
 from placetally.sources.incremental import PART, AppendedTable, BatchLog, parts_of
 from placetally.sources.storage import Scratch, fixed_setting
@@ -27,12 +28,15 @@ def area_counts(
     increases = BatchLog(spark, f"{folder}/increases", matches.groupBy(*_COUNTED).count().schema)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        placed = rows.withColumn(PART, F.concat_ws("-", "snapshot_date", bucket))
-        earlier = seen.read(parts_of(placed)).where(F.col("batch") < batch)
+        part = F.concat_ws("-", "snapshot_date", bucket)
+        earlier = seen.read(parts_of(rows.withColumn(PART, part))).where(F.col("batch") < batch)
+        deliveries = rows.withColumn("batch", F.lit(batch).cast("long")).unionByName(earlier)
+        by_region = gather(deliveries, "place_id", "venue_id")
+        first = by_region.groupBy(LOT, *rows.columns).agg(F.min("batch").alias("batch"))
         with Scratch(spark) as scratch:
-            new = scratch.keep(placed.join(earlier, rows.columns, "left_anti").distinct())
+            new = scratch.keep(first.where(F.col("batch") == batch).drop(LOT).sortWithinPartitions(*rows.columns))
             increases.write(new.groupBy(*_COUNTED).count(), batch)
-            seen.append(new.withColumn("batch", F.lit(batch).cast("long")))
+            seen.append_stored(new.withColumn(PART, part))
 
     def result() -> DataFrame:
         counts = increases.read().groupBy(*_COUNTED).agg(F.sum("count").alias("count"))

@@ -3,15 +3,17 @@
 import time
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from placetally.categories import DEFAULT_CATEGORIES
+from placetally.operators import partitioning
 from placetally.operators.dashboard import city_shares
 from placetally.plans import ingest
 from placetally.queries import streams
@@ -220,3 +222,18 @@ def test_a_running_stream_renews_the_export_as_files_land(spark, settings):
             assert rows_of(job.result(), "total_count") == [(day,)]
     finally:
         query.stop()
+
+
+def test_a_large_batch_of_listings_is_remembered_by_bounded_tasks_and_counted_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    write_parquet(tmp_path / "regions.parquet", TABLE_SCHEMAS["regions"], [("Holm", "p", "a"), ("Sund", "q", "a")])
+    tables, state = Tables(spark, str(tmp_path)), tmp_path / "state"
+    for name, venues in [("first", range(800)), ("second", range(5, 900))]:
+        rows = [(date(2025, 8, 1), venue, "p" if venue < 10 else "q", ["cafe"], 4.0) for venue in venues]
+        write_parquet(tmp_path / "venues.parquet" / f"{name}.parquet", TABLE_SCHEMAS["venues"], rows * 2)
+        job = listings.area_counts(tables.stream("venues"), tables.regions, DEFAULT_CATEGORIES, str(state), buckets=1)
+        counts = job.catch_up()
+
+    assert_same_rows(counts.select("city", "count"), [("Holm", 10), ("Sund", 890)])
+    remembered = [pq.read_metadata(path).num_rows for path in state.glob("seen/*/*.parquet")]
+    assert sum(remembered) == 900 and max(remembered) < 150
