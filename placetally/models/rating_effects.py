@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.operators import Materialize
+from placetally.operators.partitioning import LOT, listings_by_region
 
 PENALTY = 10.0
 
@@ -14,10 +15,11 @@ _MAX_STEPS = 1000
 def rating_cells(venues: DataFrame) -> DataFrame:
     """Per region and type, the number ``n`` of rated venues and the ``total`` of their newest ratings."""
     return (
-        venues.where("place_id IS NOT NULL AND rating IS NOT NULL")
-        .withColumn("type", F.explode("types"))
+        listings_by_region(venues.where("rating IS NOT NULL"))
+        # Outer, because Spark would otherwise compute the types again just to test whether there are any.
+        .withColumn("type", F.explode_outer("types"))
         .where("type IS NOT NULL")
-        .groupBy("venue_id", F.col("place_id").alias("region"), "type")
+        .groupBy(LOT, "venue_id", F.col("place_id").alias("region"), "type")
         .agg(F.max(F.struct("snapshot_date", "rating")).rating.alias("value"))
         .groupBy("region", "type")
         .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
@@ -29,7 +31,8 @@ def mix_adjusted_ratings(venues: DataFrame, materialize: Materialize) -> DataFra
 
     The effects minimise the squared residuals plus ``PENALTY`` times the squared effects.
     """
-    cells = materialize(rating_cells(venues))
+    # Every step of the fit sums and joins the cells by region, which moves far less if they are stored that way.
+    cells = materialize(rating_cells(venues).repartition("region").sortWithinPartitions("region", "type"))
     mean = cells.agg(F.sum("total") / F.sum("n")).first()[0]
     cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
     region_effects = _fit(cells, "region", _type_effects(cells, materialize))

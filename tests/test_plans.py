@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placetally.categories import DEFAULT_CATEGORIES
 from placetally.functions.file_names import DATED
+from placetally.models.rating_effects import rating_cells
 from placetally.operators import collection, metrics, venue_counts
 from placetally.operators.joins import with_group_totals
 from placetally.operators.known_venues import listed_venues, merge_venues
@@ -171,3 +172,10 @@ def test_the_venues_of_a_small_region_are_made_distinct_in_one_task(cluster_like
     ratings = venue_counts.venue_ratings(_listings(cluster_like), None)
     assert len(set(rows_of(ratings, "place_id", F.spark_partition_id()))) == 200
     assert len(_shuffle_keys(plan(ratings))) == 1 and ratings.count() == 8000
+
+
+def test_ratings_are_shuffled_before_they_are_repeated_for_each_type(cluster_like, plan):
+    cells = rating_cells(_listings(cluster_like))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(cells), re.MULTILINE)
+    assert steps.index("Exchange") < steps.index("Generate") and steps.count("Exchange") == 2
+    assert rows_of(cells, "n", "total") == [(10, 50.0)] * 400
