Shuffle the history once in catalog_sync

Symptom: catalog_sync wrote 578 MB and read 584 MB of shuffle for 21 MB of input.
Evidence: Each of its two writes shuffled all 5.65 million history rows three times, twice by city and once by region and load, although only a region with several names can be counted twice.
Fix: Join the history with the catalog once, keep that in scratch space for both writes, and compare loads only for regions with several names. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1369 -> 871 s, shuffle 7.76 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.91 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6988 -> 2939 s, shuffle 44.16 -> 8.98 GB, spill 12.30 -> 7.32 GB, read 8.56 -> 8.78 GB, longest task 123 -> 54 s, peak JVM execution memory of a task 2215 -> 1845 MB; with hot keys, at 1 GB of input CPU 1374 -> 672 s, shuffle 7.93 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 3.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,5 +1,7 @@
 """Audits of the history: stale and misspelt cities, gaps, repeated loads and implausible counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -155,19 +157,26 @@ def city_spelling_variants(history: DataFrame, regions: DataFrame) -> DataFrame:
     return spelt.where("spellings > 1").drop("name")
 
 
-def with_catalog_verdict(history: DataFrame, regions: DataFrame) -> DataFrame:
+def with_catalog_verdict(
+    history: DataFrame, regions: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Add each row's ``main_city``, the first name of its region, and the ``reason`` to set the row aside, if any.
 
     That is ``no_timestamp``, ``not_in_catalog``, or ``counted_twice`` if its load has the region under an earlier name.
+    Only the rows of regions with several names are compared load by load. The history joined with the catalog is read
+    more than once, so give a ``keep`` that stores it, and it is shuffled only once.
     """
-    named = history.join(shared_regions(regions).select("city", "main_city"), "city", "left")
+    names = shared_regions(regions).select("city", "main_city", (F.col("same_place") > 1).alias("shared"))
+    named = keep(history.join(names, "city", "left").fillna({"shared": False}))
     reason = (
         F.when(F.isnull("ingestion_timestamp"), "no_timestamp")
         .when(F.isnull("main_city"), "not_in_catalog")
         .when(F.col("city") != F.col("first_city"), "counted_twice")
     )
-    compared = with_group_totals(named, ["main_city", "ingestion_timestamp"], F.min("city").alias("first_city"))
-    return compared.select(*history.columns, "main_city", reason.alias("reason"))
+    first_city = F.min("city").alias("first_city")
+    compared = with_group_totals(named.where("shared"), ["main_city", "ingestion_timestamp"], first_city)
+    judged = compared.unionByName(named.where("NOT shared"), allowMissingColumns=True)
+    return judged.select(*history.columns, "main_city", reason.alias("reason"))
 
 
 def history_by_city(history: DataFrame) -> DataFrame:

@@ -75,11 +75,14 @@ def sync_with_catalog(regions: DataFrame, settings: Settings, target: str) -> Da
     ``target/set_aside``, with their reason. A rerun replaces both; folders of any other origin are refused.
     """
     spark = regions.sparkSession
-    judged = with_catalog_verdict(_source_rows(spark, history_paths(spark, settings), target), regions)
+    history = _source_rows(spark, history_paths(spark, settings), target)
     _claim(spark, "catalog_sync", target, "history", "set_aside")
-    renamed = judged.where("reason IS NULL").withColumn("city", F.col("main_city")).drop("main_city", "reason")
-    replace_parquet(judged.where("reason IS NOT NULL").drop("main_city"), f"{target}/set_aside")
-    materialize_metrics(replace_parquet(renamed, f"{target}/history"), settings)
+    with Scratch(spark) as scratch:
+        judged = with_catalog_verdict(history, regions, scratch.keep)
+        renamed = judged.where("reason IS NULL").withColumn("city", F.col("main_city")).drop("main_city", "reason")
+        replace_parquet(judged.where("reason IS NOT NULL").drop("main_city"), f"{target}/set_aside")
+        synced = replace_parquet(renamed, f"{target}/history")
+    materialize_metrics(synced, settings)
     return export_metrics(spark, settings)
 
 

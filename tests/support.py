@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -69,6 +70,17 @@ def evaluate(spark: SparkSession, data_type: str, values: Iterable, expression:
     return dict(rows_of(frame.repartition(1), "x", expression.alias("result")))
 
 
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that all its stages write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting shuffled rows")
+    job()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

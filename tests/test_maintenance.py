@@ -122,3 +122,26 @@ def test_cleanup_shares_a_large_day_between_bounded_tasks_and_still_drops_every_
 
     assert_same_rows(report.select("repeats_dropped", "rows_kept"), [(1000, 1000), (20, 20)])
     assert max(file_rows("2025-08-01")) <= 200 and file_rows("2025-08-02") == [20]
+
+
+def test_sync_keeps_or_sets_aside_rows_with_nulls_repeats_and_shared_regions(spark, settings, tmp_path):
+    def row(load: int | None, city: str | None) -> tuple:
+        return load, city, None, None, None
+
+    places = [("A", "p"), ("B", "p"), ("C", "p"), ("D", "q"), ("E", None), ("F", None), (None, "r"), *[("G", "s")] * 2]
+    loads = {1: "ABCDDEF", 2: "BBCCF", 3: "CGX", None: "ABDX"}
+    history = [row(1, None), *(row(load, city) for load, cities in loads.items() for city in cities)]
+    write_parquet(Path(settings.history, "part.parquet"), schemas.HISTORY, history)
+    target = tmp_path / "synced"
+    sync_with_catalog(table(spark, schemas.REGIONS, ((*place, "a") for place in places)), settings, str(target))
+
+    kept = {1: "ADDE", 2: "AAE", 3: "AGG"}
+    assert_same_rows(spark.read.parquet(f"{target}/history"), (row(load, city) for load in kept for city in kept[load]))
+    assert_same_rows(
+        spark.read.parquet(f"{target}/set_aside"),
+        [
+            *((*row(*twin), "counted_twice") for twin in [(1, "B"), (1, "C"), (1, "F"), (2, "C"), (2, "C")]),
+            *((*row(*stranger), "not_in_catalog") for stranger in [(1, None), (3, "X")]),
+            *((*row(None, city), "no_timestamp") for city in "ABDX"),
+        ],
+    )

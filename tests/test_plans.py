@@ -14,9 +14,10 @@ from placetally.operators.joins import with_group_totals
 from placetally.operators.known_venues import listed_venues, merge_venues
 from placetally.operators.ranking import with_rank
 from placetally.operators.series import Series, stretches, with_look_back
+from placetally.plans.maintenance import sync_with_catalog
 from placetally.queries import all_queries
 from placetally.sources.tables import Tables
-from tests.support import rows_of, utc
+from tests.support import rows_of, shuffled_rows, utc
 
 
 @pytest.fixture
@@ -179,3 +180,16 @@ def test_ratings_are_shuffled_before_they_are_repeated_for_each_type(cluster_lik
     steps = re.findall(r"^\(\d+\) (\w+)", plan(cells), re.MULTILINE)
     assert steps.index("Exchange") < steps.index("Generate") and steps.count("Exchange") == 2
     assert rows_of(cells, "n", "total") == [(10, 50.0)] * 400
+
+
+def _long_history(session) -> DataFrame:
+    """500 loads of 40 cities."""
+    columns = ("string(id % 40) AS city", "'cafe' AS place_type", "double(NULL) AS rating_filter", "id + 1 AS count")
+    return session.range(20_000, numPartitions=4).selectExpr("id DIV 40 AS ingestion_timestamp", *columns)
+
+
+def test_syncing_with_the_catalog_shuffles_the_history_once(cluster_like, settings, tmp_path):
+    _long_history(cluster_like).write.parquet(settings.history)
+    regions = cluster_like.range(40).selectExpr("string(id) AS city", "string(id % 39) AS place_id", "'a' AS collector")
+    moved = shuffled_rows(cluster_like, lambda: sync_with_catalog(regions, settings, str(tmp_path / "synced")))
+    assert 20_000 <= moved < 30_000
