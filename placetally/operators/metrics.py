Stop sorting the whole history in daily_refresh

Symptom: daily_refresh held up to 453 MB in one task on 34 MB of input, and its publishing step spilled 348 MB on a history of 28 million rows.
Evidence: Publishing sorted every input split of the history twice, up to 3 million rows a task: for the partitioned copy into the history table (453 MB) and to find each city's newest load (419 MB).
Fix: Stream the undated history into its folder, and pick the newest loads with an aggregate and semi joins, so that the metrics sort only those. No broadcast is forced.
Effect: at 1 GB of input CPU 1537 -> 1151 s, shuffle 1.97 -> 1.75 GB, spill 1.42 -> 0.00 GB, read 1.22 -> 1.45 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 906 -> 268 MB; at 6 GB of input CPU 5762 -> 5527 s, shuffle 14.27 -> 12.53 GB, spill 12.39 -> 0.17 GB, read 7.22 -> 8.71 GB, longest task 76 -> 47 s, peak JVM execution memory of a task 2315 -> 772 MB; with hot keys, at 1 GB of input CPU 1552 -> 1338 s, shuffle 1.69 -> 1.49 GB, spill 1.23 -> 0.00 GB, read 1.11 -> 1.35 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -1,6 +1,6 @@
 """From the history of loads to each city's current totals, top-rated share and rank."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +59,18 @@ def latest_per_city(history: DataFrame) -> DataFrame:
     return drop_superseded(history).join(newest, newest.columns, "left_semi").select(*history.columns)
 
 
+def newest_load_rows(history: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of each city's newest load, found by joins, so that no task has to sort a whole input partition.
+
+    Cities share their load times, so the short list of times rules out most rows before the cities are matched.
+    ``keep`` stores both lists, which lets Spark choose each join by their real size.
+    """
+    time = "ingestion_timestamp"
+    newest = keep(attributable_rows(history).groupBy("city").agg(F.max(time).alias(time)))
+    at_those_times = history.join(keep(newest.select(time).distinct()), time, "left_semi")
+    return at_those_times.join(newest, newest.columns, "left_semi").select(*history.columns)
+
+
 def summed_count(rating_filter: float | None, where: Column | bool = True) -> Column:
     """Aggregate: the sum of the counts asked with exactly this filter; null if there is none."""
     return F.sum(F.when(F.col("rating_filter").eqNullSafe(rating_filter) & where, F.col("count")))

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.operators import dashboard
-from placetally.operators.metrics import dashboard_metrics
+from placetally.operators.metrics import dashboard_metrics, newest_load_rows
 from placetally.session import side_by_side
 from placetally.settings import Settings
 from placetally.sources.history import read_history
-from placetally.sources.storage import require_existing
+from placetally.sources.storage import Scratch, require_existing
 from placetally.sources.warehouse import (
     METRICS_TABLE,
     export_serving,
@@ -67,7 +67,9 @@ def export_metrics(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def publish(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the history table, the metrics table and the serving export, and return the export."""
-    materialize_metrics(load_table(spark, settings), settings)
+    history = load_table(spark, settings)
+    with Scratch(spark) as scratch:
+        materialize_metrics(newest_load_rows(history, scratch.keep), settings)
     return export_metrics(spark, settings)
 
 

@@ -114,6 +114,14 @@ class PartedTable:
                 replace_parquet(empty_table(self.spark, self.schema), folder)
             touch(self.spark, f"{folder}/_batch_{batch}")
 
+    def replace_part(self, rows: DataFrame, name: str) -> None:
+        """Make the rows the content of one part. They stream into its folder, where ``replace`` has to sort them."""
+        stored = self.parts()
+        batch = 1 + max((commit.batch for commit in stored.values()), default=-1)
+        folder = f"{self.path}/{PART}={name}/slot={int(name in stored and stored[name].slot == 0)}"
+        replace_parquet(rows.select(*self.schema.names), folder)
+        touch(self.spark, f"{folder}/_batch_{batch}")
+
 
 def parts_of(rows: DataFrame) -> set[str]:
     """The names in the column ``part``, of which there must be no more than a table can have folders."""

@@ -79,7 +79,11 @@ def mirror_history(
     stale = source.keys() - {part for part, seal in seals().items() if seal in sealed}
     if stale:
         rows = read_parquet(spark, schemas.HISTORY, *paths).withColumn(PART, _part(F.col("_metadata.file_path")))
-        copy.replace(rows.where(F.col(PART).isin(stale)), stale)
+        dates = stale - {_UNDATED}
+        copy.replace(rows.where(F.col(PART).isin(dates)), dates)
+        # Writing several parts at once sorts each task's whole input, and the undated part can hold years of loads.
+        if _UNDATED in stale:
+            copy.replace_part(rows.where(F.col(PART) == _UNDATED), _UNDATED)
         for seal in set(seals().values()) - sealed:
             touch(spark, seal)
     _register_parts(copy, name, set(source))

@@ -70,15 +70,20 @@ def evaluate(spark: SparkSession, data_type: str, values: Iterable, expression:
     return dict(rows_of(frame.repartition(1), "x", expression.alias("result")))
 
 
-def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
-    """Run a job, and count the rows that all its stages write to shuffles."""
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job, and return Spark's counters for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "counting shuffled rows")
+    context.setJobGroup(group, "measuring")
     job()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that all its stages write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetally import schemas
 from placetally.categories import DEFAULT_CATEGORIES
 from placetally.functions.file_names import DATED
 from placetally.models.rating_effects import rating_cells
@@ -14,10 +15,11 @@ from placetally.operators.joins import with_group_totals
 from placetally.operators.known_venues import listed_venues, merge_venues
 from placetally.operators.ranking import with_rank
 from placetally.operators.series import Series, stretches, with_look_back
+from placetally.plans import publish
 from placetally.plans.maintenance import sync_with_catalog
 from placetally.queries import all_queries
 from placetally.sources.tables import Tables
-from tests.support import rows_of, shuffled_rows, utc
+from tests.support import assert_same_rows, rows_of, shuffled_rows, stages_of, table, utc
 
 
 @pytest.fixture
@@ -193,3 +195,23 @@ def test_syncing_with_the_catalog_shuffles_the_history_once(cluster_like, settin
     regions = cluster_like.range(40).selectExpr("string(id) AS city", "string(id % 39) AS place_id", "'a' AS collector")
     moved = shuffled_rows(cluster_like, lambda: sync_with_catalog(regions, settings, str(tmp_path / "synced")))
     assert 20_000 <= moved < 30_000
+
+
+def test_publishing_sorts_neither_the_undated_history_nor_superseded_loads(cluster_like, settings, monkeypatch):
+    newest = [*[(7, "Holm", "cafe", None, 3)] * 2, (7, "Holm", None, None, 1), (9, "", "cafe", None, None)]
+    unused = [(6, "Holm", "bar", None, 1), (7, "", "cafe", None, 1), (None, "Berg", "cafe", None, 1), (7, *[None] * 4)]
+    history = _long_history(cluster_like).union(table(cluster_like, schemas.HISTORY, newest + unused))
+    history.write.parquet(settings.history)
+    given = []
+
+    def counted_metrics(rows: DataFrame, threshold: float) -> DataFrame:
+        given.append(rows.count())
+        return metrics.dashboard_metrics(rows, threshold)
+
+    stages = stages_of(cluster_like, lambda: publish.load_table(cluster_like, settings))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
+
+    monkeypatch.setattr(publish, "dashboard_metrics", counted_metrics)
+    export = publish.publish(cluster_like, settings)
+    assert given == [40 + len(newest)]
+    assert_same_rows(export, rows_of(metrics.dashboard_metrics(history), *export.columns))
