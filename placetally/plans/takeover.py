@@ -36,9 +36,6 @@ def run_in_buckets(
     def in_bucket(rows: DataFrame) -> DataFrame:
         return rows.withColumn("name", name_in_bucket(F.col("file_name")))
 
-    def land(rows: DataFrame) -> None:
-        buckets.write_documents(collection.members(rows.select("run_id", *_FILE)))
-
     def first_tries(tries: DataFrame, marked: DataFrame) -> DataFrame:
         return scratch.keep(keep_first(tries.join(marked, _FILE, "left_anti"), _FILE, "started_at", "run_id"))
 
@@ -61,9 +58,14 @@ def run_in_buckets(
     marked = found.where("marked").select(*_FILE)
     older = load(first_tries(compared.where("outdone").withColumn("name", rival), marked))
     loading = first_tries(compared.where("NOT outdone AND records > 0"), marked.union(older.select(*_FILE)))
-    land(loading)
+    later = in_bucket(collection.last_runs()).join(loading, "run_id", "left_anti")
+    waves = loading.select("run_id", *_FILE, F.lit(True)).union(later.select("run_id", *_FILE, F.lit(False)))
+    # One list of the files to write serves both waves and the report, so the buckets need no second listing.
+    written = scratch.keep(waves.toDF("run_id", *_FILE, "to_load"))
+    members = scratch.keep(collection.members(written))
+    buckets.write_documents(members.where("to_load"))
     loaded = older.union(load(loading))
-    land(in_bucket(collection.last_runs()).join(loading, "run_id", "left_anti"))
+    buckets.write_documents(members.where("NOT to_load"))
 
     status = (
         F.when(~F.col("marked"), "waiting")
@@ -71,6 +73,7 @@ def run_in_buckets(
         .when(F.isnotnull("records"), "loaded")
         .otherwise("already_processed")
     )
-    report = buckets.files().where(is_snapshot | F.col("marked")).join(loaded, _FILE, "left")
+    files = buckets.files_after(found, written, loaded)
+    report = files.where(is_snapshot | F.col("marked")).join(loaded, _FILE, "left")
     count_sum = F.when(F.isnull("records"), 0).otherwise(F.col("count_sum")).alias("count_sum")
     return scratch.keep(report.select(*_FILE, status.alias("status"), "records", count_sum).fillna({"records": 0}))

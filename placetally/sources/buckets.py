@@ -41,16 +41,25 @@ class Buckets:
 
     def files(self) -> DataFrame:
         """Every name that is a file or has a marker, with the flags ``present`` and ``marked``."""
+        return _by_name(self._flagged(list_files(self.spark, self.root)))
+
+    def files_after(self, found: DataFrame, written: DataFrame, marked: DataFrame) -> DataFrame:
+        """An earlier result of ``files`` together with the files written and marked since. Nothing is listed."""
+        added = self._located(written.select("collector", "name").union(_markers(marked)))
+        return _by_name(found.unionByName(self._flagged(added)))
+
+    def _flagged(self, paths: DataFrame) -> DataFrame:
+        """For each path below the root, the file that it is (``present``) or stands for (``marked``)."""
         path, name = F.col("file_name"), F.col("name")
         parts = (F.lit(self.collector), path) if self.collector else (collector_of(path), name_in_bucket(path))
-        listed = list_files(self.spark, self.root).where(path.contains("/") | bool(self.collector))
+        in_buckets = paths.where(path.contains("/") | bool(self.collector))
         is_marker = name.startswith(MARKER_FOLDER) & name.endswith(MARKER_SUFFIX)
         marks = F.substring(name, len(MARKER_FOLDER) + 1, F.length(name) - len(MARKER_FOLDER + MARKER_SUFFIX))
         return (
-            listed.select(*parts)
+            in_buckets.select(*parts)
             .toDF("collector", "name")
-            .groupBy("collector", F.when(is_marker, marks).otherwise(name).alias("name"))
-            .agg(F.bool_or(~is_marker).alias("present"), F.bool_or(is_marker).alias("marked"))
+            .select("collector", F.when(is_marker, marks).otherwise(name), ~is_marker, is_marker)
+            .toDF("collector", "name", "present", "marked")
         )
 
     def read(self, files: DataFrame) -> DataFrame:
@@ -72,5 +81,12 @@ class Buckets:
 
     def mark(self, files: DataFrame) -> None:
         """Write the files' markers."""
-        marker = F.concat(F.lit(MARKER_FOLDER), "name", F.lit(MARKER_SUFFIX))
-        write_files(self._located(files.select("collector", marker.alias("name"), F.lit("").alias("text"))), self.root)
+        write_files(self._located(_markers(files).withColumn("text", F.lit(""))), self.root)
+
+
+def _markers(files: DataFrame) -> DataFrame:
+    return files.select("collector", F.concat(F.lit(MARKER_FOLDER), "name", F.lit(MARKER_SUFFIX)).alias("name"))
+
+
+def _by_name(flagged: DataFrame) -> DataFrame:
+    return flagged.groupBy("collector", "name").agg(*(F.bool_or(flag).alias(flag) for flag in ("present", "marked")))

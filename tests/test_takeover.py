@@ -1,14 +1,16 @@
 """Carrying on in the buckets of an earlier setup, with answers replayed from a table."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
 from pyarrow import fs
 
 from placetally import schemas
 from placetally.categories import DEFAULT_CATEGORIES
+from placetally.functions.file_names import is_snapshot_name
 from placetally.operators.calls import newest_answers
 from placetally.operators.collection import fetch_counts, replayed_answers, with_requests
+from placetally.plans.collect import Collection
 from placetally.plans.takeover import run_in_buckets
 from placetally.sources import text_files
 from placetally.sources.buckets import Buckets
@@ -78,6 +80,24 @@ def test_one_bucket_alone_and_a_rerun_after_a_stop_before_marking(spark, setting
     assert read_records(spark, settings.history).count() == 4
 
 
+def test_one_listing_and_one_join_of_members_give_the_true_state_of_the_buckets(spark, settings, monkeypatch):
+    land(settings.landing, "a/catalog.json", {"Holm": "p"})
+    land(settings.landing, f"a/processed_files/{_dated(1)}.processed", "")
+    buckets = Buckets(spark, settings.landing)
+    for owner, method in [(Buckets, Buckets.files), (Collection, Collection.members)]:
+        monkeypatch.setattr(owner, method.__name__, create_autospec(method, side_effect=method))
+
+    odd_collectors = [("no catalog", 1), ("with/slash", 1), (None, 1)]
+    report = _run(spark, settings, buckets, [("a", 1), ("a", 2), ("a", 2), *odd_collectors])
+    assert Buckets.files.call_count == Collection.members.call_count == 1
+
+    own = [("a", _dated(1), "already_processed", 0, 0), ("a", _dated(2), "loaded", 4, 8)]
+    assert_same_rows(report.where("collector = 'a'"), own)
+    listed = buckets.files()
+    flags = report.selectExpr("collector", "name", "status != 'gone'", "status != 'waiting'")
+    assert_same_rows(flags, rows_of(listed.where(is_snapshot_name(listed["name"]))))
+
+
 def test_catalogs_are_found_without_listing_the_snapshot_folders(spark, tmp_path):
     land(str(tmp_path), "a/catalog.json", {"Holm": "p"})
     for stray in ("catalog.json", "b/old/catalog.json", "c/catalog.json/part"):
